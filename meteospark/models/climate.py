@@ -37,8 +37,8 @@ def climate_clusters(wide: DataFrame, clusters: int = 4, restarts: int = 5) -> D
         return cities.withColumn("cluster", F.lit(0))
 
     points = cities.withColumn("features", array_to_vector(F.array(*scores)))
-    attempts = (KMeans(k=clusters, seed=seed, maxIter=200, tol=1e-3, predictionCol="cluster") for seed in range(restarts))
-    models = run_together(wide.sparkSession, (partial(attempt.fit, points) for attempt in attempts))
+    k_means = partial(KMeans, k=clusters, initSteps=clusters, maxIter=200, tol=1e-3, predictionCol="cluster")
+    models = run_together(wide.sparkSession, (partial(k_means(seed=seed).fit, points) for seed in range(restarts)))
     return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 

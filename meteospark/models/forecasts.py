@@ -19,7 +19,7 @@ from meteospark.functions.numbers import clamp, is_finite
 from meteospark.functions.times import hour_from_number, hour_number, time_literal
 from meteospark.operators.selection import with_real_time
 from meteospark.operators.series import hourly_temperatures
-from meteospark.session import checkpointed
+from meteospark.session import checkpointed, materialized
 
 TEMPERATURE_LEAD_HOURS = 6
 RAIN_LEAD_HOURS = 3
@@ -41,7 +41,7 @@ def forecast_temperature(wide: DataFrame, cutoff: date | datetime) -> DataFrame:
 
     A linear model predicts the change from the city's usual change over those hours and its present anomaly.
     """
-    examples = checkpointed(_temperature_examples(hourly_temperatures(wide)))
+    examples = materialized(_temperature_examples(hourly_temperatures(wide)))
     training, current = _split(examples.withColumn("features", array_to_vector("features")), cutoff, TEMPERATURE_LEAD_HOURS)
     if training.isEmpty():
         predicted = current.withColumn("prediction", F.lit(0.0))
@@ -56,7 +56,7 @@ def forecast_rain(wide: DataFrame, cutoff: date | datetime) -> DataFrame:
     A logistic model weighs present rain, cloud cover and humidity. These are rounded to coarse steps, so the model
     iterates over a few thousand weighted combinations instead of the history itself.
     """
-    examples = checkpointed(_rain_examples(wide))
+    examples = materialized(_rain_examples(wide))
     training, current = _split(examples, cutoff, RAIN_LEAD_HOURS)
     combinations = checkpointed(training.groupBy("features", "label").count())
     if combinations.isEmpty():

@@ -35,8 +35,8 @@ def temperature_trend(wide: DataFrame) -> DataFrame:
             F.avg("temperature").alias("mean_temperature"),
             F.expr(f"{BAND_WIDTH}D * stddev_samp(temperature) / sqrt(count(*)) AS margin"),
         )
-        .selectExpr("* EXCEPT (margin)", "mean_temperature - margin AS band_low", "mean_temperature + margin AS band_high")
-        .orderBy("observation_time")
+        .selectExpr("*", "mean_temperature - margin AS band_low", "mean_temperature + margin AS band_high")
+        .drop("margin")
     )
 
 

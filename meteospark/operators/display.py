@@ -1,4 +1,4 @@
-"""What people read: current conditions, their cards and the report's headline sentences."""
+"""What people read: results in order, current conditions, their cards and the report's headline sentences."""
 
 from __future__ import annotations
 
@@ -17,6 +17,9 @@ from meteospark.schemas import TEMPERATURES
 
 ICON_BASE_URL = "https://icons.example/"
 
+# The measures by which results are ranked.
+RANKED = ("count", "max_wind_speed", "avg_cloud_coverage")
+
 # The wording of the report's headlines.
 HEADLINES = {
     "distinct_conditions": "The number of distinct weather conditions observed is **%s**",
@@ -38,6 +41,11 @@ _CURRENT_CONDITIONS = {
 }
 
 
+def in_reading_order(result: DataFrame) -> DataFrame:
+    """Sort a result: a ranking by its measure, highest first and nulls last, and anything else by its keys."""
+    return result.orderBy(*(F.desc_nulls_last(name) for name in result.columns if name in RANKED), *result.columns)
+
+
 def current_conditions(replies: DataFrame) -> DataFrame:
     """The conditions in each request's freshest reply, in Celsius.
 

@@ -81,7 +81,11 @@ PAYLOAD = StructType(
 
 
 def with_payload(replies: DataFrame) -> DataFrame:
-    """Add ``payload``: the parsed body, or null unless the status is 200 and the body is exactly one JSON object."""
+    """Add ``payload``: the parsed body, or null unless the status is 200 and the body is exactly one JSON object.
+
+    JSON permits a repeated key, whose last value counts. Spark offers that only as a setting, which is switched on here.
+    """
+    replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     payload = f"try_variant_get(document, '$[0]', '{PAYLOAD.simpleString()}')"
     parsed = replies.selectExpr("*", f"IF(status = {HTTP_OK}, {parse_enclosed('body')}, NULL) AS document")
     return parsed.selectExpr("*", f"IF({is_single_value('body', 'document')}, {payload}, NULL) AS payload")

@@ -71,23 +71,22 @@ def to_records(landing: DataFrame, zone: str = "UTC") -> DataFrame:
         kelvin = F.col(name)
         convertible &= is_finite(kelvin)
         converted[name] = kelvin_to_celsius(kelvin)
-    return _with_condition(landing).where(convertible).withColumns(converted).selectExpr(*WIDE.names)
+    return _cut_to(WIDE, _with_condition(landing).where(convertible).withColumns(converted))
 
 
 def to_facts(records: DataFrame) -> DataFrame:
     """The fact columns of each record."""
-    return records.selectExpr(*FACTS.names)
+    return _cut_to(FACTS, records)
 
 
 def star_join(facts: DataFrame, cities: DataFrame, conditions: DataFrame) -> DataFrame:
     """Label facts by both dimensions; facts with a null or unknown id drop out.
 
     Both dimensions grow with the data, so neither is forced to broadcast. Spark broadcasts one whose files are
-    small, and otherwise shuffles and splits the partitions of hot keys. The day column of stored facts is kept.
+    small, and otherwise shuffles and splits the partitions of hot keys.
     """
     wide = facts.join(conditions.selectExpr(*CONDITIONS.names), CONDITION.key)
-    wide = wide.join(cities.selectExpr(*CITIES.names), CITY.key)
-    return wide.selectExpr(*WIDE.names, *([OBS_DATE] if OBS_DATE in facts.columns else []))
+    return _cut_to(WIDE, wide.join(cities.selectExpr(*CITIES.names), CITY.key))
 
 
 def orphan_facts(facts: DataFrame, cities: DataFrame, conditions: DataFrame) -> DataFrame:
@@ -115,5 +114,10 @@ def relabel(wide: DataFrame, cities: DataFrame, conditions: DataFrame) -> DataFr
     return wide.selectExpr(*columns, "city_changed", "condition_changed")
 
 
+def _cut_to(schema: StructType, rows: DataFrame) -> DataFrame:
+    """The schema's columns, and the day column of a stored table, by which later steps prune folders."""
+    return rows.selectExpr(*schema.names, *([OBS_DATE] if OBS_DATE in rows.columns else []))
+
+
 def _with_condition(rows: DataFrame) -> DataFrame:
     return rows.withColumnRenamed("weather_main", "weather_condition")

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteospark.functions.numbers import round_half_even, round_mean
+from meteospark.functions.numbers import round_mean
 from meteospark.functions.times import day_night, is_daytime
 from meteospark.session import materialized
 
@@ -70,10 +70,9 @@ class Tallies:
         return self._grouped(["city_name", "weather_condition"], count=F.sum("readings"))
 
     def most_common_condition(self) -> DataFrame:
-        """Each city's most frequent condition, with all ties, most frequent first."""
+        """Each city's most frequent condition, with all ties."""
         rank = F.dense_rank().over(Window.partitionBy("city_name").orderBy(F.desc("count")))
-        leaders = self.condition_counts().withColumn("rank", rank).where("rank = 1").drop("rank")
-        return highest_first(leaders, "count")
+        return self.condition_counts().withColumn("rank", rank).where("rank = 1").drop("rank")
 
     def condition_mix(self) -> DataFrame:
         """Each city's conditions with their count, share and dense rank."""
@@ -86,38 +85,36 @@ class Tallies:
         )
 
     def condition_distribution(self) -> DataFrame:
-        """Each condition's count and percentage over all cities, most frequent first."""
+        """Each condition's count and percentage over all cities."""
         counts = self._grouped(["weather_condition"], count=F.sum("readings"))
-        total = counts.selectExpr("sum(count)").scalar()
-        return highest_first(counts.withColumn("share_pct", round_half_even(100 * F.col("count") / total, 1)), "count")
+        shares = counts.withColumn("share_pct", 100 * F.col("count") / counts.selectExpr("sum(count)").scalar())
+        return shares.withColumn("share_pct", F.bround("share_pct", 1))
 
     def avg_temperature(self) -> DataFrame:
         """Each city's mean temperature."""
-        return self._grouped(["city_name"], avg_temperature=round_mean(_mean("temperature"))).orderBy("city_name")
+        return self._grouped(["city_name"], avg_temperature=round_mean(_mean("temperature")))
 
     def metrics_comparison(self) -> DataFrame:
         """Each city's mean temperature, humidity and wind speed."""
         means = {f"avg_{name}": round_mean(_mean(name)) for name in METRICS}
-        return self._grouped(["city_name"], **means).orderBy("city_name")
+        return self._grouped(["city_name"], **means)
 
     def day_night_temperature(self) -> DataFrame:
         """Each city's mean temperature by day and by night."""
-        keys = ["city_name", "day_night"]
-        return self._grouped(keys, avg_temperature=round_mean(_mean("temperature"))).orderBy(*keys)
+        return self._grouped(["city_name", "day_night"], avg_temperature=round_mean(_mean("temperature")))
 
     def avg_cloud_coverage(self) -> DataFrame:
-        """Each city's mean cloud cover, cloudiest first."""
-        cover = self._grouped(["city_name"], avg_cloud_coverage=round_mean(_mean("clouds")))
-        return highest_first(cover, "avg_cloud_coverage")
+        """Each city's mean cloud cover."""
+        return self._grouped(["city_name"], avg_cloud_coverage=round_mean(_mean("clouds")))
 
     def max_wind_per_city(self) -> DataFrame:
-        """Each city's strongest wind, windiest first."""
-        return highest_first(self._grouped(["city_name"], max_wind_speed=F.max("max_wind_speed")), "max_wind_speed")
+        """Each city's strongest wind."""
+        return self._grouped(["city_name"], max_wind_speed=F.max("max_wind_speed"))
 
     def rainy_days(self) -> DataFrame:
         """The number of dates with rain, for each city that had any."""
         rainy = self.rows.where("city_name IS NOT NULL AND rainy_date IS NOT NULL")
-        return rainy.groupBy("city_name").agg(F.countDistinct("rainy_date").alias("rainy_days")).orderBy("city_name")
+        return rainy.groupBy("city_name").agg(F.countDistinct("rainy_date").alias("rainy_days"))
 
     def temp_variation(self) -> DataFrame:
         """Each city's mean spread between a reading's own maximum and minimum temperature."""
@@ -127,21 +124,17 @@ class Tallies:
         """The one city with the widest mean spread, or no row if first place is shared."""
         widest = F.desc("temp_variation")
         top_two = self.temp_variation().where("temp_variation IS NOT NULL").orderBy(widest).limit(2)
-        return top_two.selectExpr(
+        leader = top_two.selectExpr(
             "max_by(city_name, temp_variation) AS city_name",
             "max(temp_variation) AS temp_variation",
             f"count(*) = 1 OR nanvl(max(temp_variation) - min(temp_variation), 0) >= {TIE_TOLERANCE} AS alone",
-        ).where("alone").drop("alone")
+        )
+        return leader.where("alone").drop("alone")
 
     def _grouped(self, keys: list[str], **figures: Column) -> DataFrame:
         known = self.rows.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
         return known.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
 
 
-def highest_first(rows: DataFrame, measure: str) -> DataFrame:
-    """Sort by a measure descending with nulls last; the other columns settle ties."""
-    return rows.orderBy(F.desc_nulls_last(measure), *(name for name in rows.columns if name != measure))
-
-
 def _mean(name: str) -> Column:
     return F.expr(f"try_divide(sum({name}_sum), sum({name}_count))")

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from meteospark.operators import coverage, repairs, star, summaries
 from meteospark.operators.selection import observation_day
-from meteospark.session import materialized
+from meteospark.schemas import OBS_DATE
+from meteospark.session import cached, materialized
 from meteospark.sources.tables import VersionedTable
 from meteospark.sources.warehouse import Warehouse
 
@@ -45,9 +46,9 @@ def repair_coordinates(landing: DataFrame, cities: DataFrame, target: VersionedT
 
 
 def compact_readings(wide: DataFrame, path: str) -> VersionedTable:
-    """Store one row per city and time as a table of its own."""
+    """Store one row per city and time as a table of its own, by day if the wide table is."""
     readings = repairs.distinct_readings(wide)
-    table = VersionedTable(wide.sparkSession, path, readings.schema, observation_day())
+    table = VersionedTable(wide.sparkSession, path, readings.schema, observation_day() if OBS_DATE in wide.columns else None)
     table.replace(readings)
     return table
 
@@ -61,6 +62,7 @@ def update_daily_summary(wide: DataFrame, path: str) -> VersionedTable:
 
 def update_daily_coverage(wide: DataFrame, path: str) -> VersionedTable:
     """Store each day's coverage sketches. The rows must cover whole days; other stored days stay."""
-    table = VersionedTable(wide.sparkSession, path, coverage.DAILY_COVERAGE, F.col("day"))
-    table.replace_days(coverage.daily_coverage(wide))
+    table = VersionedTable(wide.sparkSession, path, coverage.DAILY_COVERAGE)
+    with cached(coverage.daily_coverage(wide)) as fresh:
+        table.replace(fresh.unionByName(table.read().join(fresh, "day", "left_anti")))
     return table

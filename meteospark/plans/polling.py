@@ -17,20 +17,20 @@ LANDED_REPLIES = StructType([*REPLIES, *schema_of(place=STRING)])
 def poll(requests: DataFrame, source: ReplySource, access_key: str | None, inbox: str) -> list[str]:
     """Land each poll's successful replies in a folder of its own under the inbox, and return the new folders' names.
 
-    A folder appears whole, and a poll that has one is not landed again. A failed request just gives no row.
+    A folder appears whole, and a poll that has one is not made again. A failed request just gives no row.
     """
     if not access_key:
         raise ValueError("the access key of the weather service is missing")
-    places = requests.where("city IS NOT NULL").selectExpr("request_id", "city", "concat_ws(',', city, country_code) AS place")
-    replies = source.answer(places, access_key).where(F.col("status") == HTTP_OK)
+    place = "concat_ws(',', city, country_code) AS place"
+    replies = source.answer(requests.where("city IS NOT NULL").selectExpr("request_id", "city", place), access_key)
     named = replies.selectExpr(*LANDED_REPLIES.names, "'poll_' || translate(string(polled_at), ' .-:', '__') AS poll")
 
     folder = Folder(requests.sparkSession, inbox)
-    with folder.staged(named, "poll") as staged:
-        new_polls = [name for name in staged if not folder.has(name)]
-        for name in new_polls:
-            folder.move(staged[name], name)
-    return new_polls
+    new_replies = named.where((F.col("status") == HTTP_OK) & ~F.col("poll").isin(folder.find("poll_*")))
+    with folder.staged(new_replies, "poll") as staged:
+        for name, staged_name in staged.items():
+            folder.move(staged_name, name)
+    return list(staged)
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:

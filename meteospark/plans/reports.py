@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from datetime import date
 from functools import reduce
 
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meteospark.functions.times import precise_time_text, time_text
 from meteospark.operators import charts, extremes
+from meteospark.operators.display import in_reading_order
 from meteospark.operators.distributions import box_stats
 from meteospark.operators.payloads import flatten_replies
 from meteospark.operators.selection import DateRange, in_range
@@ -33,9 +34,31 @@ REPORT_COLUMNS = (
 )
 
 
+class Results(Mapping[str, DataFrame]):
+    """Several results of one run by name, each a typed table in its reading order."""
+
+    def __init__(self, long_form: Callable[[int, str, DataFrame], DataFrame], **tables: DataFrame) -> None:
+        self._long_form = long_form
+        self._tables = tables
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return in_reading_order(self._tables[name])
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
+    def __len__(self) -> int:
+        return len(self._tables)
+
+    def as_one_table(self) -> DataFrame:
+        """All results together, unsorted, with one row per number."""
+        parts = (self._long_form(number, *result) for number, result in enumerate(self._tables.items(), start=1))
+        return reduce(DataFrame.unionByName, parts)
+
+
 def analysis_report(
     wide: DataFrame, start: date | None = None, end: date | None = None, today: date | None = None
-) -> dict[str, DataFrame]:
+) -> Results:
     """The twelve analyses of a date range by name, in the report's order. The end defaults to the day after today.
 
     The range is scanned twice: once into tallies, and once for the few rows that are spikes or hold a record.
@@ -44,44 +67,35 @@ def analysis_report(
     rows = in_range(wide, DateRange.with_defaults(start, end, today))
     tallies = Tallies.of(rows).compacted()
     notable = extremes.notable_readings(rows, *tallies.peaks())
-    return {
-        "distinct_conditions": tallies.distinct_conditions(),
-        "most_common_condition": tallies.most_common_condition(),
-        "avg_temperature": tallies.avg_temperature(),
-        "hottest_observation": extremes.hottest_observation(notable),
-        "highest_temp_variation": tallies.highest_temp_variation(),
-        "windiest_observation": extremes.windiest_observation(notable),
-        "metrics_comparison": tallies.metrics_comparison(),
-        "rainy_days": tallies.rainy_days(),
-        "max_wind_per_city": tallies.max_wind_per_city(),
-        "day_night_temperature": tallies.day_night_temperature(),
-        "temperature_spikes": extremes.temperature_spikes(notable),
-        "avg_cloud_coverage": tallies.avg_cloud_coverage(),
-    }
-
-
-def report_as_one_table(report: Mapping[str, DataFrame]) -> DataFrame:
-    """All analyses in long form: one row per number, with its section, analysis, city and detail."""
-    sections = (_report_section(number, name, table) for number, (name, table) in enumerate(report.items(), start=1))
-    return reduce(DataFrame.unionByName, sections)
-
-
-def chart_datasets(wide: DataFrame) -> dict[str, DataFrame]:
-    """The data of the dashboard's six charts by name, over the whole table."""
-    tallies = Tallies.of(wide).compacted()
-    return {
-        "avg_temperature": tallies.avg_temperature(),
-        "condition_distribution": tallies.condition_distribution(),
-        "max_wind_per_city": tallies.max_wind_per_city(),
-        "temperature_trend": charts.temperature_trend(wide),
-        "metrics_matrix": charts.metrics_matrix(tallies.metrics_comparison()),
-        "temperature_box_stats": box_stats(wide),
-    }
+    return Results(
+        _report_section,
+        distinct_conditions=tallies.distinct_conditions(),
+        most_common_condition=tallies.most_common_condition(),
+        avg_temperature=tallies.avg_temperature(),
+        hottest_observation=extremes.hottest_observation(notable),
+        highest_temp_variation=tallies.highest_temp_variation(),
+        windiest_observation=extremes.windiest_observation(notable),
+        metrics_comparison=tallies.metrics_comparison(),
+        rainy_days=tallies.rainy_days(),
+        max_wind_per_city=tallies.max_wind_per_city(),
+        day_night_temperature=tallies.day_night_temperature(),
+        temperature_spikes=extremes.temperature_spikes(notable),
+        avg_cloud_coverage=tallies.avg_cloud_coverage(),
+    )
 
 
-def charts_as_one_table(datasets: Mapping[str, DataFrame]) -> DataFrame:
-    """All chart data in long form: one row per number, with its chart, label and measure."""
-    return reduce(DataFrame.unionByName, (_chart_rows(name, table) for name, table in datasets.items()))
+def chart_datasets(wide: DataFrame) -> Results:
+    """The data of the dashboard's six charts by name, over the whole table."""
+    tallies = Tallies.of(wide).compacted()
+    return Results(
+        _chart_rows,
+        avg_temperature=tallies.avg_temperature(),
+        condition_distribution=tallies.condition_distribution(),
+        max_wind_per_city=tallies.max_wind_per_city(),
+        temperature_trend=charts.temperature_trend(wide),
+        metrics_matrix=charts.metrics_matrix(tallies.metrics_comparison()),
+        temperature_box_stats=box_stats(wide),
+    )
 
 
 def metrics_from_replies(replies: DataFrame, dates: DateRange, zone: str = "UTC") -> DataFrame:
@@ -116,7 +130,7 @@ def _report_section(number: int, name: str, table: DataFrame) -> DataFrame:
     )
 
 
-def _chart_rows(name: str, table: DataFrame) -> DataFrame:
+def _chart_rows(_: int, name: str, table: DataFrame) -> DataFrame:
     """A data set has its label first and numbers after it, except the heat map, which is in long form already."""
     if name == "metrics_matrix":
         label, numbers = "city_name", table.withColumnRenamed("metric", "measure")

@@ -12,12 +12,12 @@ from meteospark.sources.extracts import read_extract, read_wide
 
 def chart_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data of all six charts in one run, as one row per number."""
-    return reports.charts_as_one_table(reports.chart_datasets(read_wide(spark, data_dir)))
+    return reports.chart_datasets(read_wide(spark, data_dir)).as_one_table()
 
 
 def condition_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and share of each condition, for the pie chart."""
-    return Tallies.of(read_wide(spark, data_dir)).condition_distribution()
+    return display.in_reading_order(Tallies.of(read_wide(spark, data_dir)).condition_distribution())
 
 
 def temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean temperature at each time, with a 95% band from its standard error."""
-    return charts.temperature_trend(read_wide(spark, data_dir))
+    return display.in_reading_order(charts.temperature_trend(read_wide(spark, data_dir)))
 
 
 def temperature_trend_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ CHECKED_RANGES = (
 def analysis_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All twelve analyses in one run, as one row per number."""
     wide = read_extract(spark, data_dir, "wide_observations", required=reports.REPORT_COLUMNS)
-    return reports.report_as_one_table(reports.analysis_report(wide, REPORT_RANGE.start, REPORT_RANGE.end))
+    return reports.analysis_report(wide, REPORT_RANGE.start, REPORT_RANGE.end).as_one_table()
 
 
 def input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,12 +46,12 @@ def distinct_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def most_common_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's most frequent condition, with ties."""
-    return _tallies(spark, data_dir).most_common_condition()
+    return display.in_reading_order(_tallies(spark, data_dir).most_common_condition())
 
 
 def avg_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's average temperature."""
-    return _tallies(spark, data_dir).avg_temperature()
+    return display.in_reading_order(_tallies(spark, data_dir).avg_temperature())
 
 
 def hottest_observation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,22 +71,22 @@ def windiest_observation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's average temperature, humidity and wind speed."""
-    return _tallies(spark, data_dir).metrics_comparison()
+    return display.in_reading_order(_tallies(spark, data_dir).metrics_comparison())
 
 
 def rainy_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's number of days with rain."""
-    return _tallies(spark, data_dir).rainy_days()
+    return display.in_reading_order(_tallies(spark, data_dir).rainy_days())
 
 
 def max_wind_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's strongest wind, windiest first."""
-    return _tallies(spark, data_dir).max_wind_per_city()
+    return display.in_reading_order(_tallies(spark, data_dir).max_wind_per_city())
 
 
 def day_night_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's average temperature by day and by night."""
-    return _tallies(spark, data_dir).day_night_temperature()
+    return display.in_reading_order(_tallies(spark, data_dir).day_night_temperature())
 
 
 def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def temperature_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def avg_cloud_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's average cloud cover, cloudiest first."""
-    return _tallies(spark, data_dir).avg_cloud_coverage()
+    return display.in_reading_order(_tallies(spark, data_dir).avg_cloud_coverage())
 
 
 def condition_mix_by_city(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from meteospark.operators import audits, history, polls, star
-from meteospark.operators.selection import landing_day
 from meteospark.plans import maintenance
-from meteospark.schemas import CITIES, CONDITIONS, LANDING, OBS_DATE, TEMPERATURES
+from meteospark.schemas import CITIES, CONDITIONS, LANDING, OBS_DATE, TEMPERATURES, WIDE
 from meteospark.session import scratch_folder
 from meteospark.sources.extracts import read_extract, read_star, read_wide
 from meteospark.sources.tables import VersionedTable
@@ -61,7 +61,7 @@ def backfill_missing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def relabel_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the wide table under the landing rows' newest labels, and return the labels that changed."""
     wide, landing = read_wide(spark, data_dir), read_extract(spark, data_dir, "raw_data")
-    changed = maintenance.relabel_wide(wide, landing, Warehouse.scratch(spark).wide)
+    changed = maintenance.relabel_wide(wide, landing, _scratch_table(spark, WIDE))
     return changed.select("ingest_seq", *CITIES.names, *CONDITIONS.names, "city_changed", "condition_changed")
 
 
@@ -74,13 +74,17 @@ def distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the wide table without Kelvin leftovers and defaults, and return its temperatures."""
-    repaired = maintenance.repair_temperatures(read_wide(spark, data_dir), Warehouse.scratch(spark).wide)
+    repaired = maintenance.repair_temperatures(read_wide(spark, data_dir), _scratch_table(spark, WIDE))
     return repaired.select("ingest_seq", "city_id", "observation_time", *TEMPERATURES, "converted", "cleared")
 
 
 def repair_swapped_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landing table with swapped coordinates put right, and return those rows."""
     landing, cities = read_extract(spark, data_dir, "raw_data"), read_extract(spark, data_dir, "cities")
-    target = VersionedTable(spark, scratch_folder(spark, "raw_data"), LANDING, landing_day())
-    swapped = maintenance.repair_coordinates(landing, cities, target)
+    swapped = maintenance.repair_coordinates(landing, cities, _scratch_table(spark, LANDING))
     return swapped.select("ingest_seq", "polled_at", "city_id", "latitude", "longitude")
+
+
+def _scratch_table(spark: SparkSession, schema: StructType) -> VersionedTable:
+    """A target that is unpartitioned like the folder's tables, so that a repair moves no row between tasks."""
+    return VersionedTable(spark, scratch_folder(spark, "repaired"), schema)

@@ -1,32 +1,42 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into the member of its neighbourhood with the lowest hash. The graph shrinks by a
-constant factor in expectation, so even one long chain needs only a logarithmic number of passes, and every step
-is a partial aggregate or an equi-join: no component is ever gathered in one task.
+In each pass, every node draws a hash and merges into the lowest draw that it can reach within a batch of links.
+The graph shrinks by a constant factor in expectation, so even one long chain needs only a logarithmic number of
+passes. A task sees one Arrow batch at a time; no component and no node's links are ever gathered.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteospark.session import materialized
+from meteospark.session import materialized, ship_with_tasks
+
+ship_with_tasks(__name__)
+
+_DRAW_DIGITS = 16
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
-    """Add ``component``, equal for two rows exactly when a chain of links ``(a, b)`` joins their nodes."""
+    """Add ``component``, equal for two rows exactly when a chain of links ``(a, b)`` joins their nodes.
+
+    Nodes may be of any type whose text identifies them.
+    """
     merges = []
-    links = _simplified(links)
+    links = _simplified(links.selectExpr("string(a) AS a", "string(b) AS b"))
     while not links.isEmpty():
         merges.append(materialized(_choose_leaders(links, seed=len(merges))))
         links = _simplified(_follow(_follow(links, "a", merges[-1]), "b", merges[-1]))
 
-    rows = rows.withColumn("component", F.col(node))
+    rows = rows.withColumn("component", F.col(node).cast("string"))
     if not merges:
         return rows
     leaders = merges.pop()
     while merges:
-        leaders = _follow(merges.pop(), "leader", leaders)
+        leaders = materialized(_follow(merges.pop(), "leader", leaders))
     return _follow(rows, "component", leaders)
 
 
@@ -35,9 +45,28 @@ def _simplified(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    best_end = f"least(struct(xxhash64({seed}, a) AS draw, a AS node), struct(xxhash64({seed}, b) AS draw, b AS node))"
-    offers = links.selectExpr("explode(array(a, b)) AS member", f"{best_end} AS offer")
-    return offers.groupBy("member").agg(F.expr("min(offer).node AS leader"))
+    drawn = links.selectExpr(*(f"lpad(hex(xxhash64({seed}, {end})), {_DRAW_DIGITS}) || {end} AS {end}" for end in "ab"))
+    offers = drawn.mapInArrow(_lowest_in_batch, "member string, offer string")
+    chosen = offers.groupBy("member").agg(F.min("offer").alias("leader"))
+    return chosen.selectExpr(*(f"substr({name}, {_DRAW_DIGITS + 1}) AS {name}" for name in chosen.columns))
+
+
+def _lowest_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Offer each node the lowest node that the links of its batch connect it to."""
+    for batch in batches:
+        parents: dict[str, str] = {}
+        for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
+            lower, higher = sorted(_root(parents, end) for end in ends)
+            parents[higher] = lower
+        members = list(parents)
+        yield pa.record_batch({"member": members, "offer": [_root(parents, member) for member in members]})
+
+
+def _root(parents: dict[str, str], node: str) -> str:
+    while (parent := parents.setdefault(node, node)) != node:
+        parents[node] = parents[parent]
+        node = parent
+    return node
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

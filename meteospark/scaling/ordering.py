@@ -26,9 +26,11 @@ def sorted_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 
 def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """The rows in order, with ``position`` counting them from 1. Only one count per slice is collected."""
-    distinguished = rows.withColumn("tie_breaker", F.monotonically_increasing_id())
-    slices = sorted_slices(distinguished, *order, "tie_breaker")
+    """The rows in order, with ``position`` counting them from 1. Only one count per slice is collected.
+
+    Ties are ordered by the partition they came from, so that even a flood of equal rows is cut into slices.
+    """
+    slices = sorted_slices(rows.withColumn("origin", F.spark_partition_id()), *order, "origin")
     sizes = dict(slices.groupBy("slice").count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
     position = f"array({', '.join(f'{start}L' for start in starts)})[slice] + slice_row AS position"

@@ -1,18 +1,29 @@
-"""Parallelism for steps that are expensive per row."""
+"""Shuffle when it pays, and only then."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
 # Below this many bytes per core, Spark may read a table with fewer tasks than there are cores.
-_SMALL_BYTES_PER_CORE = 16 << 20
+_SMALL_BYTES_PER_CORE = 4 << 20
+
+# Less input than this is not worth a task of its own.
+_MIN_BYTES_PER_TASK = 128 << 10
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores; leave a large one, which is split well enough, unshuffled.
+    """Deal a small input out to the cores before costly parsing; a large one is split well enough and is left alone.
 
-    An hourly batch of replies compresses into one or two row groups, so one core would do all the parsing.
+    An hourly batch of replies compresses into one or two row groups, so one core would do all the work.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if size < cores * _SMALL_BYTES_PER_CORE else rows
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALL_BYTES_PER_CORE else rows
+
+
+def is_shuffled(rows: DataFrame) -> bool:
+    """Whether computing the rows takes a shuffle, which loses their stored grouping. A broadcast join takes none."""
+    return re.search(r"\bExchange\b", rows._jdf.queryExecution().executedPlan().toString()) is not None

@@ -75,10 +75,6 @@ class LiveService:
 
     def answer(self, requests: DataFrame, access_key: str) -> DataFrame:
         """The service's replies. Each evaluation asks again, so store the result before using it twice."""
-        poll_micros = (self.polled_at - EPOCH) // timedelta(microseconds=1)
-        numbered = with_position(requests, "request_id").withColumns(
-            {"polled_at": time_literal(self.polled_at), "ingest_seq": F.col("position") + poll_micros}
-        )
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with ThreadPoolExecutor(self.threads) as pool:
@@ -87,8 +83,10 @@ class LiveService:
                     answered = batch.append_column("status", pa.array([status for status, _ in replies], pa.int32()))
                     yield answered.append_column("body", pa.array([body for _, body in replies], pa.string()))
 
-        schema = StructType([*numbered.schema, REPLIES["status"], REPLIES["body"]])
-        return numbered.repartition(self.tasks).mapInArrow(fetch, schema).drop("position")
+        numbered = with_position(requests, "request_id").repartition(self.tasks)
+        replies = numbered.mapInArrow(fetch, StructType([*numbered.schema, REPLIES["status"], REPLIES["body"]]))
+        ingest_seq = F.col("position") + (self.polled_at - EPOCH) // timedelta(microseconds=1)
+        return replies.withColumns({"polled_at": time_literal(self.polled_at), "ingest_seq": ingest_seq})
 
     def _ask(self, place: str, access_key: str) -> tuple[int | None, str | None]:
         """Any failure counts as no answer. Its message may quote the address, key included, so it is not kept."""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from meteospark.scaling.partitions import is_shuffled
 from meteospark.schemas import DATE, OBS_DATE
 from meteospark.sources.files import MARK_SUCCESS, SUCCESS_MARKER, Folder, partitioned_writer
 
@@ -46,8 +47,13 @@ class _ParquetTable:
         self.day = day
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        rows = rows.to(self.schema)
-        return rows.write if self.day is None else partitioned_writer(rows.withColumn(OBS_DATE, self.day), OBS_DATE)
+        """Rows that come unshuffled from a table stored by day are grouped by day already, and are not moved."""
+        if self.day is None:
+            return rows.to(self.schema).write
+        dated = rows.to(self.schema).withColumn(OBS_DATE, self.day)
+        if OBS_DATE in rows.columns and not is_shuffled(rows):
+            return dated.write.partitionBy(OBS_DATE)
+        return partitioned_writer(dated, OBS_DATE)
 
     def _read(self, names: Iterable[str]) -> DataFrame:
         schema = self.schema if self.day is None else StructType([*self.schema, StructField(OBS_DATE, DATE)])
@@ -92,7 +98,7 @@ class Version:
     @property
     def days(self) -> list[str]:
         """The dates with rows, for a table partitioned by day."""
-        return sorted(map(_day_of_folder, self.folders))
+        return sorted(set(map(_day_of_folder, self.folders)))
 
 
 class VersionedTable(_ParquetTable):
@@ -120,23 +126,33 @@ class VersionedTable(_ParquetTable):
 
     def replace(self, rows: DataFrame, **made_from: Any) -> None:
         """Make the rows the whole table."""
-        number = self.version().number + 1
-        self._publish(Version(number, self._write(rows), made_from))
+        self._publish(self._write(rows), lambda _: False, made_from)
 
-    def replace_days(self, rows: DataFrame, days: Iterable[str] = (), **made_from: Any) -> None:
-        """Replace the dates that the rows cover, and the listed ones even if no row is left for them."""
-        current = self.version()
+    def replace_days(self, rows: DataFrame, **made_from: Any) -> None:
+        """Replace the dates that the rows cover, and keep all others."""
         written = self._write(rows)
-        replaced = {*days, *map(_day_of_folder, written)}
-        kept = [name for name in current.folders if _day_of_folder(name) not in replaced]
-        self._publish(Version(current.number + 1, kept + written, made_from))
+        covered = set(map(_day_of_folder, written))
+        self._publish(written, lambda day: day not in covered, made_from)
+
+    def amend(self, rows: DataFrame, dropped_days: Iterable[str], **made_from: Any) -> None:
+        """In one step, drop what is stored for some dates and add the rows, whatever their dates."""
+        dropped = set(dropped_days)
+        self._publish(self._write(rows), lambda day: day not in dropped, made_from)
+
+    def superseded(self) -> list[str]:
+        """The folders that the newest version does not use, to be expired once no job reads or writes the table."""
+        stored = self.folder.find("write=*" if self.day is None else f"write=*/{OBS_DATE}=*")
+        return [self.folder / name for name in sorted(set(stored) - set(self.version().folders))]
 
     def _write(self, rows: DataFrame) -> list[str]:
         name = f"write=w{uuid.uuid4().hex}"
         self._writer(rows).parquet(self.folder / name)
         return [name] if self.day is None else self.folder.find(f"{name}/{OBS_DATE}=*")
 
-    def _publish(self, version: Version) -> None:
+    def _publish(self, written: list[str], keeps_day: Callable[[str], bool], made_from: dict[str, Any]) -> None:
+        current = self.version()
+        kept = [name for name in current.folders if keeps_day(_day_of_folder(name))]
+        version = Version(current.number + 1, kept + written, made_from)
         self.folder.create_text(f"_versions/{version.number}.json", json.dumps(asdict(version)))
 
 

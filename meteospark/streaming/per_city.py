@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from meteospark.functions.numbers import nan_to_null, round_mean
+from meteospark.functions.numbers import round_mean
 from meteospark.functions.times import time_literal
 from meteospark.operators.display import latest_conditions
 from meteospark.operators.selection import DEFAULT_START
-from meteospark.operators.star import star_join
 from meteospark.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, schema_of
 from meteospark.sources.tables import VersionedTable
 from meteospark.streaming.inbox import each_batch
@@ -40,6 +39,14 @@ CITY_REPORT = schema_of(
     rainy_days=BIGINT,
 )
 
+_TOTALS = {
+    "readings": "count(*)",
+    "temperature_sum": "sum(nanvl(temperature, NULL))",
+    "temperature_count": "count(nanvl(temperature, NULL))",
+    "clouds_sum": "sum(nanvl(clouds, NULL))",
+    "clouds_count": "count(nanvl(clouds, NULL))",
+}
+
 
 def latest_conditions_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that ``keep_latest_conditions`` maintains."""
@@ -48,7 +55,8 @@ def latest_conditions_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def keep_latest_conditions(landing: DataFrame, path: str) -> DataStreamWriter:
     """Keep each city's newest reading while landing rows arrive."""
-    return _publish(latest_conditions(landing), latest_conditions_table(landing.sparkSession, path))
+    table = latest_conditions_table(landing.sparkSession, path)
+    return each_batch(latest_conditions(landing), path, lambda rows, _: table.replace(rows)).outputMode("complete")
 
 
 def city_report_table(spark: SparkSession, path: str) -> VersionedTable:
@@ -59,21 +67,36 @@ def city_report_table(spark: SparkSession, path: str) -> VersionedTable:
 def keep_city_report(
     facts: DataFrame, path: str, cities: DataFrame, conditions: DataFrame, since: date = DEFAULT_START
 ) -> DataStreamWriter:
-    """Keep the report's per-city figures while facts arrive. The set of a city's rainy dates is bounded by the calendar."""
-    figures = (
-        star_join(facts.where(F.col("observation_time") >= time_literal(since)), cities, conditions)
-        .where("city_name IS NOT NULL")
+    """Keep the report's per-city figures while facts arrive.
+
+    Totals are kept per city id and named only when published, so the facts of a busy city never meet in a join.
+    The calendar bounds a city's set of rainy dates.
+    """
+    counted = facts.where(F.col("observation_time") >= time_literal(since)).join(conditions, "weather_id", "left_semi")
+    totals = counted.groupBy("city_id").agg(
+        *(F.expr(f"{total} AS {name}") for name, total in _TOTALS.items()),
+        F.expr("max(nanvl(wind_speed, NULL)) AS max_wind_speed"),
+        F.expr("collect_set(IF(nanvl(rain, 0) > 0, date(observation_time), NULL)) AS rainy_dates"),
+    )
+    table = city_report_table(facts.sparkSession, path)
+    return each_batch(totals, path, lambda rows, _: table.replace(_by_name(rows, cities))).outputMode("complete")
+
+
+def _by_name(totals: DataFrame, cities: DataFrame) -> DataFrame:
+    """Merge ids that share a name. An id has one row per rainy date here, and only the first carries its totals."""
+    named = totals.join(cities.where("city_name IS NOT NULL"), "city_id")
+    merged = (
+        named.selectExpr("*", "posexplode_outer(rainy_dates) AS (place, rainy_date)")
         .groupBy("city_name")
         .agg(
-            F.count("*").alias("readings"),
-            round_mean(F.avg(nan_to_null(F.col("temperature")))).alias("avg_temperature"),
-            round_mean(F.avg(nan_to_null(F.col("clouds")))).alias("avg_cloud_coverage"),
-            F.max(nan_to_null(F.col("wind_speed"))).alias("max_wind_speed"),
-            F.expr("size(collect_set(IF(nanvl(rain, 0) > 0, date(observation_time), NULL))) AS rainy_days"),
+            *(F.expr(f"sum(IF(place > 0, NULL, {name})) AS {name}") for name in _TOTALS),
+            F.max("max_wind_speed").alias("max_wind_speed"),
+            F.countDistinct("rainy_date").alias("rainy_days"),
         )
     )
-    return _publish(figures, city_report_table(facts.sparkSession, path))
-
-
-def _publish(figures: DataFrame, table: VersionedTable) -> DataStreamWriter:
-    return each_batch(figures, table.folder.path, lambda rows, _: table.replace(rows)).outputMode("complete")
+    return merged.withColumns(
+        {
+            "avg_temperature": round_mean(F.expr("try_divide(temperature_sum, temperature_count)")),
+            "avg_cloud_coverage": round_mean(F.expr("try_divide(clouds_sum, clouds_count)")),
+        }
+    )

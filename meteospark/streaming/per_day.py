@@ -116,4 +116,4 @@ def _merge_episodes(batch: DataFrame, table: VersionedTable, number: int) -> Non
         if reached:
             days = [day for day in table.version().days if day >= reached[0]]
             stored = table.read_days(days).drop(OBS_DATE)
-            table.replace_days(join_pieces(stored.unionByName(pieces)), days, batch=number)
+            table.amend(join_pieces(stored.unionByName(pieces)), days, batch=number)
