@@ -38,25 +38,37 @@ def parse_enclosed(text: str) -> str:
     """Parse a text as the first element of a JSON list whose second element is the text's own hash.
 
     Spark's JSON readers stop after the first value and ignore what follows. Inside a list, trailing text either
-    breaks the syntax or pushes the hash out of second place, which ``is_single_value`` detects.
+    breaks the syntax or pushes the hash out of second place, which ``is_single_object`` detects.
     """
     return f"try_parse_json(concat('[', {text}, ',', xxhash64({text}), ']'))"
 
 
-def is_single_value(text: str, enclosed: str) -> str:
-    """Whether the text behind ``parse_enclosed`` was exactly one valid JSON value."""
-    return f"try_variant_get({enclosed}, '$[1]', 'bigint') <=> xxhash64({text})"
+def is_single_object(text: str, enclosed: str) -> str:
+    """Whether the text behind ``parse_enclosed`` was exactly one valid JSON object."""
+    return rf"(try_variant_get({enclosed}, '$[1]', 'bigint') <=> xxhash64({text}) AND {text} RLIKE r'\A\s*\{{')"
 
 
-def holds_value(value: str) -> str:
-    """Whether a JSON value is neither absent nor an explicit null."""
-    return f"({value} IS NOT NULL AND NOT is_variant_null({value}))"
+def is_other_than(value: str, *kinds: str) -> str:
+    """Whether a JSON value is of none of the kinds, such as 'OBJECT', 'ARRAY' or 'VOID' for null; null if absent."""
+    return f"schema_of_variant({value}) NOT RLIKE '^({'|'.join(kinds)})'"
 
 
-def json_value(value: str, data_type: DataType) -> str:
-    """A JSON value as the type. Quoted numbers are not numbers, and 55.0 is not an integer."""
-    kinds = {DOUBLE: "NOT IN ('STRING', 'BOOLEAN')", STRING: "= 'STRING'"}.get(data_type, "= 'BIGINT'")
-    return f"IF(schema_of_variant({value}) {kinds}, {_converted(value, data_type)}, NULL)"
+def json_kind(value: str) -> str:
+    """What a JSON value is: 'object', 'list', 'text', 'boolean', 'null' or 'number'."""
+    return f"""
+        CASE substring_index(schema_of_variant({value}), '<', 1)
+            WHEN 'OBJECT' THEN 'object'
+            WHEN 'ARRAY' THEN 'list'
+            WHEN 'STRING' THEN 'text'
+            WHEN 'BOOLEAN' THEN 'boolean'
+            WHEN 'VOID' THEN 'null'
+            ELSE 'number'
+        END"""
+
+
+def finite(value: str) -> str:
+    """A double, or null if it is NaN or has overflowed to infinity."""
+    return f"IF(abs({value}) < double('inf'), {value}, NULL)"
 
 
 def csv_fields(line: str) -> str:
@@ -73,10 +85,5 @@ def csv_fields(line: str) -> str:
 def csv_value(field: str, data_type: DataType) -> str:
     """A CSV field as the type; null if it is empty or does not fit. Outer spaces count in text only."""
     content = field if data_type == STRING else rf"regexp_extract({field}, r'\A *{_CSV_FORMS[data_type]} *\z')"
-    return f"IF({field} <> '', {_converted(content, data_type)}, NULL)"
-
-
-def _converted(value: str, data_type: DataType) -> str:
-    """A cast that gives null on overflow, which for a double shows as infinity."""
-    cast = f"try_cast({value} AS {data_type.simpleString()})"
-    return f"IF(abs({cast}) < double('inf'), {cast}, NULL)" if data_type == DOUBLE else cast
+    value = f"try_cast({content} AS {data_type.simpleString()})"
+    return f"IF({field} <> '', {finite(value) if data_type == DOUBLE else value}, NULL)"

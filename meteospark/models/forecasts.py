@@ -12,13 +12,12 @@ from datetime import date, datetime
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from meteospark.functions.numbers import clamp, is_finite
 from meteospark.functions.times import hour_from_number, hour_number, time_literal
-from meteospark.operators.selection import with_real_time
-from meteospark.operators.series import hourly_temperatures
+from meteospark.operators.selection import real_readings, with_real_time
 from meteospark.session import checkpointed, materialized
 
 TEMPERATURE_LEAD_HOURS = 6
@@ -41,7 +40,7 @@ def forecast_temperature(wide: DataFrame, cutoff: date | datetime) -> DataFrame:
 
     A linear model predicts the change from the city's usual change over those hours and its present anomaly.
     """
-    examples = materialized(_temperature_examples(hourly_temperatures(wide)))
+    examples = materialized(_temperature_examples(wide))
     training, current = _split(examples.withColumn("features", array_to_vector("features")), cutoff, TEMPERATURE_LEAD_HOURS)
     if training.isEmpty():
         predicted = current.withColumn("prediction", F.lit(0.0))
@@ -68,31 +67,29 @@ def forecast_rain(wide: DataFrame, cutoff: date | datetime) -> DataFrame:
     return predicted.select("city_id", "hour_start", "wet_now", "wet_later", "probability")
 
 
-def _temperature_examples(hourly: DataFrame) -> DataFrame:
-    lead, slots = TEMPERATURE_LEAD_HOURS, 24 // TEMPERATURE_LEAD_HOURS
-    past = _every_nth_hour(lead).rangeBetween(-24 * MEMORY_DAYS, Window.currentRow)
-    usual = F.array(*(F.avg(F.expr(f"IF(slot = {slot}, value, NULL)")).over(past) for slot in range(slots)))
-    anomaly = F.expr("value - usual[slot]")
+def _temperature_examples(wide: DataFrame) -> DataFrame:
+    """The label is the coming change. On earlier days it is history, and its mean there is the usual change."""
+    lead = TEMPERATURE_LEAD_HOURS
+    same_hour = Window.partitionBy("city_id", "chain", F.expr("hour % 24")).orderBy("hour")
+    earlier_days = same_hour.rangeBetween(-24 * MEMORY_DAYS, -24)
+    anomaly = F.expr("coalesce(value - usual_value, 0)")
     weather = clamp(anomaly, -_MAX_ANOMALY, _MAX_ANOMALY)
-    usual_change = F.expr(f"coalesce(usual[(slot + 1) % {slots}] - usual[slot], 0)")
     return (
-        hourly.selectExpr("*", f"int(hour DIV {lead} % {slots}) AS slot", f"least(temperature, {_MAX_TEMPERATURE}D) AS value")
-        .withColumns({"usual": usual, "actual": _hours_later("temperature", lead)})
-        .withColumn("features", F.array(usual_change, weather, anomaly - weather))
-        .withColumn("label", F.expr(f"nvl2(actual, least(actual, {_MAX_TEMPERATURE}D), NULL) - value"))
-        .drop("slot", "usual")
+        _by_hour(real_readings(wide), lead)
+        .agg(F.avg("temperature").alias("temperature"))
+        .withColumn("value", F.least("temperature", F.lit(_MAX_TEMPERATURE)))
+        .withColumns({"actual": _hours_later("temperature", lead), "label": _hours_later("value", lead) - F.col("value")})
+        .withColumns({"usual_value": F.avg("value").over(earlier_days), "usual_change": F.avg("label").over(earlier_days)})
+        .withColumn("features", F.array(F.expr("coalesce(usual_change, 0)"), weather, anomaly - weather))
+        .drop("usual_value", "usual_change")
     )
 
 
 def _rain_examples(wide: DataFrame) -> DataFrame:
-    hourly = (
-        with_real_time(wide)
-        .where(is_finite(F.col("rain")))
-        .groupBy("city_id", hour_number(F.col("observation_time")).alias("hour"))
-        .agg(
-            F.max("rain").alias("rain"),
-            *(F.expr(f"avg({name}) FILTER (WHERE {name} BETWEEN 0 AND 100) AS {name}") for name in ("clouds", "humidity")),
-        )
+    hourly = _by_hour(with_real_time(wide).where(is_finite(F.col("rain"))), RAIN_LEAD_HOURS).agg(
+        F.max("rain").alias("rain"),
+        F.expr("avg(clouds) FILTER (WHERE clouds BETWEEN 0 AND 100) AS clouds"),
+        F.expr("avg(humidity) FILTER (WHERE humidity BETWEEN 0 AND 100) AS humidity"),
     )
     features = """array(
         double(rain > 0),
@@ -100,19 +97,21 @@ def _rain_examples(wide: DataFrame) -> DataFrame:
         rint(coalesce(clouds, 50) / 2),
         rint(coalesce(humidity, 50) / 5)) AS features"""
     return (
-        hourly.selectExpr("city_id", "hour", "rain > 0 AS wet_now", features)
+        hourly.selectExpr("city_id", "hour", "chain", "rain > 0 AS wet_now", features)
         .withColumn("wet_later", _hours_later("wet_now", RAIN_LEAD_HOURS))
         .withColumn("label", F.col("wet_later").cast("double"))
     )
 
 
-def _every_nth_hour(lead: int) -> WindowSpec:
-    return Window.partitionBy("city_id", F.expr(f"hour % {lead}")).orderBy("hour")
+def _by_hour(rows: DataFrame, lead: int) -> GroupedData:
+    """Group by city and ``hour`` since 1970. Hours that lie a multiple of the lead apart share a ``chain``."""
+    hour = hour_number(F.col("observation_time"))
+    return rows.groupBy("city_id", hour.alias("hour"), (hour % lead).alias("chain"))
 
 
 def _hours_later(column: str, lead: int) -> Column:
     """The city's value exactly so many hours later; null if it has none then."""
-    chain = _every_nth_hour(lead)
+    chain = Window.partitionBy("city_id", "chain").orderBy("hour")
     return F.when(F.lead("hour").over(chain) == F.col("hour") + lead, F.lead(column).over(chain))
 
 

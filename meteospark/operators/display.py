@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meteospark.functions.numbers import finite_above, finite_or_null, kelvin_to_celsius, round_half_even
-from meteospark.functions.parsing import computed_once
 from meteospark.functions.text import capitalize, decimal_text, sentence
 from meteospark.functions.times import epoch_to_time
-from meteospark.operators.payloads import sent, typed, with_payload
+from meteospark.operators.payloads import sent, with_values
 from meteospark.operators.selection import with_real_epoch
 from meteospark.schemas import TEMPERATURES
 
@@ -53,19 +52,11 @@ def current_conditions(replies: DataFrame) -> DataFrame:
     body of a request leaves the map side, and only that one is parsed.
     """
     freshest = _newest(replies, "request_id", "ingest_seq", "status", "body")
-    values = {name: typed(column) for name, column in _CURRENT_CONDITIONS.items()}
-    in_kelvin = [name for name, column in _CURRENT_CONDITIONS.items() if column in TEMPERATURES]
-    complete = " AND ".join(
-        f"{name} IS NOT NULL" if name in in_kelvin else f"({name} IS NOT NULL OR is_variant_null({sent(column)}))"
-        for name, column in _CURRENT_CONDITIONS.items()
-    )
-    return (
-        with_payload(freshest)
-        .selectExpr("request_id", "payload", computed_once(values))
-        .where(complete)
-        .drop("payload")
-        .withColumns({name: kelvin_to_celsius(F.col(name)) for name in in_kelvin})
-    )
+    columns = _CURRENT_CONDITIONS.values()
+    complete = " AND ".join(map(_is_stated, columns))
+    values = {name: F.col(f"typed.{column}") for name, column in _CURRENT_CONDITIONS.items()}
+    values |= {name: kelvin_to_celsius(values[name]) for name in ("temperature", "high", "low")}
+    return with_values(freshest, columns).where(complete).withColumns(values).select("request_id", *values)
 
 
 def latest_conditions(landing: DataFrame) -> DataFrame:
@@ -115,6 +106,12 @@ def headlines(distinct_conditions: DataFrame, hottest: DataFrame, windiest: Data
     return reduce(DataFrame.unionByName, sentences)
 
 
+def _is_stated(column: str) -> str:
+    """An explicit null counts as stated, except for a temperature."""
+    has_value = f"typed.{column} IS NOT NULL"
+    return has_value if column in TEMPERATURES else f"({has_value} OR is_variant_null({sent(column)}))"
+
+
 def _newest(rows: DataFrame, key: str, order: str, *columns: str) -> DataFrame:
     newest = F.expr(f"max_by(struct({', '.join(columns)}), {order}) AS newest")
     return rows.groupBy(key).agg(newest).select(key, "newest.*")

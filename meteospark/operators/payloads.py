@@ -1,37 +1,39 @@
 """Check and flatten the JSON replies of the weather service.
 
-Each body is parsed once, into ``PAYLOAD``. Its leaves are variants, because a typed field could not tell an absent
-key (which takes a default) from an explicit null (which stays null) or a value of the wrong type (which is rejected).
+Values are read by Spark's JSON reader with a declared schema, which is fast but gives the same null for an absent
+key, an explicit null and a value of the wrong type. The first takes a default, the second stays null and the third
+is rejected, so each body is also parsed as a variant, which is asked why a value is missing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, StructType, VariantType
+from pyspark.sql.types import StructType
 
-from meteospark.functions.parsing import computed_once, holds_value, is_single_value, json_value, parse_enclosed
+from meteospark.functions.parsing import computed_once, finite, is_other_than, is_single_object, parse_enclosed
 from meteospark.functions.times import FIRST_EPOCH_SECOND, LAST_EPOCH_SECOND
 from meteospark.scaling.partitions import spread
-from meteospark.schemas import LANDING, REJECTS, TEMPERATURES, schema_of
+from meteospark.schemas import DOUBLE, LANDING, REJECTS, STRING, TEMPERATURES, schema_of
 
 HTTP_OK = 200
 ACCEPTED = "accepted"
 NOT_FETCHED = "not_fetched"
 _IS_REJECTED = f"outcome NOT IN ('{ACCEPTED}', '{NOT_FETCHED}')"
 
-# Where each landing column stands in a reply. "weather" is a list, of which only the first element is read.
+# Where each landing column stands in a reply.
 PATHS = {
     "city_id": "id",
     "city_name": "name",
     "country": "sys.country",
     "latitude": "coord.lat",
     "longitude": "coord.lon",
-    "weather_id": "weather.id",
-    "weather_main": "weather.main",
-    "weather_description": "weather.description",
-    "weather_icon": "weather.icon",
+    "weather_id": "weather[0].id",
+    "weather_main": "weather[0].main",
+    "weather_description": "weather[0].description",
+    "weather_icon": "weather[0].icon",
     "base": "base",
     "temperature": "main.temp",
     "temp_feels_like": "main.feels_like",
@@ -65,42 +67,45 @@ NEVER_NULL = (*TEMPERATURES, "observation_time")
 
 REQUIRED_SECTIONS = ("main", "wind")
 OBJECT_SECTIONS = (*REQUIRED_SECTIONS, "coord", "sys", "rain", "clouds")
+FIRST_CONDITION = "weather[0]"
 
 
-def _leaves(section: str) -> StructType:
-    parts = (path.rpartition(".") for path in PATHS.values())
-    return schema_of(**{key: VariantType() for parent, _, key in parts if parent == section})
+def payload_schema(columns: Iterable[str] = PATHS) -> StructType:
+    """The nested schema that holds the given landing columns.
 
-
-PAYLOAD = StructType(
-    [
-        *_leaves(""),
-        *schema_of(weather=ArrayType(_leaves("weather")), **{name: _leaves(name) for name in OBJECT_SECTIONS}),
-    ]
-)
+    The weather list is not part of it, because the reader would trip over elements after the first.
+    """
+    sections = defaultdict(dict)
+    for column in columns:
+        section, _, key = PATHS[column].rpartition(".")
+        sections[section][key] = LANDING[column].dataType
+    objects = {name: schema_of(**fields) for name, fields in sections.items() if name in OBJECT_SECTIONS}
+    return schema_of(**sections[""], **objects)
 
 
-def with_payload(replies: DataFrame) -> DataFrame:
-    """Add ``payload``: the parsed body, or null unless the status is 200 and the body is exactly one JSON object.
+def with_document(replies: DataFrame) -> DataFrame:
+    """Add ``is_object``, true if the status is 200 and the body is exactly one JSON object, and its ``document``.
 
-    JSON permits a repeated key, whose last value counts. Spark offers that only as a setting, which is switched on here.
+    JSON permits a repeated key, whose last value counts. Spark offers that only as a setting, which is turned on here.
     """
     replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
-    payload = f"try_variant_get(document, '$[0]', '{PAYLOAD.simpleString()}')"
     parsed = replies.selectExpr("*", f"IF(status = {HTTP_OK}, {parse_enclosed('body')}, NULL) AS document")
-    return parsed.selectExpr("*", f"IF({is_single_value('body', 'document')}, {payload}, NULL) AS payload")
+    return parsed.selectExpr("*", f"{is_single_object('body', 'document')} AS is_object")
 
 
-def sent(column: str) -> str:
-    """SQL for the JSON value in ``payload`` that belongs to a landing column; null if its path is absent."""
-    section, _, key = PATHS[column].rpartition(".")
-    parent = {"": "payload", "weather": "get(payload.weather, 0)"}.get(section, f"payload.{section}")
-    return f"{parent}.`{key}`"
+def with_values(replies: DataFrame, columns: Collection[str] = PATHS) -> DataFrame:
+    """Add ``typed``: for a JSON object, a struct of the given landing columns, each null unless it has its type."""
+    values = ", ".join(f"'{column}', {_typed(column)}" for column in columns)
+    return (
+        with_document(replies)
+        .selectExpr("*", f"IF(is_object, from_json(body, '{payload_schema(columns).simpleString()}'), NULL) AS payload")
+        .selectExpr("*", computed_once({"typed": f"IF(is_object, named_struct({values}), NULL)"}))
+    )
 
 
-def typed(column: str) -> str:
-    """SQL for that value in the column's type; null if it is absent, null or of another type."""
-    return json_value(sent(column), LANDING[column].dataType)
+def sent(column: str) -> str:
+    """SQL for the JSON value of a landing column, after ``with_values``; null if its path is absent."""
+    return _at(PATHS[column])
 
 
 def screen_replies(replies: DataFrame) -> DataFrame:
@@ -108,13 +113,9 @@ def screen_replies(replies: DataFrame) -> DataFrame:
 
     Every reply is judged on its own, so one bad payload never costs the rest of its batch.
     """
-    values = ", ".join(f"'{column}', {typed(column)}" for column in PATHS)
-    judged = with_payload(spread(replies)).selectExpr("*", f"named_struct({values}) AS typed")
-    columns = {"outcome": _outcome(), **{column: _with_default(column) for column in PATHS}}
-    keys = ("ingest_seq", "polled_at", "request_id")
-    return judged.selectExpr(*keys, "body", computed_once(columns)).selectExpr(
-        *keys, f"IF({_IS_REJECTED}, body, NULL) AS body", *columns
-    )
+    judged = with_values(spread(replies)).selectExpr("*", computed_once({"outcome": _outcome()}))
+    body = f"IF({_IS_REJECTED}, body, NULL) AS body"
+    return judged.selectExpr("ingest_seq", "polled_at", "request_id", "outcome", body, *map(_with_default, PATHS))
 
 
 def landing_rows(screened: DataFrame) -> DataFrame:
@@ -132,22 +133,33 @@ def flatten_replies(replies: DataFrame) -> DataFrame:
     return landing_rows(screen_replies(replies))
 
 
+def _typed(column: str) -> str:
+    """The reader accepts anything as text and lets a double overflow to infinity, so those two are checked."""
+    data_type, path = LANDING[column].dataType, PATHS[column]
+    if path.startswith(FIRST_CONDITION):
+        value = f"try_variant_get(document, '$[0].{path}', '{data_type.simpleString()}')"
+        return f"IF(schema_of_variant({sent(column)}) = '{data_type.simpleString().upper()}', {value}, NULL)"
+    if data_type == STRING:
+        return f"IF(schema_of_variant({sent(column)}) = 'STRING', payload.{path}, NULL)"
+    return finite(f"payload.{path}") if data_type == DOUBLE else f"payload.{path}"
+
+
 def _outcome() -> str:
     """The first reason that stands against a reply, or 'accepted'."""
     missing = _any(f"payload.{name} IS NULL AND {_at(name)} IS NULL" for name in REQUIRED_SECTIONS)
     misshapen = _any(
         [
-            *(f"payload.{name} IS NULL AND {_at(name)} IS NOT NULL" for name in OBJECT_SECTIONS),
-            f"payload.weather IS NULL AND {holds_value(_at('weather'))}",
-            f"get(payload.weather, 0) IS NULL AND {_at('weather[0]')} IS NOT NULL",
+            *(f"payload.{name} IS NULL AND {is_other_than(_at(name), 'OBJECT')}" for name in OBJECT_SECTIONS),
+            f"typed.weather_id IS NULL AND {is_other_than(_at('weather'), 'ARRAY', 'VOID')}",
+            f"typed.weather_id IS NULL AND {is_other_than(_at(FIRST_CONDITION), 'OBJECT')}",
         ]
     )
-    explicit_null = _any(f"is_variant_null({sent(column)})" for column in NEVER_NULL)
-    mistyped = _any(f"typed.{column} IS NULL AND {holds_value(sent(column))}" for column in PATHS)
+    explicit_null = _any(f"typed.{column} IS NULL AND is_variant_null({sent(column)})" for column in NEVER_NULL)
+    mistyped = _any(f"typed.{column} IS NULL AND {is_other_than(sent(column), 'VOID')}" for column in PATHS)
     return f"""
         CASE
             WHEN NOT status <=> {HTTP_OK} THEN '{NOT_FETCHED}'
-            WHEN payload IS NULL THEN 'not_json'
+            WHEN typed IS NULL THEN 'not_json'
             WHEN {missing} THEN 'missing_section'
             WHEN {misshapen} THEN 'bad_section'
             WHEN {explicit_null} THEN 'null_value'
@@ -158,7 +170,8 @@ def _outcome() -> str:
 
 
 def _with_default(column: str) -> str:
-    return f"IF({sent(column)} IS NULL, 0, typed.{column})" if column in ZERO_WHEN_ABSENT else f"typed.{column}"
+    default = f"IF({sent(column)} IS NULL, 0, NULL)" if column in ZERO_WHEN_ABSENT else "NULL"
+    return f"coalesce(typed.{column}, {default}) AS {column}"
 
 
 def _at(path: str) -> str:

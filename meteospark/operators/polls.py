@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteospark.functions.parsing import computed_once
-from meteospark.operators.payloads import HTTP_OK, typed, with_payload
+from meteospark.functions.parsing import json_kind
+from meteospark.operators.payloads import HTTP_OK, PATHS, with_document, with_values
 from meteospark.scaling.partitions import spread
 from meteospark.session import materialized
 
 # The statuses that are counted on their own.
 COUNTED_STATUSES = {"succeeded": HTTP_OK, "not_found": 404, "throttled": 429}
 
+_MEMBERS = "map<string, variant>"
+
 
 def first_replies(replies: DataFrame, *columns: str) -> DataFrame:
     """Per poll and request, the given columns of the reply that arrived first."""
@@ -43,8 +45,7 @@ def poll_health(requests: DataFrame, replies: DataFrame) -> DataFrame:
 
 def request_resolution(requests: DataFrame, replies: DataFrame) -> DataFrame:
     """Per request, the city that the service last answered with, and how many requests lead to that same city."""
-    city = {column: typed(column) for column in ("city_id", "city_name")}
-    answers = with_payload(spread(replies)).selectExpr("request_id", "ingest_seq", computed_once(city))
+    answers = with_values(spread(replies), ["city_id", "city_name"]).select("request_id", "ingest_seq", "typed.*")
     latest = (
         answers.where("city_id IS NOT NULL")
         .distinct()
@@ -64,3 +65,26 @@ def request_resolution(requests: DataFrame, replies: DataFrame) -> DataFrame:
         "requested <> city_name AS name_differs",
         "coalesce(count, 0) AS sharing_requests",
     )
+
+
+def reply_field_profile(replies: DataFrame) -> DataFrame:
+    """Per path and JSON kind, how often and during which polls the service sent it, and whether the load reads it.
+
+    This shows a field that is new or has changed its type. Paths go as deep as the load does: into each top-level
+    object, and into the first element of each top-level list.
+    """
+    members = "coalesce(try_variant_get(value, '$[0]', '{0}'), try_variant_get(value, '$', '{0}'))"
+    fields = (
+        with_document(spread(replies))
+        .selectExpr("polled_at", f"explode(IF(is_object, try_variant_get(document, '$[0]', '{_MEMBERS}'), NULL))")
+        .selectExpr("*", f"explode_outer({members.format(_MEMBERS)}) AS (member, member_value)")
+        .selectExpr(
+            "polled_at",
+            "coalesce(key || nvl2(try_variant_get(value, '$[0]'), '[0].', '.') || member, key) AS path",
+            f"{json_kind('coalesce(member_value, value)')} AS kind",
+        )
+    )
+    profile = fields.groupBy("path", "kind").agg(
+        F.count("*").alias("replies"), F.min("polled_at").alias("first_seen"), F.max("polled_at").alias("last_seen")
+    )
+    return profile.withColumn("loaded", F.col("path").isin(*PATHS.values()))

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from meteospark.functions.geo import is_placed
 from meteospark.functions.numbers import finite_above
 from meteospark.operators.extremes import SPIKE_THRESHOLD
-from meteospark.operators.selection import with_real_time
-from meteospark.operators.series import hourly_temperatures
+from meteospark.operators.selection import real_readings, with_real_time
 from meteospark.scaling.components import with_component
 from meteospark.scaling.nearest import nearest_neighbours
 from meteospark.scaling.proximity import linked_cubes, with_cube
@@ -63,20 +62,26 @@ def neighbour_bias(
 ) -> DataFrame:
     """How much warmer each placed city is than the median of its nearest neighbours, averaged over shared hours.
 
-    Values are looked up by neighbour and hour together, so a city that is everyone's neighbour is no hot key.
+    Hourly values travel as one array per city and day. They are looked up by neighbour and day together, so a city
+    that is everyone's neighbour is no hot key.
     """
     placed = _placed(cities)
     pairs = materialized(nearest_neighbours(placed, "city_id", neighbours, radius_km))
-    hourly = hourly_temperatures(wide)
-    differences = (
-        hourly.join(pairs, "city_id")
-        .join(hourly.selectExpr("city_id AS neighbour", "hour", "temperature AS nearby"), ["neighbour", "hour"])
-        .groupBy("city_id", "hour", "temperature")
-        .agg(F.expr("sort_array(collect_list(nearby)) AS nearby"))
-        .where(F.size("nearby") >= min_neighbours)
+    days = materialized(_hourly_values(wide))
+    theirs = [f"get(nearby, {at})[hour]" for at in range(neighbours)]
+    biases = (
+        days.join(pairs, "city_id")
+        .join(days.selectExpr("city_id AS neighbour", "day", "hourly AS nearby"), ["neighbour", "day"])
+        .groupBy("city_id", "day")
+        .agg(F.first("hourly").alias("hourly"), F.collect_list("nearby").alias("nearby"))
+        .selectExpr("city_id", "nearby", "posexplode(hourly) AS (hour, own)")
+        .withColumn("known", F.expr(" + ".join(f"int({value} IS NOT NULL)" for value in theirs)))
+        .where(f"own IS NOT NULL AND known >= {min_neighbours}")
+        .withColumn("sorted", F.expr(f"sort_array(array({', '.join(theirs)}), false)"))
+        .withColumn("median", F.expr("(sorted[(known - 1) DIV 2] + sorted[known DIV 2]) / 2"))
+        .groupBy("city_id")
+        .agg(F.count("*").alias("hours"), F.expr("avg(own - median) AS bias"))
     )
-    median = "(nearby[(size(nearby) - 1) DIV 2] + nearby[size(nearby) DIV 2]) / 2"
-    biases = differences.groupBy("city_id").agg(F.count("*").alias("hours"), F.expr(f"avg(temperature - {median}) AS bias"))
     return (
         placed.join(pairs.groupBy("city_id").count(), "city_id", "left")
         .join(biases, "city_id", "left")
@@ -88,6 +93,13 @@ def _placed(cities: DataFrame) -> DataFrame:
     return cities.where(is_placed()).select("city_id", "latitude", "longitude")
 
 
+def _hourly_values(wide: DataFrame) -> DataFrame:
+    """Per city and day, the mean temperature of each of its 24 hours; null for an hour without readings."""
+    means = ", ".join(f"avg(temperature) FILTER (WHERE hour = {hour})" for hour in range(24))
+    readings = real_readings(wide).selectExpr("*", "date(observation_time) AS day", "hour(observation_time) AS hour")
+    return readings.groupBy("city_id", "day").agg(F.expr(f"array({means}) AS hourly"))
+
+
 def _heat_links(hot_days: DataFrame, radius_km: float) -> DataFrame:
     """Each hot day lingers into the next date: it is linked to its area then, and counts as a point on both dates."""
     lingering = hot_days.selectExpr("node AS a", "struct(date_add(day, 1) AS day, cube, node.lone_city) AS b")

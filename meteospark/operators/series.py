@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meteospark.functions.numbers import finite_above, nan_to_null, round_half_even
-from meteospark.functions.times import day_of, hour_number, hour_start, hours, midnight_of, seconds_between
+from meteospark.functions.numbers import finite_above, round_half_even
+from meteospark.functions.times import day_of, hour_from_number, hour_number, hours, midnight_of, seconds_between
 from meteospark.operators.selection import real_readings, with_real_time
 
 
@@ -20,12 +20,6 @@ def last_per_time(wide: DataFrame) -> DataFrame:
     return by_time.agg(F.max_by("temperature", "ingest_seq").alias("temperature"))
 
 
-def hourly_temperatures(wide: DataFrame) -> DataFrame:
-    """Each city's mean real ``temperature`` per clock ``hour``, the hours being counted from 1970."""
-    by_hour = real_readings(wide).groupBy("city_id", hour_number(F.col("observation_time")).alias("hour"))
-    return by_hour.agg(F.avg("temperature").alias("temperature"))
-
-
 def rainy_readings(rows: DataFrame) -> DataFrame:
     """The facts or wide rows with a city, a real time and finite rain above 0."""
     return with_real_time(rows).where(F.col("city_id").isNotNull() & finite_above(F.col("rain"), 0))
@@ -101,20 +95,22 @@ def rolling_temperature(wide: DataFrame) -> DataFrame:
 def hourly_grid(wide: DataFrame, max_age_hours: int = 3) -> DataFrame:
     """For each city and full hour, the latest reading at most so many hours old.
 
-    This as-of lookup needs no join: the latest reading before each hour is offered to the few hours it can reach.
+    This as-of lookup needs no join. The latest reading before each hour serves that hour and the following ones,
+    until it is too old or the next such reading takes over.
     """
-    time = F.col("observation_time")
-    reading = F.struct(time, "ingest_seq", "temperature", "humidity", nan_to_null(F.col("wind_speed")).alias("wind_speed"))
-    next_hour = hour_start(time - F.expr("INTERVAL 1 MICROSECOND")) + hours(1)
-    latest = real_readings(wide).groupBy("city_id", next_hour.alias("next_hour")).agg(F.max(reading).alias("reading"))
+    time, first_hour = F.col("observation_time"), F.col("first_hour")
+    reading = "struct(observation_time, ingest_seq, temperature, humidity, nanvl(wind_speed, NULL) AS wind_speed)"
+    next_full_hour = hour_number(time - F.expr("INTERVAL 1 MICROSECOND")) + 1
+    taken_over = F.lead(first_hour).over(Window.partitionBy("city_id").orderBy(first_hour))
     return (
-        latest.withColumn("age", F.explode(F.lit(list(range(max_age_hours + 1)))))
-        .withColumn("grid_time", F.col("next_hour") + hours(F.col("age")))
-        .where(F.col("grid_time") <= F.col("reading.observation_time") + hours(max_age_hours))
-        .groupBy("city_id", "grid_time")
-        .agg(F.max("reading").alias("reading"))
-        .select("city_id", "grid_time", "reading.*")
-        .drop("ingest_seq")
+        real_readings(wide)
+        .groupBy("city_id", next_full_hour.alias("first_hour"))
+        .agg(F.expr(f"max({reading}) AS reading"))
+        .select("city_id", first_hour, "reading.*")
+        .withColumn("last_hour", F.least(hour_number(time) + max_age_hours, taken_over - 1))
+        .withColumn("hour", F.expr("explode(IF(first_hour <= last_hour, sequence(first_hour, last_hour), NULL))"))
+        .withColumn("grid_time", hour_from_number(F.col("hour")))
+        .select("city_id", "grid_time", time, "temperature", "humidity", "wind_speed")
     )
 
 

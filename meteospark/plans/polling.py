@@ -2,32 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meteospark.operators.payloads import HTTP_OK
-from meteospark.schemas import REPLIES, STRING, schema_of
+from meteospark.schemas import REPLIES, REQUESTS, STRING, schema_of
 from meteospark.sources.files import Folder
 from meteospark.sources.service import ReplySource
 
+# The cities that are polled unless others are listed.
+DEFAULT_CITIES = ("Milan", "Bologna", "Cagliari", "Rome", "Turin", "Naples", "Genova")
+
 LANDED_REPLIES = StructType([*REPLIES, *schema_of(place=STRING)])
 
 
-def poll(requests: DataFrame, source: ReplySource, access_key: str | None, inbox: str) -> list[str]:
-    """Land each poll's successful replies in a folder of its own under the inbox, and return the new folders' names.
+def list_places(spark: SparkSession, cities: Sequence[str] = DEFAULT_CITIES, country_code: str | None = None) -> DataFrame:
+    """Requests for a few named cities of one country. A long list is better kept as a table."""
+    return spark.createDataFrame([(at, city, country_code) for at, city in enumerate(cities, start=1)], REQUESTS)
 
-    A folder appears whole, and a poll that has one is not made again. A failed request just gives no row.
-    """
+
+def ask(requests: DataFrame, source: ReplySource, access_key: str | None) -> DataFrame:
+    """The replies to all requests that name a city, failed ones included."""
     if not access_key:
         raise ValueError("the access key of the weather service is missing")
     place = "concat_ws(',', city, country_code) AS place"
-    replies = source.answer(requests.where("city IS NOT NULL").selectExpr("request_id", "city", place), access_key)
-    named = replies.selectExpr(*LANDED_REPLIES.names, "'poll_' || translate(string(polled_at), ' .-:', '__') AS poll")
+    places = requests.where("city IS NOT NULL").selectExpr("request_id", "city", place)
+    return source.answer(places, access_key).selectExpr(*LANDED_REPLIES.names)
 
+
+def poll(requests: DataFrame, source: ReplySource, access_key: str | None, inbox: str) -> list[str]:
+    """Land each poll's successful replies in a folder of its own under the inbox, and return the new folders' names.
+
+    A folder appears whole, and a poll that has one is not made again. A failed request just gives no row.
+    """
+    name = "'poll_' || translate(string(polled_at), ' .-:', '__') AS poll"
+    replies = ask(requests, source, access_key).where(F.col("status") == HTTP_OK).selectExpr("*", name)
     folder = Folder(requests.sparkSession, inbox)
-    new_replies = named.where((F.col("status") == HTTP_OK) & ~F.col("poll").isin(folder.find("poll_*")))
-    with folder.staged(new_replies, "poll") as staged:
+    new_replies = replies.where(~F.col("poll").isin(folder.find("poll_*")))
+    with folder.staged(new_replies.hint("rebalance", "poll"), "poll") as staged:
         for name, staged_name in staged.items():
             folder.move(staged_name, name)
     return list(staged)

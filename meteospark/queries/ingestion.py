@@ -35,6 +35,11 @@ def validate_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.select("ingest_seq", "request_id", "outcome")
 
 
+def flatten_payload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing rows that the replies would give, storing nothing."""
+    return payloads.flatten_replies(read_extract(spark, data_dir, "api_responses"))
+
+
 def land_raw_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the flattened replies to a copy of the landing table, and return the appended rows."""
     warehouse = Warehouse.scratch(spark).import_tables(landing=read_extract(spark, data_dir, "raw_data"))
@@ -61,10 +66,22 @@ def upsert_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.conditions.read().drop("ingest_seq")
 
 
+def append_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the facts in the replies to a copy of the fact table, repeats included, and return that table."""
+    warehouse = Warehouse.scratch(spark).import_tables(facts=read_extract(spark, data_dir, "weather_observations"))
+    warehouse.facts.append(star.to_facts(star.to_records(flatten_payload(spark, data_dir))), BATCH)
+    return warehouse.facts.read().drop(OBS_DATE)
+
+
+def star_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All facts under their current labels, storing nothing."""
+    return star.star_join(**read_star(spark, data_dir))
+
+
 def rebuild_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all facts under their current labels as the wide table, and return it."""
     wide = Warehouse.scratch(spark).wide
-    wide.replace(star.star_join(**read_star(spark, data_dir)))
+    wide.replace(star_join(spark, data_dir))
     return wide.read().drop(OBS_DATE)
 
 

@@ -33,7 +33,7 @@ POLL_CITIES = f"""
 
 VALIDATE_PAYLOADS = f"SELECT ingest_seq, request_id, outcome FROM {JUDGED_REPLIES}"
 
-LAND_RAW_DATA = f"SELECT * FROM {LANDED_REPLIES}"
+FLATTEN_PAYLOAD = LAND_RAW_DATA = f"SELECT * FROM {LANDED_REPLIES}"
 
 TRANSFORM_OBSERVATIONS = f"SELECT {WIDE_COLUMNS} FROM {records('raw_data')}"
 
@@ -41,7 +41,11 @@ UPSERT_CITIES = _merged_cities("raw_data")
 
 UPSERT_CONDITIONS = _merged_conditions("raw_data")
 
-REBUILD_WIDE_TABLE = f"""
+APPEND_FACTS = f"""
+    WITH landed AS MATERIALIZED {LANDED_REPLIES}
+    SELECT * FROM weather_observations UNION ALL SELECT {FACT_COLUMNS} FROM {records("landed")}"""
+
+STAR_JOIN = REBUILD_WIDE_TABLE = f"""
     SELECT {WIDE_COLUMNS} FROM weather_observations JOIN cities USING (city_id) JOIN weather USING (weather_id)"""
 
 HOURLY_LOAD = f"""

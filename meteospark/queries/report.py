@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from meteospark.operators import audits, display, extremes, summaries
-from meteospark.operators.selection import DateRange, in_range
+from meteospark.operators.selection import DateRange, in_range, prepare
 from meteospark.operators.tallies import Tallies
 from meteospark.plans import reports
-from meteospark.sources.extracts import read_extract
+from meteospark.sources.extracts import read_extract, read_wide
 
 REPORT_RANGE = DateRange(date(2024, 1, 1), date(2024, 1, 25))
 CHECKED_RANGES = (
@@ -39,11 +39,21 @@ def report_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return display.headlines(conditions, extremes.hottest_observation(rows), extremes.windiest_observation(rows))
 
 
+def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the report covers, with NaN as null."""
+    return prepare(_rows(spark, data_dir))
+
+
 def distinct_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many different conditions were observed."""
     return _tallies(spark, data_dir).distinct_conditions()
 
 
+def condition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of readings per city and condition."""
+    return _tallies(spark, data_dir).condition_counts()
+
+
 def most_common_condition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's most frequent condition, with ties."""
     return display.in_reading_order(_tallies(spark, data_dir).most_common_condition())
@@ -59,6 +69,11 @@ def hottest_observation(spark: SparkSession, data_dir: str) -> DataFrame:
     return extremes.hottest_observation(_rows(spark, data_dir))
 
 
+def avg_temp_variation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's average spread between a reading's maximum and minimum temperature."""
+    return _tallies(spark, data_dir).temp_variation()
+
+
 def highest_temp_variation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one city whose readings have the widest average spread between maximum and minimum."""
     return _tallies(spark, data_dir).highest_temp_variation()
@@ -110,7 +125,7 @@ def temp_variation_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return in_range(read_extract(spark, data_dir, "wide_observations"), REPORT_RANGE)
+    return in_range(read_wide(spark, data_dir), REPORT_RANGE)
 
 
 def _tallies(spark: SparkSession, data_dir: str) -> Tallies:

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from meteospark.queries.shared_sql import REAL_TEMPERATURE, REPORT_ROWS, number, rounded_mean
+from meteospark.queries.shared_sql import REAL_TEMPERATURE, REPORT_ROWS, TEMPERATURES, number, rounded_mean
 
 _NAMED_ROWS = f"(SELECT * FROM {REPORT_ROWS} WHERE city_name IS NOT NULL)"
 
+_FRACTIONAL = ("latitude", "longitude", *TEMPERATURES, "wind_speed", "rain", "clouds")
+
+FILTER_DATE_RANGE = f"""
+    SELECT * REPLACE ({", ".join(f"{number(name)} AS {name}" for name in _FRACTIONAL)}) FROM {REPORT_ROWS}"""
+
 DISTINCT_CONDITIONS = f"""
     SELECT count(DISTINCT weather_condition) AS condition_count FROM {REPORT_ROWS} HAVING condition_count > 0"""
 

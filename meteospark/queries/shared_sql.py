@@ -57,6 +57,7 @@ _FIELDS = (
     ("observation_id", "id", "BIGINT", "NULL"),
     ("observation_cod", "cod", "INTEGER", "NULL"),
 )
+LOADED_PATHS = tuple(path for _, path, _, _ in _FIELDS)
 _JSON_TYPES = {"VARCHAR": "'VARCHAR'", "DOUBLE": "'BIGINT', 'UBIGINT', 'DOUBLE'"}
 
 

@@ -63,6 +63,8 @@ EXPORT_TABLES_CSV = f"""
     UNION ALL {_export_summary("weather_observations", "weather_observations", FACT_COLUMNS)}
     UNION ALL {_export_summary("wide_observations", "weather_analysis", WIDE_COLUMNS)}"""
 
+TABLE_ROW_COUNTS = f"SELECT table_name, row_count FROM ({EXPORT_TABLES_CSV})"
+
 EXPORT_DATE_RANGE = f"""
     SELECT date_trunc('second', observation_time) AS observation_time, nullif(city_name, '') AS city_name,
         nullif(weather_description, '') AS weather_description, {number("temperature")} AS temperature, humidity,

@@ -47,6 +47,11 @@ def request_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.request_resolution(requests, replies)
 
 
+def reply_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and types that the service sends, including those that the load does not know."""
+    return polls.reply_field_profile(read_extract(spark, data_dir, "api_responses"))
+
+
 def city_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each city's name, country and position."""
     return history.city_history(read_extract(spark, data_dir, "raw_data"))

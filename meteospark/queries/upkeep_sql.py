@@ -5,6 +5,7 @@ from __future__ import annotations
 from meteospark.queries.shared_sql import (
     FACT_COLUMNS,
     FIRST_REPLIES,
+    LOADED_PATHS,
     OBSERVED_AT,
     PARSED_REPLIES,
     REAL_EPOCH,
@@ -89,6 +90,21 @@ REQUEST_RESOLUTION = f"""
         count(city_id) OVER (PARTITION BY city_id) AS sharing_requests
     FROM city_requests LEFT JOIN {latest("answers", "request_id")} USING (request_id)"""
 
+REPLY_FIELD_PROFILE = f"""
+    WITH sections AS (
+        SELECT polled_at, key, type, if(type = 'ARRAY', json_extract(value, '$[0]'), value) AS content
+        FROM {PARSED_REPLIES}, json_each(doc) WHERE json_type(doc) = 'OBJECT'),
+    fields AS (
+        SELECT polled_at, key AS path, type FROM sections WHERE coalesce(len(json_keys(content)), 0) = 0
+        UNION ALL
+        SELECT polled_at, sections.key || if(sections.type = 'ARRAY', '[0].', '.') || member.key, member.type
+        FROM sections, json_each(content) AS member WHERE json_type(content) = 'OBJECT')
+    SELECT path,
+        CASE WHEN type IN ('OBJECT', 'BOOLEAN', 'NULL') THEN lower(type) WHEN type = 'ARRAY' THEN 'list'
+            WHEN type = 'VARCHAR' THEN 'text' ELSE 'number' END AS kind,
+        count(*) AS replies, min(polled_at) AS first_seen, max(polled_at) AS last_seen, path IN {LOADED_PATHS} AS loaded
+    FROM fields GROUP BY ALL"""
+
 CITY_HISTORY = """
     WITH arrivals AS (
         SELECT DISTINCT city_id, ingest_seq, polled_at, city_name, country, latitude, longitude

@@ -16,13 +16,14 @@ _ROW_INDEX_BITS = 33
 def sorted_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Sort rows into slices of similar size, numbered in order as ``slice``, and their rows from 0 as ``slice_row``.
 
-    A large key simply covers several slices. Spark samples to place the cuts and would place them differently on a
-    second evaluation, so the outcome is checkpointed.
+    A large key simply covers several slices. Their number is fixed, or Spark would merge slices of repeated rows
+    because those compress so well. It samples to place the cuts and would place them differently on a second
+    evaluation, so the outcome is checkpointed.
     """
-    slices = rows.orderBy(*order).selectExpr(
-        "*", "spark_partition_id() AS slice", f"monotonically_increasing_id() & {2**_ROW_INDEX_BITS - 1} AS slice_row"
-    )
-    return checkpointed(slices)
+    count = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_row = f"monotonically_increasing_id() & {2**_ROW_INDEX_BITS - 1} AS slice_row"
+    in_order = rows.repartitionByRange(count, *order).sortWithinPartitions(*order)
+    return checkpointed(in_order.selectExpr("*", "spark_partition_id() AS slice", slice_row))
 
 
 def with_position(rows: DataFrame, *order: Column | str) -> DataFrame:

@@ -29,13 +29,20 @@ _FORMAT = {
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files in parallel, each with the header. An existing folder is an error."""
-    prepare(rows).toDF(*(name.upper() for name in rows.columns)).write.options(**_FORMAT).csv(path)
+    """Write a new folder of CSV files in parallel, each with the header. An existing folder is an error.
+
+    In a single column, a missing value is quoted; it would otherwise be a blank line, and the record would be lost.
+    """
+    missing = '""' if len(rows.columns) == 1 else ""
+    prepare(rows).toDF(*map(str.upper, rows.columns)).write.options(**_FORMAT).csv(path, nullValue=missing)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a download, failing on a file whose header or records do not fit. Without a schema, all is text."""
-    return spark.read.options(**_FORMAT).csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**_FORMAT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    if schema is None:
+        return reader.csv(path)
+    return reader.csv(path, schema_of(**{field.name.upper(): field.dataType for field in schema})).toDF(*schema.names)
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:

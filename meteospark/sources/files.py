@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # The file that a finished write leaves in its folder, and the writer option that makes sure of it.
 SUCCESS_MARKER = "_SUCCESS"
@@ -71,12 +71,7 @@ class Folder:
         """
         staging = f"_staging-{uuid.uuid4().hex}"
         try:
-            partitioned_writer(rows, column).parquet(self / staging)
+            rows.write.partitionBy(column).parquet(self / staging)
             yield {name.partition("=")[2]: name for name in self.find(f"{staging}/{column}=*")}
         finally:
             self._fs.delete(self._hadoop_path(self / staging), True)
-
-
-def partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
-    """A writer of one folder per value. Rebalancing splits a large value over tasks and avoids tiny files."""
-    return rows.hint("rebalance", column).write.partitionBy(column)

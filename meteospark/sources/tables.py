@@ -18,7 +18,7 @@ from pyspark.sql.types import StructField, StructType
 
 from meteospark.scaling.partitions import is_shuffled
 from meteospark.schemas import DATE, OBS_DATE
-from meteospark.sources.files import MARK_SUCCESS, SUCCESS_MARKER, Folder, partitioned_writer
+from meteospark.sources.files import MARK_SUCCESS, SUCCESS_MARKER, Folder
 
 # Spark's name for the partition of rows without a date.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
@@ -31,12 +31,21 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def days_in(rows: DataFrame, day: Column) -> list[str]:
     """The dates that occur, named as their partitions are. The calendar bounds this list, not the row count."""
-    return sorted(row[0] for row in rows.select(F.coalesce(day.cast("string"), F.lit(NO_DAY))).distinct().collect())
+    return sorted(row[0] for row in rows.select(_partition_name(day)).distinct().collect())
 
 
-def on_days(days: list[str]) -> Column:
-    """A partition filter for the dates that ``days_in`` gave."""
-    return F.coalesce(F.col(OBS_DATE).cast("string"), F.lit(NO_DAY)).isin(days)
+def on_days(day: Column, days: list[str]) -> Column:
+    """Whether a date is among those that ``days_in`` gave."""
+    return _partition_name(day).isin(days)
+
+
+def grouped_by_day(rows: DataFrame, schema: StructType, day: Column) -> DataFrame:
+    """The schema's columns and ``obs_date``, arranged so that a writer of day folders makes few, even files.
+
+    Rows that come unshuffled from a table stored by day are so already. Rebalancing splits a large day over tasks.
+    """
+    dated = rows.to(schema).withColumn(OBS_DATE, day)
+    return dated if OBS_DATE in rows.columns and not is_shuffled(rows) else dated.hint("rebalance", OBS_DATE)
 
 
 class _ParquetTable:
@@ -47,13 +56,9 @@ class _ParquetTable:
         self.day = day
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Rows that come unshuffled from a table stored by day are grouped by day already, and are not moved."""
         if self.day is None:
             return rows.to(self.schema).write
-        dated = rows.to(self.schema).withColumn(OBS_DATE, self.day)
-        if OBS_DATE in rows.columns and not is_shuffled(rows):
-            return dated.write.partitionBy(OBS_DATE)
-        return partitioned_writer(dated, OBS_DATE)
+        return grouped_by_day(rows, self.schema, self.day).write.partitionBy(OBS_DATE)
 
     def _read(self, names: Iterable[str]) -> DataFrame:
         schema = self.schema if self.day is None else StructType([*self.schema, StructField(OBS_DATE, DATE)])
@@ -156,5 +161,9 @@ class VersionedTable(_ParquetTable):
         self.folder.create_text(f"_versions/{version.number}.json", json.dumps(asdict(version)))
 
 
+def _partition_name(day: Column) -> Column:
+    return F.coalesce(day.cast("string"), F.lit(NO_DAY))
+
+
 def _day_of_folder(name: str) -> str:
     return name.rpartition("=")[2]

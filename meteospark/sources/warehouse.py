@@ -37,6 +37,19 @@ class Warehouse:
         """The wide table computed on reading: always current, and free of rewrites when labels change."""
         return star_join(self.facts.read(), self.cities.read(), self.conditions.read())
 
+    def read_wide(self) -> DataFrame:
+        """The stored wide table, or the view if the loads do not store one."""
+        return self.wide.read() if self.wide.version().number else self.wide_view()
+
+    def browsable_tables(self) -> dict[str, DataFrame]:
+        """The four tables that users can look at and download, by name."""
+        return {
+            "cities": self.cities.read(),
+            "weather": self.conditions.read(),
+            "weather_observations": self.facts.read(),
+            "wide_observations": self.read_wide(),
+        }
+
     def import_tables(
         self,
         landing: DataFrame | None = None,

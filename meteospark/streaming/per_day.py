@@ -68,7 +68,7 @@ def raise_spike_alerts(replies: DataFrame, path: str, threshold: float = SPIKE_T
         records = with_real_time(to_records(flatten_replies(batch)))
         spikes = records.where(F.col("city_id").isNotNull() & is_spike(threshold)).select(*ALERTS.names).distinct()
         with cached(spikes):
-            raised = alerts.read().where(on_days(days_in(spikes, alerts.day)))
+            raised = alerts.read().where(on_days(F.col(OBS_DATE), days_in(spikes, alerts.day)))
             alerts.append(spikes.join(raised, ALERTS.names, "left_anti"), f"stream-{number}")
 
     return each_batch(replies, path, fold)
