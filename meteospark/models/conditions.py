@@ -44,7 +44,9 @@ def infer_conditions(facts: DataFrame, conditions: DataFrame, cutoff: date | dat
     features = array_to_vector(F.array(*FEATURE_STEPS))
     combination = ["known_condition", *FEATURE_STEPS]
     training = examples.where("is_training").groupBy(*combination).count()
-    training = checkpointed(training.repartition(_TRAINING_PARTITIONS, *FEATURE_STEPS).sortWithinPartitions(*combination))
+    training = checkpointed(
+        training.repartition(_TRAINING_PARTITIONS, *FEATURE_STEPS).sortWithinPartitions(*combination)
+    )
     others = examples.where("NOT is_training")
     if training.isEmpty():
         return others.selectExpr("ingest_seq", "known_condition", "string(NULL) AS predicted_condition")

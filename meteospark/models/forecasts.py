@@ -40,12 +40,12 @@ def forecast_temperature(wide: DataFrame, cutoff: date | datetime) -> DataFrame:
 
     A linear model predicts the change from the city's usual change over those hours and its present anomaly.
     """
-    examples = materialized(_temperature_examples(wide))
-    training, current = _split(examples.withColumn("features", array_to_vector("features")), cutoff, TEMPERATURE_LEAD_HOURS)
+    training, current = _split(materialized(_temperature_examples(wide)), cutoff, TEMPERATURE_LEAD_HOURS)
     if training.isEmpty():
         predicted = current.withColumn("prediction", F.lit(0.0))
     else:
-        predicted = LinearRegression(solver="normal", regParam=_RIDGE).fit(training).transform(current)
+        model = LinearRegression(solver="normal", regParam=_RIDGE).fit(_as_vectors(training))
+        predicted = model.transform(_as_vectors(current))
     return predicted.selectExpr("city_id", "hour_start", "temperature", "actual", "value + prediction AS forecast")
 
 
@@ -55,15 +55,14 @@ def forecast_rain(wide: DataFrame, cutoff: date | datetime) -> DataFrame:
     A logistic model weighs present rain, cloud cover and humidity. These are rounded to coarse steps, so the model
     iterates over a few thousand weighted combinations instead of the history itself.
     """
-    examples = materialized(_rain_examples(wide))
-    training, current = _split(examples, cutoff, RAIN_LEAD_HOURS)
+    training, current = _split(materialized(_rain_examples(wide)), cutoff, RAIN_LEAD_HOURS)
     combinations = checkpointed(training.groupBy("features", "label").count())
     if combinations.isEmpty():
         predicted = current.withColumn("probability", F.col("wet_now").cast("double"))
     else:
-        as_vector = {"features": array_to_vector("features")}
-        model = LogisticRegression(weightCol="count", regParam=_RIDGE, tol=1e-4).fit(combinations.withColumns(as_vector))
-        predicted = model.transform(current.withColumns(as_vector)).withColumn("probability", vector_to_array("probability")[1])
+        regression = LogisticRegression(weightCol="count", probabilityCol="chances", regParam=_RIDGE, tol=1e-4)
+        model = regression.fit(_as_vectors(combinations))
+        predicted = model.transform(_as_vectors(current)).withColumn("probability", vector_to_array("chances")[1])
     return predicted.select("city_id", "hour_start", "wet_now", "wet_later", "probability")
 
 
@@ -78,8 +77,10 @@ def _temperature_examples(wide: DataFrame) -> DataFrame:
         _by_hour(real_readings(wide), lead)
         .agg(F.avg("temperature").alias("temperature"))
         .withColumn("value", F.least("temperature", F.lit(_MAX_TEMPERATURE)))
-        .withColumns({"actual": _hours_later("temperature", lead), "label": _hours_later("value", lead) - F.col("value")})
-        .withColumns({"usual_value": F.avg("value").over(earlier_days), "usual_change": F.avg("label").over(earlier_days)})
+        .withColumn("actual", _hours_later("temperature", lead))
+        .withColumn("label", _hours_later("value", lead) - F.col("value"))
+        .withColumn("usual_value", F.avg("value").over(earlier_days))
+        .withColumn("usual_change", F.avg("label").over(earlier_days))
         .withColumn("features", F.array(F.expr("coalesce(usual_change, 0)"), weather, anomaly - weather))
         .drop("usual_value", "usual_change")
     )
@@ -115,6 +116,10 @@ def _hours_later(column: str, lead: int) -> Column:
     return F.when(F.lead("hour").over(chain) == F.col("hour") + lead, F.lead(column).over(chain))
 
 
+def _as_vectors(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("features", array_to_vector("features"))
+
+
 def _split(examples: DataFrame, cutoff: date | datetime, lead: int) -> tuple[DataFrame, DataFrame]:
     """The examples to learn from, and those to predict."""
     hour, first_hour = F.col("hour"), hour_number(time_literal(cutoff))

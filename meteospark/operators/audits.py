@@ -82,7 +82,9 @@ def quality_profile(wide: DataFrame) -> DataFrame:
 def late_readings(landing: DataFrame, archive_delay: timedelta = ARCHIVE_DELAY) -> DataFrame:
     """Per UTC date, the readings that were polled only after that date had been archived."""
     observed_at, polled_at = epoch_to_time(F.col("observation_time")), F.col("polled_at")
-    delay = F.when(polled_at > next_midnight(observed_at) + F.lit(archive_delay), seconds_between(observed_at, polled_at))
+    delay = F.when(
+        polled_at > next_midnight(observed_at) + F.lit(archive_delay), seconds_between(observed_at, polled_at)
+    )
     return (
         with_real_epoch(landing)
         .select(day_of(observed_at).alias("day"), "city_id", delay.alias("delay"))

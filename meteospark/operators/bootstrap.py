@@ -81,7 +81,9 @@ def _band_by_bin(bins: Bins, size: int, resamples: int, seed: int) -> np.ndarray
     return _percentiles(bins.mean, bins.variance, draws, random) / size
 
 
-def _percentiles(means: np.ndarray, variances: np.ndarray, draws: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def _percentiles(
+    means: np.ndarray, variances: np.ndarray, draws: np.ndarray, random: np.random.Generator
+) -> np.ndarray:
     """The band of resampled sums. Differences within a bin, under a hundredth of a degree, enter as normal noise."""
     sums = means @ draws
     if variances.any():

@@ -48,5 +48,8 @@ def metrics_matrix(metrics: DataFrame) -> DataFrame:
 def metrics_by_city_columns(metrics: DataFrame, cities: Sequence[str]) -> DataFrame:
     """The heat map with one row per metric and one column per listed city; the list bounds its width."""
     order = F.array_position(F.lit(metrics.columns), F.col("metric"))
-    columns = (F.max(F.when(F.col("city_name") == city, F.col("value"))).alias(f"_{at}") for at, city in enumerate(cities))
+    columns = (
+        F.max(F.when(F.col("city_name") == city, F.col("value"))).alias(f"_{at}")
+        for at, city in enumerate(cities)
+    )
     return metrics_matrix(metrics).groupBy("metric").agg(*columns).orderBy(order).toDF("metric", *cities)

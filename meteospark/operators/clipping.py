@@ -46,9 +46,13 @@ def clipped_avg_temperature(wide: DataFrame, deviations: float = 3.0) -> DataFra
         left = readings.join(unsettled, "city_name").where("temperature BETWEEN low AND high")
         left = left.selectExpr("struct(city_name, total, passes) AS so_far", "temperature")
         again = histograms(left, "so_far", "temperature").withColumn("clipped", clip("bins"))
-        again = again.selectExpr("so_far.* EXCEPT (passes)", "clipped.* EXCEPT (passes)", "so_far.passes + clipped.passes AS passes")
+        again = again.selectExpr(
+            "so_far.* EXCEPT (passes)", "clipped.* EXCEPT (passes)", "so_far.passes + clipped.passes AS passes"
+        )
         cities = materialized(cities.where("settled").unionByName(again))
-    return cities.selectExpr("city_name", "kept", "total - kept AS dropped", "passes AS rounds", "mean AS avg_temperature")
+    return cities.selectExpr(
+        "city_name", "kept", "total - kept AS dropped", "passes AS rounds", "mean AS avg_temperature"
+    )
 
 
 def _clip(bins: Bins, deviations: float) -> tuple:

@@ -79,12 +79,13 @@ def condition_cards(landing: DataFrame, icon_base_url: str = ICON_BASE_URL) -> D
     """The texts on each city's card, from its last landed reply. A text is null if a value in it is unknown."""
     shown = ("weather_description", "weather_icon", "temperature", "temp_min", "temp_max", "humidity", "wind_speed")
     last = _newest(landing.where("city_id IS NOT NULL"), "city_id", "ingest_seq", *shown)
+    temperature, high, low = map(_celsius_text, ("temperature", "temp_max", "temp_min"))
     wind_speed = decimal_text(round_half_even(finite_or_null(F.col("wind_speed"))))
     return last.select(
         "city_id",
         capitalize(F.col("weather_description")).alias("description_text"),
-        sentence(_celsius_text("temperature"), " °C").alias("temperature_text"),
-        sentence("High: ", _celsius_text("temp_max"), "°C | Low: ", _celsius_text("temp_min"), "°C").alias("range_text"),
+        sentence(temperature, " °C").alias("temperature_text"),
+        sentence("High: ", high, "°C | Low: ", low, "°C").alias("range_text"),
         sentence(F.col("humidity"), "%").alias("humidity_text"),
         sentence(wind_speed, " m/s").alias("wind_text"),
         sentence(icon_base_url, F.col("weather_icon"), ".png").alias("icon_url"),

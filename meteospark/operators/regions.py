@@ -18,7 +18,9 @@ from meteospark.session import materialized
 def nearby_city_groups(cities: DataFrame, radius_km: float = 10.0) -> DataFrame:
     """Each city with the lowest id and the size of its group: all cities that chains of short distances connect."""
     points = with_cube(_placed(cities), radius_km).withColumn("layer", F.lit(0))
-    members = materialized(with_component(points, "cube", linked_cubes(points, radius_km)).select("city_id", "component"))
+    members = materialized(
+        with_component(points, "cube", linked_cubes(points, radius_km)).select("city_id", "component")
+    )
     groups = members.groupBy("component").agg(F.min("city_id").alias("group_id"), F.count("*").alias("group_size"))
     alone = cities.where(~is_placed()).selectExpr("city_id", "city_id AS group_id", "1L AS group_size")
     return members.join(materialized(groups), "component").drop("component").unionByName(alone)
@@ -43,7 +45,12 @@ def heat_events(
     return (
         with_component(hot_days, "node", _heat_links(hot_days, radius_km))
         .groupBy("component", "city_id")
-        .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count("*").alias("days"), F.max("peak").alias("peak"))
+        .agg(
+            F.min("day").alias("first_day"),
+            F.max("day").alias("last_day"),
+            F.count("*").alias("days"),
+            F.max("peak").alias("peak"),
+        )
         .groupBy("component")
         .agg(
             F.min("first_day").alias("first_day"),

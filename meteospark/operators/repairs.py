@@ -35,7 +35,10 @@ def repair_coordinates(landing: DataFrame, cities: DataFrame) -> DataFrame:
         landing.join(mirrored, "city_id", "left")
         .selectExpr(*landing.columns, swapped)
         .withColumns(
-            {"latitude": F.expr("IF(swapped, longitude, latitude)"), "longitude": F.expr("IF(swapped, latitude, longitude)")}
+            {
+                "latitude": F.expr("IF(swapped, longitude, latitude)"),
+                "longitude": F.expr("IF(swapped, latitude, longitude)"),
+            }
         )
     )
 

@@ -55,7 +55,9 @@ def temperature_jumps(wide: DataFrame, threshold: float = 10.0, within_hours: in
     return (
         last_per_time(wide)
         .withColumn("day", days)
-        .withColumns({"previous_time": F.lag(time).over(city_day), "previous_temperature": F.lag("temperature").over(city_day)})
+        .withColumns(
+            {"previous_time": F.lag(time).over(city_day), "previous_temperature": F.lag("temperature").over(city_day)}
+        )
         .where((F.col("day") == F.unix_date(day_of(time))) & (time <= F.col("previous_time") + hours(within_hours)))
         .withColumn("change", round_half_even(F.expr("temperature - previous_temperature")))
         .where(F.abs("change") > threshold)

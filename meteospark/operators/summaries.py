@@ -63,7 +63,9 @@ def monthly_country_rollup(wide: DataFrame) -> DataFrame:
     city may have been listed under, and the subtotals run over city-months instead of rows.
     """
     rainy_day_bit = F.when(finite_above(F.col("rain"), 0), F.expr("shiftleft(1L, day(observation_time))")).otherwise(0)
-    country, month = F.expr("coalesce(country, 'unknown') AS country"), F.expr("trunc(date(observation_time), 'month') AS month")
+    country, month = F.expr("coalesce(country, 'unknown') AS country"), F.expr(
+        "trunc(date(observation_time), 'month') AS month"
+    )
     city_months = (
         with_real_time(wide)
         .groupBy("city_id", month, country)

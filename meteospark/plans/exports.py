@@ -26,7 +26,10 @@ EXPORT_PREFIXES = {
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table with its ``row_count``."""
-    counts = (rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count")) for name, rows in tables.items())
+    counts = (
+        rows.select(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        for name, rows in tables.items()
+    )
     return reduce(DataFrame.unionByName, counts)
 
 

@@ -26,7 +26,9 @@ def backfill_facts(warehouse: Warehouse, landing: DataFrame, zone: str = "UTC")
 
 def relabel_wide(wide: DataFrame, landing: DataFrame, target: VersionedTable) -> DataFrame:
     """Carry the newest labels of a batch of landing rows into wide history, and return the rows that changed."""
-    relabelled = star.relabel(wide, materialized(star.CITY.latest(landing)), materialized(star.CONDITION.latest(landing)))
+    relabelled = star.relabel(
+        wide, materialized(star.CITY.latest(landing)), materialized(star.CONDITION.latest(landing))
+    )
     target.replace(relabelled)
     return relabelled.where("city_changed OR condition_changed")
 
@@ -48,7 +50,9 @@ def repair_coordinates(landing: DataFrame, cities: DataFrame, target: VersionedT
 def compact_readings(wide: DataFrame, path: str) -> VersionedTable:
     """Store one row per city and time as a table of its own, by day if the wide table is."""
     readings = repairs.distinct_readings(wide)
-    table = VersionedTable(wide.sparkSession, path, readings.schema, observation_day() if OBS_DATE in wide.columns else None)
+    table = VersionedTable(
+        wide.sparkSession, path, readings.schema, observation_day() if OBS_DATE in wide.columns else None
+    )
     table.replace(readings)
     return table
 

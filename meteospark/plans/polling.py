@@ -19,7 +19,9 @@ DEFAULT_CITIES = ("Milan", "Bologna", "Cagliari", "Rome", "Turin", "Naples", "Ge
 LANDED_REPLIES = StructType([*REPLIES, *schema_of(place=STRING)])
 
 
-def list_places(spark: SparkSession, cities: Sequence[str] = DEFAULT_CITIES, country_code: str | None = None) -> DataFrame:
+def list_places(
+    spark: SparkSession, cities: Sequence[str] = DEFAULT_CITIES, country_code: str | None = None
+) -> DataFrame:
     """Requests for a few named cities of one country. A long list is better kept as a table."""
     return spark.createDataFrame([(at, city, country_code) for at, city in enumerate(cities, start=1)], REQUESTS)
 

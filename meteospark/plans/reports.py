@@ -104,13 +104,21 @@ def metrics_from_replies(replies: DataFrame, dates: DateRange, zone: str = "UTC"
     One aggregate per city id finds both its newest name and its sums, so replies are parsed once and never joined.
     """
     counted = F.col("weather_id").isNotNull() & dates.holds(F.col("observation_time"))
-    totals = (f"{total}({name}) FILTER (WHERE counted) AS {name}_{total}" for name in METRICS for total in ("sum", "count"))
+    totals = (
+        f"{total}({name}) FILTER (WHERE counted) AS {name}_{total}"
+        for name in METRICS
+        for total in ("sum", "count")
+    )
     cities = (
         to_records(flatten_replies(replies), zone)
         .where("city_id IS NOT NULL")
         .withColumn("counted", counted)
         .groupBy("city_id")
-        .agg(F.max_by("city_name", "ingest_seq").alias("city_name"), F.bool_or("counted").alias("seen"), *map(F.expr, totals))
+        .agg(
+            F.max_by("city_name", "ingest_seq").alias("city_name"),
+            F.bool_or("counted").alias("seen"),
+            *map(F.expr, totals),
+        )
     )
     return Tallies(cities.where("seen")).metrics_comparison()
 

@@ -111,10 +111,12 @@ TEMPERATURE_ANOMALIES = f"""
 READING_GAPS = f"""
     SELECT city_id, lag(observation_time) OVER (PARTITION BY city_id ORDER BY observation_time) AS gap_start,
         observation_time AS gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) // 1000000 AS gap_seconds
-    FROM (SELECT DISTINCT city_id, observation_time FROM {_DATED_ROWS}) QUALIFY gap_end > gap_start + INTERVAL 3 HOURS"""
+    FROM (SELECT DISTINCT city_id, observation_time FROM {_DATED_ROWS})
+    QUALIFY gap_end > gap_start + INTERVAL 3 HOURS"""
 
 TEMPERATURE_JUMPS = f"""
-    SELECT *, lag(observation_time) OVER earlier AS previous_time, lag(temperature) OVER earlier AS previous_temperature,
+    SELECT *, lag(observation_time) OVER earlier AS previous_time,
+        lag(temperature) OVER earlier AS previous_temperature,
         {rounded("temperature - previous_temperature")} AS change
     FROM {_LAST_PER_TIME} WINDOW earlier AS (PARTITION BY city_id ORDER BY observation_time)
     QUALIFY previous_time >= observation_time - INTERVAL 2 HOURS AND abs(change) > 10"""
@@ -132,7 +134,8 @@ ROLLING_TEMPERATURE = f"""
     WINDOW span AS (PARTITION BY city_id ORDER BY epoch_us(observation_time) RANGE 86399999999 PRECEDING)"""
 
 RAIN_SPELLS = f"""
-    SELECT city_id, min(day) AS first_day, max(day) AS last_day, count(DISTINCT day)::INTEGER AS days, max(rain) AS peak_rain
+    SELECT city_id, min(day) AS first_day, max(day) AS last_day, count(DISTINCT day)::INTEGER AS days,
+        max(rain) AS peak_rain
     FROM (
         SELECT *, day - (dense_rank() OVER (PARTITION BY city_id ORDER BY day))::INTEGER AS spell
         FROM {_DATED_ROWS} WHERE isfinite(rain) AND rain > 0)

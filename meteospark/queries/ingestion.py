@@ -44,7 +44,7 @@ def land_raw_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the flattened replies to a copy of the landing table, and return the appended rows."""
     warehouse = Warehouse.scratch(spark).import_tables(landing=read_extract(spark, data_dir, "raw_data"))
     loading.land_replies(warehouse, read_extract(spark, data_dir, "api_responses"), BATCH)
-    return warehouse.landing.read({BATCH} & set(warehouse.landing.batches())).drop(OBS_DATE)
+    return warehouse.landing.read([BATCH]).drop(OBS_DATE)
 
 
 def transform_observations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,4 +99,6 @@ def payloads_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copied_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A scratch warehouse that starts with the folder's landing table and star schema."""
-    return Warehouse.scratch(spark).import_tables(read_extract(spark, data_dir, "raw_data"), **read_star(spark, data_dir))
+    return Warehouse.scratch(spark).import_tables(
+        read_extract(spark, data_dir, "raw_data"), **read_star(spark, data_dir)
+    )

@@ -46,7 +46,8 @@ STREAM_RAIN_EPISODES = f"""
         FROM weather_observations WHERE city_id IS NOT NULL AND {REAL_TIME} AND isfinite(rain) AND rain > 0
         WINDOW earlier AS (PARTITION BY city_id ORDER BY observation_time)),
     numbered AS (
-        SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY city_id ORDER BY observation_time) AS episode FROM rainy)
+        SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY city_id ORDER BY observation_time) AS episode
+        FROM rainy)
     SELECT city_id, min(observation_time) AS started_at, max(observation_time) AS ended_at, count(*) AS readings,
         max(rain) AS peak_rain
     FROM numbered GROUP BY city_id, episode"""

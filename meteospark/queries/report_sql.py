@@ -78,7 +78,14 @@ _SECTIONS = (
     (8, "rainy_days", RAINY_DAYS, "city_name", "NULL", "rainy_days"),
     (9, "max_wind_per_city", MAX_WIND_PER_CITY, "city_name", "NULL", "max_wind_speed"),
     (10, "day_night_temperature", DAY_NIGHT_TEMPERATURE, "city_name", "day_night", "avg_temperature"),
-    (11, "temperature_spikes", TEMPERATURE_SPIKES, "city_name", "date_trunc('second', observation_time)", "temperature"),
+    (
+        11,
+        "temperature_spikes",
+        TEMPERATURE_SPIKES,
+        "city_name",
+        "date_trunc('second', observation_time)",
+        "temperature",
+    ),
     (12, "avg_cloud_coverage", AVG_CLOUD_COVERAGE, "city_name", "NULL", "avg_cloud_coverage"),
 )
 
@@ -92,12 +99,15 @@ ANALYSIS_REPORT = " UNION ALL ".join(
 
 INPUT_CHECKS = f"""
     WITH ranges(start_date, end_date) AS (VALUES
-        (DATE '2024-01-01', DATE '2024-01-25'), (DATE '2024-01-25', DATE '2024-01-25'), (DATE '2023-01-01', DATE '2023-06-30')),
+        (DATE '2024-01-01', DATE '2024-01-25'),
+        (DATE '2024-01-25', DATE '2024-01-25'),
+        (DATE '2023-01-01', DATE '2023-06-30')),
     counts AS (
         SELECT start_date, end_date, (SELECT count(*) FROM wide_observations) AS table_rows,
             count(ingest_seq) AS range_rows, count(weather_condition) AS condition_rows,
             count({number("wind_speed")}) AS wind_rows
-        FROM ranges LEFT JOIN wide_observations ON observation_time BETWEEN start_date::TIMESTAMP AND end_date::TIMESTAMP
+        FROM ranges
+        LEFT JOIN wide_observations ON observation_time BETWEEN start_date::TIMESTAMP AND end_date::TIMESTAMP
         GROUP BY start_date, end_date)
     SELECT *, CASE WHEN table_rows = 0 THEN 'empty_table' WHEN range_rows = 0 THEN 'empty_range'
         WHEN condition_rows = 0 THEN 'no_conditions' WHEN wind_rows = 0 THEN 'no_wind' ELSE 'ok' END AS status

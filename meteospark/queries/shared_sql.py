@@ -89,7 +89,8 @@ def kind(path: str) -> str:
 def field(path: str, sql_type: str) -> str:
     """The value at a path of ``doc`` if it has the type, otherwise null."""
     json_types = _JSON_TYPES.get(sql_type, "'BIGINT', 'UBIGINT'")
-    return f"CASE WHEN {kind(path)} IN ({json_types}) THEN TRY_CAST(json_extract_string(doc, '$.{path}') AS {sql_type}) END"
+    value = f"TRY_CAST(json_extract_string(doc, '$.{path}') AS {sql_type})"
+    return f"CASE WHEN {kind(path)} IN ({json_types}) THEN {value} END"
 
 
 def latest(rows: str, key: str) -> str:
@@ -102,7 +103,8 @@ def latest(rows: str, key: str) -> str:
 def records(landing: str) -> str:
     """The convertible landing rows in Celsius and UTC."""
     return f"""(
-        SELECT * REPLACE ({", ".join(f"{celsius(name)} AS {name}" for name in TEMPERATURES)}, {OBSERVED_AT} AS observation_time),
+        SELECT * REPLACE ({", ".join(f"{celsius(name)} AS {name}" for name in TEMPERATURES)},
+                {OBSERVED_AT} AS observation_time),
             weather_main AS weather_condition
         FROM {landing}
         WHERE {" AND ".join(f"isfinite({name})" for name in TEMPERATURES)} AND observation_time {YEARS_1_TO_9999})"""
@@ -112,13 +114,16 @@ def distance_km(a: str, b: str) -> str:
     """The great-circle distance between two rows with coordinates."""
     return f"""2 * 6371 * asin(least(1, sqrt(
         pow(sin(radians({a}.latitude - {b}.latitude) / 2), 2)
-        + cos(radians({a}.latitude)) * cos(radians({b}.latitude)) * pow(sin(radians({a}.longitude - {b}.longitude) / 2), 2))))"""
+        + cos(radians({a}.latitude)) * cos(radians({b}.latitude))
+            * pow(sin(radians({a}.longitude - {b}.longitude) / 2), 2))))"""
 
 
 PARSED_REPLIES = "(SELECT *, CASE WHEN status = 200 AND json_valid(body) THEN body END AS doc FROM api_responses)"
 
 _NOT_AN_OBJECT = " OR ".join(
-    f"{kind(path)} NOT IN ('ABSENT', 'OBJECT')" for path in ("main", "wind", "coord", "sys", "rain", "clouds", "weather[0]")
+    f"{kind(path)} NOT IN ('ABSENT', 'OBJECT')" for path in (
+        "main", "wind", "coord", "sys", "rain", "clouds", "weather[0]"
+    )
 )
 _NEEDED_KINDS = ", ".join(map(kind, ("dt", "main.temp", "main.feels_like", "main.temp_min", "main.temp_max")))
 _MISFIT = " OR ".join(
@@ -144,4 +149,5 @@ JUDGED_REPLIES = f"""(
 LANDED_REPLIES = f"(SELECT ingest_seq, polled_at, {_FLATTENED} FROM {JUDGED_REPLIES} WHERE outcome = 'accepted')"
 
 FIRST_REPLIES = """(
-    SELECT * FROM api_responses QUALIFY row_number() OVER (PARTITION BY polled_at, request_id ORDER BY ingest_seq) = 1)"""
+    SELECT * FROM api_responses
+    QUALIFY row_number() OVER (PARTITION BY polled_at, request_id ORDER BY ingest_seq) = 1)"""

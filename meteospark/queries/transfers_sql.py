@@ -18,7 +18,8 @@ _ARCHIVABLE_ROWS = f"""(
         SELECT 'raw_data/rd_' AS folder, ingest_seq, city_id, city_name, {OBSERVED_AT} AS observed_at, temperature
         FROM raw_data
         UNION ALL
-        SELECT 'analysis_data/ad_', ingest_seq, city_id, city_name, observation_time, temperature FROM wide_observations))"""
+        SELECT 'analysis_data/ad_', ingest_seq, city_id, city_name, observation_time, temperature
+        FROM wide_observations))"""
 
 DAILY_ARCHIVE = f"SELECT * FROM {_ARCHIVABLE_ROWS} WHERE observed_at::DATE = DATE '2024-01-26'"
 
@@ -44,7 +45,8 @@ RESTORE_FROM_ARCHIVE = f"""
     SELECT {WIDE_COLUMNS}
     FROM (SELECT {FACT_COLUMNS} FROM usable)
     JOIN (SELECT city_id, city_name, country, latitude, longitude FROM {latest("usable", "city_id")}) USING (city_id)
-    JOIN (SELECT weather_id, weather_condition, weather_description FROM {latest("usable", "weather_id")}) USING (weather_id)"""
+    JOIN (SELECT weather_id, weather_condition, weather_description FROM {latest("usable", "weather_id")})
+        USING (weather_id)"""
 
 
 def _export_summary(table: str, prefix: str, columns: str) -> str:
@@ -93,7 +95,8 @@ def _typed(name: str) -> str:
     if sql_type == "VARCHAR":
         return f"{text} AS {name}"
     value = f"TRY_CAST(trim({text}) AS {sql_type})"
-    return f"CASE WHEN regexp_full_match({text}, ' *{_FORMS[sql_type]} *') AND isfinite({value}) THEN {value} END AS {name}"
+    fits = f"regexp_full_match({text}, ' *{_FORMS[sql_type]} *') AND isfinite({value})"
+    return f"CASE WHEN {fits} THEN {value} END AS {name}"
 
 
 _EVERY_FIELD_FITS = " AND ".join(f"""({name} IS NOT NULL OR fields.{name} IN ('', '""'))""" for name in _RECORD_COLUMNS)

@@ -74,7 +74,9 @@ def distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one row per city and time, and return its main measures and how often it was stored."""
     readings = maintenance.compact_readings(read_wide(spark, data_dir), scratch_folder(spark, "readings")).read()
     measures = ("temperature", "humidity", "wind_speed", "rain")
-    return readings.select("city_id", "observation_time", "ingest_seq", "weather_id", *measures, "copies", "conflicting")
+    return readings.select(
+        "city_id", "observation_time", "ingest_seq", "weather_id", *measures, "copies", "conflicting"
+    )
 
 
 def repair_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ LATE_READINGS_AUDIT = f"""
 RECONCILE_LAYERS = f"""
     WITH landed AS (SELECT ingest_seq, {OBSERVED_AT}::DATE AS raw_day, count(*) AS raw_rows FROM raw_data GROUP BY ALL),
     loaded AS (
-        SELECT ingest_seq, observation_time::DATE AS fact_day, count(*) AS fact_rows FROM weather_observations GROUP BY ALL)
+        SELECT ingest_seq, observation_time::DATE AS fact_day, count(*) AS fact_rows
+        FROM weather_observations GROUP BY ALL)
     SELECT CASE WHEN raw_rows IS NULL THEN fact_day ELSE raw_day END AS day,
         count(raw_rows + fact_rows) AS in_both,
         count(*) FILTER (fact_rows IS NULL) AS only_raw,
@@ -64,7 +65,8 @@ _MEASURED_VALUES = " UNION ALL ".join(
 
 QUALITY_PROFILE = f"""
     SELECT day, measure, count(*) - count(value) AS missing, count(*) FILTER (NOT fits) AS implausible,
-        count(*) FILTER (fits) AS plausible, min(value) FILTER (fits) AS min_value, max(value) FILTER (fits) AS max_value
+        count(*) FILTER (fits) AS plausible,
+        min(value) FILTER (fits) AS min_value, max(value) FILTER (fits) AS max_value
     FROM ({_MEASURED_VALUES}) GROUP BY day, measure"""
 
 POLL_HEALTH = f"""
@@ -82,7 +84,8 @@ POLL_HEALTH = f"""
 
 REQUEST_RESOLUTION = f"""
     WITH answers AS (
-        SELECT DISTINCT request_id, ingest_seq, {field("id", "BIGINT")} AS city_id, {field("name", "VARCHAR")} AS city_name
+        SELECT DISTINCT request_id, ingest_seq,
+            {field("id", "BIGINT")} AS city_id, {field("name", "VARCHAR")} AS city_name
         FROM {PARSED_REPLIES} WHERE city_id IS NOT NULL)
     SELECT request_id, city AS requested,
         (SELECT count(*) FROM answers WHERE answers.request_id = city_requests.request_id) AS replies,
@@ -111,12 +114,15 @@ CITY_HISTORY = """
         FROM raw_data WHERE city_id IS NOT NULL),
     changes AS (
         SELECT *, row_number() OVER earlier = 1
-            OR city_name IS DISTINCT FROM lag(city_name) OVER earlier OR country IS DISTINCT FROM lag(country) OVER earlier
-            OR latitude IS DISTINCT FROM lag(latitude) OVER earlier OR longitude IS DISTINCT FROM lag(longitude) OVER earlier
+            OR city_name IS DISTINCT FROM lag(city_name) OVER earlier
+            OR country IS DISTINCT FROM lag(country) OVER earlier
+            OR latitude IS DISTINCT FROM lag(latitude) OVER earlier
+            OR longitude IS DISTINCT FROM lag(longitude) OVER earlier
             AS changed
         FROM arrivals WINDOW earlier AS (PARTITION BY city_id ORDER BY ingest_seq)),
     numbered AS (
-        SELECT *, (count(*) FILTER (changed) OVER (PARTITION BY city_id ORDER BY ingest_seq))::INTEGER AS version FROM changes)
+        SELECT *, (count(*) FILTER (changed) OVER (PARTITION BY city_id ORDER BY ingest_seq))::INTEGER AS version
+        FROM changes)
     SELECT city_id, version, city_name, country, latitude, longitude, arg_min(polled_at, ingest_seq) AS valid_from,
         lead(valid_from) OVER (PARTITION BY city_id ORDER BY version) AS valid_to, count(*) AS readings
     FROM numbered GROUP BY city_id, version, city_name, country, latitude, longitude"""

@@ -32,7 +32,9 @@ def nearest_neighbours(places: DataFrame, key: str, count: int, radius_km: float
     candidates = materialized(_first(points, wanted, ["position"], [key]).selectExpr("*", "position.*"))
     found = _within_reach(candidates, key, wanted, chord_km(radius_km))
     nearest = _first(found, wanted, ["position"], ["distance", "neighbour"])
-    lists = nearest.groupBy("position").agg(F.expr("sort_array(collect_list(struct(place, neighbour))).neighbour AS keys"))
+    lists = nearest.groupBy("position").agg(
+        F.expr("sort_array(collect_list(struct(place, neighbour))).neighbour AS keys")
+    )
     return points.join(materialized(lists), "position").selectExpr(
         key, f"explode(slice(array_remove(keys, {key}), 1, {count})) AS neighbour"
     )
@@ -45,16 +47,20 @@ def _first(rows: DataFrame, count: int, keys: list[str], order: list[str]) -> Da
 
 
 def _within_reach(candidates: DataFrame, key: str, wanted: int, radius: float) -> DataFrame:
-    """For each position, all candidates out to a distance that is sure to include the ``wanted`` nearest."""
+    """For each position, all candidates out to a distance that is sure to include the ``wanted`` nearest.
+
+    Spark's size estimates ignore that rows were repeated per level and cell, so the last join must not broadcast.
+    """
     side = f"{2 * radius}D / shiftleft(1L, level)"
     cells = candidates.selectExpr("*", f"explode(sequence(0, {_FINEST_LEVEL})) AS level")
     cells = cells.selectExpr("*", f"{cell_of(side)} AS cell")
-    full_cells = cells.groupBy("level", "cell").agg(F.expr("count(*) AS size"), *bounding_box()).where(f"size >= {wanted}")
+    boxes = cells.groupBy("level", "cell").agg(F.expr("count(*) AS size"), *bounding_box())
+    full_boxes = materialized(boxes.where(f"size >= {wanted}"))
 
     farthest_corner = length("greatest({axis} - min_{axis}, max_{axis} - {axis})")
     searches = (
         cells.where("place = 1")
-        .join(materialized(full_cells), ["level", "cell"], "left")
+        .join(full_boxes, ["level", "cell"], "left")
         .groupBy("position")
         .agg(F.expr(f"least(min({farthest_corner}) + 1E-{_TIE_DECIMALS}D, {radius}D) AS reach"))
         .selectExpr("*", f"int(least(floor(log2({radius}D / reach)), {_FINEST_LEVEL})) AS level")
@@ -62,7 +68,8 @@ def _within_reach(candidates: DataFrame, key: str, wanted: int, radius: float) -
     probes = cells_between(searches, "position.{axis} - reach", "position.{axis} + reach", side, "cell")
     distance = length("position.{axis} - {axis}")
     return (
-        probes.join(cells.drop("position", "place"), ["level", "cell"])
+        probes.hint("merge")
+        .join(cells.drop("position", "place"), ["level", "cell"])
         .where(f"{distance} <= reach")
         .selectExpr("position", f"{key} AS neighbour", f"rint({distance} * 1E{_TIE_DECIMALS}D) AS distance")
     )

@@ -60,7 +60,9 @@ def _cube_side(radius_km: float) -> float:
 
 def _cut(positions: DataFrame, side: float) -> DataFrame:
     """Add each position's ``cell`` in a grid of this side, and its ``parent`` in the next coarser grid."""
-    return positions.selectExpr("*", f"{cell_of(f'{side}D')} AS cell", f"{cell_of(f'{side * _CUBES_PER_SIDE}D')} AS parent")
+    return positions.selectExpr(
+        "*", f"{cell_of(f'{side}D')} AS cell", f"{cell_of(f'{side * _CUBES_PER_SIDE}D')} AS parent"
+    )
 
 
 def _boxes(cells: DataFrame) -> DataFrame:
@@ -73,6 +75,7 @@ def _boxes(cells: DataFrame) -> DataFrame:
 
 
 def _neighbouring_boxes(boxes: DataFrame, reach: float, side: float) -> DataFrame:
+    """Pair each box with those in the blocks within its reach. Size estimates miss the repeats, hence no broadcast."""
     seekers = cells_between(
         boxes.selectExpr("layer", "box AS a"),
         low=f"a.min_{{axis}} - {reach}D",
@@ -80,7 +83,8 @@ def _neighbouring_boxes(boxes: DataFrame, reach: float, side: float) -> DataFram
         side=f"{side * _CUBES_PER_SIDE}D",
         name="parent",
     )
-    return seekers.join(boxes.withColumnRenamed("box", "b"), ["layer", "parent"]).where("a.cube < b.cube")
+    neighbours = seekers.hint("merge").join(boxes.withColumnRenamed("box", "b"), ["layer", "parent"])
+    return neighbours.where("a.cube < b.cube")
 
 
 def _with_verdict(pairs: DataFrame, reach: float) -> DataFrame:

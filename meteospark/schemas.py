@@ -51,9 +51,7 @@ _TEMPERATURES = {"temperature": DOUBLE, "temp_feels_like": DOUBLE, "temp_min": D
 _MEASURES = {**_TEMPERATURES, "humidity": INT, "wind_speed": DOUBLE, "wind_deg": INT, "rain": DOUBLE, "clouds": DOUBLE}
 
 CITY_LABELS = tuple(_CITY_LABELS)
-CONDITION_LABELS = tuple(_CONDITION_LABELS)
 TEMPERATURES = tuple(_TEMPERATURES)
-MEASURES = tuple(_MEASURES)
 
 # The places to poll.
 REQUESTS = schema_of(request_id=BIGINT, city=STRING, country_code=STRING)

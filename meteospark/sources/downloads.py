@@ -52,7 +52,9 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     """
     values = ", ".join(f"'{f.name}', {csv_value(f'fields[{at}]', f.dataType)}" for at, f in enumerate(WIDE_RECORD))
     misfits = " ".join(
-        f"WHEN record.{name} IS NULL AND fields[{at}] <> '' THEN 'bad_{name}'" for at, name in enumerate(WIDE_RECORD.names)
+        f"WHEN record.{name} IS NULL AND fields[{at}] <> '' THEN 'bad_{name}'" for at, name in enumerate(
+            WIDE_RECORD.names
+        )
     )
     reason = f"""
         CASE

@@ -18,7 +18,8 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def __truediv__(self, name: str) -> str:
@@ -31,8 +32,13 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The sorted names that match a glob pattern."""
         depth = pattern.count("/") + 1
-        matches = self._fs.globStatus(self._hadoop_path(self / pattern)) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        matches = self._fs.globStatus(self._hadoop_path(self / pattern))
+        if not matches:
+            return []
+        # One joined string crosses from the JVM, instead of several calls for each of thousands of folders.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        joined = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return sorted("/".join(path.split("/")[-depth:]) for path in joined.split("\n"))
 
     def move(self, name: str, new_name: str) -> None:
         """Rename a file or folder; never onto one that exists."""
@@ -67,7 +73,7 @@ class Folder:
     def staged(self, rows: DataFrame, column: str) -> Iterator[dict[str, str]]:
         """Write rows in one pass to hidden folders, one per value of a column, and yield their names by value.
 
-        The caller moves or copies the folders it wants. The hidden folder made here is removed afterwards.
+        The caller moves out the folders it wants. The hidden folder made here is removed afterwards.
         """
         staging = f"_staging-{uuid.uuid4().hex}"
         try:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -74,22 +74,26 @@ class AppendTable(_ParquetTable):
 
     def batches(self) -> list[str]:
         """The names of the finished batches."""
-        return [name.split("/")[0].removeprefix("batch=") for name in self.folder.find(f"batch=*/{SUCCESS_MARKER}")]
+        return list(self._finished("*"))
 
-    def has(self, batch: str) -> bool:
-        """Whether the batch has been appended in full."""
-        return self.folder.has(f"batch={batch}/{SUCCESS_MARKER}")
-
-    def read(self, batches: Iterable[str] | None = None) -> DataFrame:
+    def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        return self._read(f"batch={batch}" for batch in (self.batches() if batches is None else batches))
+        if batches is None:
+            return self._read(self._finished("*").values())
+        finished = self._finished(batches[0] if len(batches) == 1 else "*")
+        return self._read(finished[batch] for batch in batches if batch in finished)
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        """Add a batch, unless it is there already. An attempt that was stopped midway is written afresh."""
+        """Add a batch, unless it is there already. Each attempt has its own folder, so a stopped one does no harm."""
         if not batch.replace("-", "").replace("_", "").isalnum():
             raise ValueError(f"a batch name may hold only letters, digits, '-' and '_': {batch!r}")
-        if not self.has(batch):
-            self._writer(rows).options(**MARK_SUCCESS).mode("overwrite").parquet(self.folder / f"batch={batch}")
+        if not self._finished(batch):
+            self._writer(rows).options(**MARK_SUCCESS).parquet(self.folder / f"batch={batch}/{_new_write()}")
+
+    def _finished(self, pattern: str) -> dict[str, str]:
+        """The folder of the attempt that succeeded, by batch name."""
+        markers = (name.split("/") for name in self.folder.find(f"batch={pattern}/write=*/{SUCCESS_MARKER}"))
+        return {batch.removeprefix("batch="): f"{batch}/{write}" for batch, write, _ in markers}
 
 
 @dataclass(frozen=True)
@@ -150,7 +154,7 @@ class VersionedTable(_ParquetTable):
         return [self.folder / name for name in sorted(set(stored) - set(self.version().folders))]
 
     def _write(self, rows: DataFrame) -> list[str]:
-        name = f"write=w{uuid.uuid4().hex}"
+        name = _new_write()
         self._writer(rows).parquet(self.folder / name)
         return [name] if self.day is None else self.folder.find(f"{name}/{OBS_DATE}=*")
 
@@ -161,6 +165,10 @@ class VersionedTable(_ParquetTable):
         self.folder.create_text(f"_versions/{version.number}.json", json.dumps(asdict(version)))
 
 
+def _new_write() -> str:
+    return f"write=w{uuid.uuid4().hex}"
+
+
 def _partition_name(day: Column) -> Column:
     return F.coalesce(day.cast("string"), F.lit(NO_DAY))
 

@@ -14,8 +14,11 @@ from meteospark.sources.files import Folder
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType, max_files: int | None = None) -> DataFrame:
-    """The rows of the files that arrive anywhere under a folder, from at most ``max_files`` files per batch."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    """The rows of the files that arrive anywhere under a folder, from at most ``max_files`` files per batch.
+
+    Unless told otherwise, Spark would skip a file that is a week older than the newest one it has seen.
+    """
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(inbox)
 
 

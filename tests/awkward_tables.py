@@ -40,7 +40,22 @@ ODD_TIMES = [
 ]
 ODD_JSON_VALUES = [None, None, "12", "text", True, 55.0, 55.5, 7, 2**31, 2**63, 1706500000000, [], [1], [None], {}]
 ODD_BODIES = [None, "", "null", "[]", "{}", "<html>busy</html>", '"text"', "{'main': {}, 'wind': {}}"]
-ODD_CSV_FIELDS = ["", '""', " 7 ", "68.0", "68.5", "+3", "1e3", ".5", "NaN", "1e999", "0x1F", '"open', "a,b", "99999999999"]
+ODD_CSV_FIELDS = [
+    "",
+    '""',
+    " 7 ",
+    "68.0",
+    "68.5",
+    "+3",
+    "1e3",
+    ".5",
+    "NaN",
+    "1e999",
+    "0x1F",
+    '"open',
+    "a,b",
+    "99999999999",
+]
 
 
 def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
@@ -66,12 +81,16 @@ class AwkwardTables:
         """The rows of every table."""
         pick = self.random.choice
         return {
-            "city_requests": [{"request_id": at, "city": pick(NAMES), "country_code": pick(COUNTRIES)} for at in range(40)],
+            "city_requests": [
+                {"request_id": at, "city": pick(NAMES), "country_code": pick(COUNTRIES)} for at in range(40)
+            ],
             "api_responses": self._with_copies([self._reply(seq) for seq in range(900)]),
             "raw_data": self._with_copies([self._landing_row(seq) for seq in range(900)]),
             "cities": self.cities[:-3],
             "weather": self.conditions[:-2],
-            "weather_observations": self._with_copies([self._without_ids(self._reading(seq)) for seq in range(500, 1700)]),
+            "weather_observations": self._with_copies(
+                [self._without_ids(self._reading(seq)) for seq in range(500, 1700)]
+            ),
             "wide_observations": self._with_copies([self._reading(seq) for seq in range(3000)]),
             "export_lines": [self._export_line(line_id) for line_id in range(400)],
         }
@@ -106,7 +125,9 @@ class AwkwardTables:
         return self._mostly(time + timedelta(microseconds=offset), *ODD_TIMES, odds=0.05)
 
     def _temperature(self) -> float | None:
-        usual = self.random.choice([self.random.gauss(20, 6), self.random.gauss(20, 0.004), round(self.random.gauss(20, 2), 2)])
+        usual = self.random.choice(
+            [self.random.gauss(20, 6), self.random.gauss(20, 0.004), round(self.random.gauss(20, 2), 2)]
+        )
         return self._mostly(usual, None, math.nan, -273.15, 40.0, 40.01, 44.0, 45.5, 60.0, 150.0, 293.15, odds=0.15)
 
     def _reading(self, seq: int) -> dict:
@@ -121,7 +142,9 @@ class AwkwardTables:
             **{name: self._temperature() for name in TEMPERATURES},
             "temp_feels_like": self._mostly(self._temperature(), math.inf, -math.inf, -300.0, odds=0.03),
             "humidity": self._mostly(self.random.randint(0, 100), None, 255, -1),
-            "wind_speed": self._mostly(round(self.random.uniform(0, 20), 2), None, math.nan, 0.0, -1.0, 61.2, -math.inf),
+            "wind_speed": self._mostly(
+                round(self.random.uniform(0, 20), 2), None, math.nan, 0.0, -1.0, 61.2, -math.inf
+            ),
             "wind_deg": self._mostly(self.random.randint(0, 360), None, 22, 23, 337, 338, 360, 361, -1, odds=0.3),
             "rain": self._mostly(0.0, None, math.nan, math.inf, -1.0, 0.1, 0.25, 3.0, 7.5, odds=0.5),
             "clouds": self._mostly(float(self.random.randint(0, 100)), None, math.nan, 101.0),
@@ -156,7 +179,13 @@ class AwkwardTables:
         payload = {
             "coord": {"lon": 9.5, "lat": self.random.choice([45, 45.25])},
             "weather": [{"id": row["weather_id"], "main": row["weather_main"], "description": "fog", "icon": "k1d"}, 5],
-            "main": {"temp": kelvin, "feels_like": 281.5, "temp_min": 2.795e2, "temp_max": 322.0, "humidity": row["humidity"]},
+            "main": {
+                "temp": kelvin,
+                "feels_like": 281.5,
+                "temp_min": 2.795e2,
+                "temp_max": 322.0,
+                "humidity": row["humidity"],
+            },
             "wind": {"speed": self.random.randrange(900) / 100, "deg": row["wind_deg"], "gust": 9},
             "rain": {"1h": 0.25},
             "clouds": {"all": 40},
@@ -174,12 +203,16 @@ class AwkwardTables:
             "polled_at": row["polled_at"],
             "request_id": self.random.randrange(2, 45),
             "status": self._mostly(200, None, 404, 429, 500),
-            "body": self._mostly(body, *ODD_BODIES, body[:-9], body + "]", body + body, f"{body},{body}", f"[{body}]", f" {body}\n"),
+            "body": self._mostly(
+                body, *ODD_BODIES, body[:-9], body + "]", body + body, f"{body},{body}", f"[{body}]", f" {body}\n"
+            ),
         }
 
     def _corrupt(self, payload: dict) -> None:
         values = (value[0] if isinstance(value, list) and value else value for value in payload.values())
-        section = self.random.choice([payload, payload, *(value for value in values if isinstance(value, dict) and value)])
+        section = self.random.choice(
+            [payload, payload, *(value for value in values if isinstance(value, dict) and value)]
+        )
         key = self.random.choice(list(section))
         if self.random.random() < 0.4:
             section[key.upper()] = section.pop(key)
@@ -188,8 +221,12 @@ class AwkwardTables:
 
     def _export_line(self, line_id: int) -> dict:
         row = self._reading(line_id)
-        row["observation_time"] = self._mostly("2024-03-10 02:30:00", "2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-01-01")
-        fields = [_csv_field(row[name], self.random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])) for name in WIDE.names[1:]]
+        row["observation_time"] = self._mostly(
+            "2024-03-10 02:30:00", "2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-01-01"
+        )
+        fields = [
+            _csv_field(row[name], self.random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])) for name in WIDE.names[1:]
+        ]
         line = ",".join(self._mostly(field, *ODD_CSV_FIELDS, odds=0.02) for field in fields)
         return {
             "line_id": line_id,

@@ -13,7 +13,7 @@ from tests.awkward_tables import AwkwardTables, write_tables
 
 @pytest.fixture(scope="session", autouse=True)
 def spark() -> Iterator[SparkSession]:
-    """A session in a zone with daylight saving and a locale with its own casing and decimal mark; neither may matter."""
+    """A session with daylight saving and with Turkish casing and decimal marks, none of which may matter."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",

@@ -33,7 +33,9 @@ def test_a_day_from_the_poll_to_the_restored_report(spark, run, tmp_path):
     run("report --warehouse ~/restored --output ~/report")
     assert values(spark.read.parquet(f"{tmp_path}/report/most_common_condition")) == [("A", "Fair", 2)]
     assert "|A        |26.85          |" in run("charts --warehouse ~/by_batch")
-    assert "cities: cities_data_20240111_080000" in run("export --warehouse ~/restored --downloads ~/csv --now 2024-01-11T08:00")
+    assert "cities: cities_data_20240111_080000" in run(
+        "export --warehouse ~/restored --downloads ~/csv --now 2024-01-11T08:00"
+    )
 
 
 def test_current_conditions_of_the_default_cities(run):

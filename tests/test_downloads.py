@@ -35,7 +35,9 @@ def records_in(folder):
 @pytest.mark.parametrize("columns", [["city_name"], ["city_name", "humidity"], ["humidity", "city_name"]])
 def test_text_survives_a_download(spark, tmp_path, columns):
     folder = tmp_path / "out"
-    schema = exports.export_date_range(wide(*({"city_name": text} for text in HARD_TEXTS)), JANUARY, str(folder), columns)
+    schema = exports.export_date_range(
+        wide(*({"city_name": text} for text in HARD_TEXTS)), JANUARY, str(folder), columns
+    )
     assert sorted(record[columns.index("city_name")] for record in records_in(folder)[1]) == sorted(HARD_TEXTS)
     assert unordered(read_csv(spark, str(folder), schema), "city_name") == sorted(HARD_TEXTS)
 
@@ -51,7 +53,9 @@ def test_a_row_of_missing_values_is_still_a_record(spark, tmp_path, columns):
 
 def test_input_may_have_upper_case_names_and_times_as_text(tmp_path):
     rows = wide({"observation_time": NOON.replace(microsecond=999999)}, {"observation_time": datetime(2023, 1, 1)})
-    rows = rows.select(F.col("observation_time").cast("string").alias("OBSERVATION_TIME"), F.col("city_id").alias("CITY_ID"))
+    rows = rows.select(
+        F.col("observation_time").cast("string").alias("OBSERVATION_TIME"), F.col("city_id").alias("CITY_ID")
+    )
     exports.export_date_range(rows, JANUARY, str(tmp_path / "out"))
     assert records_in(tmp_path / "out") == ("OBSERVATION_TIME,CITY_ID", [["2024-01-10 12:00:00", "1"]])
 

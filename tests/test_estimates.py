@@ -17,7 +17,8 @@ from tests.builders import NOON, unordered, values, wide
 from tests.comparison import assert_same_rows, run_sql
 
 FOLDERS = ["medium_dir", "awkward_dir"]
-EXACT_COUNTS = "count(*) AS row_count, count(DISTINCT city_id) AS cities, count(DISTINCT (city_id, observation_time)) AS readings"
+EXACT_COUNTS = """
+    count(*) AS row_count, count(DISTINCT city_id) AS cities, count(DISTINCT (city_id, observation_time)) AS readings"""
 
 
 def assert_close_counts(estimated, exact):
@@ -30,9 +31,9 @@ def test_coverage_of_every_period_is_within_five_percent(spark, request, folder)
     data_dir = request.getfixturevalue(folder)
     sql = f"""
         SELECT period, {EXACT_COUNTS}
-        FROM (SELECT *, unnest([strftime(observation_time, '%Y-%m-%d'), strftime(observation_time, '%Y-%m'), 'all']) AS period
-            FROM wide_observations WHERE observation_time IS NOT NULL)
-        GROUP BY period"""
+        FROM (SELECT *, strftime(observation_time, '%Y-%m-%d') AS day FROM wide_observations),
+            unnest([day, day[:7], 'all']) AS periods(period)
+        WHERE day IS NOT NULL GROUP BY period"""
     exact = {row["period"]: row for row in run_sql(sql, data_dir).to_pylist()}
     estimated = {period: counts for period, *counts in values(climatology.approx_coverage_counts(spark, data_dir))}
     assert estimated.keys() == exact.keys()
@@ -42,7 +43,9 @@ def test_coverage_of_every_period_is_within_five_percent(spark, request, folder)
 
 def test_coverage_of_any_range_comes_from_the_daily_summaries(spark, medium_dir):
     daily = coverage.daily_coverage(read_wide(spark, medium_dir))
-    sql = f"SELECT {EXACT_COUNTS} FROM wide_observations WHERE observation_time::DATE BETWEEN '2023-12-30' AND '2024-01-09'"
+    sql = f"""
+        SELECT {EXACT_COUNTS} FROM wide_observations
+        WHERE observation_time::DATE BETWEEN '2023-12-30' AND '2024-01-09'"""
     (estimated,) = values(coverage.coverage_between(daily, date(2023, 12, 30), date(2024, 1, 9)))
     assert_close_counts(estimated, run_sql(sql, medium_dir).to_pylist()[0])
     assert values(coverage.coverage_between(daily, date(2000, 1, 1), date(2000, 1, 2))) == [(0, 0, 0)]
@@ -87,7 +90,9 @@ def bootstrap_groups():
 
 def as_readings(groups):
     times = (NOON + timedelta(seconds=at) for at in range(len(groups)))
-    return wide(*({"observation_time": time, "temperature": value} for time, group in zip(times, groups) for value in group))
+    return wide(
+        *({"observation_time": time, "temperature": value} for time, group in zip(times, groups) for value in group)
+    )
 
 
 def test_bands_agree_with_many_plain_resamples():

@@ -107,12 +107,17 @@ def test_repaired_coordinates_stay_repaired(spark, tmp_path):
 
 
 def test_repaired_temperatures_are_stored_with_all_other_columns(warehouse):
-    maintenance.repair_temperatures(wide({"temperature": -273.15, "temp_min": 290.0, "temp_max": 150.0}), warehouse.wide)
+    maintenance.repair_temperatures(
+        wide({"temperature": -273.15, "temp_min": 290.0, "temp_max": 150.0}), warehouse.wide
+    )
     assert_same_rows(warehouse.wide.read().drop("obs_date"), wide({"temp_min": 16.85, "temp_max": 150.0}))
 
 
 @pytest.mark.parametrize(
-    ("update", "count"), [(maintenance.update_daily_summary, "readings"), (maintenance.update_daily_coverage, "row_count")]
+    ("update", "count"), [
+        (maintenance.update_daily_summary, "readings"),
+        (maintenance.update_daily_coverage, "row_count"),
+    ]
 )
 def test_a_summary_rerun_replaces_only_the_days_it_covers(tmp_path, update, count):
     update(wide({}, {"observation_time": LATER}), str(tmp_path))

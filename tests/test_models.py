@@ -85,7 +85,9 @@ def test_a_forecast_does_not_depend_on_later_rows(spark, medium_dir, forecast):
 
 @pytest.mark.parametrize("hours", [0, 7, 60])
 def test_forecasts_cope_with_no_or_unvarying_history_and_a_new_city(hours):
-    past = [{"observation_time": NOON + timedelta(hours=hour), "temperature": 5.0, "rain": 0.0} for hour in range(hours)]
+    past = [
+        {"observation_time": NOON + timedelta(hours=hour), "temperature": 5.0, "rain": 0.0} for hour in range(hours)
+    ]
     rows = wide(*past, {"city_id": 2, "observation_time": datetime(2024, 2, 1), "temperature": 9.0, "rain": 0.0})
     assert values(forecasts.forecast_temperature(rows, date(2024, 2, 1)), "forecast") == [pytest.approx(9.0)]
     assert values(forecasts.forecast_rain(rows, date(2024, 2, 1)), "probability") == [pytest.approx(0.0, abs=0.01)]
@@ -100,11 +102,10 @@ def test_inferred_conditions_beat_guessing_the_commonest(spark, medium_dir):
 def test_an_inferred_condition_ignores_the_facts_own_id_and_other_unlearned_facts(spark, medium_dir):
     facts, known = read_extract(spark, medium_dir, "weather_observations"), read_extract(spark, medium_dir, "weather")
     early = F.expr("observation_time < TIMESTAMP_NTZ '2024-01-26'")
-    blinded = facts.where(early | F.expr("humidity > 50")).withColumn("weather_id", F.when(early, F.col("weather_id")))
-    full, partial = (
-        set(values(conditions.infer_conditions(rows, known, learning.CONDITION_CUTOFF), "ingest_seq", "predicted_condition"))
-        for rows in (facts, blinded.repartition(5))
-    )
+    fewer = facts.where(early | F.expr("humidity > 50")).repartition(5)
+    blinded = fewer.withColumn("weather_id", F.when(early, F.col("weather_id")))
+    results = (conditions.infer_conditions(rows, known, learning.CONDITION_CUTOFF) for rows in (facts, blinded))
+    full, partial = (set(values(result, "ingest_seq", "predicted_condition")) for result in results)
     assert partial and partial < full
 
 
@@ -116,7 +117,10 @@ def test_conditions_come_from_training_facts_only(cutoff, predicted):
 
 
 def clustered(points):
-    rows = ({"city_id": at, "temperature": t, "humidity": int(h), "wind_speed": w} for at, (t, h, w) in enumerate(points))
+    rows = (
+        {"city_id": at, "temperature": t, "humidity": int(h), "wind_speed": w}
+        for at, (t, h, w) in enumerate(points)
+    )
     return np.array(values(climate.climate_clusters(wide(*rows)).orderBy("city_id"), "cluster"))
 
 
@@ -150,7 +154,8 @@ def test_each_distinct_point_gets_a_cluster_while_there_are_enough(temperatures)
 def test_the_daily_cycle_is_the_least_squares_fit(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     sql = f"""
-        SELECT city_id, list(temperature) AS temperatures, list(epoch_us(observation_time) // 1000000 % 86400) AS seconds
+        SELECT city_id, list(temperature) AS temperatures,
+            list(epoch_us(observation_time) // 1000000 % 86400) AS seconds
         FROM {REAL_READINGS} GROUP BY city_id HAVING count(DISTINCT hour(observation_time)) >= 12"""
     expected = {}
     for city in run_sql(sql, data_dir).to_pylist():

@@ -69,18 +69,27 @@ def test_rankings_are_cut_before_they_are_shuffled(spark, small_dir):
 def with_hot_city(rows):
     """Give a third of the rows to one city, in many partitions as a large table would be."""
     is_hot = F.pmod(F.hash("ingest_seq"), 3) == 0
-    hot = {name: F.when(is_hot, F.lit("1").cast(kind)).otherwise(F.col(name)) for name, kind in rows.dtypes if "city" in name}
+    hot = {
+        name: F.when(is_hot, F.lit("1").cast(kind)).otherwise(F.col(name))
+        for name, kind in rows.dtypes if "city" in name
+    }
     return session.checkpointed(rows.withColumns(hot).repartition(8))
 
 
-@pytest.mark.parametrize("name", ["star_join", "orphan_facts", "relabel", "repair_coordinates", "box_stats", "box_outliers"])
+@pytest.mark.parametrize(
+    "name", ["star_join", "orphan_facts", "relabel", "repair_coordinates", "box_stats", "box_outliers"]
+)
 def test_a_join_too_large_to_broadcast_splits_its_hot_key(spark, medium_dir, configure, name):
     facts, cities, conditions = read_star(spark, medium_dir).values()
     operators = {
         "star_join": lambda: star.star_join(with_hot_city(facts), cities, conditions.hint("broadcast")),
         "orphan_facts": lambda: star.orphan_facts(with_hot_city(facts), cities, conditions.hint("broadcast")),
-        "relabel": lambda: star.relabel(with_hot_city(read_wide(spark, medium_dir)), cities, conditions.hint("broadcast")),
-        "repair_coordinates": lambda: repairs.repair_coordinates(with_hot_city(read_extract(spark, medium_dir, "raw_data")), cities),
+        "relabel": lambda: star.relabel(
+            with_hot_city(read_wide(spark, medium_dir)), cities, conditions.hint("broadcast")
+        ),
+        "repair_coordinates": lambda: repairs.repair_coordinates(
+            with_hot_city(read_extract(spark, medium_dir, "raw_data")), cities
+        ),
         "box_stats": lambda: distributions.box_stats(with_hot_city(read_wide(spark, medium_dir))),
         "box_outliers": lambda: distributions.box_outliers(with_hot_city(read_wide(spark, medium_dir))),
     }

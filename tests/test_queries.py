@@ -30,7 +30,14 @@ def test_estimates_and_models_of_empty_tables_have_no_rows(spark, empty_dir, nam
 
 @pytest.mark.parametrize(
     "other",
-    [{"x": [1.0, 2.000001]}, {"x": [1.0, None]}, {"x": [1.0, 2.0, 2.0]}, {"x": [1.0]}, {"x": [1, 2]}, {"y": [1.0, 2.0]}],
+    [
+        {"x": [1.0, 2.000001]},
+        {"x": [1.0, None]},
+        {"x": [1.0, 2.0, 2.0]},
+        {"x": [1.0]},
+        {"x": [1, 2]},
+        {"y": [1.0, 2.0]},
+    ],
 )
 def test_the_comparison_notices_a_difference(other):
     with pytest.raises(AssertionError):

@@ -19,7 +19,12 @@ JANUARY = DateRange(date(2024, 1, 1), date(2024, 1, 31))
 
 
 def test_of_the_end_date_only_midnight_is_in_range():
-    times = [datetime(2023, 12, 31, 23, 59, 59), datetime(2024, 1, 1), datetime(2024, 1, 31), datetime(2024, 1, 31, 0, 0, 1)]
+    times = [
+        datetime(2023, 12, 31, 23, 59, 59),
+        datetime(2024, 1, 1),
+        datetime(2024, 1, 31),
+        datetime(2024, 1, 31, 0, 0, 1),
+    ]
     rows = wide(*({"observation_time": time} for time in [*times, None]))
     assert unordered(in_range(rows, JANUARY), "ingest_seq") == [1, 2]
 
@@ -83,14 +88,18 @@ def test_the_hottest_reading_is_the_first_signed_maximum():
 
 
 def test_ids_that_share_a_name_merge_and_missing_values_are_skipped():
-    rows = wide({"temperature": 10.0}, {"temperature": 10.0}, {"city_id": 2, "temperature": 40.0}, {"temperature": math.nan})
+    rows = wide(
+        {"temperature": 10.0}, {"temperature": 10.0}, {"city_id": 2, "temperature": 40.0}, {"temperature": math.nan}
+    )
     assert values(Tallies.of(rows).metrics_comparison()) == [("A", 20.0, None, None)]
     assert extremes.temperature_spikes(rows).isEmpty()
 
 
 def test_daytime_runs_from_six_to_the_last_second_before_seven():
     clock = {(5, 59, 59): 1.0, (6, 0, 0): 10.0, (18, 59, 59): 20.0, (19, 0, 0): 2.0}
-    rows = wide(*({"observation_time": datetime(2024, 1, 1, *time), "temperature": value} for time, value in clock.items()))
+    rows = wide(
+        *({"observation_time": datetime(2024, 1, 1, *time), "temperature": value} for time, value in clock.items())
+    )
     assert unordered(Tallies.of(rows).day_night_temperature()) == [("A", "Day", 15.0), ("A", "Night", 1.5)]
 
 
@@ -110,7 +119,9 @@ def test_infinite_temperatures_are_outliers():
 
 
 def test_the_heat_map_has_a_column_for_each_listed_city():
-    rows = wide({"city_name": "St. `A`", "temperature": 5.0, "humidity": 50}, {"city_name": "metric", "wind_speed": 2.0}, {})
+    rows = wide(
+        {"city_name": "St. `A`", "temperature": 5.0, "humidity": 50}, {"city_name": "metric", "wind_speed": 2.0}, {}
+    )
     matrix = charts.metrics_by_city_columns(Tallies.of(rows).metrics_comparison(), ["St. `A`", "Unknown", "metric"])
     assert matrix.columns == ["metric", "St. `A`", "Unknown", "metric"]
     assert list(map(tuple, matrix.collect())) == [
@@ -136,7 +147,14 @@ def test_rankings_come_highest_first_with_nulls_last(spark, medium_dir, name, me
 
 @pytest.mark.parametrize(
     "name",
-    ["avg_temperature", "metrics_comparison", "rainy_days", "day_night_temperature", "temperature_trend", "temperature_series"],
+    [
+        "avg_temperature",
+        "metrics_comparison",
+        "rainy_days",
+        "day_night_temperature",
+        "temperature_trend",
+        "temperature_series",
+    ],
 )
 def test_other_results_come_in_key_order(spark, awkward_dir, name):
     keys = [row[:2] for row in values(QUERIES[name](spark, awkward_dir))]

@@ -39,7 +39,8 @@ def test_quantiles_are_exact():
     rows = table(schema_of(key=STRING, x=DOUBLE), ({"key": key, "x": x} for key, xs in samples().items() for x in xs))
     found = {key: rest for key, *rest in values(exact_quantiles(rows, ["key"], "x", fractions))}
     assert found == {
-        key: pytest.approx([len(xs), *np.quantile(xs, list(fractions.values()))], rel=1e-14) for key, xs in samples().items()
+        key: pytest.approx([len(xs), *np.quantile(xs, list(fractions.values()))], rel=1e-14)
+        for key, xs in samples().items()
     }
 
 
@@ -147,6 +148,8 @@ def test_neighbours_agree_with_comparing_all_pairs():
     places = crowded_places()
     expected = []
     for city, distances in enumerate(distances_km(places).round(9)):
-        nearest = [other for other in np.argsort(distances, kind="stable")[:6] if other != city and distances[other] <= 50]
+        nearest = [
+            other for other in np.argsort(distances, kind="stable")[:6] if other != city and distances[other] <= 50
+        ]
         expected += [(city, other) for other in nearest[:5]]
     assert unordered(nearest_neighbours(as_cities(places), "city_id", 5, 50.0)) == sorted(expected)

@@ -20,10 +20,16 @@ from tests.comparison import assert_same_rows, run_sql
 
 # Per job: its input, how to start it, its table and the SQL of its final rows.
 JOBS = {
-    "latest": ("raw_data", per_city.keep_latest_conditions, per_city.latest_conditions_table, live_sql.STREAM_LATEST_CONDITIONS),
-    "report": ("weather_observations", per_city.keep_city_report, per_city.city_report_table, live_sql.STREAM_CITY_REPORT),
+    "latest": (
+        "raw_data", per_city.keep_latest_conditions, per_city.latest_conditions_table, live_sql.STREAM_LATEST_CONDITIONS
+    ),
+    "report": (
+        "weather_observations", per_city.keep_city_report, per_city.city_report_table, live_sql.STREAM_CITY_REPORT
+    ),
     "trend": ("wide_observations", per_day.keep_hourly_trend, per_day.hourly_trend_table, live_sql.STREAM_HOURLY_TREND),
-    "episodes": ("weather_observations", per_day.keep_rain_episodes, per_day.episodes_table, live_sql.STREAM_RAIN_EPISODES),
+    "episodes": (
+        "weather_observations", per_day.keep_rain_episodes, per_day.episodes_table, live_sql.STREAM_RAIN_EPISODES
+    ),
     "alerts": ("api_responses", per_day.raise_spike_alerts, per_day.alerts_table, live_sql.STREAM_SPIKE_ALERTS),
 }
 
@@ -47,12 +53,21 @@ def deliver(spark, tmp_path):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_any_order_and_a_batch_handed_over_twice_give_the_same_table(spark, awkward_dir, deliver, output, monkeypatch, name):
+def test_any_order_and_a_batch_handed_over_twice_give_the_same_table(
+    spark, awkward_dir, deliver, output, monkeypatch, name
+):
     source, job, open_table, sql = JOBS[name]
     if name == "report":
-        job = partial(job, cities=read_extract(spark, awkward_dir, "cities"), conditions=read_extract(spark, awkward_dir, "weather"))
+        job = partial(
+            job,
+            cities=read_extract(spark, awkward_dir, "cities"),
+            conditions=read_extract(spark, awkward_dir, "weather"),
+        )
     rows = read_extract(spark, awkward_dir, source)
-    first, second, third = (rows.where(F.pmod(F.hash("ingest_seq", "_metadata.file_name"), 3) == part) for part in range(3))
+    first, second, third = (
+        rows.where(F.pmod(F.hash("ingest_seq", "_metadata.file_name"), 3) == part)
+        for part in range(3)
+    )
 
     deliver(job, output, rows.schema, first)
     stop_at(monkeypatch, *((AppendTable, "append") if name == "alerts" else (VersionedTable, "_publish")), after=True)
@@ -80,7 +95,9 @@ def test_a_late_reading_joins_two_episodes_across_midnight(spark, deliver, outpu
     evening = datetime(2024, 1, 10, 22)
 
     def episodes_after(*hours):
-        rows = table(FACTS, ({"observation_time": evening + timedelta(hours=hour)} for hour in hours), city_id=1, rain=1.0)
+        rows = table(
+            FACTS, ({"observation_time": evening + timedelta(hours=hour)} for hour in hours), city_id=1, rain=1.0
+        )
         deliver(per_day.keep_rain_episodes, output, FACTS, rows)
         return unordered(per_day.episodes_table(spark, output).read(), "readings")
 

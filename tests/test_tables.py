@@ -17,7 +17,9 @@ SCHEMA = schema_of(x=BIGINT, day=DATE)
 
 def rows(**days):
     """Rows given as ``d<day of January>=<x>``; ``d0`` has no date."""
-    return table(SCHEMA, ({"x": x, "day": date(2024, 1, int(day[1:])) if day != "d0" else None} for day, x in days.items()))
+    return table(
+        SCHEMA, ({"x": x, "day": date(2024, 1, int(day[1:])) if day != "d0" else None} for day, x in days.items())
+    )
 
 
 @pytest.fixture
@@ -46,7 +48,7 @@ def test_a_batch_is_appended_once(appended):
 
 def test_an_unfinished_batch_is_invisible_and_written_afresh(appended):
     unmarked = rows(d1=9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unmarked.parquet(appended.folder / "batch=b/obs_date=2024-01-01")
+    unmarked.parquet(appended.folder / "batch=b/write=stopped/obs_date=2024-01-01")
     assert appended.read().collect() == []
     appended.append(rows(d2=1), "b")
     assert unordered(appended.read(), "x") == [1]
