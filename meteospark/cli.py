@@ -10,6 +10,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from meteospark.operators.display import current_conditions
+from meteospark.operators.selection import DateRange
 from meteospark.plans import archiving, exports, loading, polling, reports
 from meteospark.queries.catalog import QUERIES
 from meteospark.schemas import REPLIES, REQUESTS
@@ -110,8 +111,12 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
 def _archive(spark: SparkSession, options: Namespace) -> None:
     """Archive yesterday's landing rows and wide rows."""
     warehouse = Warehouse(spark, options.warehouse)
-    job = archiving.catch_up if options.catch_up else archiving.archive_previous_day
-    job(warehouse.landing.read(), warehouse.read_wide(), options.archive, options.now.date())
+    today = options.now.date()
+    if options.catch_up:
+        archiving.catch_up(warehouse.landing.read(), warehouse.read_wide(), options.archive, today)
+    else:
+        wide = warehouse.read_wide(DateRange(today - archiving.ONE_DAY, today))
+        archiving.archive_previous_day(warehouse.landing.read(), wide, options.archive, today)
 
 
 def _restore(spark: SparkSession, options: Namespace) -> None:
@@ -121,8 +126,9 @@ def _restore(spark: SparkSession, options: Namespace) -> None:
 
 def _report(spark: SparkSession, options: Namespace) -> None:
     """Run the twelve analyses over a date range."""
-    wide = Warehouse(spark, options.warehouse).read_wide()
-    _deliver(reports.analysis_report(wide, options.start, options.end, options.now.date()), options)
+    dates = DateRange.with_defaults(options.start, options.end, options.now.date())
+    wide = Warehouse(spark, options.warehouse).read_wide(dates)
+    _deliver(reports.analysis_report(wide, dates.start, dates.end), options)
 
 
 def _charts(spark: SparkSession, options: Namespace) -> None:

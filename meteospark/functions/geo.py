@@ -34,3 +34,8 @@ def chord_km(great_circle_km: float) -> float:
     """The length of the chord under an arc, plus a micrometre so that rounding never excludes that very distance."""
     half_angle = min(great_circle_km / (2 * EARTH_RADIUS_KM), math.pi / 2)
     return 2 * EARTH_RADIUS_KM * math.sin(half_angle) + 1e-9
+
+
+def arc_km(chord: Column) -> Column:
+    """The great-circle distance over a chord."""
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(chord / (2 * EARTH_RADIUS_KM), F.lit(1.0)))

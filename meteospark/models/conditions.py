@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteospark.functions.times import time_literal
+from meteospark.scaling.joins import lookup
 from meteospark.session import checkpointed, materialized
 
 # Per measure that the model uses: the lowest and highest value told apart, and the step between.
@@ -34,9 +35,10 @@ def infer_conditions(facts: DataFrame, conditions: DataFrame, cutoff: date | dat
     A decision tree is trained on weighted combinations of stepped measures, whose number does not grow with the
     history. Copies of a fact count once. Without any training fact, the predictions are null.
     """
+    known = conditions.selectExpr("weather_id", "weather_condition AS known_condition")
     is_training = F.col("known_condition").isNotNull() & (F.col("observation_time") < time_literal(cutoff))
     examples = materialized(
-        facts.join(conditions.selectExpr("weather_id", "weather_condition AS known_condition"), "weather_id", "left")
+        lookup(facts, known, "weather_id", how="left")
         .withColumn("is_training", is_training.eqNullSafe(True))
         .selectExpr("ingest_seq", "known_condition", "is_training", *(_stepped(name) for name in FEATURE_STEPS))
         .distinct()

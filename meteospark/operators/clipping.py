@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from meteospark.functions.numbers import is_finite
 from meteospark.scaling.histograms import Bins, each_histogram, histograms
+from meteospark.scaling.joins import lookup
 from meteospark.schemas import BIGINT, BOOLEAN, DOUBLE, INT, schema_of
 from meteospark.session import materialized, ship_with_tasks
 
@@ -24,7 +25,7 @@ ship_with_tasks(__name__)
 # A value this close to a limit is kept.
 CLIP_TOLERANCE = 1e-9
 
-_CLIPPED = schema_of(settled=BOOLEAN, passes=INT, low=DOUBLE, high=DOUBLE, kept=BIGINT, mean=DOUBLE)
+_CLIPPED = schema_of(total=BIGINT, settled=BOOLEAN, passes=INT, low=DOUBLE, high=DOUBLE, kept=BIGINT, mean=DOUBLE)
 
 
 def clipped_avg_temperature(wide: DataFrame, deviations: float = 3.0) -> DataFrame:
@@ -33,39 +34,40 @@ def clipped_avg_temperature(wide: DataFrame, deviations: float = 3.0) -> DataFra
         raise ValueError("clipping within one standard deviation could drop every value")
     readings = wide.where(F.col("city_name").isNotNull() & is_finite(F.col("temperature")))
     readings = readings.select("city_name", "temperature")
-    result_type = to_arrow_type(_CLIPPED)
-
-    @F.arrow_udf(_CLIPPED)
-    def clip(column: pa.Array) -> pa.Array:
-        return pa.array([_clip(bins, deviations) for bins in each_histogram(column)], result_type)
-
-    total = F.expr("aggregate(bins.size, 0L, (sum, size) -> sum + size) AS total")
-    first = histograms(readings, "city_name", "temperature").select("city_name", total, clip("bins").alias("clipped"))
-    cities = materialized(first.select("city_name", "total", "clipped.*"))
+    cities = materialized(_clipped(readings, deviations))
     while not (unsettled := cities.where("NOT settled")).isEmpty():
-        left = readings.join(unsettled, "city_name").where("temperature BETWEEN low AND high")
-        left = left.selectExpr("struct(city_name, total, passes) AS so_far", "temperature")
-        again = histograms(left, "so_far", "temperature").withColumn("clipped", clip("bins"))
-        again = again.selectExpr(
-            "so_far.* EXCEPT (passes)", "clipped.* EXCEPT (passes)", "so_far.passes + clipped.passes AS passes"
-        )
+        within_limits = lookup(readings, unsettled, "city_name").where("temperature BETWEEN low AND high")
+        so_far = unsettled.selectExpr("city_name", "total", "passes AS earlier_passes")
+        again = _clipped(within_limits, deviations).drop("total").join(so_far, "city_name")
+        again = again.withColumn("passes", F.expr("earlier_passes + passes")).drop("earlier_passes")
         cities = materialized(cities.where("settled").unionByName(again))
     return cities.selectExpr(
         "city_name", "kept", "total - kept AS dropped", "passes AS rounds", "mean AS avg_temperature"
     )
 
 
+def _clipped(readings: DataFrame, deviations: float) -> DataFrame:
+    """Per city, the fields of ``_CLIPPED``."""
+
+    @F.arrow_udf(_CLIPPED)
+    def clip(column: pa.Array) -> pa.Array:
+        return pa.array([_clip(bins, deviations) for bins in each_histogram(column)], to_arrow_type(_CLIPPED))
+
+    cities = histograms(readings, "city_name", "temperature")
+    return cities.withColumn("clipped", clip("bins")).select("city_name", "clipped.*")
+
+
 def _clip(bins: Bins, deviations: float) -> tuple:
-    """Clip as far as whole bins allow, and give the fields of ``_CLIPPED``."""
-    passes = 0
+    """Clip until nothing is dropped, or until a limit cuts through a bin and leaves the city unsettled."""
+    total, passes = bins.size.sum(), 0
     while True:
         mean, deviation = bins.moments()
         reach = deviations * deviation + CLIP_TOLERANCE
         low, high = max(bins.low[0], mean - reach), min(bins.high[-1], mean + reach)
         if not math.isfinite(reach) or (low, high) == (bins.low[0], bins.high[-1]):
-            return True, passes, low, high, bins.size.sum(), mean
+            return total, True, passes, low, high, bins.size.sum(), mean
         passes += 1
         touched = (bins.high >= low) & (bins.low <= high)
         bins = Bins(*(field[touched] for field in bins))
         if bins.low[0] < low or bins.high[-1] > high:
-            return False, passes, low, high, None, None
+            return total, False, passes, low, high, None, None

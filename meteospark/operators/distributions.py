@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meteospark.functions.numbers import is_finite, is_number, round_half_even
 from meteospark.operators.selection import real_readings
+from meteospark.scaling.joins import lookup
 from meteospark.scaling.quantiles import exact_quantiles
 from meteospark.session import materialized
 
@@ -22,20 +23,19 @@ FENCE_TOLERANCE = 1e-9
 
 def box_stats(wide: DataFrame) -> DataFrame:
     """Each city's exact quartiles, its whiskers and the number of readings beyond them."""
-    # Grouping by one struct keeps the join free to split a hot city, which grouping by its key would forbid.
-    box = F.struct("city_name", "readings", *QUARTILES).alias("box")
+    box = ("city_name", "readings", *QUARTILES)
     return (
         _against_fences(wide)
-        .groupBy(box)
+        .groupBy(*box)
         .agg(
             F.expr("min(temperature) FILTER (WHERE side IS NULL) AS lowest_inside"),
             F.expr("max(temperature) FILTER (WHERE side IS NULL) AS highest_inside"),
             F.count("side").alias("outliers"),
         )
         .selectExpr(
-            "box.*",
-            "least(lowest_inside, box.q1) AS whisker_low",
-            "greatest(highest_inside, box.q3) AS whisker_high",
+            *box,
+            "least(lowest_inside, q1) AS whisker_low",
+            "greatest(highest_inside, q3) AS whisker_high",
             "outliers",
         )
     )
@@ -64,7 +64,7 @@ def hourly_anomalies(wide: DataFrame, threshold: float = 8.0, min_readings: int
     readings = real_readings(wide).withColumn("hour", F.hour("observation_time"))
     usual = exact_quantiles(readings, keys, "temperature", {"usual_temperature": 0.5})
     return (
-        readings.join(materialized(usual.where(F.col("readings") >= min_readings)), keys)
+        lookup(readings, materialized(usual.where(F.col("readings") >= min_readings)), *keys)
         .withColumn("deviation", round_half_even(F.expr("temperature - usual_temperature"), 3))
         .where(F.abs("deviation") > threshold)
         .select("ingest_seq", "city_id", "observation_time", "temperature", "usual_temperature", "deviation")
@@ -77,4 +77,4 @@ def _against_fences(wide: DataFrame) -> DataFrame:
     quartiles = materialized(exact_quantiles(readings, ["city_name"], "temperature", QUARTILES))
     reach = f"(nanvl({FENCE_RANGES}D * (q3 - q1), 0) + {FENCE_TOLERANCE})"
     side = f"CASE WHEN temperature < q1 - {reach} THEN 'low' WHEN temperature > q3 + {reach} THEN 'high' END AS side"
-    return readings.join(quartiles, "city_name").selectExpr("*", side)
+    return lookup(readings, quartiles, "city_name").selectExpr("*", side)

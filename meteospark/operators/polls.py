@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from meteospark.functions.parsing import json_kind
 from meteospark.operators.payloads import HTTP_OK, PATHS, with_document, with_values
+from meteospark.scaling.joins import lookup
 from meteospark.scaling.partitions import spread
 from meteospark.session import materialized
 
@@ -56,7 +57,7 @@ def request_resolution(requests: DataFrame, replies: DataFrame) -> DataFrame:
         requests.join(latest, "request_id", "left").selectExpr("request_id", "city AS requested", "replies", "answer.*")
     )
     sharing = materialized(resolved.groupBy("city_id").count())
-    return resolved.join(sharing, "city_id", "left").selectExpr(
+    return lookup(resolved, sharing, "city_id", how="left").selectExpr(
         "request_id",
         "requested",
         "coalesce(replies, 0) AS replies",

@@ -10,6 +10,7 @@ from meteospark.functions.numbers import finite_above
 from meteospark.operators.extremes import SPIKE_THRESHOLD
 from meteospark.operators.selection import real_readings, with_real_time
 from meteospark.scaling.components import with_component
+from meteospark.scaling.joins import lookup
 from meteospark.scaling.nearest import nearest_neighbours
 from meteospark.scaling.proximity import linked_cubes, with_cube
 from meteospark.session import materialized
@@ -23,7 +24,7 @@ def nearby_city_groups(cities: DataFrame, radius_km: float = 10.0) -> DataFrame:
     )
     groups = members.groupBy("component").agg(F.min("city_id").alias("group_id"), F.count("*").alias("group_size"))
     alone = cities.where(~is_placed()).selectExpr("city_id", "city_id AS group_id", "1L AS group_size")
-    return members.join(materialized(groups), "component").drop("component").unionByName(alone)
+    return lookup(members, materialized(groups), "component").drop("component").unionByName(alone)
 
 
 def heat_events(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from meteospark.functions.numbers import ABSOLUTE_ZERO, finite_above, is_finite, kelvin_to_celsius
 from meteospark.operators.selection import prepare, with_real_time
 from meteospark.operators.star import to_facts, to_records
+from meteospark.scaling.joins import lookup
 from meteospark.schemas import TEMPERATURES, WIDE
 
 # No air is this hot in Celsius or this cold in Kelvin.
@@ -32,7 +33,7 @@ def repair_coordinates(landing: DataFrame, cities: DataFrame) -> DataFrame:
     mirrored = mirrored.selectExpr("city_id", "longitude AS mirrored_latitude", "latitude AS mirrored_longitude")
     swapped = "coalesce(latitude = mirrored_latitude AND longitude = mirrored_longitude, false) AS swapped"
     return (
-        landing.join(mirrored, "city_id", "left")
+        lookup(landing, mirrored, "city_id", how="left")
         .selectExpr(*landing.columns, swapped)
         .withColumns(
             {

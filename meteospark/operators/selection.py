@@ -65,11 +65,15 @@ def landing_day() -> Column:
     return day_of(epoch_to_time(F.col("observation_time")))
 
 
+def on_dates(stored: DataFrame, dates: DateRange) -> DataFrame:
+    """Of a table stored by day, the folders from the start date through the end date."""
+    return stored.where(F.col(OBS_DATE).between(date_literal(dates.start), date_literal(dates.end)))
+
+
 def in_range(wide: DataFrame, dates: DateRange) -> DataFrame:
-    """The rows timed within the range. Of a table stored by day, only the range's folders are read."""
-    if OBS_DATE in wide.columns:
-        wide = wide.where(F.col(OBS_DATE).between(date_literal(dates.start), date_literal(dates.end)))
-    return wide.where(dates.holds(F.col("observation_time")))
+    """The rows timed within the range. Of a table stored by day, no other folders are read."""
+    pruned = on_dates(wide, dates) if OBS_DATE in wide.columns else wide
+    return pruned.where(dates.holds(F.col("observation_time")))
 
 
 def with_real_time(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from meteospark.functions.numbers import is_finite, kelvin_to_celsius
 from meteospark.functions.times import FIRST_EPOCH_SECOND, LAST_EPOCH_SECOND, epoch_to_time
+from meteospark.scaling.joins import lookup
 from meteospark.schemas import BIGINT, CITIES, CONDITIONS, FACTS, OBS_DATE, TEMPERATURES, WIDE
 
 
@@ -80,19 +81,15 @@ def to_facts(records: DataFrame) -> DataFrame:
 
 
 def star_join(facts: DataFrame, cities: DataFrame, conditions: DataFrame) -> DataFrame:
-    """Label facts by both dimensions; facts with a null or unknown id drop out.
-
-    Both dimensions grow with the data, so neither is forced to broadcast. Spark broadcasts one whose files are
-    small, and otherwise shuffles and splits the partitions of hot keys.
-    """
-    wide = facts.join(conditions.selectExpr(*CONDITIONS.names), CONDITION.key)
-    return _cut_to(WIDE, wide.join(cities.selectExpr(*CITIES.names), CITY.key))
+    """Label facts by both dimensions; facts with a null or unknown id drop out."""
+    wide = lookup(facts, conditions.selectExpr(*CONDITIONS.names), CONDITION.key)
+    return _cut_to(WIDE, lookup(wide, cities.selectExpr(*CITIES.names), CITY.key))
 
 
 def orphan_facts(facts: DataFrame, cities: DataFrame, conditions: DataFrame) -> DataFrame:
     """The facts that ``star_join`` drops, with the status of each id: 'null', 'unknown' or 'ok'."""
     for status, key, dimension in (("condition_status", CONDITION.key, conditions), ("city_status", CITY.key, cities)):
-        facts = facts.join(dimension.selectExpr(key, f"'ok' AS {status}"), key, "left")
+        facts = lookup(facts, dimension.selectExpr(key, f"'ok' AS {status}"), key, how="left")
         facts = facts.withColumn(status, F.expr(f"coalesce({status}, IF({key} IS NULL, 'null', 'unknown'))"))
     return facts.where("city_status <> 'ok' OR condition_status <> 'ok'").select(
         "ingest_seq", "city_id", "weather_id", "observation_time", "city_status", "condition_status"
@@ -110,7 +107,7 @@ def relabel(wide: DataFrame, cities: DataFrame, conditions: DataFrame) -> DataFr
         updates = {name: F.expr(f"IF(fresh IS NULL, {name}, fresh.{name})") for name in dimension.labels}
         updates[flag] = F.expr(f"fresh IS NOT NULL AND NOT fresh <=> {labels}")
         fresh = rows.selectExpr(dimension.key, f"{labels} AS fresh")
-        wide = wide.join(fresh, dimension.key, "left").withColumns(updates).drop("fresh")
+        wide = lookup(wide, fresh, dimension.key, how="left").withColumns(updates).drop("fresh")
     return wide.selectExpr(*columns, "city_changed", "condition_changed")
 
 

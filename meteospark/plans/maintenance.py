@@ -1,6 +1,7 @@
 """Jobs that repair stored history or keep summaries of it.
 
 A repair replaces its target as a new version, which may be the very table it reads, and returns what it changed.
+The loads derive the wide table from the facts, so repair history from elsewhere before importing it into a warehouse.
 """
 
 from __future__ import annotations

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteospark.scaling.joins import lookup
 from meteospark.session import materialized, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -71,5 +72,5 @@ def _root(parents: dict[str, str], node: str) -> str:
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     """Replace each node in the column by its leader, if it has one."""
-    joined = rows.join(leaders.selectExpr(f"member AS {column}", "leader AS followed"), column, "left")
+    joined = lookup(rows, leaders.selectExpr(f"member AS {column}", "leader AS followed"), column, how="left")
     return joined.withColumn(column, F.coalesce("followed", column)).drop("followed")

@@ -9,12 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteospark.functions.geo import cartesian, chord_km
+from meteospark.functions.geo import arc_km, cartesian, chord_km
+from meteospark.functions.numbers import round_half_even
 from meteospark.scaling.grid import bounding_box, cell_of, cells_between, length
+from meteospark.scaling.joins import lookup
 from meteospark.session import materialized
 
-# Grids are halved this many times, which takes a 100 km cube down to a tenth of a millimetre.
-_FINEST_LEVEL = 30
+# Grids are halved at most this many times, which takes a 100 km cube down to a tenth of a millimetre.
+_MAX_LEVEL = 30
+_LEVEL_STEP = 6
 
 # Distances that agree to this many decimals of a km are a tie.
 _TIE_DECIMALS = 9
@@ -35,7 +38,7 @@ def nearest_neighbours(places: DataFrame, key: str, count: int, radius_km: float
     lists = nearest.groupBy("position").agg(
         F.expr("sort_array(collect_list(struct(place, neighbour))).neighbour AS keys")
     )
-    return points.join(materialized(lists), "position").selectExpr(
+    return lookup(points, materialized(lists), "position").selectExpr(
         key, f"explode(slice(array_remove(keys, {key}), 1, {count})) AS neighbour"
     )
 
@@ -52,24 +55,36 @@ def _within_reach(candidates: DataFrame, key: str, wanted: int, radius: float) -
     Spark's size estimates ignore that rows were repeated per level and cell, so the last join must not broadcast.
     """
     side = f"{2 * radius}D / shiftleft(1L, level)"
-    cells = candidates.selectExpr("*", f"explode(sequence(0, {_FINEST_LEVEL})) AS level")
-    cells = cells.selectExpr("*", f"{cell_of(side)} AS cell")
+    finest = _finest_useful_level(candidates, wanted, side)
+    cells = _in_cells(candidates, range(finest + 1), side)
     boxes = cells.groupBy("level", "cell").agg(F.expr("count(*) AS size"), *bounding_box())
     full_boxes = materialized(boxes.where(f"size >= {wanted}"))
 
     farthest_corner = length("greatest({axis} - min_{axis}, max_{axis} - {axis})")
     searches = (
-        cells.where("place = 1")
-        .join(full_boxes, ["level", "cell"], "left")
+        lookup(cells.where("place = 1"), full_boxes, "level", "cell", how="left")
         .groupBy("position")
         .agg(F.expr(f"least(min({farthest_corner}) + 1E-{_TIE_DECIMALS}D, {radius}D) AS reach"))
-        .selectExpr("*", f"int(least(floor(log2({radius}D / reach)), {_FINEST_LEVEL})) AS level")
+        .selectExpr("*", f"int(least(floor(log2({radius}D / reach)), {finest})) AS level")
     )
     probes = cells_between(searches, "position.{axis} - reach", "position.{axis} + reach", side, "cell")
-    distance = length("position.{axis} - {axis}")
+    chord = F.expr(length("position.{axis} - {axis}"))
+    distance = round_half_even(arc_km(chord), _TIE_DECIMALS)
     return (
         probes.hint("merge")
         .join(cells.drop("position", "place"), ["level", "cell"])
-        .where(f"{distance} <= reach")
-        .selectExpr("position", f"{key} AS neighbour", f"rint({distance} * 1E{_TIE_DECIMALS}D) AS distance")
+        .where(chord <= F.col("reach"))
+        .select("position", F.col(key).alias("neighbour"), distance.alias("distance"))
     )
+
+
+def _finest_useful_level(candidates: DataFrame, wanted: int, side: str) -> int:
+    """A level at which no cell holds enough places any more, found by trying a few."""
+    tried = _in_cells(candidates, range(_LEVEL_STEP, _MAX_LEVEL, _LEVEL_STEP), side)
+    full = tried.groupBy("level", "cell").count().where(F.col("count") >= wanted)
+    return (full.agg(F.max("level")).first()[0] or 0) + _LEVEL_STEP
+
+
+def _in_cells(points: DataFrame, levels: range, side: str) -> DataFrame:
+    """Each point once per level, with its cell in that level's grid."""
+    return points.withColumn("level", F.explode(F.lit(list(levels)))).withColumn("cell", F.expr(cell_of(side)))

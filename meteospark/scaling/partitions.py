@@ -1,4 +1,4 @@
-"""Shuffle when it pays, and only then."""
+"""What Spark knows about a plan before running it, used to broadcast or shuffle only when that pays."""
 
 from __future__ import annotations
 
@@ -13,13 +13,23 @@ _SMALL_BYTES_PER_CORE = 4 << 20
 _MIN_BYTES_PER_TASK = 128 << 10
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the rows' size, from the files behind them; huge if it cannot tell."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out to the cores before costly parsing; a large one is split well enough and is left alone.
 
     An hourly batch of replies compresses into one or two row groups, so one core would do all the work.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    size = estimated_bytes(rows)
     tasks = min(cores, size // _MIN_BYTES_PER_TASK)
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALL_BYTES_PER_CORE else rows
 

@@ -1,8 +1,8 @@
 """Group points that chains of short distances connect, without comparing all pairs in a dense area.
 
 Space is cut into cubes whose diagonal is the radius, so the points of one cube belong together unseen. Two cubes
-are linked if any one pair across them is close. Their bounding boxes or one witness each usually settle that; if one
-cube holds few points they are compared directly; two crowded cubes are cut into smaller ones and asked again.
+are linked if any one pair across them is close. Their bounding boxes or one witness each usually settle that. If not,
+two cubes with few points are compared directly, and crowded ones are cut into smaller cubes and asked again.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from meteospark.functions.geo import cartesian, chord_km
 from meteospark.scaling.grid import bounding_box, cell_of, cells_between, length
 from meteospark.session import materialized
 
-# A cube with at most this many distinct positions is compared with its neighbours point by point.
-FEW_POINTS = 32
+# Two cubes are compared point by point only if that takes at most this many comparisons.
+MAX_COMPARISONS = 1024
 
 # Neighbouring cubes meet in blocks of this many cubes a side, and a crowded cube is cut into as many.
 _CUBES_PER_SIDE = 4
@@ -91,7 +91,7 @@ def _with_verdict(pairs: DataFrame, reach: float) -> DataFrame:
     verdict = f"""
         CASE
             WHEN {_WITNESS_DISTANCE} <= {reach}D THEN 'linked'
-            WHEN least(a.size, b.size) <= {FEW_POINTS} THEN 'few'
+            WHEN a.size * b.size <= {MAX_COMPARISONS} THEN 'few'
             ELSE 'crowded'
         END AS verdict"""
     return pairs.where(f"{_BOX_GAP} <= {reach}D").selectExpr("layer", "a", "b", verdict)
@@ -102,13 +102,11 @@ def _cubes_of(pairs: DataFrame) -> DataFrame:
 
 
 def _compare_points(pairs: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
-    """Check each point of the larger cell against the few points of the smaller one."""
-    few = pairs.where("verdict = 'few'").selectExpr(
-        "*", "IF(a.size <= b.size, a.cell, b.cell) AS smaller", "IF(a.size <= b.size, b.cell, a.cell) AS larger"
-    )
-    for role in ("smaller", "larger"):
-        few = few.join(cells.selectExpr("layer", f"cell AS {role}", f"struct(x, y, z) AS in_{role}"), ["layer", role])
-    return _cubes_of(few.where(f"{length('in_smaller.{axis} - in_larger.{axis}')} <= {reach}D"))
+    few = pairs.where("verdict = 'few'").selectExpr("*", "a.cell AS cell_a", "b.cell AS cell_b")
+    for end in "ab":
+        points = cells.selectExpr("layer", f"cell AS cell_{end}", f"struct(x, y, z) AS point_{end}")
+        few = few.join(points, ["layer", f"cell_{end}"])
+    return _cubes_of(few.where(f"{length('point_a.{axis} - point_b.{axis}')} <= {reach}D"))
 
 
 def _not_yet_linked(pairs: DataFrame, links: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteospark.scaling.histograms import value_bin
+from meteospark.scaling.joins import lookup
 from meteospark.session import materialized
 
 _FINER_BINS = 4096
@@ -47,17 +48,16 @@ def _bins_of_ranks(rows: DataFrame, keys: Sequence[str], value: str, fractions:
 
 def _narrow(rows: DataFrame, keys: Sequence[str], value: str, unresolved: DataFrame) -> DataFrame:
     """Cut each unresolved bin into finer ones and keep the one that holds the rank."""
-    search = F.struct(*keys, "readings", "wanted", "rank").alias("search")
+    search = (*keys, "readings", "wanted", "rank")
     finer_bin = F.expr(f"floor(({value} - low) / (high - low) * {_FINER_BINS}) AS bin")
     return (
-        rows.select(*keys, value)
-        .join(unresolved, list(keys))
+        lookup(rows.select(*keys, value), unresolved, *keys)
         .where(f"{value} BETWEEN low AND high")
-        .groupBy(search, "place", finer_bin)
+        .groupBy(*search, "place", finer_bin)
         .agg(*_bin_contents(value))
-        .withColumn("upto", F.sum("size").over(Window.partitionBy("search").orderBy("bin")))
+        .withColumn("upto", F.sum("size").over(Window.partitionBy(*search).orderBy("bin")))
         .where("place >= upto - size AND place < upto")
-        .selectExpr("search.*", "place - (upto - size) AS place", "low", "high")
+        .selectExpr(*search, "place - (upto - size) AS place", "low", "high")
     )
 
 

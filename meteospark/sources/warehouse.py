@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteospark.operators.selection import landing_day, observation_day
+from meteospark.operators.selection import DateRange, landing_day, observation_day, on_dates
 from meteospark.operators.star import CITY, CONDITION, of_unknown_age, star_join
 from meteospark.schemas import FACTS, LANDING, REJECTS, WIDE
 from meteospark.session import run_together, scratch_folder
@@ -33,13 +33,16 @@ class Warehouse:
         """An empty warehouse in the shared scratch space, for trial runs."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
-    def wide_view(self) -> DataFrame:
+    def wide_view(self, dates: DateRange | None = None) -> DataFrame:
         """The wide table computed on reading: always current, and free of rewrites when labels change."""
-        return star_join(self.facts.read(), self.cities.read(), self.conditions.read())
+        facts = self.facts.read()
+        return star_join(on_dates(facts, dates) if dates else facts, self.cities.read(), self.conditions.read())
 
-    def read_wide(self) -> DataFrame:
-        """The stored wide table, or the view if the loads do not store one."""
-        return self.wide.read() if self.wide.version().number else self.wide_view()
+    def read_wide(self, dates: DateRange | None = None) -> DataFrame:
+        """The stored wide table, or the view if the loads store none; given dates, only those whole days."""
+        if not self.wide.version().folders:
+            return self.wide_view(dates)
+        return on_dates(self.wide.read(), dates) if dates else self.wide.read()
 
     def browsable_tables(self) -> dict[str, DataFrame]:
         """The four tables that users can look at and download, by name."""

@@ -49,10 +49,11 @@ def test_only_days_with_changed_labels_are_rewritten(warehouse):
     assert_same_rows(warehouse.wide.read(), warehouse.wide_view())
 
 
-def test_without_a_stored_wide_table_readers_get_the_view(warehouse):
-    loading.load_batch(warehouse, replies({}), "a", store_wide=False)
-    assert warehouse.wide.version().number == 0
-    assert values(warehouse.read_wide(), "city_name", "temperature") == [("A", 26.85)]
+def test_readers_see_every_batch_whether_or_not_the_wide_table_is_stored(warehouse):
+    for seq, store_wide in enumerate([False, True, False]):
+        loading.load_batch(warehouse, replies({"ingest_seq": seq}), str(seq), store_wide=store_wide)
+        assert warehouse.wide.read().isEmpty() != store_wide
+        assert unordered(warehouse.read_wide(), "ingest_seq") == list(range(seq + 1))
 
 
 @pytest.mark.parametrize("after", [False, True])

@@ -11,23 +11,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteospark import session
-from meteospark.operators import distributions, repairs, star
 from meteospark.operators.selection import DateRange, in_range, observation_day
 from meteospark.plans.loading import load_batch
 from meteospark.queries.catalog import QUERIES
+from meteospark.scaling.joins import lookup
 from meteospark.scaling.partitions import is_shuffled
 from meteospark.schemas import WIDE
-from meteospark.sources.extracts import read_extract, read_star, read_wide
 from meteospark.sources.tables import grouped_by_day
-from tests.builders import replies
+from tests.builders import replies, values
+from tests.comparison import assert_same_rows
 
-# No broadcasts, and thresholds so low that Spark treats the hot key of a small table as it would a huge one.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    "spark.sql.shuffle.partitions": 64,
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
-}
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def plan_of(rows):
@@ -57,7 +51,7 @@ def test_a_stored_table_is_pruned_by_date_and_rewritten_without_a_shuffle(wareho
         assert re.search(r"PartitionFilters: .*obs_date#\d+ >= 2024-01-01", plan_of(ranged))
         assert not is_shuffled(grouped_by_day(rows, WIDE, observation_day()))
 
-    configure(AS_IF_LARGE)
+    configure(NO_BROADCAST)
     assert "REBALANCE_PARTITIONS_BY_COL" in plan_of(grouped_by_day(warehouse.wide_view(), WIDE, observation_day()))
 
 
@@ -66,37 +60,22 @@ def test_rankings_are_cut_before_they_are_shuffled(spark, small_dir):
     assert "row_number(), 3, Partial" in plan_of(QUERIES["daily_hottest_cities"](spark, small_dir))
 
 
-def with_hot_city(rows):
-    """Give a third of the rows to one city, in many partitions as a large table would be."""
-    is_hot = F.pmod(F.hash("ingest_seq"), 3) == 0
-    hot = {
-        name: F.when(is_hot, F.lit("1").cast(kind)).otherwise(F.col(name))
-        for name, kind in rows.dtypes if "city" in name
-    }
-    return session.checkpointed(rows.withColumns(hot).repartition(8))
-
-
-@pytest.mark.parametrize(
-    "name", ["star_join", "orphan_facts", "relabel", "repair_coordinates", "box_stats", "box_outliers"]
-)
-def test_a_join_too_large_to_broadcast_splits_its_hot_key(spark, medium_dir, configure, name):
-    facts, cities, conditions = read_star(spark, medium_dir).values()
-    operators = {
-        "star_join": lambda: star.star_join(with_hot_city(facts), cities, conditions.hint("broadcast")),
-        "orphan_facts": lambda: star.orphan_facts(with_hot_city(facts), cities, conditions.hint("broadcast")),
-        "relabel": lambda: star.relabel(
-            with_hot_city(read_wide(spark, medium_dir)), cities, conditions.hint("broadcast")
-        ),
-        "repair_coordinates": lambda: repairs.repair_coordinates(
-            with_hot_city(read_extract(spark, medium_dir, "raw_data")), cities
-        ),
-        "box_stats": lambda: distributions.box_stats(with_hot_city(read_wide(spark, medium_dir))),
-        "box_outliers": lambda: distributions.box_outliers(with_hot_city(read_wide(spark, medium_dir))),
-    }
-    configure(AS_IF_LARGE)
-    result = operators[name]()
-    result.collect()
-    assert "skew=true" in plan_of(result)
+def test_only_a_small_table_is_broadcast_whole(spark, configure):
+    rows, table = spark.range(10**6).selectExpr("id % 5000 AS key"), spark.range(5000).toDF("key")
+    assert not is_shuffled(lookup(rows, table, "key"))
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    assert is_shuffled(lookup(rows, table, "key"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_large_lookup_is_a_plain_join_with_even_tasks(spark, configure, how):
+    configure({**NO_BROADCAST, "spark.sql.adaptive.enabled": False})
+    key = "CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN NULL ELSE id END AS key"
+    rows = spark.range(0, 24_000, numPartitions=8).selectExpr(key, "id")
+    table = spark.range(20_000).selectExpr("int(id) AS key", "-id AS label")
+    found = lookup(rows, table, "key", how=how)
+    assert_same_rows(found, rows.join(table, "key", how))
+    assert max(values(found.groupBy(F.spark_partition_id()).count(), "count")) <= 3000
 
 
 def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):

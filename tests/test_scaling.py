@@ -110,15 +110,17 @@ def test_components_are_found_when_no_batch_sees_much_of_them(spark, configure):
 
 
 def crowded_places():
-    """Dense blobs and lines just within and just beyond 10 km of each other, a pole, the date line and a pile."""
+    """Blobs, lines and a ring just within and just beyond 10 km of each other, a pole, the date line and a pile."""
     rng = np.random.default_rng(1)
-    along = np.linspace(0, 8 * KM, 150)
+    along, around = np.linspace(0, 8 * KM, 150), np.linspace(0, 6, 200)
     return np.concatenate(
         [
             *(rng.normal([45 + km * KM, 9], 0.3 * KM, (150, 2)) for km in (0, 11, 24)),
             *(np.column_stack([np.full(150, 30 + km * KM), 50 + along]) for km in (0, 9.999, 20.0)),
             np.column_stack([90 - rng.uniform(0, 40 * KM, 60), rng.uniform(-180, 180, 60)]),
             np.column_stack([rng.uniform(-0.3, 0.3, 60), (rng.uniform(179.7, 180.3, 60) + 180) % 360 - 180]),
+            rng.normal([0, 100], 1e-4 * KM, (200, 2)),
+            [0, 100] + 10.002 * KM * np.column_stack([np.sin(around), np.cos(around)]),
             np.full((80, 2), -20.0),
             rng.normal(-20, 20 * KM, (30, 2)),
             rng.uniform(-60, 60, (30, 2)),
