@@ -6,11 +6,15 @@ one call where the same expression built from ``Column`` objects takes thousands
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from pyspark.sql.types import DataType
+from meteospark.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, schema_of
 
-from meteospark.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+}
 
 # One CSV field: quoted with inner quotes doubled, or bare up to the next comma.
 _CSV_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
@@ -24,14 +28,15 @@ _CSV_FORMS = {
 }
 
 
-def computed_once(columns: Mapping[str, str]) -> str:
+def computed_once(**columns: str) -> str:
     """A select item that yields the named expressions, each computed once per row however later steps use it.
 
     Spark pushes a filter below a projection by copying the projected expression into each place that mentions it,
     which would parse a text dozens of times. It moves nothing below a generator, even one that yields one row.
+    The idle ``transform`` keeps the expressions out of generated code, where they would exceed what the JVM compiles.
     """
     fields = ", ".join(f"'{name}', {value}" for name, value in columns.items())
-    return f"inline(array(named_struct({fields})))"
+    return f"inline(transform(array(named_struct({fields})), only -> only))"
 
 
 def parse_enclosed(text: str) -> str:
@@ -48,6 +53,31 @@ def is_single_object(text: str, enclosed: str) -> str:
     return rf"(try_variant_get({enclosed}, '$[1]', 'bigint') <=> xxhash64({text}) AND {text} RLIKE r'\A\s*\{{')"
 
 
+def read_object(text: str, schema: StructType) -> str:
+    """The text as a struct; null unless it is exactly one valid JSON object whose values all fit the schema.
+
+    It is enclosed as in ``parse_enclosed``, here followed by an object that holds the hash.
+    """
+    item = StructType([*schema, *schema_of(_hash=BIGINT)])
+    enclosing = schema_of(items=ArrayType(item), _corrupt_record=STRING).simpleString()
+    enclosed = f"""concat('{{"items":[', {text}, ',{{"_hash":', xxhash64({text}), '}}]}}')"""
+    options = ", ".join(f"'{name}', '{value}'" for name, value in _STRICT_JSON.items())
+    is_whole = f"read._corrupt_record IS NULL AND get(read.items, 1)._hash = xxhash64({text})"
+    read = f"from_json({enclosed}, '{enclosing}', map({options}))"
+    return f"transform(array({read}), read -> IF({is_whole}, read.items[0], NULL))[0]"
+
+
+def may_not_be_text(value: str) -> str:
+    """Whether a string from Spark's JSON reader begins as a number, list, object or boolean would."""
+    return rf"{value} RLIKE r'\A(?:[-\d\[{{]|true|false)'"
+
+
+def json_value(value: str, data_type: DataType) -> str:
+    """A variant as the type. Quoted numbers are not numbers, and 55.0 is not an integer."""
+    kinds = {DOUBLE: "NOT IN ('STRING', 'BOOLEAN')", STRING: "= 'STRING'"}.get(data_type, "= 'BIGINT'")
+    return f"IF(schema_of_variant({value}) {kinds}, {_converted(value, data_type)}, NULL)"
+
+
 def is_other_than(value: str, *kinds: str) -> str:
     """Whether a JSON value is of none of the kinds, such as 'OBJECT', 'ARRAY' or 'VOID' for null; null if absent."""
     return f"schema_of_variant({value}) NOT RLIKE '^({'|'.join(kinds)})'"
@@ -66,11 +96,6 @@ def json_kind(value: str) -> str:
         END"""
 
 
-def finite(value: str) -> str:
-    """A double, or null if it is NaN or has overflowed to infinity."""
-    return f"IF(abs({value}) < double('inf'), {value}, NULL)"
-
-
 def csv_fields(line: str) -> str:
     """The fields of one CSV record with their quoting removed; null if a quote is not closed properly."""
     return rf"""
@@ -85,5 +110,10 @@ def csv_fields(line: str) -> str:
 def csv_value(field: str, data_type: DataType) -> str:
     """A CSV field as the type; null if it is empty or does not fit. Outer spaces count in text only."""
     content = field if data_type == STRING else rf"regexp_extract({field}, r'\A *{_CSV_FORMS[data_type]} *\z')"
-    value = f"try_cast({content} AS {data_type.simpleString()})"
-    return f"IF({field} <> '', {finite(value) if data_type == DOUBLE else value}, NULL)"
+    return f"IF({field} <> '', {_converted(content, data_type)}, NULL)"
+
+
+def _converted(value: str, data_type: DataType) -> str:
+    """A cast that gives null on overflow, which for a double shows as infinity."""
+    cast = f"try_cast({value} AS {data_type.simpleString()})"
+    return f"IF(abs({cast}) < double('inf'), {cast}, NULL)" if data_type == DOUBLE else cast

@@ -1,8 +1,8 @@
 """Check and flatten the JSON replies of the weather service.
 
-Values are read by Spark's JSON reader with a declared schema, which is fast but gives the same null for an absent
-key, an explicit null and a value of the wrong type. The first takes a default, the second stays null and the third
-is rejected, so each body is also parsed as a variant, which is asked why a value is missing.
+Bodies are read by Spark's JSON reader with a declared schema. It is fast, but gives the same null for an absent key,
+an explicit null and a value of the wrong type, of which the first takes a default, the second stays null and the
+third is rejected. The few bodies that leave such doubt are parsed again as variants, which tell them apart.
 """
 
 from __future__ import annotations
@@ -11,9 +11,17 @@ from collections import defaultdict
 from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
-
-from meteospark.functions.parsing import computed_once, finite, is_other_than, is_single_object, parse_enclosed
+from pyspark.sql.types import ArrayType, StructType
+
+from meteospark.functions.parsing import (
+    computed_once,
+    is_other_than,
+    is_single_object,
+    json_value,
+    may_not_be_text,
+    parse_enclosed,
+    read_object,
+)
 from meteospark.functions.times import FIRST_EPOCH_SECOND, LAST_EPOCH_SECOND
 from meteospark.scaling.partitions import spread
 from meteospark.schemas import DOUBLE, LANDING, REJECTS, STRING, TEMPERATURES, schema_of
@@ -71,40 +79,39 @@ FIRST_CONDITION = "weather[0]"
 
 
 def payload_schema(columns: Iterable[str] = PATHS) -> StructType:
-    """The nested schema that holds the given landing columns.
-
-    The weather list is not part of it, because the reader would trip over elements after the first.
-    """
+    """The nested schema that holds the given landing columns."""
     sections = defaultdict(dict)
     for column in columns:
         section, _, key = PATHS[column].rpartition(".")
         sections[section][key] = LANDING[column].dataType
-    objects = {name: schema_of(**fields) for name, fields in sections.items() if name in OBJECT_SECTIONS}
-    return schema_of(**sections[""], **objects)
+    fields = sections.pop("", {})
+    if FIRST_CONDITION in sections:
+        fields["weather"] = ArrayType(schema_of(**sections.pop(FIRST_CONDITION)))
+    return schema_of(**fields, **{name: schema_of(**members) for name, members in sections.items()})
 
 
-def with_document(replies: DataFrame) -> DataFrame:
-    """Add ``is_object``, true if the status is 200 and the body is exactly one JSON object, and its ``document``.
+def with_document(replies: DataFrame, wanted: str = "true") -> DataFrame:
+    """Parse the wanted bodies of status 200 as a variant ``document``; ``is_object`` tells if it is one JSON object.
 
     JSON permits a repeated key, whose last value counts. Spark offers that only as a setting, which is turned on here.
     """
     replies.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
-    parsed = replies.selectExpr("*", f"IF(status = {HTTP_OK}, {parse_enclosed('body')}, NULL) AS document")
+    parsed = replies.selectExpr("*", f"IF(status = {HTTP_OK} AND {wanted}, {parse_enclosed('body')}, NULL) AS document")
     return parsed.selectExpr("*", f"{is_single_object('body', 'document')} AS is_object")
 
 
 def with_values(replies: DataFrame, columns: Collection[str] = PATHS) -> DataFrame:
     """Add ``typed``: for a JSON object, a struct of the given landing columns, each null unless it has its type."""
-    values = ", ".join(f"'{column}', {_typed(column)}" for column in columns)
-    return (
-        with_document(replies)
-        .selectExpr("*", f"IF(is_object, from_json(body, '{payload_schema(columns).simpleString()}'), NULL) AS payload")
-        .selectExpr("*", computed_once({"typed": f"IF(is_object, named_struct({values}), NULL)"}))
-    )
+    quick = ", ".join(f"'{column}', {_in_payload(column)}" for column in columns)
+    strict = ", ".join(f"'{column}', {json_value(sent(column), LANDING[column].dataType)}" for column in columns)
+    typed = f"CASE WHEN is_plain THEN named_struct({quick}) WHEN is_object THEN named_struct({strict}) END"
+    payload = read_object(f"IF(status = {HTTP_OK}, body, NULL)", payload_schema(columns))
+    read = replies.selectExpr("*", f"{payload} AS payload").selectExpr("*", computed_once(is_plain=_is_plain(columns)))
+    return with_document(read, "NOT is_plain").selectExpr("*", computed_once(typed=typed))
 
 
 def sent(column: str) -> str:
-    """SQL for the JSON value of a landing column, after ``with_values``; null if its path is absent."""
+    """SQL for the JSON value behind a null in ``typed``; null if its path is absent."""
     return _at(PATHS[column])
 
 
@@ -113,7 +120,7 @@ def screen_replies(replies: DataFrame) -> DataFrame:
 
     Every reply is judged on its own, so one bad payload never costs the rest of its batch.
     """
-    judged = with_values(spread(replies)).selectExpr("*", computed_once({"outcome": _outcome()}))
+    judged = with_values(spread(replies)).selectExpr("*", computed_once(outcome=_outcome()))
     body = f"IF({_IS_REJECTED}, body, NULL) AS body"
     return judged.selectExpr("ingest_seq", "polled_at", "request_id", "outcome", body, *map(_with_default, PATHS))
 
@@ -133,37 +140,39 @@ def flatten_replies(replies: DataFrame) -> DataFrame:
     return landing_rows(screen_replies(replies))
 
 
-def _typed(column: str) -> str:
-    """The reader accepts anything as text and lets a double overflow to infinity, so those two are checked."""
-    data_type, path = LANDING[column].dataType, PATHS[column]
-    if path.startswith(FIRST_CONDITION):
-        value = f"try_variant_get(document, '$[0].{path}', '{data_type.simpleString()}')"
-        return f"IF(schema_of_variant({sent(column)}) = '{data_type.simpleString().upper()}', {value}, NULL)"
-    if data_type == STRING:
-        return f"IF(schema_of_variant({sent(column)}) = 'STRING', payload.{path}, NULL)"
-    return finite(f"payload.{path}") if data_type == DOUBLE else f"payload.{path}"
+def _in_payload(column: str) -> str:
+    return f"payload.{PATHS[column]}".replace(f"payload.{FIRST_CONDITION}", "get(payload.weather, 0)")
+
+
+def _is_plain(columns: Collection[str]) -> str:
+    """Whether the reader's values can be trusted, and each of its nulls is an absent key.
+
+    It lets a double overflow to infinity, and accepts any JSON value as text.
+    """
+    doubts = ["contains(body, 'null')"]
+    for column in columns:
+        if LANDING[column].dataType == DOUBLE:
+            doubts.append(f"abs({_in_payload(column)}) = double('inf')")
+        elif LANDING[column].dataType == STRING:
+            doubts.append(may_not_be_text(_in_payload(column)))
+    return f"payload IS NOT NULL AND ({_any(doubts)}) IS NOT TRUE"
 
 
 def _outcome() -> str:
     """The first reason that stands against a reply, or 'accepted'."""
     missing = _any(f"payload.{name} IS NULL AND {_at(name)} IS NULL" for name in REQUIRED_SECTIONS)
-    misshapen = _any(
-        [
-            *(f"payload.{name} IS NULL AND {is_other_than(_at(name), 'OBJECT')}" for name in OBJECT_SECTIONS),
-            f"typed.weather_id IS NULL AND {is_other_than(_at('weather'), 'ARRAY', 'VOID')}",
-            f"typed.weather_id IS NULL AND {is_other_than(_at(FIRST_CONDITION), 'OBJECT')}",
-        ]
-    )
-    explicit_null = _any(f"typed.{column} IS NULL AND is_variant_null({sent(column)})" for column in NEVER_NULL)
+    not_objects = (is_other_than(_at(path), "OBJECT") for path in (*OBJECT_SECTIONS, FIRST_CONDITION))
+    misshapen = _any([*not_objects, is_other_than(_at("weather"), "ARRAY", "VOID")])
+    explicit_null = _any(f"is_variant_null({sent(column)})" for column in NEVER_NULL)
     mistyped = _any(f"typed.{column} IS NULL AND {is_other_than(sent(column), 'VOID')}" for column in PATHS)
     return f"""
         CASE
             WHEN NOT status <=> {HTTP_OK} THEN '{NOT_FETCHED}'
             WHEN typed IS NULL THEN 'not_json'
             WHEN {missing} THEN 'missing_section'
-            WHEN {misshapen} THEN 'bad_section'
-            WHEN {explicit_null} THEN 'null_value'
-            WHEN {mistyped} THEN 'wrong_type'
+            WHEN NOT is_plain AND ({misshapen}) THEN 'bad_section'
+            WHEN NOT is_plain AND ({explicit_null}) THEN 'null_value'
+            WHEN NOT is_plain AND ({mistyped}) THEN 'wrong_type'
             WHEN typed.observation_time NOT BETWEEN {FIRST_EPOCH_SECOND} AND {LAST_EPOCH_SECOND} THEN 'bad_time'
             ELSE '{ACCEPTED}'
         END"""

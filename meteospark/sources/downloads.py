@@ -67,6 +67,6 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     return (
         spread(lines.where("line_no > 1"))
         .selectExpr("*", f"{csv_fields('line_text')} AS fields")
-        .selectExpr("*", computed_once({"record": record}))
+        .selectExpr("*", computed_once(record=record))
         .selectExpr(*EXPORT_LINES.names, "record.*", reason)
     )

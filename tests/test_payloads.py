@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 from datetime import datetime
 
 import pytest
@@ -7,7 +8,9 @@ import pytest
 from meteospark.operators.display import current_conditions
 from meteospark.operators.payloads import flatten_replies, rejected_replies, screen_replies
 from meteospark.operators.star import to_records
+from tests.awkward_tables import ODD_JSON_VALUES
 from tests.builders import ABSENT, body, landing, replies, unordered, values
+from tests.comparison import assert_same_rows
 
 # Bodies by the outcome they must get. The broken ones are made up for the test.
 BODIES = {
@@ -20,6 +23,7 @@ BODIES = {
         body(weather=[{}, 5, {"id": "x"}]),
         body(name=None, id=None, rain={"1h": None}),
         body(previous={"dt": None, "main": {"temp": None}}, Coord=3),
+        body(name="1770", base="true"),
         body(notice="x" * 100_000),
         body(dt=253402300799),
         body(dt=-62135596800),
@@ -37,6 +41,8 @@ BODIES = {
         body() + " x",
         body() + "]",
         body() + ",1]",
+        body() + "]}",
+        body() + ',{"_hash": 1}]}',
         body() + body(),
         f"{body()},{body()}",
         "{'main': {}, 'wind': {}}",
@@ -69,6 +75,10 @@ BODIES = {
         body(id=2**63),
         body(name=5),
         body(name={"short": "A"}),
+        body(name=["A"]),
+        body(name=-0.5),
+        body(sys={"country": False}),
+        '{"main": {}, "wind": {}, "id": 1, "id": "1"}',
         body(cod="200"),
         body(weather=[{"id": 1.0}]),
         body(weather=[{"icon": 4}]),
@@ -85,6 +95,22 @@ def test_outcome(outcome):
     assert dict(zip(BODIES[outcome], values(screened, "outcome"))) == dict.fromkeys(BODIES[outcome], outcome)
 
 
+def test_the_quick_and_the_strict_reading_agree():
+    """An extra null sends a body down the strict path without changing what it says."""
+    sound = json.loads(body(rain={"1h": 0.5}, clouds={"all": 3}, cod=200))
+    texts = []
+    for value in [*ODD_JSON_VALUES, "", "Infinity", -1, 1e-7]:
+        for key, section in sound.items():
+            members = section[0] if key == "weather" else section if isinstance(section, dict) else {}
+            changed = [value, *(members | {member: value} for member in members)]
+            texts += [body(**sound | {key: [new] if key == "weather" else new}) for new in changed]
+    quick, strict = (
+        screen_replies(replies(*({"body": text[:-1] + end} for text in texts))).drop("body")
+        for end in ("}", ', "extra": null}')
+    )
+    assert_same_rows(quick, strict)
+
+
 def test_failed_requests_are_neither_loaded_nor_rejected():
     screened = screen_replies(replies({"status": None}, {"status": 404}, {"body": "{}"}, {}))
     assert unordered(screened, "outcome") == ["accepted", "missing_section", "not_fetched", "not_fetched"]
