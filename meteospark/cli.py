@@ -9,12 +9,13 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from meteospark.operators.display import current_conditions
+from meteospark.operators import display
+from meteospark.operators.payloads import flatten_replies
 from meteospark.operators.selection import DateRange
 from meteospark.plans import archiving, exports, loading, polling, reports
 from meteospark.queries.catalog import QUERIES
 from meteospark.schemas import REPLIES, REQUESTS
-from meteospark.session import build_session
+from meteospark.session import build_session, materialized
 from meteospark.sources.service import LiveService
 from meteospark.sources.warehouse import Warehouse
 from meteospark.streaming.inbox import drain, read_inbox
@@ -34,6 +35,7 @@ _OPTIONS = {
     "--requests": {"help": "Parquet table of the places to ask for, instead of --cities"},
     "--cities": {"nargs": "+", "default": polling.DEFAULT_CITIES, "help": "names of the cities to ask for"},
     "--country": {"help": "country code of --cities"},
+    "--icons": {"default": display.ICON_BASE_URL, "help": "address under which the condition icons lie"},
     "--zone": {"default": "UTC", "help": "time zone of stored observation times"},
     "--no-wide": {"action": "store_true", "help": "do not store the wide table; reports then join the star schema"},
     "--follow": {"action": "store_true", "help": "keep running instead of stopping when the inbox is worked off"},
@@ -67,7 +69,7 @@ def _parser() -> ArgumentParser:
             command.add_argument(option, **_OPTIONS[option])
 
     add("poll", _poll, "--url", "--inbox", "--requests", "--cities", "--country", "--now")
-    add("current", _current, "--url", "--requests", "--cities", "--country", "--output")
+    add("current", _current, "--url", "--requests", "--cities", "--country", "--icons", "--output")
     add("load", _load, "--warehouse", "--replies", "--batch", "--zone", "--no-wide")
     add("stream", _stream, "--warehouse", "--inbox", "--follow", "--zone", "--no-wide")
     add("archive", _archive, "--warehouse", "--archive", "--catch-up", "--now")
@@ -87,10 +89,11 @@ def _poll(spark: SparkSession, options: Namespace) -> None:
 
 
 def _current(spark: SparkSession, options: Namespace) -> None:
-    """Show the current conditions of every place, storing nothing."""
+    """Show the current conditions of every place, without loading them."""
     service = LiveService(options.url, options.now)
-    replies = polling.ask(_requests(spark, options), service, os.environ.get(ACCESS_KEY_VARIABLE))
-    _deliver({"current_conditions": current_conditions(replies)}, options)
+    replies = materialized(polling.ask(_requests(spark, options), service, os.environ.get(ACCESS_KEY_VARIABLE)))
+    cards = display.condition_cards(flatten_replies(replies), options.icons)
+    _deliver({"current_conditions": display.current_conditions(replies), "condition_cards": cards}, options)
 
 
 def _load(spark: SparkSession, options: Namespace) -> None:
@@ -128,7 +131,8 @@ def _report(spark: SparkSession, options: Namespace) -> None:
     """Run the twelve analyses over a date range."""
     dates = DateRange.with_defaults(options.start, options.end, options.now.date())
     wide = Warehouse(spark, options.warehouse).read_wide(dates)
-    _deliver(reports.analysis_report(wide, dates.start, dates.end), options)
+    report = reports.analysis_report(wide, dates.start, dates.end)
+    _deliver({"headlines": display.headlines(*(report[name] for name in display.HEADLINES)), **report}, options)
 
 
 def _charts(spark: SparkSession, options: Namespace) -> None:

@@ -19,9 +19,8 @@ from meteospark.session import materialized
 def nearby_city_groups(cities: DataFrame, radius_km: float = 10.0) -> DataFrame:
     """Each city with the lowest id and the size of its group: all cities that chains of short distances connect."""
     points = with_cube(_placed(cities), radius_km).withColumn("layer", F.lit(0))
-    members = materialized(
-        with_component(points, "cube", linked_cubes(points, radius_km)).select("city_id", "component")
-    )
+    links = linked_cubes(points, radius_km)
+    members = materialized(with_component(points, "cube", links).select("city_id", "component"))
     groups = members.groupBy("component").agg(F.min("city_id").alias("group_id"), F.count("*").alias("group_size"))
     alone = cities.where(~is_placed()).selectExpr("city_id", "city_id AS group_id", "1L AS group_size")
     return lookup(members, materialized(groups), "component").drop("component").unionByName(alone)
@@ -34,7 +33,7 @@ def heat_events(
 
     The graph's nodes are areas on a date. An area is a cube of the proximity grid, or a city without coordinates.
     """
-    hot_days = (
+    hot_days = materialized(
         with_real_time(wide)
         .where(finite_above(F.col("temperature"), threshold))
         .groupBy("city_id", F.expr("date(observation_time) AS day"))
@@ -42,7 +41,6 @@ def heat_events(
         .join(with_cube(_placed(cities), radius_km), "city_id", "left")
         .selectExpr("*", "struct(day, cube, IF(cube IS NULL, city_id, NULL) AS lone_city) AS node")
     )
-    hot_days = materialized(hot_days)
     return (
         with_component(hot_days, "node", _heat_links(hot_days, radius_km))
         .groupBy("component", "city_id")

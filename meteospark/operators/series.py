@@ -1,7 +1,8 @@
 """Each city's readings along time.
 
 No window here runs over a city's raw history. Rows are first reduced to one per time, block or day by a partial
-aggregate, and where single readings must be compared, the window covers one city and one day.
+aggregate, and where single readings must be compared, the window covers one city and one day. The service states
+whole seconds, so that is at most 86,400 readings however many requests lead to the city.
 """
 
 from __future__ import annotations
@@ -55,9 +56,8 @@ def temperature_jumps(wide: DataFrame, threshold: float = 10.0, within_hours: in
     return (
         last_per_time(wide)
         .withColumn("day", days)
-        .withColumns(
-            {"previous_time": F.lag(time).over(city_day), "previous_temperature": F.lag("temperature").over(city_day)}
-        )
+        .withColumn("previous_time", F.lag(time).over(city_day))
+        .withColumn("previous_temperature", F.lag("temperature").over(city_day))
         .where((F.col("day") == F.unix_date(day_of(time))) & (time <= F.col("previous_time") + hours(within_hours)))
         .withColumn("change", round_half_even(F.expr("temperature - previous_temperature")))
         .where(F.abs("change") > threshold)
@@ -118,16 +118,18 @@ def hourly_grid(wide: DataFrame, max_age_hours: int = 3) -> DataFrame:
 
 def rain_spells(wide: DataFrame) -> DataFrame:
     """Each city's runs of consecutive rainy days. Along a run, the date minus the day's rank stays the same."""
-    rainy_days = rainy_readings(wide).groupBy("city_id", F.expr("date(observation_time) AS day")).max("rain")
     spell = F.date_sub("day", F.row_number().over(Window.partitionBy("city_id").orderBy("day")))
     return (
-        rainy_days.withColumn("spell", spell)
+        rainy_readings(wide)
+        .groupBy("city_id", F.expr("date(observation_time) AS day"))
+        .agg(F.max("rain").alias("rain"))
+        .withColumn("spell", spell)
         .groupBy("city_id", "spell")
         .agg(
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
             F.count("*").cast("int").alias("days"),
-            F.max("max(rain)").alias("peak_rain"),
+            F.max("rain").alias("peak_rain"),
         )
         .drop("spell")
     )

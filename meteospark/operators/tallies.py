@@ -136,5 +136,18 @@ class Tallies:
         return known.groupBy(*keys).agg(*(figure.alias(name) for name, figure in figures.items()))
 
 
+def metrics_by_newest_name(records: DataFrame, counted: Column) -> DataFrame:
+    """The metrics comparison of the counted records, each under the name in its city's last record, counted or not.
+
+    One aggregate per city id finds both the name and the tallies, so the records are read once and never joined.
+    """
+    totals = {name: value for name, value in _SUMS.items() if name == "readings" or name.startswith(METRICS)}
+    cities = records.groupBy("city_id").agg(
+        F.max_by("city_name", "ingest_seq").alias("city_name"),
+        *(F.sum(F.when(counted, F.expr(value))).alias(name) for name, value in totals.items()),
+    )
+    return Tallies(cities.where("readings > 0")).metrics_comparison()
+
+
 def _mean(name: str) -> Column:
     return F.expr(f"try_divide(sum({name}_sum), sum({name}_count))")

@@ -16,7 +16,7 @@ from meteospark.operators.distributions import box_stats
 from meteospark.operators.payloads import flatten_replies
 from meteospark.operators.selection import DateRange, in_range
 from meteospark.operators.star import to_records
-from meteospark.operators.tallies import METRICS, Tallies
+from meteospark.operators.tallies import Tallies, metrics_by_newest_name
 from meteospark.schemas import require_columns
 
 REPORT_COLUMNS = (
@@ -99,36 +99,20 @@ def chart_datasets(wide: DataFrame) -> Results:
 
 
 def metrics_from_replies(replies: DataFrame, dates: DateRange, zone: str = "UTC") -> DataFrame:
-    """The comparison of cities that loading the replies into empty tables would give, without storing anything.
-
-    One aggregate per city id finds both its newest name and its sums, so replies are parsed once and never joined.
-    """
+    """The comparison of cities that loading the replies into empty tables would give, without storing anything."""
+    records = to_records(flatten_replies(replies), zone).where("city_id IS NOT NULL")
     counted = F.col("weather_id").isNotNull() & dates.holds(F.col("observation_time"))
-    totals = (
-        f"{total}({name}) FILTER (WHERE counted) AS {name}_{total}"
-        for name in METRICS
-        for total in ("sum", "count")
-    )
-    cities = (
-        to_records(flatten_replies(replies), zone)
-        .where("city_id IS NOT NULL")
-        .withColumn("counted", counted)
-        .groupBy("city_id")
-        .agg(
-            F.max_by("city_name", "ingest_seq").alias("city_name"),
-            F.bool_or("counted").alias("seen"),
-            *map(F.expr, totals),
-        )
-    )
-    return Tallies(cities.where("seen")).metrics_comparison()
+    return metrics_by_newest_name(records, counted)
 
 
 def _report_section(number: int, name: str, table: DataFrame) -> DataFrame:
     """An analysis has at most a city, one more key and then its number; several numbers are first made rows."""
-    table = charts.metrics_matrix(table) if name == "metrics_comparison" else table
+    if name == "metrics_comparison":
+        table = charts.metrics_matrix(table)
     *keys, value = table.columns
     detail = next((key for key in keys if key != "city_name"), None)
-    table = table.withColumn(detail, time_text(F.col(detail))) if detail == "observation_time" else table
+    if detail == "observation_time":
+        table = table.withColumn(detail, time_text(F.col(detail)))
     return table.selectExpr(
         f"{number} AS section",
         f"'{name}' AS analysis",
@@ -144,6 +128,7 @@ def _chart_rows(_: int, name: str, table: DataFrame) -> DataFrame:
         label, numbers = "city_name", table.withColumnRenamed("metric", "measure")
     else:
         label = table.columns[0]
-        table = table.withColumn(label, precise_time_text(F.col(label))) if label == "observation_time" else table
+        if label == "observation_time":
+            table = table.withColumn(label, precise_time_text(F.col(label)))
         numbers = table.unpivot(label, None, "measure", "value")
     return numbers.selectExpr(f"'{name}' AS chart", f"{label} AS label", "measure", "value")

@@ -17,7 +17,7 @@ def hourly_load_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold arriving replies into copies of the stored tables, and return the wide table."""
     warehouse = copied_warehouse(spark, data_dir)
     replay(read_extract(spark, data_dir, "api_responses"), lambda replies: load_stream(replies, warehouse.root))
-    return warehouse.wide.read().drop(OBS_DATE)
+    return warehouse.read_wide().drop(OBS_DATE)
 
 
 def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,6 +32,7 @@ def test_a_day_from_the_poll_to_the_restored_report(spark, run, tmp_path):
     run("restore --warehouse ~/restored --archive ~/archive")
     run("report --warehouse ~/restored --output ~/report")
     assert values(spark.read.parquet(f"{tmp_path}/report/most_common_condition")) == [("A", "Fair", 2)]
+    assert "**A** with a temperature of **26.85**" in str(values(spark.read.parquet(f"{tmp_path}/report/headlines")))
     assert "|A        |26.85          |" in run("charts --warehouse ~/by_batch")
     assert "cities: cities_data_20240111_080000" in run(
         "export --warehouse ~/restored --downloads ~/csv --now 2024-01-11T08:00"
@@ -39,7 +40,9 @@ def test_a_day_from_the_poll_to_the_restored_report(spark, run, tmp_path):
 
 
 def test_current_conditions_of_the_default_cities(run):
-    assert run("current --url https://weather.example --country XA").count("open blue") == 7
+    shown = run("current --url https://weather.example --country XA")
+    assert shown.count("open blue") == 7
+    assert "High: 28.1°C | Low: 25.35°C" in shown
 
 
 def test_a_query_by_name(run, small_dir):

@@ -7,20 +7,28 @@ import pytest
 
 from meteospark.plans.loading import EmptyBatchError
 from meteospark.queries.catalog import QUERIES, sql_of
+from meteospark.session import run_together
+from tests.awkward_tables import AwkwardTables, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, folder):
-    query, data_dir = QUERIES[name], request.getfixturevalue(folder)
-    if (name, folder) == ("hourly_load", "empty_dir"):
-        with pytest.raises(EmptyBatchError):
-            query(spark, data_dir)
-    else:
-        assert_same_rows(query(spark, data_dir), run_sql(sql_of(query), data_dir))
+def test_query_matches_its_sql(spark, small_dir, awkward_dir, empty_dir, name):
+    query = QUERIES[name]
+    folders = [small_dir, awkward_dir] if name == "hourly_load" else [small_dir, awkward_dir, empty_dir]
+    results = run_together(spark, (lambda folder=folder: query(spark, folder).toArrow() for folder in folders))
+    for folder, result in zip(folders, results):
+        assert_same_rows(result, run_sql(sql_of(query), folder))
+
+
+def test_without_replies_the_load_fails_and_the_stream_gives_the_stored_facts(spark, tmp_path):
+    data_dir = write_tables(tmp_path, AwkwardTables(seed=2).tables() | {"api_responses": []})
+    with pytest.raises(EmptyBatchError):
+        QUERIES["hourly_load"](spark, data_dir)
+    stream = QUERIES["hourly_load_stream"]
+    assert_same_rows(stream(spark, data_dir), run_sql(sql_of(stream), data_dir))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
