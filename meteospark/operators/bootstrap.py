@@ -24,6 +24,7 @@ BAND_FRACTIONS = (0.025, 0.975)
 
 # Times with up to this many readings are resampled reading by reading; larger ones bin by bin.
 _SMALL_GROUP = 1024
+_OUTER_BINS = 64
 
 
 def bootstrap_trend(wide: DataFrame, resamples: int = RESAMPLES, seed: int = 0) -> DataFrame:
@@ -62,7 +63,7 @@ def _bands(groups: list[Bins], resamples: int, seed: int) -> np.ndarray:
         if size <= _SMALL_GROUP:
             bands[members] = _bands_by_reading([groups[at] for at in members], size, resamples, seed)
         else:
-            bands[members] = [_band_by_bin(groups[at], size, resamples, seed) for at in members]
+            bands[members] = [_band_by_bin(groups[at].coarsened(_OUTER_BINS), size, resamples, seed) for at in members]
     return bands
 
 
@@ -84,7 +85,7 @@ def _band_by_bin(bins: Bins, size: int, resamples: int, seed: int) -> np.ndarray
 def _percentiles(
     means: np.ndarray, variances: np.ndarray, draws: np.ndarray, random: np.random.Generator
 ) -> np.ndarray:
-    """The band of resampled sums. Differences within a bin, under a hundredth of a degree, enter as normal noise."""
+    """The band of resampled sums. The small differences within a bin enter as normal noise."""
     sums = means @ draws
     if variances.any():
         sums += np.sqrt(variances @ draws) * random.standard_normal(draws.shape[1])

@@ -40,8 +40,8 @@ def poll(requests: DataFrame, source: ReplySource, access_key: str | None, inbox
 
     A folder appears whole, and a poll that has one is not made again. A failed request just gives no row.
     """
-    name = "'poll_' || translate(string(polled_at), ' .-:', '__') AS poll"
-    replies = ask(requests, source, access_key).where(F.col("status") == HTTP_OK).selectExpr("*", name)
+    poll_name = "'poll_' || translate(string(polled_at), ' .-:', '__') AS poll"
+    replies = ask(requests, source, access_key).where(F.col("status") == HTTP_OK).selectExpr("*", poll_name)
     folder = Folder(requests.sparkSession, inbox)
     new_replies = replies.where(~F.col("poll").isin(folder.find("poll_*")))
     with folder.staged(new_replies.hint("rebalance", "poll"), "poll") as staged:

@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from meteospark.session import scratch_folder
 from meteospark.sources.files import Folder
 
+_CHECKPOINT = "_checkpoint"
+_STARTED_MARKER = "_STREAMED"
+
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType, max_files: int | None = None) -> DataFrame:
     """The rows of the files that arrive anywhere under a folder, from at most ``max_files`` files per batch.
@@ -26,9 +29,17 @@ def each_batch(stream: DataFrame, output: str, fold: Callable[[DataFrame, int],
     """A job, ready to start, that hands each batch and its number to ``fold``.
 
     After a stop, the last batch may be handed over again under the same number. The checkpoint lies inside the
-    output folder, so that batch numbers and the tables that remember them are kept or lost together.
+    output folder. Without it, numbering would start over and new batches would pass for old ones, so that is refused.
     """
-    return stream.writeStream.foreachBatch(fold).option("checkpointLocation", f"{output}/_checkpoint")
+    folder = Folder(stream.sparkSession, output)
+    if folder.has(_STARTED_MARKER) and not folder.has(f"{_CHECKPOINT}/offsets"):
+        raise RuntimeError(f"the checkpoint of {output} is gone; put it back or start over in a new folder")
+
+    def marked_fold(batch: DataFrame, number: int) -> None:
+        folder.touch(_STARTED_MARKER)
+        fold(batch, number)
+
+    return stream.writeStream.foreachBatch(marked_fold).option("checkpointLocation", folder / _CHECKPOINT)
 
 
 def drain(job: DataStreamWriter) -> None:

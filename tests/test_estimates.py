@@ -85,6 +85,7 @@ def bootstrap_groups():
         [20.0] * 1500 + [-273.15],
         rng.normal(20, 3, 1500),
         rng.normal(20, 0.001, 1500),
+        [*rng.normal(-20, 2, 900), *rng.normal(30, 2, 300), -273.15, -273.15, 60.0],
     ]
 
 

@@ -12,6 +12,7 @@ from meteospark.operators.clipping import clipped_avg_temperature
 from meteospark.operators.history import city_history
 from meteospark.operators.regions import nearby_city_groups
 from meteospark.scaling.components import with_component
+from meteospark.scaling.histograms import Bins
 from meteospark.scaling.nearest import nearest_neighbours
 from meteospark.scaling.ordering import sorted_slices, with_position
 from meteospark.scaling.quantiles import exact_quantiles
@@ -44,6 +45,15 @@ def test_quantiles_are_exact():
     }
 
 
+def test_coarser_bins_keep_the_moments_and_the_ends():
+    points = np.sort(samples()["normal"])
+    bins = Bins(points, points, np.arange(len(points)) % 3 + 1, points, np.zeros(len(points)))
+    coarse = bins.coarsened(10)
+    assert len(coarse.size) == 30
+    assert coarse.moments() == pytest.approx(bins.moments())
+    assert [*coarse.high[:10], *coarse.low[-10:]] == [*points[:10], *points[-10:]]
+
+
 def test_clipping_agrees_with_a_plain_loop():
     rows = wide(*({"city_name": key, "temperature": x} for key, xs in samples().items() for x in xs))
     expected = {}

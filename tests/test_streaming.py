@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import os
+import shutil
 from datetime import datetime, timedelta
 from functools import partial
 from itertools import count
@@ -15,7 +17,7 @@ from meteospark.sources.tables import AppendTable, VersionedTable
 from meteospark.streaming import per_city, per_day
 from meteospark.streaming.inbox import drain, read_inbox
 from meteospark.streaming.loading import load_stream
-from tests.builders import body, replies, stop_at, table, unordered, values
+from tests.builders import body, replies, stop_at, table, unordered, values, wide
 from tests.comparison import assert_same_rows, run_sql
 
 # Per job: its input, how to start it, its table and the SQL of its final rows.
@@ -112,3 +114,21 @@ def test_an_alert_is_raised_by_the_first_batch_that_shows_it(spark, deliver, out
         deliver(per_day.raise_spike_alerts, output, rows.schema, rows)
     alerts = per_day.alerts_table(spark, output)
     assert [values(alerts.read([batch]), "temperature") for batch in alerts.batches()] == [[40.01], [46.85]]
+
+
+def test_a_table_without_its_checkpoint_is_not_streamed_into(deliver, output, tmp_path):
+    rows = wide({"country": "XA", "temperature": 5.0})
+    deliver(per_day.keep_hourly_trend, output, rows.schema, rows)
+    copy = shutil.copytree(output, tmp_path / "copy", ignore=shutil.ignore_patterns("_checkpoint"))
+    with pytest.raises(RuntimeError, match="checkpoint"):
+        deliver(per_day.keep_hourly_trend, str(copy), rows.schema, rows)
+
+
+def test_a_file_with_an_old_time_stamp_is_still_read(spark, deliver, output, tmp_path):
+    rows = wide({"country": "XA", "temperature": 5.0})
+    deliver(per_day.keep_hourly_trend, output, rows.schema, rows)
+    rows.write.parquet(str(tmp_path / "inbox" / "old"))
+    for path in (tmp_path / "inbox" / "old").iterdir():
+        os.utime(path, (10**9, 10**9))
+    deliver(per_day.keep_hourly_trend, output, rows.schema)
+    assert values(per_day.hourly_trend_table(spark, output).read(), "readings") == [2]
