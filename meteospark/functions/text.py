@@ -22,4 +22,4 @@ def capitalize(text: Column) -> Column:
 
 def decimal_text(value: Column) -> Column:
     """The shortest decimal that identifies the value, with a point and without an exponent: 41.0, 23.45."""
-    return F.call_function("format_number", value, F.lit(_PLAIN_DECIMAL))
+    return F.replace(F.call_function("format_number", value, F.lit(_PLAIN_DECIMAL)), F.lit("∞"), F.lit("inf"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.ml.clustering import KMeans
@@ -32,7 +33,11 @@ def climate_clusters(wide: DataFrame, clusters: int = 4, restarts: int = 5) -> D
         .dropna(subset=list(_MEANS))
     )
     scales = cities.selectExpr(*(f"struct(avg({name}), stddev_pop({name}))" for name in _MEANS)).first()
-    scores = [(F.col(name) - mean) / deviation for name, (mean, deviation) in zip(_MEANS, scales) if deviation]
+    scores = [
+        (F.col(name) - mean) / deviation
+        for name, (mean, deviation) in zip(_MEANS, scales)
+        if deviation and math.isfinite(deviation)
+    ]
     if not scores:
         return cities.withColumn("cluster", F.lit(0))
 

@@ -118,11 +118,11 @@ def sent(column: str) -> str:
 def screen_replies(replies: DataFrame) -> DataFrame:
     """One row per reply with its ``outcome``, its landing columns and, if it was rejected, its ``body``.
 
-    Every reply is judged on its own, so one bad payload never costs the rest of its batch.
+    Every reply is checked on its own, so one bad payload never costs the rest of its batch.
     """
-    judged = with_values(spread(replies)).selectExpr("*", computed_once(outcome=_outcome()))
+    checked = with_values(spread(replies)).selectExpr("*", computed_once(outcome=_outcome()))
     body = f"IF({_IS_REJECTED}, body, NULL) AS body"
-    return judged.selectExpr("ingest_seq", "polled_at", "request_id", "outcome", body, *map(_with_default, PATHS))
+    return checked.selectExpr("ingest_seq", "polled_at", "request_id", "outcome", body, *map(_with_default, PATHS))
 
 
 def landing_rows(screened: DataFrame) -> DataFrame:

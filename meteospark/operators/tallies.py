@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteospark.functions.numbers import round_mean
+from meteospark.functions.numbers import is_number, round_mean
 from meteospark.functions.times import day_night, is_daytime
 from meteospark.session import materialized
 
@@ -123,7 +123,7 @@ class Tallies:
     def highest_temp_variation(self) -> DataFrame:
         """The one city with the widest mean spread, or no row if first place is shared."""
         widest = F.desc("temp_variation")
-        top_two = self.temp_variation().where("temp_variation IS NOT NULL").orderBy(widest).limit(2)
+        top_two = self.temp_variation().where(is_number(F.col("temp_variation"))).orderBy(widest).limit(2)
         leader = top_two.selectExpr(
             "max_by(city_name, temp_variation) AS city_name",
             "max(temp_variation) AS temp_variation",

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from importlib import import_module
-from importlib.util import find_spec
 from inspect import isfunction, signature
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,5 +23,4 @@ QUERIES: dict[str, Query] = {
 
 def sql_of(query: Query) -> str | None:
     """The DuckDB SQL that states a query's result; None for estimates and models, which SQL cannot state."""
-    module = f"{query.__module__}_sql"
-    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
+    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)

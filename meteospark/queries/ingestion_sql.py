@@ -5,8 +5,8 @@ from __future__ import annotations
 from meteospark.queries.shared_sql import (
     FACT_COLUMNS,
     FIRST_REPLIES,
-    JUDGED_REPLIES,
     LANDED_REPLIES,
+    SCREENED_REPLIES,
     WIDE_COLUMNS,
     latest,
     records,
@@ -31,7 +31,7 @@ POLL_CITIES = f"""
     FROM city_requests AS request JOIN {FIRST_REPLIES} USING (request_id)
     WHERE request.city IS NOT NULL AND status = 200"""
 
-VALIDATE_PAYLOADS = f"SELECT ingest_seq, request_id, outcome FROM {JUDGED_REPLIES}"
+VALIDATE_PAYLOADS = f"SELECT ingest_seq, request_id, outcome FROM {SCREENED_REPLIES}"
 
 FLATTEN_PAYLOAD = LAND_RAW_DATA = f"SELECT * FROM {LANDED_REPLIES}"
 

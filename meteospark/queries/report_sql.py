@@ -30,9 +30,9 @@ AVG_TEMP_VARIATION = f"""
     SELECT city_name, avg({number("temp_max - temp_min")}) AS temp_variation FROM {_NAMED_ROWS} GROUP BY ALL"""
 
 HIGHEST_TEMP_VARIATION = f"""
-    WITH spreads AS MATERIALIZED ({AVG_TEMP_VARIATION})
+    WITH spreads AS MATERIALIZED (SELECT * FROM ({AVG_TEMP_VARIATION}) WHERE NOT isnan(temp_variation))
     SELECT * FROM spreads AS own
-    WHERE temp_variation IS NOT NULL AND NOT EXISTS (
+    WHERE NOT EXISTS (
         SELECT 1 FROM spreads AS other
         WHERE other.city_name <> own.city_name AND other.temp_variation >= own.temp_variation - 1e-9)"""
 

@@ -134,7 +134,7 @@ _FLATTENED = ", ".join(
     for name, path, sql_type, default in _FIELDS
 )
 
-JUDGED_REPLIES = f"""(
+SCREENED_REPLIES = f"""(
     SELECT *, CASE
         WHEN status IS DISTINCT FROM 200 THEN 'not_fetched'
         WHEN json_type(doc) IS DISTINCT FROM 'OBJECT' THEN 'not_json'
@@ -146,7 +146,7 @@ JUDGED_REPLIES = f"""(
         ELSE 'accepted' END AS outcome
     FROM {PARSED_REPLIES})"""
 
-LANDED_REPLIES = f"(SELECT ingest_seq, polled_at, {_FLATTENED} FROM {JUDGED_REPLIES} WHERE outcome = 'accepted')"
+LANDED_REPLIES = f"(SELECT ingest_seq, polled_at, {_FLATTENED} FROM {SCREENED_REPLIES} WHERE outcome = 'accepted')"
 
 FIRST_REPLIES = """(
     SELECT * FROM api_responses

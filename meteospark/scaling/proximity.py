@@ -43,9 +43,9 @@ def linked_cubes(points: DataFrame, radius_km: float) -> DataFrame:
     pairs = _neighbouring_boxes(_boxes(cells), reach, side)
     links = []
     while True:
-        pairs = materialized(_with_verdict(pairs, reach))
-        links += [_cubes_of(pairs.where("verdict = 'linked'")), _compare_points(pairs, cells, reach)]
-        crowded = pairs.where("verdict = 'crowded'")
+        pairs = materialized(_with_finding(pairs, reach))
+        links += [_cubes_of(pairs.where("finding = 'linked'")), _compare_points(pairs, cells, reach)]
+        crowded = pairs.where("finding = 'crowded'")
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, links)
         links = [materialized(reduce(DataFrame.unionByName, links))]
@@ -87,14 +87,14 @@ def _neighbouring_boxes(boxes: DataFrame, reach: float, side: float) -> DataFram
     return neighbours.where("a.cube < b.cube")
 
 
-def _with_verdict(pairs: DataFrame, reach: float) -> DataFrame:
-    verdict = f"""
+def _with_finding(pairs: DataFrame, reach: float) -> DataFrame:
+    finding = f"""
         CASE
             WHEN {_WITNESS_DISTANCE} <= {reach}D THEN 'linked'
             WHEN a.size * b.size <= {MAX_COMPARISONS} THEN 'few'
             ELSE 'crowded'
-        END AS verdict"""
-    return pairs.where(f"{_BOX_GAP} <= {reach}D").selectExpr("layer", "a", "b", verdict)
+        END AS finding"""
+    return pairs.where(f"{_BOX_GAP} <= {reach}D").selectExpr("layer", "a", "b", finding)
 
 
 def _cubes_of(pairs: DataFrame) -> DataFrame:
@@ -102,7 +102,7 @@ def _cubes_of(pairs: DataFrame) -> DataFrame:
 
 
 def _compare_points(pairs: DataFrame, cells: DataFrame, reach: float) -> DataFrame:
-    few = pairs.where("verdict = 'few'").selectExpr("*", "a.cell AS cell_a", "b.cell AS cell_b")
+    few = pairs.where("finding = 'few'").selectExpr("*", "a.cell AS cell_a", "b.cell AS cell_b")
     for end in "ab":
         points = cells.selectExpr("layer", f"cell AS cell_{end}", f"struct(x, y, z) AS point_{end}")
         few = few.join(points, ["layer", f"cell_{end}"])

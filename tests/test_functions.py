@@ -26,6 +26,10 @@ def test_huge_values_do_not_overflow():
     assert apply(numbers.round_half_even, DOUBLE, [1.7e308, float("inf"), None]) == [1.7e308, float("inf"), None]
 
 
+def test_infinity_is_spelled_out():
+    assert apply(text.decimal_text, DOUBLE, [float("inf"), float("-inf")]) == ["inf", "-inf"]
+
+
 def test_means_on_an_exact_half_go_to_even_whatever_their_noise():
     means = [0.125, 0.375, 15.245 + 2e-15, 15.245 - 2e-15, 15.2451]
     assert apply(numbers.round_mean, DOUBLE, means) == [0.12, 0.38, 15.24, 15.24, 15.25]

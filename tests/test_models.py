@@ -150,6 +150,10 @@ def test_each_distinct_point_gets_a_cluster_while_there_are_enough(temperatures)
     assert len(set(labels)) == len(set(zip(temperatures, labels))) == len(set(temperatures))
 
 
+def test_a_metric_that_overflows_does_not_stop_the_clustering():
+    assert len(set(clustered([(1.7e308, 10, 2.0), (1.7e308, 10, 2.0), (5.0, 90, 2.0)]))) == 2
+
+
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir"])
 def test_the_daily_cycle_is_the_least_squares_fit(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -68,6 +68,7 @@ def test_input_status(rows, status):
     [
         ([("A", 0, 1), ("A", 20, 21), ("B", 10, 13)], [("B", 3.0)]),
         ([("A", 0, 2), ("B", 0, math.nan), (None, 0, 9)], [("A", 2.0)]),
+        ([("A", 0, 2), ("B", 0, math.inf), ("B", math.inf, 0)], [("A", 2.0)]),
         ([("A", 0.1, 0.4), ("B", 0, 0.3), ("C", 0, 0.1)], []),
     ],
 )
