@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,21 +19,20 @@ from meteospark.session import materialized, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-_DRAW_DIGITS = 16
-
 
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     """Add ``component``, equal for two rows exactly when a chain of links ``(a, b)`` joins their nodes.
 
-    Nodes may be of any type whose text identifies them.
+    Nodes may be long integers, or of any type whose text identifies them.
     """
+    kind = "bigint" if dict(rows.dtypes)[node] == "bigint" else "string"
     merges = []
-    links = _simplified(links.selectExpr("string(a) AS a", "string(b) AS b"))
+    links = _simplified(links.select(F.col("a").cast(kind), F.col("b").cast(kind)))
     while not links.isEmpty():
-        merges.append(materialized(_choose_leaders(links, seed=len(merges))))
+        merges.append(materialized(_choose_leaders(links, kind, seed=len(merges))))
         links = _simplified(_follow(_follow(links, "a", merges[-1]), "b", merges[-1]))
 
-    rows = rows.withColumn("component", F.col(node).cast("string"))
+    rows = rows.withColumn("component", F.col(node).cast(kind))
     if not merges:
         return rows
     leaders = merges.pop()
@@ -41,33 +41,37 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     return _follow(rows, "component", leaders)
 
 
+def merged_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Add links between numbered nodes to a forest, given and returned as each node's lowest connected node."""
+    while (apart := roots[a] != roots[b]).any():
+        a, b, roots = roots[a[apart]], roots[b[apart]], roots.copy()
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(higher := roots[roots], roots):
+            roots = higher
+    return roots
+
+
 def _simplified(links: DataFrame) -> DataFrame:
     return materialized(links.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    drawn = links.selectExpr(*(f"lpad(hex(xxhash64({seed}, {end})), {_DRAW_DIGITS}) || {end} AS {end}" for end in "ab"))
-    offers = drawn.mapInArrow(_lowest_in_batch, "member string, offer string")
-    chosen = offers.groupBy("member").agg(F.min("offer").alias("leader"))
-    return chosen.selectExpr(*(f"substr({name}, {_DRAW_DIGITS + 1}) AS {name}" for name in chosen.columns))
+def _choose_leaders(links: DataFrame, kind: str, seed: int) -> DataFrame:
+    drawn = links.selectExpr("a", "b", f"xxhash64({seed}, a) AS draw_a", f"xxhash64({seed}, b) AS draw_b")
+    offers = drawn.mapInArrow(_lowest_in_batch, f"member {kind}, offer {kind}, draw bigint")
+    return offers.groupBy("member").agg(F.min(F.struct("draw", "offer"))["offer"].alias("leader"))
 
 
 def _lowest_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Offer each node the lowest node that the links of its batch connect it to."""
+    """Offer each node the node with the lowest draw that the links of its batch connect it to."""
     for batch in batches:
-        parents: dict[str, str] = {}
-        for ends in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            lower, higher = sorted(_root(parents, end) for end in ends)
-            parents[higher] = lower
-        members = list(parents)
-        yield pa.record_batch({"member": members, "offer": [_root(parents, member) for member in members]})
-
-
-def _root(parents: dict[str, str], node: str) -> str:
-    while (parent := parents.setdefault(node, node)) != node:
-        parents[node] = parents[parent]
-        node = parent
-    return node
+        ends = pa.concat_arrays([batch["a"], batch["b"]]).dictionary_encode()
+        codes = ends.indices.to_numpy()
+        draws = np.empty(len(ends.dictionary), np.int64)
+        draws[codes] = np.concatenate([batch["draw_a"], batch["draw_b"]])
+        order = np.argsort(draws)
+        roots = merged_roots(np.arange(len(order)), *np.argsort(order)[codes].reshape(2, -1))
+        members = ends.dictionary.take(order)
+        yield pa.record_batch({"member": members, "offer": members.take(roots), "draw": draws[order][roots]})
 
 
 def _follow(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:

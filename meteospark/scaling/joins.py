@@ -10,19 +10,26 @@ from meteospark.scaling.partitions import fits_broadcast
 # Once this many of the busiest keys are set apart, no other key holds more than one row in as many.
 HOT_KEYS = 1000
 
+_SKEW_SETTINGS = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+
 
 def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "inner") -> DataFrame:
     """Join rows to a table that has one row, or a handful, per key. ``how`` is inner or any kind of left join.
 
-    A table within the session's broadcast limit is broadcast. Of a larger one, only the rows of the busiest keys
-    are, so their matches stay where they lie and just the evenly spread rest is shuffled. That reads the rows more
-    than once; they should come from stored files.
+    A table within the session's broadcast limit is broadcast. A larger one takes a shuffle join that reads the rows
+    once, and adaptive execution splits its hot keys. Spark does that only if the join shares its partitioning with
+    no step before or after it, so a hash of the keys is added to them. A session without adaptive skew joins pays
+    with further reads: there, the table rows of the busiest keys are broadcast and just the rest is shuffled.
     """
     on = list(keys)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, how)
 
     key = F.xxhash64(*(F.col(name).try_cast(rows.schema[name].dataType) for name in keys))
+    if all(rows.sparkSession.conf.get(setting).lower() == "true" for setting in _SKEW_SETTINGS):
+        rows, table = (side.withColumn("_key_hash", key) for side in (rows, table))
+        return rows.join(table, [*on, "_key_hash"], how).drop("_key_hash")
+
     busiest = rows.groupBy(key.alias("key")).count().orderBy(F.desc("count")).head(HOT_KEYS)
     is_hot = key.isin([row.key for row in busiest])
     hot = rows.where(is_hot).join(F.broadcast(table.where(is_hot)), on, how)

@@ -61,10 +61,14 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all."""
+        self.create_file(name, text.encode())
+
+    def create_file(self, name: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         stream = self._fs.create(self._hadoop_path(self / draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, name)
