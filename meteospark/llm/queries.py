@@ -2,38 +2,148 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteospark.llm import bpe, packing, simhash
+from meteospark.llm import bpe, embedding_dedup, simhash
+from meteospark.llm.attention import GatedAttention
+from meteospark.llm.block_search import top_k
+from meteospark.llm.html_extraction import extract_main_text
+from meteospark.llm.license_scan import scan_licenses
+from meteospark.llm.packing import pack_documents
+from meteospark.llm.quality import fit_quality, score_quality
+from meteospark.llm.secret_scan import PATTERN_KINDS, find_secrets
+from meteospark.llm.url_filter import ALLOW, BLOCK, judge_urls
 from meteospark.llm.vocabularies import vocabulary_path
 from meteospark.scaling.partitions import spread
 from meteospark.sources.extracts import extract_path
 
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+SECRET_RANKS = "byte_bpe_50k.tiktoken"
+
+URL_RULES = (
+    ("com", "/", ALLOW),
+    ("example.com", "/en/", BLOCK),
+    ("www.example.com", "/en/", ALLOW),
+    ("net", "/es/", BLOCK),
+    ("net", "/fr/", BLOCK),
+)
+
+# The vectors whose id is a multiple of this are the queries of the search.
+QUERY_STRIDE = 50
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a table. One that lies in a single small file is dealt out to the cores, as work on texts is costly."""
     rows = spark.read.parquet(extract_path(data_dir, table))
-    return spread(rows) if len(rows.inputFiles()) == 1 else rows
+    return spread(rows) if table in ("documents", "pages") and len(rows.inputFiles()) == 1 else rows
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, and its length in code points."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 1,024 tokens, with a checksum of its ids."""
-    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), vocabulary_path("byte_bpe_50k.json"))
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), vocabulary_path(PACKING_TOKENIZER))
+    return with_checksum(pieces).drop("ids")
+
+
+def with_checksum(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with the CRC-32 of their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, and by which rule. A URL that no rule fits is allowed."""
+    entries = (F.struct(*(F.lit(value) for value in rule)) for rule in URL_RULES)
+    rules = spark.tvf.inline(F.array(*entries)).toDF("host", "path", "action")
+    return judge_urls(read_table(spark, data_dir, "pages"), rules).drop("url")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the highest inner product after quantisation."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return top_k(embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0), embeddings)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences and the confidence of its best detection, and where the three anchor phrases stand."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    base = F.filter("detections", lambda found: found["anchored"])
+
+    def labels(detections: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(detections["label"])), ",")
+
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("detections")).alias("labels"),
+        F.coalesce(F.array_max("detections.confidence"), F.lit(0.0)).alias("score"),
+    )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The places of each document's secrets, with counts and a digest of those that the fixed patterns found."""
+    found = find_secrets(read_table(spark, data_dir, "documents"), vocabulary_path(SECRET_RANKS))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def spelled(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(spelled(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        spelled(F.col("spans")).alias("spans"),
+    )
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> GatedAttention:
+    """The classifier, fitted on the quality labels of those documents that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
+    return fit_quality(docs, labels.select("doc_id", F.col("quality").alias("label")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was kept from the classifier."""
+    docs = read_table(spark, data_dir, "documents")
+    scored = score_quality(docs, quality_model(spark, docs, data_dir))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's number of near duplicates (cosine 0.9 or more), its group, and whether it is the one to keep."""
+    return embedding_dedup.duplicate_groups(read_table(spark, data_dir, "embeddings"))
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
-    path = vocabulary_path("word_bpe_49k.json")
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), path)
-    digest = F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256)
-    decoded = bpe.decode(encoded.withColumns({"n_tokens": F.size("ids").cast("long"), "ids_sha256": digest}), path)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+    path = vocabulary_path(WORD_TOKENIZER)
+    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), path), path)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal and its group of near duplicates."""
     groups = simhash.duplicate_groups(read_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1

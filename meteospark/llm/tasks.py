@@ -17,11 +17,13 @@ import pyarrow.compute as pc
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from meteospark.session import shared_folder
 from meteospark.sources.files import Folder
 
 Batches = Iterator[pa.RecordBatch]
+Schema = StructType | str
 
 # Array code needs some tens of bytes per byte of text, so it gets this much text at a time.
 SLICE_BYTES = 2 << 20
@@ -36,21 +38,21 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
 
 
-def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: Schema) -> DataFrame:
     """``mapInArrow`` for work that needs this package."""
     ship_package(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
 def map_slices(
-    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, column: str = "text"
+    rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: Schema, column: str = "text"
 ) -> DataFrame:
     """Apply work to one bounded slice of the rows after the other, without a shuffle."""
     return map_batches(rows, lambda batches: map(work, slices(batches, column)), schema)
 
 
 def map_groups(
-    rows: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: str
+    rows: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: Schema
 ) -> DataFrame:
     """Apply work to many small groups at once: it gets a batch of whole groups and the offsets between them.
 
