@@ -13,9 +13,10 @@ from __future__ import annotations
 import json
 import math
 import re
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
+from itertools import chain
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -25,14 +26,18 @@ from tokenizers import Tokenizer
 
 from meteospark.llm.arrays import offsets_of
 from meteospark.llm.tasks import map_slices, ship_package, slices, texts_of
-from meteospark.llm.vocabularies import WordMemo, read_vocabulary, works_wordwise
+from meteospark.llm.vocabularies import WordMemo, id_lists, read_vocabulary, works_wordwise
+
+# The byte-level alphabet: a printable byte stands for itself, and the others take the code points from 256 on.
+_UNPRINTABLE = [code for code in range(256) if code == ord(" ") or not chr(code).isprintable()]
+_ALPHABET = [chr(256 + _UNPRINTABLE.index(code) if code in _UNPRINTABLE else code) for code in range(256)]
 
 # The last letter of a word is a symbol of its own where the vocabulary marks word ends: it moves to a private plane.
 _WORD_END_SHIFT = 0xF0000
 
 _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 _UNSUPPORTED_FLAGS = ("single_word", "lstrip", "rstrip", "normalized")
-_REMEMBERED = 1 << 17
+_REMEMBERED_PAIRS = 1 << 17
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -81,28 +86,37 @@ class PrefixEncoder:
                 reachable.add(token)
             self._merge_rank[pair], self._parts[token], self._rank[token] = rank, pair, rank
 
-        self._suffixes = ahocorasick.Automaton()
-        for text, token in vocabulary.items():
-            if token in reachable:
-                symbols = self._symbols(text)
-                self._suffixes.add_word(symbols, (token, len(symbols)))
-        self._suffixes.make_automaton()
-        self._compatible = lru_cache(_REMEMBERED)(self._stay_apart)
-
-    def encode(self, word: str) -> list[int]:
-        """The ids of a word that is spelled in the vocabulary's alphabet."""
-        last: list[tuple[int, int] | None] = [None] * len(word)
-        for end, match in self._suffixes.iter(self._symbols(word + self._word_end)):
-            if last[end] is None:
-                token, length = match
-                if length > end or self._compatible(last[end - length][0], token):
-                    last[end] = match
-        ids, end = [], len(word) - 1
-        while end >= 0:
-            token, length = last[end]
-            ids.append(token)
-            end -= length
-        return ids[::-1]
+        self._matches = _automaton({self._symbols(text): id_ for text, id_ in vocabulary.items() if id_ in reachable})
+        self._compatible = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+
+    def encode(self, words: Iterable[str]) -> Iterator[list[int]]:
+        """The ids of words that are spelled in the vocabulary's alphabet.
+
+        A word takes over the table's rows for the prefixes that it shares with the word before, so sorting pays.
+        """
+        matches_of, compatible = self._matches.get, self._compatible
+        # By the length of a prefix: the automaton's state, the last token, and the length of the prefix before that.
+        table, previous = [("", -1, 0)], ""
+        for word in words:
+            word = self._symbols(word + self._word_end) if word else word
+            while not word.startswith(previous):
+                previous = previous[:-1]
+            del table[len(previous) + 1 :]
+            state = table[-1][0]
+            for end, symbol in enumerate(word[len(previous) :], len(table)):
+                state += symbol
+                while (matches := matches_of(state)) is None:
+                    state = state[1:]
+                for token, length in matches:
+                    if length == end or compatible(table[end - length][1], token):
+                        table.append((state, token, end - length))
+                        break
+
+            ids, end, previous = [], len(word), word
+            while end:
+                _, token, end = table[end]
+                ids.append(token)
+            yield ids[::-1]
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Undo both tokens' merges, latest first, and look for a merge across their border that would come sooner."""
@@ -122,19 +136,34 @@ class PrefixEncoder:
         return text if stem in (text, "") else stem[:-1] + chr(ord(stem[-1]) + _WORD_END_SHIFT)
 
 
+def _automaton(tokens: dict[str, int]) -> dict[str, tuple[tuple[int, int], ...]]:
+    """The states of an Aho-Corasick automaton, each with the ids and lengths of the tokens that end there.
+
+    A state is named by the start of a token that it stands for, so following its failure link is dropping first
+    letters until another name comes up. Matches are listed longest first.
+    """
+    matches = {"": ()}
+    for state in sorted({text[:end] for text in tokens for end in range(1, len(text) + 1)}, key=len):
+        shorter = state[1:]
+        while shorter not in matches:
+            shorter = shorter[1:]
+        matches[state] = ((tokens[state], len(state)), *matches[shorter]) if state in tokens else matches[shorter]
+    return matches
+
+
 class _TextEncoder:
     """Finds special tokens and words as the file prescribes, and leaves the words to a ``PrefixEncoder``."""
 
     def __init__(self, spec: dict) -> None:
         model = spec["model"]
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
-        words = PrefixEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
-        self._encode_word = lru_cache(_REMEMBERED)(words.encode)
+        self._words = PrefixEncoder(model["vocab"], merges, model.get("end_of_word_suffix") or "")
         self._special = {added["content"]: added["id"] for added in spec["added_tokens"]}
         longest_first = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
         self._around_special = re.compile(f"({longest_first or '(?!)'})")
         # Unicode tables differ between libraries, so the file's own normalizer and splitter run, without its model.
-        rules = Tokenizer.from_str(json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}))
+        without_model = spec | {"model": model | {"vocab": {}, "merges": []}, "added_tokens": []}
+        rules = Tokenizer.from_str(json.dumps(without_model))
         self._normalize = rules.normalizer.normalize_str if rules.normalizer else str
         self._split = rules.pre_tokenizer.pre_tokenize_str
 
@@ -144,18 +173,22 @@ class _TextEncoder:
             if part in self._special:
                 ids.append(self._special[part])
             else:
-                for word, _ in self._split(self._normalize(part)):
-                    ids += self._encode_word(word)
+                ids += chain.from_iterable(self._words.encode(word for word, _ in self._split(self._normalize(part))))
         return ids
 
+    def encode_plain(self, words: list[str]) -> pa.ListArray:
+        """All that the rules can do to a plain word is to lower its case and drop its space; one example shows both."""
+        ((example, _),) = self._split(self._normalize(" A"))
+        joined = "".join(words).lower() if example.endswith("a") else "".join(words)
+        spelled = joined.encode().decode("latin-1").translate(_ALPHABET).split(_ALPHABET[ord(" ")])[1:]
+        return id_lists(self._words.encode(map(example[:-1].__add__, spelled)))
+
 
 class _Decoder:
     def __init__(self, spec: dict) -> None:
         tokens = spec["model"]["vocab"] | {added["content"]: added["id"] for added in spec["added_tokens"]}
         self._restores_bytes = spec["decoder"] is not None
-        # The byte-level alphabet: a printable byte stands for itself, the others take the code points from 256 on.
-        hidden = [code for code in range(256) if code == 0x20 or not chr(code).isprintable()]
-        byte_of = {chr(256 + hidden.index(code) if code in hidden else code): code for code in range(256)}
+        byte_of = {letter: code for code, letter in enumerate(_ALPHABET)}
         spelled: list[bytes | None] = [None] * (max(tokens.values()) + 2)
         for text, token in tokens.items():
             is_bytes = self._restores_bytes and byte_of.keys() >= set(text)
@@ -183,6 +216,9 @@ def _read_checked(path: str) -> str:
     refused = [option for option in _UNSUPPORTED_OPTIONS if spec["model"].get(option)]
     refused += [flag for flag in _UNSUPPORTED_FLAGS if any(added[flag] for added in spec["added_tokens"])]
     refused += ["decoder"] if spec["decoder"] and spec["decoder"]["type"] != "ByteLevel" else []
+    endings = ("", spec["model"].get("end_of_word_suffix") or "")
+    if not all(letter + ending in spec["model"]["vocab"] for letter in _ALPHABET for ending in endings):
+        refused.append("an incomplete alphabet")
     if refused:
         raise ValueError(f"{path} has settings that are not supported: {', '.join(refused)}")
     return definition
@@ -191,7 +227,8 @@ def _read_checked(path: str) -> str:
 @lru_cache(1)
 def _encoder(definition: str) -> WordMemo:
     spec = json.loads(definition)
-    return WordMemo(partial(map, _TextEncoder(spec).encode), works_wordwise(spec))
+    texts = _TextEncoder(spec)
+    return WordMemo(texts.encode, texts.encode_plain if works_wordwise(spec) else None)
 
 
 @lru_cache(1)

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
@@ -25,7 +24,7 @@ from tokenizers import Tokenizer
 from meteospark.llm.arrays import offsets_of, pack, unpack
 from meteospark.llm.bm25 import Corpus, InvertedIndex, TermCounts, count_terms, measure_corpus
 from meteospark.llm.tasks import map_slices, texts_of
-from meteospark.llm.vocabularies import TOKEN_ID, WordMemo, read_vocabulary, works_wordwise
+from meteospark.llm.vocabularies import TOKEN_ID, WordMemo, id_lists, read_vocabulary, works_wordwise
 from meteospark.llm.words import scrambled
 
 # The documents that one term draws to a shard fill at most about one part in so many of it.
@@ -97,11 +96,12 @@ def _tokenizer(definition: str) -> WordMemo:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    encode = partial(tokenizer.encode, add_special_tokens=False)
 
-    def encode(words: list[str]) -> Iterator[list[int]]:
-        return (tokenizer.encode(word, add_special_tokens=False).ids for word in words)
+    def encode_plain(words: list[str]) -> pa.ListArray:
+        return id_lists(encode(word).ids for word in words)
 
-    return WordMemo(encode, works_wordwise(json.loads(definition)))
+    return WordMemo(lambda text: encode(text).ids, encode_plain if works_wordwise(json.loads(definition)) else None)
 
 
 def _route(job: _Job, definition: str, docs: pa.RecordBatch) -> pa.RecordBatch:

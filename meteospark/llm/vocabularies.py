@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Sequence
-from itertools import batched
+from collections.abc import Callable, Iterable
 from pathlib import Path
-from struct import pack as pack_numbers
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from meteospark.llm.arrays import pack, unpack
 
@@ -20,7 +20,27 @@ MAX_VOCABULARY_BYTES = 64 << 20
 
 # What a Python worker may spend on remembered words, and what one costs besides its bytes and ids.
 _MEMO_BYTES = 96 << 20
-_ENTRY_BYTES = 120
+_ENTRY_BYTES = 110
+
+# A space and letters of ASCII or Latin-1, as a pattern over UTF-8 bytes.
+_PLAIN_WORD = r"^ (?:[A-Za-z]|\xC3[^\x97\xB7])+$"
+_WORDS_AT_ONCE = 512
+
+# What a byte tells about word ends. All white space beyond ASCII starts with one of C2, E1, E2 and E3, so the other
+# leading bytes of UTF-8 announce a visible character.
+_STOPS = '.,;:!?#$%&*)"'
+_UNTOLD, _SPACE, _LINE_FEED, _LEADS_TWO, _LEADS_MORE, _VISIBLE, _LETTER, _STOP = range(8)
+_BYTES_BY_ROLE = {
+    _UNTOLD: range(256),
+    _SPACE: b" ",
+    _LINE_FEED: b"\n",
+    _LEADS_TWO: range(0xC3, 0xE0),
+    _LEADS_MORE: [0xE0, *range(0xE4, 0xF5)],
+    _VISIBLE: range(0x21, 0x7F),
+    _LETTER: ascii_letters.encode(),
+    _STOP: _STOPS.encode(),
+}
+_ROLES = bytes(max(role for role, members in _BYTES_BY_ROLE.items() if code in members) for code in range(256))
 
 # Splitting rules under which no token reaches from a word into the white space or punctuation after it.
 _WORDWISE_PATTERNS = {r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}
@@ -50,56 +70,76 @@ def works_wordwise(definition: dict) -> bool:
     """Whether a tokenizer is known to give the same ids for a text as for its words, each with its leading space."""
     normalizer, splitter = definition["normalizer"] or {"normalizers": []}, definition["pre_tokenizer"] or {}
     steps = splitter.get("pretokenizers") or [splitter]
+    special = [added["content"] for added in definition["added_tokens"]]
     return (
         all(step in _WORDWISE_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
         and (steps[0].get("use_regex", False) or steps[0].get("pattern", {}).get("Regex") in _WORDWISE_PATTERNS)
+        and all(step["type"] == "ByteLevel" and not step.get("use_regex", True) for step in steps[1:])
         and not any(step.get("add_prefix_space") for step in steps)
         and not any(added["rstrip"] or added["single_word"] for added in definition["added_tokens"])
-        and not any(set(added["content"]) & set(" \n.,") for added in definition["added_tokens"])
+        and not any(text.isalpha() or set(text) & set(" \n" + _STOPS) for text in special)
     )
 
 
 class WordMemo:
-    """Turns columns of texts into ids, asking ``encode`` only about words that it has not seen lately.
+    """Turns columns of texts into ids, working out only the words that it has not seen lately.
 
-    Unless ``wordwise`` is set, texts are not cut, and each counts as one word.
+    ``encode_text`` takes any stretch of text. ``encode_plain`` takes many plain words at once, sorted: each is a space
+    and Latin letters, which no splitting rule cuts further. Without it, texts are not cut into words at all.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], wordwise: bool) -> None:
-        self._encode, self._wordwise = encode, wordwise
+    def __init__(
+        self, encode_text: Callable[[str], list[int]], encode_plain: Callable[[list[str]], pa.ListArray] | None
+    ) -> None:
+        self._encode_text, self._encode_plain = encode_text, encode_plain
         self._known: dict[bytes, bytes] = {}
         self._spent = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's offset in it."""
         data, offsets = unpack(texts)
-        is_cut = _word_ends(data) if self._wordwise else np.zeros(len(data) + 1, bool)
+        is_cut = _word_ends(data) if self._encode_plain else np.zeros(len(data) + 1, bool)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = pack(data, cuts).dictionary_encode()
-        distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, word_offsets = unpack(distinct.take(words.indices), TOKEN_ID)
+        ids, word_offsets = unpack(self._ids_of(words.dictionary).take(words.indices), TOKEN_ID)
         return ids, word_offsets[np.searchsorted(cuts, offsets)]
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
         if self._spent > _MEMO_BYTES:
             self._known, self._spent = {}, 0
-        found = list(map(self._known.get, words))
-        for places in batched([at for at, ids in enumerate(found) if ids is None], 4096):
-            for at, ids in zip(places, self._encode([words[at].decode(errors="replace") for at in places])):
-                found[at] = self._known[words[at]] = pack_numbers(f"<{len(ids)}I", *ids)
-                self._spent += _ENTRY_BYTES + len(words[at]) + len(found[at])
-        return pa.array(found, pa.large_binary())
+        found = pa.array(list(map(self._known.get, _listed(words))), pa.binary())
+        new = words.filter(found.is_null())
+        is_plain = pc.and_(pc.match_substring_regex(new, _PLAIN_WORD), self._encode_plain is not None)
+        plain, others = new.filter(is_plain).sort(), new.filter(pc.invert(is_plain))
+        for start in range(0, len(plain), _WORDS_AT_ONCE):
+            some = plain.slice(start, _WORDS_AT_ONCE)
+            self._remember(some, self._encode_plain(_listed(some.cast(pa.string()))))
+        self._remember(others, id_lists(self._encode_text(word.decode(errors="replace")) for word in _listed(others)))
+        learned = pa.array(list(map(self._known.get, _listed(new))), pa.binary())
+        return pc.replace_with_mask(found, found.is_null(), learned)
+
+    def _remember(self, words: pa.Array, ids: pa.ListArray) -> None:
+        packed = pack(ids.values.to_numpy().astype(TOKEN_ID), ids.offsets.to_numpy())
+        self._known.update(zip(_listed(words), _listed(packed), strict=True))
+        self._spent += _ENTRY_BYTES * len(words) + words.nbytes + packed.nbytes
+
+
+def id_lists(ids: Iterable[list[int]]) -> pa.ListArray:
+    """Lists of token ids as an Arrow column."""
+    return pa.array(list(ids), pa.list_(pa.uint32()))
+
+
+def _listed(column: pa.Array) -> list:
+    """As ``to_pylist``, but many times faster."""
+    return column.to_numpy(zero_copy_only=False).tolist()
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Mark each full stop or comma after a-z, and each space or line feed after what is surely not white space."""
-    padded = np.concatenate([np.zeros(3, np.uint8), data, np.zeros(1, np.uint8)])
-    here, one_back, two_back, three_back = (padded[3 - back : len(padded) - back] for back in range(4))
-    after_word = (one_back > 0x20) & (one_back < 0x7F)
-    # In UTF-8, all white space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
-    after_word |= (two_back >= 0xC3) & (two_back <= 0xDF)
-    after_word |= (three_back == 0xE0) | (three_back >= 0xE4)
-    after_letter = (one_back >= ord("a")) & (one_back <= ord("z"))
-    is_blank, is_stop = (here == ord(" ")) | (here == ord("\n")), (here == ord(".")) | (here == ord(","))
-    return is_blank & after_word | is_stop & after_letter
+    """Mark the places between two bytes at which a word or the white space after it surely ends."""
+    roles = np.frombuffer((bytes(3) + data.tobytes() + bytes(1)).translate(_ROLES), np.uint8)
+    here, one_back, two_back, three_back = (roles[3 - back : len(roles) - back] for back in range(4))
+    after_word = (one_back >= _VISIBLE) | (two_back == _LEADS_TWO) | (three_back == _LEADS_MORE)
+    is_cut = after_word & ((here == _SPACE) | (here == _LINE_FEED)) | (one_back == _LETTER) & (here == _STOP)
+    is_cut[1:] |= is_cut[:-1] & (here[:-1] == _LINE_FEED) & (here[1:] == _LETTER)
+    return is_cut

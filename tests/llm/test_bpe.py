@@ -9,12 +9,12 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from meteospark.llm import bpe, queries
-from meteospark.llm.vocabularies import WordMemo, read_vocabulary, vocabulary_path, works_wordwise
+from meteospark.llm import bpe, packing, queries
+from meteospark.llm.vocabularies import read_vocabulary, vocabulary_path, works_wordwise
 from tests.llm.helpers import ODD_TEXTS, documents, folder_with, sample_texts, table
 
 FILES = (queries.WORD_TOKENIZER, queries.PACKING_TOKENIZER)
@@ -37,9 +37,10 @@ def test_prefix_table_equals_merging_under_random_merge_lists(seed):
             tokens.append("".join(pair))
             merges.append(pair)
     encoder = bpe.PrefixEncoder({token: at for at, token in enumerate(tokens)}, merges)
-    for length in range(60):
-        word = "".join(chance.choices("aaabbc", k=length))
-        assert [tokens[token] for token in encoder.encode(word)] == merged_step_by_step(word, merges)
+    words = ["".join(chance.choices("aaabbc", k=length)) for length in range(40)]
+    words += sorted(words * 2)
+    for word, ids in zip(words, encoder.encode(words), strict=True):
+        assert [tokens[token] for token in ids] == merged_step_by_step(word, merges)
 
 
 def test_digests_equal_those_of_the_library(spark, small_dir, tmp_path):
@@ -67,16 +68,18 @@ def test_decoding_skips_null_and_unknown_ids(spark):
     assert [row.text for row in bpe.decode(rows, vocabulary_path(queries.WORD_TOKENIZER)).collect()] == ["in th", "", ""]
 
 
+@pytest.mark.parametrize("memo_of", [bpe._encoder, packing._tokenizer])
 @pytest.mark.parametrize("name", FILES)
-def test_cutting_texts_into_words_changes_no_id(name):
+def test_cutting_texts_into_words_changes_no_id(name, memo_of):
     definition = read_vocabulary(vocabulary_path(name))
     tokenizer = Tokenizer.from_str(definition)
     assert works_wordwise(json.loads(definition))
-    memo = WordMemo(lambda words: [tokenizer.encode(word).ids for word in words], wordwise=True)
-    fragments = st.sampled_from([*"as1É .,'\n\t\u00a0\u0085\u2028\u3000\u0301漢😀", "<|endoftext|>", "'ll"])
+    memo = memo_of(definition)
+    fragments = st.sampled_from([*"asZ1É×ß  .,!'\n\t\u00a0\u0085\u2028\u3000\u0301漢😀", "<|endoftext|>", "'ll"])
 
     @settings(deadline=None, database=None, max_examples=300)
     @given(st.lists(st.lists(fragments, max_size=12).map("".join), min_size=1, max_size=4))
+    @example([f"a {chr(code)}b{chr(code)} c" for code in range(0x250)])
     def check(texts):
         ids, offsets = memo.encode(pa.array(texts))
         assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == [tokenizer.encode(t).ids for t in texts]
