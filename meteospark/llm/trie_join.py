@@ -43,7 +43,7 @@ def spanning_links(leaves: DataFrame, max_distance: int, task_leaves: int = 1 <<
     """
     if not 0 <= max_distance < BITS or task_leaves < 2:
         raise ValueError(f"max_distance must be from 0 to {BITS - 1}, and task_leaves at least 2")
-    budgets = [level * (max_distance + 1) // BITS for level in range(BITS)]
+    budgets = error_budgets(max_distance)
     keys = F.array(*(_rotated(F.col("fingerprint"), budgets.index(block)) for block in range(max_distance + 1)))
     depth = budgets.count(0)
     rows = leaves.select("fingerprint", F.posexplode(keys).alias("trie", "key"))
@@ -64,6 +64,14 @@ def spanning_links(leaves: DataFrame, max_distance: int, task_leaves: int = 1 <<
     return map_groups(reduce(DataFrame.unionByName, ready, rows), _PAIR, partial(_link, budgets), "a long, b long")
 
 
+def error_budgets(max_distance: int) -> list[int]:
+    """The errors allowed down to each level, which is also the number of the block that the level's bit is in.
+
+    Blocks differ in size. Their borders are rounded down, so no j blocks of the ring are shorter than the first j.
+    """
+    return [((level + 1) * (max_distance + 1) - 1) // BITS for level in range(BITS)]
+
+
 def _rotated(bits: Column, count: int) -> Column:
     return F.shiftleft(bits, count).bitwiseOR(F.shiftrightunsigned(bits, BITS - count)) if count else bits
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import defaultdict
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from meteospark.llm import queries, simhash
-from meteospark.llm.trie_join import spanning_links
+from meteospark.llm.trie_join import error_budgets, spanning_links
 from tests.llm.helpers import documents, folder_with, lowest_reachable, sample_texts, table
 
 
@@ -51,6 +52,13 @@ def test_the_trie_join_misses_no_link_however_the_work_is_split(spark, max_dista
     assert lowest_reachable(spanning_links(leaves, max_distance, task_leaves).collect()) == lowest_reachable(expected)
 
 
+@pytest.mark.parametrize("max_distance", [1, 2, 3, 4])
+def test_every_pattern_of_differing_bits_keeps_the_budget_of_some_trie(max_distance):
+    budgets, patterns = error_budgets(max_distance), np.array(list(combinations(range(64), max_distance)))
+    turned = (np.sort((patterns - budgets.index(block)) % 64) for block in range(max_distance + 1))
+    assert np.any([(np.take(budgets, levels) > np.arange(max_distance)).all(axis=1) for levels in turned], axis=0).all()
+
+
 def test_a_dense_cluster_yields_a_forest_and_not_all_pairs(spark):
     links = spanning_links(spark.range(2048).selectExpr("id AS fingerprint"), 4).collect()
     assert len(links) <= 5 * 2048
