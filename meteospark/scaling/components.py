@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteospark.scaling.joins import lookup
-from meteospark.session import materialized, ship_with_tasks
+from meteospark.session import materialized, scratch_scope, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -26,18 +26,19 @@ def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:
     Nodes may be long integers, or of any type whose text identifies them.
     """
     kind = "bigint" if dict(rows.dtypes)[node] == "bigint" else "string"
-    merges = []
-    links = _simplified(links.select(F.col("a").cast(kind), F.col("b").cast(kind)))
-    while not links.isEmpty():
-        merges.append(materialized(_choose_leaders(links, kind, seed=len(merges))))
-        links = _simplified(_follow(_follow(links, "a", merges[-1]), "b", merges[-1]))
-
     rows = rows.withColumn("component", F.col(node).cast(kind))
-    if not merges:
-        return rows
-    leaders = merges.pop()
-    while merges:
-        leaders = materialized(_follow(merges.pop(), "leader", leaders))
+    with scratch_scope() as kept:
+        merges = []
+        links = _simplified(links.select(F.col("a").cast(kind), F.col("b").cast(kind)))
+        while not links.isEmpty():
+            merges.append(materialized(_choose_leaders(links, kind, seed=len(merges))))
+            links = _simplified(_follow(_follow(links, "a", merges[-1]), "b", merges[-1]))
+        if not merges:
+            return rows
+        leaders = merges.pop()
+        while len(merges) > 1:
+            leaders = materialized(_follow(merges.pop(), "leader", leaders))
+        leaders = kept(_follow(merges[0], "leader", leaders) if merges else leaders)
     return _follow(rows, "component", leaders)
 
 

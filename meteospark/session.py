@@ -7,12 +7,15 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from meteospark.sources.files import Folder
+
 T = TypeVar("T")
 
 MAX_CONCURRENT_JOBS = 8
@@ -30,6 +33,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# What ends the scratch tables made from here on; without it, they last as long as the application.
+_scratch_lifetime: ContextVar[ExitStack | None] = ContextVar("scratch_lifetime", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. They affect speed only; results are the same in any session."""
@@ -67,9 +73,27 @@ def materialized(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the table has a measured size. A join against it is therefore broadcast exactly when it
     is small enough, and otherwise becomes a plain shuffle join whose hot keys adaptive execution can split.
+    The table is removed at the end of the enclosing ``scratch_scope``, or else of the application.
     """
-    path = scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    return _scratch_table(rows, _scratch_lifetime.get())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, at the end of a block, the tables that ``materialized`` wrote in it.
+
+    Results must be stored by then. The yielded function materializes one so that it outlives the block.
+    """
+    outer = _scratch_lifetime.get()
+    with ExitStack() as lifetime:
+        lifetime.callback(_scratch_lifetime.reset, _scratch_lifetime.set(lifetime))
+        yield lambda rows: _scratch_table(rows, outer)
+
+
+def _scratch_table(rows: DataFrame, lifetime: ExitStack | None) -> DataFrame:
+    folder = Folder(rows.sparkSession, shared_folder(rows.sparkSession))
+    path = folder / folder.temporary("table", lifetime)
+    rows.write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -86,7 +110,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side. All of them end before the first failure is raised."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
 
 

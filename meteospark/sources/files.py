@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -44,6 +44,7 @@ class Folder:
         """Rename a file or folder; never onto one that exists."""
         if self.has(new_name):
             raise FileExistsError(self / new_name)
+        self._fs.mkdirs(self._hadoop_path(self / new_name).getParent())
         if not self._fs.rename(self._hadoop_path(self / name), self._hadoop_path(self / new_name)):
             raise OSError(f"could not move {self / name} to {self / new_name}")
 
@@ -73,15 +74,24 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
+    def temporary(self, prefix: str, lifetime: ExitStack | None) -> str:
+        """Make a folder and return its new name. It is removed when the lifetime ends, or else the application."""
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        path = self._hadoop_path(self / name)
+        self._fs.mkdirs(path)
+        if lifetime is None:
+            self._fs.deleteOnExit(path)
+        else:
+            lifetime.callback(self._fs.delete, path, True)
+        return name
+
     @contextmanager
-    def staged(self, rows: DataFrame, column: str) -> Iterator[dict[str, str]]:
+    def staged(self, rows: DataFrame, column: str, *inner: str) -> Iterator[dict[str, str]]:
         """Write rows in one pass to hidden folders, one per value of a column, and yield their names by value.
 
-        The caller moves out the folders it wants. The hidden folder made here is removed afterwards.
+        Each is partitioned by the inner columns. The caller moves out the folders it wants; the rest is removed.
         """
-        staging = f"_staging-{uuid.uuid4().hex}"
-        try:
-            rows.write.partitionBy(column).parquet(self / staging)
+        with ExitStack() as lifetime:
+            staging = self.temporary("_staging", lifetime)
+            rows.write.mode("append").partitionBy(column, *inner).parquet(self / staging)
             yield {name.partition("=")[2]: name for name in self.find(f"{staging}/{column}=*")}
-        finally:
-            self._fs.delete(self._hadoop_path(self / staging), True)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from meteospark.session import scratch_folder
+from meteospark.session import scratch_folder, scratch_scope
 from meteospark.sources.files import Folder
 
 _CHECKPOINT = "_checkpoint"
@@ -37,7 +37,8 @@ def each_batch(stream: DataFrame, output: str, fold: Callable[[DataFrame, int],
 
     def marked_fold(batch: DataFrame, number: int) -> None:
         folder.touch(_STARTED_MARKER)
-        fold(batch, number)
+        with scratch_scope():
+            fold(batch, number)
 
     return stream.writeStream.foreachBatch(marked_fold).option("checkpointLocation", folder / _CHECKPOINT)
 
