@@ -29,8 +29,8 @@ MEMORY_DAYS = 14
 # The largest departure from the usual, in °C, that is taken as weather; the rest is taken as a sensor glitch.
 _MAX_ANOMALY = 8.0
 
-# Larger temperatures are cut to this many °C, so that no garbage value can overflow the fit.
-_MAX_TEMPERATURE = 100.0
+# A larger difference between two temperatures weighs on the fit as one of this many °C, so garbage cannot overflow it.
+_MAX_DIFFERENCE = 100.0
 
 _RIDGE = 1e-4
 
@@ -46,7 +46,8 @@ def forecast_temperature(wide: DataFrame, cutoff: date | datetime) -> DataFrame:
     else:
         model = LinearRegression(solver="normal", regParam=_RIDGE).fit(_as_vectors(training))
         predicted = model.transform(_as_vectors(current))
-    return predicted.selectExpr("city_id", "hour_start", "temperature", "actual", "value + prediction AS forecast")
+    forecast = F.col("temperature") + F.col("prediction")
+    return predicted.select("city_id", "hour_start", "temperature", "actual", forecast.alias("forecast"))
 
 
 def forecast_rain(wide: DataFrame, cutoff: date | datetime) -> DataFrame:
@@ -71,15 +72,14 @@ def _temperature_examples(wide: DataFrame) -> DataFrame:
     lead = TEMPERATURE_LEAD_HOURS
     same_hour = Window.partitionBy("city_id", "chain", F.expr("hour % 24")).orderBy("hour")
     earlier_days = same_hour.rangeBetween(-24 * MEMORY_DAYS, -24)
-    anomaly = F.expr("coalesce(value - usual_value, 0)")
+    anomaly = clamp(F.expr("coalesce(temperature - usual_value, 0)"), -_MAX_DIFFERENCE, _MAX_DIFFERENCE)
     weather = clamp(anomaly, -_MAX_ANOMALY, _MAX_ANOMALY)
     return (
         _by_hour(real_readings(wide), lead)
         .agg(F.avg("temperature").alias("temperature"))
-        .withColumn("value", F.least("temperature", F.lit(_MAX_TEMPERATURE)))
         .withColumn("actual", _hours_later("temperature", lead))
-        .withColumn("label", _hours_later("value", lead) - F.col("value"))
-        .withColumn("usual_value", F.avg("value").over(earlier_days))
+        .withColumn("label", clamp(F.expr("actual - temperature"), -_MAX_DIFFERENCE, _MAX_DIFFERENCE))
+        .withColumn("usual_value", F.avg("temperature").over(earlier_days))
         .withColumn("usual_change", F.avg("label").over(earlier_days))
         .withColumn("features", F.array(F.expr("coalesce(usual_change, 0)"), weather, anomaly - weather))
         .drop("usual_value", "usual_change")

@@ -1,92 +1,121 @@
 """A bootstrap band around the mean temperature at each time.
 
-Resampling works on each time's histogram, so its cost per time is bounded however many readings share that time.
-The draws are seeded by group size alone: a retried task or another partitioning gives the same band.
+Drawing n readings with replacement is one multinomial draw over a time's distinct values, so repeats are counted
+before the shuffle and cost nothing after it. A time with more distinct values than a task should hold is cut into
+chunks: each resample's n draws are dealt among the chunks, drawn within them and added up again. That is the same
+distribution, so every time is resampled exactly, whatever its size and values.
+
+Draws are seeded by the time, so a retried task or another partitioning gives the same band.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meteospark.operators.charts import timed_temperatures
-from meteospark.scaling.histograms import Bins, each_histogram, histograms
-from meteospark.session import ship_with_tasks
+from meteospark.scaling.joins import lookup
+from meteospark.session import materialized, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 RESAMPLES = 1000
-BAND_FRACTIONS = (0.025, 0.975)
 
-# Times with up to this many readings are resampled reading by reading; larger ones bin by bin.
-_SMALL_GROUP = 1024
-_OUTER_BINS = 64
+# The share of the resamples that lies beyond each end of the band.
+TAIL = 0.025
+
+_DRAWS_AT_ONCE = 1 << 21
+
 
+def bootstrap_trend(wide: DataFrame, resamples: int = RESAMPLES, seed: int = 0, chunk_values: int = 32_768) -> DataFrame:
+    """The mean temperature at each exact time with its 95% percentile bootstrap band; none for one reading.
 
-def bootstrap_trend(wide: DataFrame, resamples: int = RESAMPLES, seed: int = 0) -> DataFrame:
-    """The mean temperature at each exact time with its 95% percentile bootstrap band; none for one reading."""
+    A resample that holds both infinities has no mean, and counts as beyond both ends of the band.
+    """
+    outside = int(TAIL * resamples)
 
     @F.arrow_udf("array<double>")
-    def band_of(column: pa.Array) -> pa.Array:
-        bands = _bands(list(each_histogram(column.drop_null())), resamples, seed)
-        offsets = np.concatenate([[0], 2 * np.cumsum(column.is_valid())]).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, bands.ravel())
-
-    times = histograms(timed_temperatures(wide), "observation_time", "temperature").selectExpr(
-        "*",
-        "aggregate(bins, 0L, (sum, bin) -> sum + bin.size) AS readings",
-        "aggregate(bins, 0D, (sum, bin) -> sum + bin.size * bin.mean) AS total",
-        "element_at(bins, 1).low AS lowest",
-        "element_at(bins, -1).high AS highest",
+    def shares_of(chunks: pa.Array) -> pa.Array:
+        return pa.array(list(_resampled_shares(chunks, resamples, seed)), pa.list_(pa.float64()))
+
+    @F.arrow_udf("array<double>")
+    def band_of(chunks: pa.Array) -> pa.Array:
+        bands = [_band(means, outside) for means in _resampled_shares(chunks.drop_null(), resamples, seed)]
+        offsets = np.concatenate([[0], 2 * np.cumsum(chunks.is_valid())])
+        return pa.ListArray.from_arrays(offsets, np.ravel(bands))
+
+    whole, split = _chunks(timed_temperatures(wide), chunk_values)
+    chunk = F.struct(F.xxhash64("observation_time").alias("key"), "place", "sizes", "tally.temperature", "tally.count")
+    # A time in one chunk is finished where it is drawn, which spares the shuffle of all its resamples.
+    finished = whole.withColumn("band", band_of(F.when(F.col("lowest") < F.col("highest"), chunk)))
+
+    figures = ["observation_time", "readings", "total", "lowest", "highest"]
+    means = split.select(*figures, F.posexplode(shares_of(chunk))).groupBy(*figures, "pos").agg(F.sum("col").alias("mean"))
+    band = (
+        f"sort_array(collect_list(nanvl(mean, double('-inf'))))[{outside}]",
+        f"sort_array(collect_list(nanvl(mean, double('inf'))), false)[{outside}]",
     )
+    added_up = means.groupBy(*figures).agg(F.array(*map(F.expr, band)).alias("band"))
+
     ends = (
         f"IF(readings > 1, least(greatest(get(band, {at}), lowest), highest), NULL) AS {name}"
         for at, name in enumerate(("band_low", "band_high"))
     )
-    return times.withColumn("band", band_of(F.expr("IF(lowest < highest, bins, NULL)"))).selectExpr(
-        "observation_time", "readings", "total / readings AS mean_temperature", *ends
+    times = finished.select(*added_up.columns).union(added_up)
+    return times.selectExpr("observation_time", "readings", "total / readings AS mean_temperature", *ends)
+
+
+def _chunks(readings: DataFrame, chunk_values: int) -> tuple[DataFrame, DataFrame]:
+    """The chunks that are a whole time, and those that are part of one.
+
+    A chunk has the ``tally`` of its values, its ``place`` among the ``sizes`` of its time's chunks, and the time's figures.
+    """
+    counts = materialized(readings.groupBy("observation_time", "temperature").count())
+    needed = counts.groupBy("observation_time").agg(F.ceil(F.count("*") / chunk_values).alias("chunks"))
+    large = materialized(needed.where("chunks > 1"))
+    contents = [
+        F.expr("sort_array(collect_list(struct(temperature, count))) AS tally"),
+        F.expr("sum(count) AS readings"),
+        F.expr("sum(count * temperature) AS total"),
+        F.expr("min(temperature) AS lowest"),
+        F.expr("max(temperature) AS highest"),
+    ]
+    whole = lookup(counts, large, "observation_time", how="left_anti").groupBy("observation_time").agg(*contents)
+
+    number = F.expr("pmod(xxhash64(temperature), chunks) AS number")
+    split = lookup(counts, large, "observation_time").groupBy("observation_time", number).agg(*contents)
+    in_order = Window.partitionBy("observation_time").orderBy("number")
+    time = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    merged = {"sizes": F.collect_list("readings"), "readings": F.sum("readings"), "total": F.sum("total")}
+    merged |= {"lowest": F.min("lowest"), "highest": F.max("highest")}
+    split = split.withColumn("place", F.row_number().over(in_order) - 1)
+    return (
+        whole.withColumns({"place": F.lit(0), "sizes": F.array("readings")}),
+        split.withColumns({name: figure.over(time) for name, figure in merged.items()}),
     )
 
 
-def _bands(groups: list[Bins], resamples: int, seed: int) -> np.ndarray:
-    """The band of each group. Small groups of one size share their draws, which makes them one matrix product."""
-    by_size = defaultdict(list)
-    for at, bins in enumerate(groups):
-        by_size[int(bins.size.sum())].append(at)
-
-    bands = np.empty((len(groups), 2))
-    for size, members in by_size.items():
-        if size <= _SMALL_GROUP:
-            bands[members] = _bands_by_reading([groups[at] for at in members], size, resamples, seed)
-        else:
-            bands[members] = [_band_by_bin(groups[at].coarsened(_OUTER_BINS), size, resamples, seed) for at in members]
-    return bands
-
-
-def _bands_by_reading(groups: list[Bins], size: int, resamples: int, seed: int) -> np.ndarray:
-    random = np.random.default_rng([seed, size])
-    picks = random.integers(size, size=(size, resamples)) * resamples + np.arange(resamples)
-    draws = np.bincount(picks.ravel(), minlength=size * resamples).reshape(size, resamples).astype(float)
-    means = np.array([bins.mean.repeat(bins.size) for bins in groups])
-    variances = np.array([bins.variance.repeat(bins.size) for bins in groups])
-    return _percentiles(means, variances, draws, random) / size
-
-
-def _band_by_bin(bins: Bins, size: int, resamples: int, seed: int) -> np.ndarray:
-    random = np.random.default_rng([seed, size])
-    draws = random.multinomial(size, bins.size / size, resamples).T
-    return _percentiles(bins.mean, bins.variance, draws, random) / size
-
-
-def _percentiles(
-    means: np.ndarray, variances: np.ndarray, draws: np.ndarray, random: np.random.Generator
-) -> np.ndarray:
-    """The band of resampled sums. The small differences within a bin enter as normal noise."""
-    sums = means @ draws
-    if variances.any():
-        sums += np.sqrt(variances @ draws) * random.standard_normal(draws.shape[1])
-    return np.quantile(sums, BAND_FRACTIONS, axis=-1, method="nearest").T
+def _resampled_shares(chunks: pa.StructArray, resamples: int, seed: int) -> Iterator[np.ndarray]:
+    """For each chunk, what it adds to the mean of each resample. All chunks of a time deal the draws alike."""
+    keys, places, *lists = chunks.flatten()
+    for key, place, *rows in zip(keys.to_numpy().view(np.uint64).tolist(), places.to_pylist(), *lists):
+        sizes, values, counts = (row.values.to_numpy() for row in rows)
+        readings = sizes.sum()
+        dealt = np.random.default_rng([seed, key]).multinomial(readings, sizes / readings, resamples)[:, place]
+        random, is_finite = np.random.default_rng([seed, key, place + 1]), np.isfinite(values)
+        shares = []
+        for some in np.array_split(dealt, 1 + resamples * len(values) // _DRAWS_AT_ONCE):
+            drawn = random.multinomial(some, counts / sizes[place])
+            with np.errstate(invalid="ignore"):
+                infinite = np.where(drawn[:, ~is_finite] > 0, values[~is_finite], 0).sum(axis=1)
+            shares.append(drawn @ np.where(is_finite, values / readings, 0) + infinite)
+        yield np.concatenate(shares)
+
+
+def _band(means: np.ndarray, outside: int) -> tuple[float, float]:
+    low, high = (np.where(np.isnan(means), undefined, means) for undefined in (-np.inf, np.inf))
+    return np.partition(low, outside)[outside], -np.partition(-high, outside)[outside]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,20 @@ from meteospark.session import materialized
 # The statuses that are counted on their own.
 COUNTED_STATUSES = {"succeeded": HTTP_OK, "not_found": 404, "throttled": 429}
 
-_MEMBERS = "map<string, variant>"
+# The members of an object or the elements of a list under their paths; null for any other JSON value.
+_CONTENTS = r"""
+    coalesce(
+        transform(
+            map_entries(try_variant_get(value, '$', 'map<string, variant>')),
+            it -> struct(
+                path || IF(it.key RLIKE r'\A\w+\z', IF(path = '', '', '.') || it.key, '["' || it.key || '"]') AS path,
+                it.value AS value)),
+        transform(
+            try_variant_get(value, '$', 'array<variant>'),
+            (it, place) -> struct(path || '[' || place || ']' AS path, it AS value)))"""
+
+# So many levels of nesting are opened by the first pass, which is enough for ordinary replies, and by each later one.
+_FIRST_LEVELS, _FURTHER_LEVELS = 4, 16
 
 
 def first_replies(replies: DataFrame, *columns: str) -> DataFrame:
@@ -71,21 +86,34 @@ def request_resolution(requests: DataFrame, replies: DataFrame) -> DataFrame:
 def reply_field_profile(replies: DataFrame) -> DataFrame:
     """Per path and JSON kind, how often and during which polls the service sent it, and whether the load reads it.
 
-    This shows a field that is new or has changed its type. Paths go as deep as the load does: into each top-level
-    object, and into the first element of each top-level list.
+    This shows a field that is new or has changed its type. Every plain value and every empty object or list counts,
+    at any depth and at any place in a list.
     """
-    members = "coalesce(try_variant_get(value, '$[0]', '{0}'), try_variant_get(value, '$', '{0}'))"
-    fields = (
-        with_document(spread(replies))
-        .selectExpr("polled_at", f"explode(IF(is_object, try_variant_get(document, '$[0]', '{_MEMBERS}'), NULL))")
-        .selectExpr("*", f"explode_outer({members.format(_MEMBERS)}) AS (member, member_value)")
-        .selectExpr(
-            "polled_at",
-            "coalesce(key || nvl2(try_variant_get(value, '$[0]'), '[0].', '.') || member, key) AS path",
-            f"{json_kind('coalesce(member_value, value)')} AS kind",
-        )
+    documents = with_document(spread(replies)).selectExpr(
+        "'' AS path",
+        "IF(is_object, try_variant_get(document, '$[0]'), NULL) AS value",
+        "1L AS replies",
+        "polled_at AS first_seen",
+        "polled_at AS last_seen",
     )
-    profile = fields.groupBy("path", "kind").agg(
-        F.count("*").alias("replies"), F.min("polled_at").alias("first_seen"), F.max("polled_at").alias("last_seen")
+    passes = [_opened(documents, _FIRST_LEVELS)]
+    while not (deeper := passes[-1].where("rest IS NOT NULL")).isEmpty():
+        passes.append(_opened(deeper.withColumn("value", F.parse_json("rest")), _FURTHER_LEVELS))
+    fields = reduce(DataFrame.unionByName, passes).where("rest IS NULL AND path <> ''")
+    return _sightings(fields, "path", "kind").withColumn("loaded", F.col("path").isin(*PATHS.values()))
+
+
+def _opened(values: DataFrame, levels: int) -> DataFrame:
+    """Walk so many levels into JSON values and count the fields. What lies deeper is kept, as text, in ``rest``."""
+    for _ in range(levels):
+        inner = f"transform(array({_CONTENTS}), inner -> IF(size(inner) > 0, inner, array(struct(path, value))))[0]"
+        values = values.selectExpr("replies", "first_seen", "last_seen", f"inline({inner})")
+    rest = F.expr("IF(kind IN ('object', 'list') AND length(to_json(value)) > 2, to_json(value), NULL)")
+    fields = values.withColumn("kind", F.expr(json_kind("value"))).withColumn("rest", rest)
+    return materialized(_sightings(fields, "path", "kind", "rest"))
+
+
+def _sightings(fields: DataFrame, *keys: str) -> DataFrame:
+    return fields.groupBy(*keys).agg(
+        F.sum("replies").alias("replies"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
     )
-    return profile.withColumn("loaded", F.col("path").isin(*PATHS.values()))

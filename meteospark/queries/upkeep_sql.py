@@ -94,14 +94,19 @@ REQUEST_RESOLUTION = f"""
     FROM city_requests LEFT JOIN {latest("answers", "request_id")} USING (request_id)"""
 
 REPLY_FIELD_PROFILE = f"""
-    WITH sections AS (
-        SELECT polled_at, key, type, if(type = 'ARRAY', json_extract(value, '$[0]'), value) AS content
-        FROM {PARSED_REPLIES}, json_each(doc) WHERE json_type(doc) = 'OBJECT'),
-    fields AS (
-        SELECT polled_at, key AS path, type FROM sections WHERE coalesce(len(json_keys(content)), 0) = 0
+    WITH RECURSIVE nodes AS (
+        SELECT polled_at, '' AS path, doc::JSON AS content, 'OBJECT' AS type
+        FROM {PARSED_REPLIES} WHERE json_type(doc) = 'OBJECT'
         UNION ALL
-        SELECT polled_at, sections.key || if(sections.type = 'ARRAY', '[0].', '.') || member.key, member.type
-        FROM sections, json_each(content) AS member WHERE json_type(content) = 'OBJECT')
+        SELECT polled_at,
+            nodes.path || CASE
+                WHEN nodes.type = 'ARRAY' THEN '[' || member.key || ']'
+                WHEN regexp_full_match(member.key, '[A-Za-z0-9_]+') THEN if(nodes.path = '', '', '.') || member.key
+                ELSE '["' || member.key || '"]' END,
+            member.value, member.type
+        FROM nodes, json_each(content) AS member WHERE nodes.type IN ('OBJECT', 'ARRAY')),
+    fields AS (
+        SELECT * FROM nodes WHERE path <> '' AND (type NOT IN ('OBJECT', 'ARRAY') OR length(content::VARCHAR) = 2))
     SELECT path,
         CASE WHEN type IN ('OBJECT', 'BOOLEAN', 'NULL') THEN lower(type) WHEN type = 'ARRAY' THEN 'list'
             WHEN type = 'VARCHAR' THEN 'text' ELSE 'number' END AS kind,

@@ -34,20 +34,6 @@ class Bins(NamedTuple):
         mean = shares @ self.mean
         return mean, np.sqrt(shares @ (self.variance + (self.mean - mean) ** 2))
 
-    def coarsened(self, outer: int) -> Bins:
-        """Keep so many bins at each end, where single outliers matter, and merge the rest into as many again."""
-        count = len(self.size)
-        if count <= 3 * outer:
-            return self
-        inner = np.linspace(outer, count - outer, outer, endpoint=False, dtype=int)
-        starts = np.concatenate([np.arange(outer), inner, np.arange(count - outer, count)])
-        lengths = np.diff(starts, append=count)
-        size = np.add.reduceat(self.size, starts)
-        mean = np.add.reduceat(self.size * self.mean, starts) / size
-        squares = self.size * (self.variance + (self.mean - mean.repeat(lengths)) ** 2)
-        variance = np.add.reduceat(squares, starts) / size
-        return self._make([self.low[starts], self.high[starts + lengths - 1], size, mean, variance])
-
 
 def value_bin(value: str) -> Column:
     """A value's ``bin``. Bins are ordered and a hundredth wide, open-ended at the extremes, with one per infinity."""

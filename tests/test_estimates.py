@@ -83,6 +83,11 @@ def bootstrap_groups():
         *(rng.normal(15, 10, size).round(2) for size in [3, 3, 4, 5, 8, 30, 30, 200]),
         [20.0] * 40 + [-273.15],
         [20.0] * 1500 + [-273.15],
+        [20.0, 450.0, 450.0, 450.0, 9999.0],
+        [20.0] * 5 + [999.0] * 4 + [9999.0],
+        [*rng.normal(20, 1, 1500), *[450.0] * 30, 99999.0],
+        [20.0, 21.0, 22.0, math.inf],
+        [-math.inf, 20.0, 21.0, 22.0],
         rng.normal(20, 3, 1500),
         rng.normal(20, 0.001, 1500),
         [*rng.normal(-20, 2, 900), *rng.normal(30, 2, 300), -273.15, -273.15, 60.0],
@@ -96,11 +101,13 @@ def as_readings(groups):
     )
 
 
-def test_bands_agree_with_many_plain_resamples():
-    groups, rng = bootstrap_groups(), np.random.default_rng(1)
-    bands = unordered(bootstrap_trend(as_readings(groups)), "observation_time", "band_low", "band_high")
-    for group, (_, low, high) in zip(groups, bands, strict=True):
-        limits = np.quantile(rng.choice(group, (20_000, len(group))).mean(axis=1), [0.005, 0.05, 0.95, 0.995])
+@pytest.mark.parametrize("chunk_values", [32_768, 100, 4])
+def test_bands_agree_with_many_plain_resamples(chunk_values):
+    groups = [group for group in bootstrap_groups() if len(set(group)) <= 50 * chunk_values]
+    trend, rng = bootstrap_trend(as_readings(groups), chunk_values=chunk_values), np.random.default_rng(1)
+    for group, (_, low, high) in zip(groups, unordered(trend, "observation_time", "band_low", "band_high"), strict=True):
+        means = rng.choice(group, (20_000, len(group))).mean(axis=1)
+        limits = np.quantile(means, [0.005, 0.05, 0.95, 0.995], method="nearest")
         assert limits[0] - 1e-9 <= low <= limits[1] + 1e-9
         assert limits[2] - 1e-9 <= high <= limits[3] + 1e-9
         assert min(group) <= low <= high <= max(group)

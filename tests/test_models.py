@@ -170,3 +170,10 @@ def test_the_daily_cycle_is_the_least_squares_fit(spark, request, folder):
         expected[city["city_id"]] = pytest.approx(fit, abs=1e-7)
     assert expected
     assert {city: fit for city, *fit in values(learning.daily_cycle_fit(spark, data_dir))} == expected
+
+
+def test_a_temperature_of_any_size_is_the_base_of_its_forecast():
+    hours = (NOON + timedelta(hours=hour) for hour in range(96))
+    steady = wide(*({"observation_time": time, "temperature": 290.0} for time in hours))
+    forecast = forecasts.forecast_temperature(steady, NOON + timedelta(days=3))
+    assert values(forecast, "forecast") == pytest.approx([290.0] * 24)
