@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meteospark.functions.numbers import is_finite, is_number, round_half_even
 from meteospark.operators.selection import real_readings
 from meteospark.scaling.joins import lookup
-from meteospark.scaling.quantiles import exact_quantiles
+from meteospark.scaling.quantiles import exact_quantiles, value_bins
 from meteospark.session import materialized
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -22,29 +22,28 @@ FENCE_TOLERANCE = 1e-9
 
 
 def box_stats(wide: DataFrame) -> DataFrame:
-    """Each city's exact quartiles, its whiskers and the number of readings beyond them."""
-    box = ("city_name", "readings", *QUARTILES)
-    return (
-        _against_fences(wide)
-        .groupBy(*box)
-        .agg(
-            F.expr("min(temperature) FILTER (WHERE side IS NULL) AS lowest_inside"),
-            F.expr("max(temperature) FILTER (WHERE side IS NULL) AS highest_inside"),
-            F.count("side").alias("outliers"),
-        )
-        .selectExpr(
-            *box,
-            "least(lowest_inside, q1) AS whisker_low",
-            "greatest(highest_inside, q3) AS whisker_high",
-            "outliers",
-        )
-    )
+    """Each city's exact quartiles, its whiskers and the number of readings beyond them.
+
+    One scan fills each city's histogram, from which all of this follows. Rows are read again only for a city in which
+    a quartile or a fence falls between different values of one bin, which cannot happen with two decimals.
+    """
+    readings = _named_readings(wide)
+    bins = materialized(value_bins(readings, ["city_name"], "temperature"))
+    quartiles = exact_quantiles(readings, ["city_name"], "temperature", QUARTILES, bins)
+    boxes = materialized(_boxes(lookup(bins, quartiles, "city_name")))
+    unsettled = boxes.where("cuts_a_bin").select(*quartiles.columns)
+    if not unsettled.isEmpty():
+        singly = readings.selectExpr("city_name", "1L AS size", "temperature AS low", "temperature AS high")
+        boxes = boxes.where("NOT cuts_a_bin").unionByName(_boxes(lookup(singly, unsettled, "city_name")))
+    return boxes.drop("cuts_a_bin")
 
 
 def box_outliers(wide: DataFrame) -> DataFrame:
     """The readings beyond their city's fences, with the ``side`` they lie on."""
-    outliers = _against_fences(wide).where("side IS NOT NULL")
-    return outliers.select("ingest_seq", "city_name", "observation_time", "temperature", "side")
+    readings = _named_readings(wide)
+    quartiles = materialized(exact_quantiles(readings, ["city_name"], "temperature", QUARTILES))
+    sided = lookup(readings, quartiles, "city_name").withColumn("side", F.expr(_side("temperature")))
+    return sided.where("side IS NOT NULL").select("ingest_seq", "city_name", "observation_time", "temperature", "side")
 
 
 def approx_percentiles(wide: DataFrame, rank_error: float = 0.002) -> DataFrame:
@@ -71,10 +70,25 @@ def hourly_anomalies(wide: DataFrame, threshold: float = 8.0, min_readings: int
     )
 
 
-def _against_fences(wide: DataFrame) -> DataFrame:
-    """Each reading with its city's quartiles and its ``side``: 'low', 'high', or null between the fences."""
-    readings = wide.where(F.col("city_name").isNotNull() & is_number(F.col("temperature")))
-    quartiles = materialized(exact_quantiles(readings, ["city_name"], "temperature", QUARTILES))
+def _named_readings(wide: DataFrame) -> DataFrame:
+    return wide.where(F.col("city_name").isNotNull() & is_number(F.col("temperature")))
+
+
+def _boxes(bins: DataFrame) -> DataFrame:
+    """The box of each city from its bins and quartiles; exact unless a fence ``cuts_a_bin``."""
+    return (
+        bins.withColumn("side", F.expr(_side("low")))
+        .groupBy("city_name", "readings", *QUARTILES)
+        .agg(
+            F.expr("least(min(low) FILTER (WHERE side IS NULL), q1) AS whisker_low"),
+            F.expr("greatest(max(high) FILTER (WHERE side IS NULL), q3) AS whisker_high"),
+            F.expr("sum(IF(side IS NULL, 0, size)) AS outliers"),
+            F.expr(f"any(side IS DISTINCT FROM {_side('high')}) AS cuts_a_bin"),
+        )
+    )
+
+
+def _side(value: str) -> str:
+    """SQL for where a value lies, given the quartiles: 'low', 'high', or null between the fences."""
     reach = f"(nanvl({FENCE_RANGES}D * (q3 - q1), 0) + {FENCE_TOLERANCE})"
-    side = f"CASE WHEN temperature < q1 - {reach} THEN 'low' WHEN temperature > q3 + {reach} THEN 'high' END AS side"
-    return lookup(readings, quartiles, "city_name").selectExpr("*", side)
+    return f"CASE WHEN {value} < q1 - {reach} THEN 'low' WHEN {value} > q3 + {reach} THEN 'high' END"

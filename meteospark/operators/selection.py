@@ -11,7 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from meteospark.functions.numbers import ABSOLUTE_ZERO, finite_above
-from meteospark.functions.times import EPOCH, YEAR_9999_EPOCH_SECOND, date_literal, day_of, epoch_to_time, time_literal
+from meteospark.functions.times import (
+    EPOCH,
+    SECONDS_PER_DAY,
+    YEAR_9999_EPOCH_SECOND,
+    date_literal,
+    day_of,
+    epoch_to_time,
+    hours,
+    time_literal,
+)
 from meteospark.schemas import OBS_DATE, require_columns
 
 DEFAULT_START = date(2024, 1, 1)
@@ -65,6 +74,18 @@ def landing_day() -> Column:
     return day_of(epoch_to_time(F.col("observation_time")))
 
 
+def observed_on(first_day: date, last_day: date) -> Column:
+    """Whether a fact or wide row belongs to a span of whole days, as bounds that reach the Parquet scan."""
+    time = F.col("observation_time")
+    return (time >= time_literal(first_day)) & (time < time_literal(last_day) + hours(24))
+
+
+def landed_on(first_day: date, last_day: date) -> Column:
+    """Whether a landing row belongs to a span of whole days, as bounds that reach the Parquet scan."""
+    first, last = ((day - EPOCH.date()).days * SECONDS_PER_DAY for day in (first_day, last_day))
+    return (F.col("observation_time") >= first) & (F.col("observation_time") < last + SECONDS_PER_DAY)
+
+
 def on_dates(stored: DataFrame, dates: DateRange) -> DataFrame:
     """Of a table stored by day, the folders from the start date through the end date."""
     return stored.where(F.col(OBS_DATE).between(date_literal(dates.start), date_literal(dates.end)))

@@ -29,7 +29,7 @@ _SUMS = {
     **{f"{name}_sum": value for name, value in _AVERAGED.items()},
     **{f"{name}_count": f"bigint({value} IS NOT NULL)" for name, value in _AVERAGED.items()},
 }
-_PEAKS = {f"max_{name}": _AVERAGED[name] for name in ("temperature", "wind_speed")}
+_PEAKS = {f"max_{name}": _AVERAGED[name] for name in ("temperature", "wind_speed")} | {"max_rain": "rain"}
 
 
 @dataclass(frozen=True)
@@ -113,7 +113,8 @@ class Tallies:
 
     def rainy_days(self) -> DataFrame:
         """The number of dates with rain, for each city that had any."""
-        rainy = self.rows.where("city_name IS NOT NULL AND rainy_date IS NOT NULL")
+        # The date alone decides, and rules out NaN. The plain comparison is what reaches the Parquet scan.
+        rainy = self.rows.where("city_name IS NOT NULL AND max_rain > 0 AND rainy_date IS NOT NULL")
         return rainy.groupBy("city_name").agg(F.countDistinct("rainy_date").alias("rainy_days"))
 
     def temp_variation(self) -> DataFrame:

@@ -19,27 +19,33 @@ from meteospark.session import materialized
 _FINER_BINS = 4096
 
 
-def exact_quantiles(rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float]) -> DataFrame:
+def value_bins(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per key and ``bin``, the ``size`` of the bin and the ``low`` and ``high`` end of the values in it."""
+    return rows.groupBy(*keys, value_bin(value)).agg(*_bin_contents(value))
+
+
+def exact_quantiles(
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float], bins: DataFrame | None = None
+) -> DataFrame:
     """Per key, its number of ``readings`` and one linearly interpolated quantile per named fraction.
 
-    Keys must not be null, and values neither null nor NaN.
+    Keys must not be null, and values neither null nor NaN. Pass the rows' ``value_bins`` if they are at hand.
     """
-    ranked = materialized(_bins_of_ranks(rows, keys, value, list(fractions.values())))
+    bins = value_bins(rows, keys, value) if bins is None else bins
+    ranked = materialized(_bins_of_ranks(bins, keys, list(fractions.values())))
     while not (unresolved := ranked.where("low < high")).isEmpty():
         ranked = materialized(ranked.where("low = high").unionByName(_narrow(rows, keys, value, unresolved)))
     quantiles = (_interpolated(fraction).alias(name) for name, fraction in fractions.items())
     return ranked.groupBy(*keys, "readings").agg(*quantiles)
 
 
-def _bins_of_ranks(rows: DataFrame, keys: Sequence[str], value: str, fractions: Sequence[float]) -> DataFrame:
+def _bins_of_ranks(bins: DataFrame, keys: Sequence[str], fractions: Sequence[float]) -> DataFrame:
     """Per key and wanted rank, the range of the bin that holds it and the rank's ``place`` within that bin."""
     by_key = Window.partitionBy(*keys).orderBy("bin")
     whole_key = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranks = ", ".join(f"{side}({fraction}D * (readings - 1))" for fraction in fractions for side in ("floor", "ceil"))
     return (
-        rows.groupBy(*keys, value_bin(value))
-        .agg(*_bin_contents(value))
-        .withColumns({"upto": F.sum("size").over(by_key), "readings": F.sum("size").over(whole_key)})
+        bins.withColumns({"upto": F.sum("size").over(by_key), "readings": F.sum("size").over(whole_key)})
         .selectExpr("*", f"posexplode(array({ranks})) AS (wanted, rank)")
         .where("rank >= upto - size AND rank < upto")
         .selectExpr(*keys, "readings", "wanted", "rank", "rank - (upto - size) AS place", "low", "high")

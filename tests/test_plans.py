@@ -11,12 +11,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteospark import session
+from meteospark.operators.distributions import box_stats
 from meteospark.operators.selection import DateRange, in_range, observation_day
 from meteospark.plans.loading import load_batch
+from meteospark.plans.reports import chart_datasets
 from meteospark.queries.catalog import QUERIES
 from meteospark.scaling.joins import lookup
 from meteospark.scaling.partitions import is_shuffled
 from meteospark.schemas import WIDE
+from meteospark.sources.archive import RAW, DailyArchive
+from meteospark.sources.extracts import read_extract, read_wide
 from meteospark.sources.tables import grouped_by_day
 from tests.builders import replies, values
 from tests.comparison import assert_same_rows
@@ -84,3 +88,46 @@ def test_a_cluster_must_name_its_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda self, key, default=None: default)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         session.scratch_folder(spark, "anything")
+
+
+def test_the_filters_of_the_raw_archive_and_of_rainy_days_reach_the_scan(spark, small_dir, tmp_path, monkeypatch):
+    assert re.search(r"PushedFilters: .*GreaterThan\(rain,0.0\)", plan_of(QUERIES["rainy_days"](spark, small_dir)))
+    plans = []
+    monkeypatch.setattr(DailyArchive, "_replace", lambda self, rows, days: plans.append(plan_of(rows)))
+    DailyArchive(spark, str(tmp_path), RAW).write_day(read_extract(spark, small_dir, "raw_data"), date(2024, 1, 26))
+    assert "GreaterThanOrEqual(observation_time,1706227200), LessThan(observation_time,1706313600)" in plans[0]
+
+
+def counting_reads(rows):
+    """The same rows, and a counter of how many of them get computed."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
+def test_the_box_plot_scans_once_and_the_dashboard_three_times(spark, small_dir, configure, settings):
+    configure(settings)
+    size = read_wide(spark, small_dir).count()
+    wide, reads = counting_reads(read_wide(spark, small_dir))
+    box_stats(wide).collect()
+    assert reads.value == size
+    reads.value = 0
+    chart_datasets(wide).as_one_table().toArrow()
+    assert reads.value == 3 * size
+
+
+def test_a_large_lookup_reads_its_rows_once_and_splits_a_hot_key(spark, configure):
+    tiny = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
+    configure({**NO_BROADCAST, **{f"spark.sql.adaptive.{name}": "10k" for name in tiny}})
+    rows, reads = counting_reads(spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, id, 7) AS key", "id"))
+    table = spark.range(60_000).groupBy(F.col("id").alias("key")).count()
+    totals = lookup(rows, table, "key").groupBy("key").agg(F.sum("id"))
+    assert len(totals.collect()) == 20_001
+    assert reads.value == 60_000
+    assert "skew=true" in plan_of(totals)
