@@ -78,6 +78,12 @@ def json_value(value: str, data_type: DataType) -> str:
     return f"IF(schema_of_variant({value}) {kinds}, {_converted(value, data_type)}, NULL)"
 
 
+def quoted_number(value: str) -> str:
+    """The double that a JSON string holds, if all of the string is one JSON number."""
+    text = json_value(value, STRING)
+    return _converted(rf"regexp_substr({text}, r'\A-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?\z')", DOUBLE)
+
+
 def is_other_than(value: str, *kinds: str) -> str:
     """Whether a JSON value is of none of the kinds, such as 'OBJECT', 'ARRAY' or 'VOID' for null; null if absent."""
     return f"schema_of_variant({value}) NOT RLIKE '^({'|'.join(kinds)})'"

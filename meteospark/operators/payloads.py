@@ -8,7 +8,8 @@ third is rejected. The few bodies that leave such doubt are parsed again as vari
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Collection, Iterable
+from collections.abc import Callable, Collection, Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, StructType
@@ -20,6 +21,7 @@ from meteospark.functions.parsing import (
     json_value,
     may_not_be_text,
     parse_enclosed,
+    quoted_number,
     read_object,
 )
 from meteospark.functions.times import FIRST_EPOCH_SECOND, LAST_EPOCH_SECOND
@@ -74,10 +76,26 @@ ZERO_WHEN_ABSENT = (*TEMPERATURES, "wind_gust", "rain", "clouds", "observation_t
 NEVER_NULL = (*TEMPERATURES, "observation_time")
 
 REQUIRED_SECTIONS = ("main", "wind")
-OBJECT_SECTIONS = (*REQUIRED_SECTIONS, "coord", "sys", "rain", "clouds")
+OPTIONAL_SECTIONS = ("coord", "sys", "rain", "clouds")
 FIRST_CONDITION = "weather[0]"
 
 
+@dataclass(frozen=True)
+class Corrections:
+    """Slips of the service that a load may be told to forgive.
+
+    ``null_sections`` reads a null coord, sys, rain or clouds as absent. ``quoted_temperatures`` reads a temperature
+    that is a number in quotes as that number. ``millisecond_times`` reads a time beyond the year 9999 as milliseconds.
+    """
+
+    null_sections: bool = False
+    quoted_temperatures: bool = False
+    millisecond_times: bool = False
+
+
+STRICT = Corrections()
+
+
 def payload_schema(columns: Iterable[str] = PATHS) -> StructType:
     """The nested schema that holds the given landing columns."""
     sections = defaultdict(dict)
@@ -100,11 +118,15 @@ def with_document(replies: DataFrame, wanted: str = "true") -> DataFrame:
     return parsed.selectExpr("*", f"{is_single_object('body', 'document')} AS is_object")
 
 
-def with_values(replies: DataFrame, columns: Collection[str] = PATHS) -> DataFrame:
+def with_values(replies: DataFrame, columns: Collection[str] = PATHS, corrections: Corrections = STRICT) -> DataFrame:
     """Add ``typed``: for a JSON object, a struct of the given landing columns, each null unless it has its type."""
-    quick = ", ".join(f"'{column}', {_in_payload(column)}" for column in columns)
-    strict = ", ".join(f"'{column}', {json_value(sent(column), LANDING[column].dataType)}" for column in columns)
-    typed = f"CASE WHEN is_plain THEN named_struct({quick}) WHEN is_object THEN named_struct({strict}) END"
+
+    def struct_of(value_of: Callable[[str], str]) -> str:
+        values = (f"'{column}', {_corrected(column, value_of(column), corrections)}" for column in columns)
+        return f"named_struct({', '.join(values)})"
+
+    strict = struct_of(lambda column: json_value(sent(column), LANDING[column].dataType))
+    typed = f"CASE WHEN is_plain THEN {struct_of(_in_payload)} WHEN is_object THEN {strict} END"
     payload = read_object(f"IF(status = {HTTP_OK}, body, NULL)", payload_schema(columns))
     read = replies.selectExpr("*", f"{payload} AS payload").selectExpr("*", computed_once(is_plain=_is_plain(columns)))
     return with_document(read, "NOT is_plain").selectExpr("*", computed_once(typed=typed))
@@ -115,12 +137,13 @@ def sent(column: str) -> str:
     return _at(PATHS[column])
 
 
-def screen_replies(replies: DataFrame) -> DataFrame:
+def screen_replies(replies: DataFrame, corrections: Corrections = STRICT) -> DataFrame:
     """One row per reply with its ``outcome``, its landing columns and, if it was rejected, its ``body``.
 
     Every reply is checked on its own, so one bad payload never costs the rest of its batch.
     """
-    checked = with_values(spread(replies)).selectExpr("*", computed_once(outcome=_outcome()))
+    typed = with_values(spread(replies), corrections=corrections)
+    checked = typed.selectExpr("*", computed_once(outcome=_outcome(corrections)))
     body = f"IF({_IS_REJECTED}, body, NULL) AS body"
     return checked.selectExpr("ingest_seq", "polled_at", "request_id", "outcome", body, *map(_with_default, PATHS))
 
@@ -144,6 +167,14 @@ def _in_payload(column: str) -> str:
     return f"payload.{PATHS[column]}".replace(f"payload.{FIRST_CONDITION}", "get(payload.weather, 0)")
 
 
+def _corrected(column: str, value: str, corrections: Corrections) -> str:
+    if column in TEMPERATURES and corrections.quoted_temperatures:
+        return f"coalesce({value}, {quoted_number(sent(column))})"
+    if column == "observation_time" and corrections.millisecond_times:
+        return f"{value} DIV IF({value} > {LAST_EPOCH_SECOND}, 1000, 1)"
+    return value
+
+
 def _is_plain(columns: Collection[str]) -> str:
     """Whether the reader's values can be trusted, and each of its nulls is an absent key.
 
@@ -158,10 +189,12 @@ def _is_plain(columns: Collection[str]) -> str:
     return f"payload IS NOT NULL AND ({_any(doubts)}) IS NOT TRUE"
 
 
-def _outcome() -> str:
+def _outcome(corrections: Corrections) -> str:
     """The first reason that stands against a reply, or 'accepted'."""
     missing = _any(f"payload.{name} IS NULL AND {_at(name)} IS NULL" for name in REQUIRED_SECTIONS)
-    not_objects = (is_other_than(_at(path), "OBJECT") for path in (*OBJECT_SECTIONS, FIRST_CONDITION))
+    optional = ("OBJECT", "VOID") if corrections.null_sections else ("OBJECT",)
+    not_objects = [is_other_than(_at(path), "OBJECT") for path in (*REQUIRED_SECTIONS, FIRST_CONDITION)]
+    not_objects += [is_other_than(_at(path), *optional) for path in OPTIONAL_SECTIONS]
     misshapen = _any([*not_objects, is_other_than(_at("weather"), "ARRAY", "VOID")])
     explicit_null = _any(f"is_variant_null({sent(column)})" for column in NEVER_NULL)
     mistyped = _any(f"typed.{column} IS NULL AND {is_other_than(sent(column), 'VOID')}" for column in PATHS)

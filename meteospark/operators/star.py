@@ -88,14 +88,17 @@ def star_join(facts: DataFrame, cities: DataFrame, conditions: DataFrame) -> Dat
 
 def orphan_facts(facts: DataFrame, cities: DataFrame, conditions: DataFrame) -> DataFrame:
     """The facts that ``star_join`` drops, with the status of each id: 'null', 'unknown' or 'ok'."""
-    for status, key, dimension in (("condition_status", CONDITION.key, conditions), ("city_status", CITY.key, cities)):
-        facts = lookup(facts, dimension.selectExpr(key, f"'ok' AS {status}"), key, how="left")
-        facts = facts.withColumn(status, F.expr(f"coalesce({status}, IF({key} IS NULL, 'null', 'unknown'))"))
-    return facts.where("city_status <> 'ok' OR condition_status <> 'ok'").select(
+    return _orphans(facts, cities, conditions).select(
         "ingest_seq", "city_id", "weather_id", "observation_time", "city_status", "condition_status"
     )
 
 
+def unlabelled_facts(facts: DataFrame, cities: DataFrame, conditions: DataFrame) -> DataFrame:
+    """The facts that ``star_join`` drops for now, but would keep once the dimensions know their ids."""
+    identified = facts.where(f"{CITY.key} IS NOT NULL AND {CONDITION.key} IS NOT NULL")
+    return _orphans(identified, cities, conditions).select(*FACTS.names)
+
+
 def relabel(wide: DataFrame, cities: DataFrame, conditions: DataFrame) -> DataFrame:
     """Give wide rows the labels of the dimension rows passed, and flag ``city_changed`` and ``condition_changed``.
 
@@ -111,6 +114,13 @@ def relabel(wide: DataFrame, cities: DataFrame, conditions: DataFrame) -> DataFr
     return wide.selectExpr(*columns, "city_changed", "condition_changed")
 
 
+def _orphans(facts: DataFrame, cities: DataFrame, conditions: DataFrame) -> DataFrame:
+    for status, key, dimension in (("condition_status", CONDITION.key, conditions), ("city_status", CITY.key, cities)):
+        facts = lookup(facts, dimension.selectExpr(key, f"'ok' AS {status}"), key, how="left")
+        facts = facts.withColumn(status, F.expr(f"coalesce({status}, IF({key} IS NULL, 'null', 'unknown'))"))
+    return facts.where("city_status <> 'ok' OR condition_status <> 'ok'")
+
+
 def _cut_to(schema: StructType, rows: DataFrame) -> DataFrame:
     """The schema's columns, and the day column of a stored table, by which later steps prune folders."""
     return rows.selectExpr(*schema.names, *([OBS_DATE] if OBS_DATE in rows.columns else []))

@@ -6,14 +6,16 @@ The loads derive the wide table from the facts, so repair history from elsewhere
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteospark.operators import coverage, repairs, star, summaries
 from meteospark.operators.selection import observation_day
 from meteospark.schemas import OBS_DATE
-from meteospark.session import cached, materialized
-from meteospark.sources.tables import VersionedTable
+from meteospark.session import cached, materialized, run_together
+from meteospark.sources.tables import BATCH, AppendTable, VersionedTable
 from meteospark.sources.warehouse import Warehouse
 
 
@@ -25,6 +27,25 @@ def backfill_facts(warehouse: Warehouse, landing: DataFrame, zone: str = "UTC")
     return warehouse.facts.read([batch])
 
 
+def compact_warehouse(warehouse: Warehouse, through: str | None = None) -> dict[str, list[str]]:
+    """Merge the small batches of the appended tables, up to a given one or all, and return their names by table."""
+    tables = {"rejects": warehouse.rejects, "raw_data": warehouse.landing, "weather_observations": warehouse.facts}
+    return dict(zip(tables, run_together(warehouse.spark, (partial(table.compact, through) for table in tables.values()))))
+
+
+def storage_by_day(table: AppendTable) -> DataFrame:
+    """Per day of an appended table: its compacted and waiting rows, distinct records, merged batches and their files."""
+    compacted = table.compacted.read().withColumn("file", F.input_file_name())
+    rows = compacted.unionByName(table.read(table.waiting_batches()), allowMissingColumns=True)
+    return rows.groupBy(F.coalesce(F.col(OBS_DATE).cast("string"), F.lit("undated")).alias("day")).agg(
+        F.count("file").alias("compacted_rows"),
+        F.count_if(F.col("file").isNull()).alias("waiting_rows"),
+        F.countDistinct("ingest_seq").alias("records"),
+        F.countDistinct(BATCH).alias("merged_batches"),
+        F.countDistinct("file").alias("files"),
+    )
+
+
 def relabel_wide(wide: DataFrame, landing: DataFrame, target: VersionedTable) -> DataFrame:
     """Carry the newest labels of a batch of landing rows into wide history, and return the rows that changed."""
     relabelled = star.relabel(

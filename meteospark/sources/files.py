@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
@@ -30,8 +31,8 @@ class Folder:
         return self._fs.exists(self._hadoop_path(self / name))
 
     def find(self, pattern: str) -> list[str]:
-        """The sorted names that match a glob pattern."""
-        depth = pattern.count("/") + 1
+        """The sorted names that match a glob pattern, whose alternatives in braces must be equally deep."""
+        depth = re.sub(",[^{}]*}", "", pattern).count("/") + 1
         matches = self._fs.globStatus(self._hadoop_path(self / pattern))
         if not matches:
             return []

@@ -7,7 +7,9 @@ that date as an extra ``obs_date`` column, on which filters prune whole folders.
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -16,13 +18,20 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from meteospark.scaling.joins import lookup
 from meteospark.scaling.partitions import is_shuffled
-from meteospark.schemas import DATE, OBS_DATE
+from meteospark.schemas import DATE, OBS_DATE, STRING
+from meteospark.session import materialized, scratch_scope
 from meteospark.sources.files import MARK_SUCCESS, SUCCESS_MARKER, Folder
 
 # Spark's name for the partition of rows without a date.
 NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+# The column that names the batch in which a row was appended.
+BATCH = "batch"
+
+ROWS_PER_FILE = 2_000_000
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
@@ -60,8 +69,8 @@ class _ParquetTable:
             return rows.to(self.schema).write
         return grouped_by_day(rows, self.schema, self.day).write.partitionBy(OBS_DATE)
 
-    def _read(self, names: Iterable[str]) -> DataFrame:
-        schema = self.schema if self.day is None else StructType([*self.schema, StructField(OBS_DATE, DATE)])
+    def _read(self, names: Iterable[str], schema: StructType | None = None) -> DataFrame:
+        schema = StructType([*(schema or self.schema), *([] if self.day is None else [StructField(OBS_DATE, DATE)])])
         paths = [self.folder / name for name in names]
         if not paths:
             return no_rows(self.spark, schema)
@@ -70,30 +79,95 @@ class _ParquetTable:
 
 
 class AppendTable(_ParquetTable):
-    """A growing table with one folder per named batch. Only finished batches are read, and none is added twice."""
+    """A growing table of named batches. Only finished batches are read, and none is added twice.
+
+    A batch waits in a folder of its own until ``compact`` merges it into a few files per day. Batches are ordered by
+    name, with numbers in a name compared as numbers.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, day: Column | None = None) -> None:
+        super().__init__(spark, path, schema, day)
+        self.compacted = _CompactTable(spark, f"{path}/compacted", StructType([*schema, StructField(BATCH, STRING)]), day)
 
     def batches(self) -> list[str]:
-        """The names of the finished batches."""
-        return list(self._finished("*"))
+        """The names of the finished batches, compacted or not."""
+        merged = self.compacted.version()
+        return sorted([*_batches_of(merged), *self._waiting(merged)], key=_batch_order)
+
+    def waiting_batches(self) -> list[str]:
+        """The names of the finished batches that are not compacted yet."""
+        return sorted(self._waiting(self.compacted.version()), key=_batch_order)
 
     def read(self, batches: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
-        if batches is None:
-            return self._read(self._finished("*").values())
-        finished = self._finished(batches[0] if len(batches) == 1 else "*")
-        return self._read(finished[batch] for batch in batches if batch in finished)
+        return self.read_with_batch(batches).drop(BATCH)
+
+    def read_with_batch(self, batches: Sequence[str] | None = None) -> DataFrame:
+        """As ``read``, with each row's ``batch``."""
+        merged = self.compacted.version()
+        rows = self._read(self._waiting(merged, batches).values(), self.compacted.schema)
+        wanted = _batches_of(merged) if batches is None else sorted(set(batches).intersection(_batches_of(merged)))
+        if not wanted:
+            return rows
+        older = self.compacted.read(merged.number)
+        return rows.unionByName(older if batches is None else older.where(F.col(BATCH).isin(wanted)))
+
+    def read_days(self, days: Sequence[str]) -> DataFrame:
+        """The rows of some dates, without listing the files of any other."""
+        merged = self.compacted.version()
+        waiting = self._waiting(merged).values()
+        names = self.folder.find(f"{_any_of(waiting)}/{OBS_DATE}={_any_of(days)}") if waiting and days else []
+        return self._read(names).unionByName(self.compacted.read_days(days, merged.number).drop(BATCH))
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add a batch, unless it is there already. Each attempt has its own folder, so a stopped one does no harm."""
-        if not batch.replace("-", "").replace("_", "").isalnum():
-            raise ValueError(f"a batch name may hold only letters, digits, '-' and '_': {batch!r}")
-        if not self._finished(batch):
-            self._writer(rows).options(**MARK_SUCCESS).parquet(self.folder / f"batch={batch}/{_new_write()}")
+        merged = self.compacted.version()
+        if batch not in _batches_of(merged) and not self._waiting(merged, [_checked_name(batch)]):
+            self._writer(rows).options(**MARK_SUCCESS).parquet(self.folder / f"{BATCH}={batch}/{_new_write()}")
+
+    def append_batches(self, rows: DataFrame, batch: Column) -> None:
+        """Add many batches in one pass, each row under the name that ``batch`` gives it; again none twice."""
+        days = {} if self.day is None else {OBS_DATE: self.day}
+        new = rows.to(self.schema).withColumns({BATCH: batch, **days}).where(~F.col(BATCH).isin(self.batches()))
+        with self.folder.staged(new.hint("rebalance", BATCH, *days), BATCH, *days) as staged:
+            for name, folder in staged.items():
+                self.folder.touch(f"{folder}/{SUCCESS_MARKER}")
+                self.folder.move(folder, f"{BATCH}={_checked_name(name)}/{_new_write()}")
+
+    def compact(self, through: str | None = None) -> list[str]:
+        """Merge the waiting batches up to a given one, or all, and return their names.
+
+        Only the days that they have rows on are rewritten. The merge takes effect in one step, so a stopped one
+        changes nothing, and the batches' names are remembered, so a retried one is still skipped.
+        """
+        due = [name for name in self.waiting_batches() if through is None or _batch_order(name) <= _batch_order(through)]
+        if due:
+            rows, batches = self.read_with_batch(due), [*_batches_of(self.compacted.version()), *due]
+            if self.day is None:
+                self.compacted.replace(rows.unionByName(self.compacted.read()), batches=batches)
+            else:
+                earlier = self.compacted.read_days(days_in(rows, F.col(OBS_DATE)))
+                self.compacted.replace_days(rows.unionByName(earlier), batches=batches)
+        return due
+
+    def withdraw(self, keys: DataFrame) -> None:
+        """Rewrite the table, compacted, without the rows that equal one of the given rows in all of its columns."""
+        kept = lookup(self.read_with_batch(), keys, *keys.columns, how="left_anti")
+        self.compacted.replace(kept, batches=self.batches())
 
-    def _finished(self, pattern: str) -> dict[str, str]:
-        """The folder of the attempt that succeeded, by batch name."""
-        markers = (name.split("/") for name in self.folder.find(f"batch={pattern}/write=*/{SUCCESS_MARKER}"))
-        return {batch.removeprefix("batch="): f"{batch}/{write}" for batch, write, _ in markers}
+    def superseded(self) -> list[str]:
+        """The folders that compaction has replaced, to be expired once no job reads or writes the table."""
+        merged = {f"{BATCH}={name}" for name in _batches_of(self.compacted.version())}
+        replaced = merged.intersection(self.folder.find(f"{BATCH}=*"))
+        return [*(self.folder / name for name in sorted(replaced)), *self.compacted.superseded()]
+
+    def _waiting(self, merged: Version, batches: Sequence[str] | None = None) -> dict[str, str]:
+        """The folder of the attempt that succeeded, by batch name. No folder of a compacted batch is opened."""
+        if batches is None:
+            batches = [name.removeprefix(f"{BATCH}=") for name in self.folder.find(f"{BATCH}=*")]
+        folders = [f"{BATCH}={name}/write=*" for name in set(batches).difference(_batches_of(merged))]
+        markers = self.folder.find(f"{_any_of(folders)}/{SUCCESS_MARKER}") if folders else []
+        return {name.split("/")[0].removeprefix(f"{BATCH}="): name.rpartition("/")[0] for name in markers}
 
 
 @dataclass(frozen=True)
@@ -119,19 +193,17 @@ class VersionedTable(_ParquetTable):
 
     def version(self, number: int | None = None) -> Version:
         """The numbered version, or the newest. Version 0 is the empty table before the first write."""
-        if number is None:
-            names = self.folder.find("_versions/*.json")
-            number = max((int(name.removeprefix("_versions/").removesuffix(".json")) for name in names), default=0)
+        number = self._newest() if number is None else number
         return Version(**json.loads(self.folder.read_text(f"_versions/{number}.json"))) if number else Version()
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the numbered version, or of the newest."""
         return self._read(self.version(number).folders)
 
-    def read_days(self, days: Iterable[str]) -> DataFrame:
-        """The current rows of some dates, without listing the files of any other."""
+    def read_days(self, days: Iterable[str], number: int | None = None) -> DataFrame:
+        """A version's rows of some dates, without listing the files of any other."""
         wanted = set(days)
-        return self._read(name for name in self.version().folders if _day_of_folder(name) in wanted)
+        return self._read(name for name in self.version(number).folders if _day_of_folder(name) in wanted)
 
     def replace(self, rows: DataFrame, **made_from: Any) -> None:
         """Make the rows the whole table."""
@@ -153,6 +225,17 @@ class VersionedTable(_ParquetTable):
         stored = self.folder.find("write=*" if self.day is None else f"write=*/{OBS_DATE}=*")
         return [self.folder / name for name in sorted(set(stored) - set(self.version().folders))]
 
+    def _newest(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last one without listing them all."""
+
+        def is_missing(number: int) -> bool:
+            return not self.folder.has(f"_versions/{number}.json")
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 4
+        return bisect_left(range(beyond), True, beyond // 4 + 1, key=is_missing) - 1
+
     def _write(self, rows: DataFrame) -> list[str]:
         name = _new_write()
         self._writer(rows).parquet(self.folder / name)
@@ -165,6 +248,41 @@ class VersionedTable(_ParquetTable):
         self.folder.create_text(f"_versions/{version.number}.json", json.dumps(asdict(version)))
 
 
+class _CompactTable(VersionedTable):
+    """A versioned table that writes no more files per day than its rows need."""
+
+    def _write(self, rows: DataFrame) -> list[str]:
+        with scratch_scope():
+            return super()._write(rows)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if self.day is None:
+            return rows.to(self.schema).hint("rebalance").write
+        named = rows.withColumn("_day", _partition_name(F.col(OBS_DATE)))
+        files = materialized(named.groupBy("_day").agg(F.ceil(F.count("*") / ROWS_PER_FILE).alias("_files")))
+        counted = lookup(named, files, "_day")
+        dealt = counted.repartition(F.col(OBS_DATE), F.pmod(F.xxhash64(*self.schema.names), F.col("_files")))
+        return dealt.select(*self.schema.names, OBS_DATE).write.partitionBy(OBS_DATE)
+
+
+def _batches_of(compacted: Version) -> list[str]:
+    return compacted.made_from.get("batches", [])
+
+
+def _batch_order(name: str) -> list[str | int]:
+    return [int(part) if at % 2 else part for at, part in enumerate(re.split("([0-9]+)", name))]
+
+
+def _checked_name(batch: str) -> str:
+    if not batch.replace("-", "").replace("_", "").isalnum():
+        raise ValueError(f"a batch name may hold only letters, digits, '-' and '_': {batch!r}")
+    return batch
+
+
+def _any_of(patterns: Iterable[str]) -> str:
+    return f"{{{','.join(patterns)}}}"
+
+
 def _new_write() -> str:
     return f"write=w{uuid.uuid4().hex}"
 

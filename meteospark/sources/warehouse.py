@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meteospark.operators.selection import DateRange, landing_day, observation_day, on_dates
 from meteospark.operators.star import CITY, CONDITION, of_unknown_age, star_join
-from meteospark.schemas import FACTS, LANDING, REJECTS, WIDE
+from meteospark.schemas import FACTS, LANDING, REJECTS
 from meteospark.session import run_together, scratch_folder
 from meteospark.sources.tables import AppendTable, VersionedTable
+from meteospark.sources.wide import WideTable
 
 IMPORTED_BATCH = "imported"
 
@@ -26,7 +27,7 @@ class Warehouse:
         self.cities = VersionedTable(spark, f"{root}/cities", CITY.stored_schema)
         self.conditions = VersionedTable(spark, f"{root}/weather", CONDITION.stored_schema)
         self.facts = AppendTable(spark, f"{root}/weather_observations", FACTS, observation_day())
-        self.wide = VersionedTable(spark, f"{root}/wide_observations", WIDE, observation_day())
+        self.wide = WideTable(spark, f"{root}/wide_observations")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -34,7 +35,7 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def wide_view(self, dates: DateRange | None = None) -> DataFrame:
-        """The wide table computed on reading: always current, and free of rewrites when labels change."""
+        """The wide table computed on reading, by joining the facts to both whole dimensions."""
         facts = self.facts.read()
         return star_join(on_dates(facts, dates) if dates else facts, self.cities.read(), self.conditions.read())
 

@@ -20,7 +20,7 @@ from meteospark.operators.payloads import flatten_replies
 from meteospark.operators.selection import observation_day, real_readings, with_real_time
 from meteospark.operators.star import to_records
 from meteospark.schemas import BIGINT, DOUBLE, OBS_DATE, STRING, TIMESTAMP, schema_of
-from meteospark.session import cached
+from meteospark.session import cached, materialized
 from meteospark.sources.tables import AppendTable, VersionedTable, days_in, on_days
 from meteospark.streaming.inbox import each_batch
 
@@ -34,6 +34,9 @@ HOURLY_TREND = schema_of(
 )
 ALERTS = schema_of(city_id=BIGINT, observation_time=TIMESTAMP, temperature=DOUBLE)
 
+# A stream compacts its alerts once so many batches have piled up, which bounds the folders that a batch looks into.
+MAX_WAITING_BATCHES = 24
+
 
 def hourly_trend_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table that ``keep_hourly_trend`` maintains."""
@@ -68,8 +71,10 @@ def raise_spike_alerts(replies: DataFrame, path: str, threshold: float = SPIKE_T
         records = with_real_time(to_records(flatten_replies(batch)))
         spikes = records.where(F.col("city_id").isNotNull() & is_spike(threshold)).select(*ALERTS.names).distinct()
         with cached(spikes):
-            raised = alerts.read().where(on_days(F.col(OBS_DATE), days_in(spikes, alerts.day)))
+            raised = alerts.read_days(days_in(spikes, alerts.day))
             alerts.append(spikes.join(raised, ALERTS.names, "left_anti"), f"stream-{number}")
+        if len(alerts.waiting_batches()) >= MAX_WAITING_BATCHES:
+            alerts.compact()
 
     return each_batch(replies, path, fold)
 
@@ -110,10 +115,27 @@ def _by_country_and_hour(figures: DataFrame) -> DataFrame:
 
 
 def _merge_episodes(batch: DataFrame, table: VersionedTable, number: int) -> None:
-    """Only episodes that end less than a pause before the batch's earliest rain, or later, can change."""
-    with cached(episode_pieces(batch)) as pieces:
-        reached = days_in(pieces, day_of(F.col("started_at") - hours(PAUSE_HOURS)))
-        if reached:
-            days = [day for day in table.version().days if day >= reached[0]]
-            stored = table.read_days(days).drop(OBS_DATE)
-            table.amend(join_pieces(stored.unionByName(pieces)), days, batch=number)
+    """Join new pieces to the stored episodes that they come within a pause of, and rewrite only those episodes' days.
+
+    An episode is stored under its last day, so the longest one so far tells how far ahead a touched one can lie.
+    """
+    pieces = materialized(episode_pieces(batch))
+    longest = table.version().made_from.get("longest_days", 0)
+    reach = pieces.select(
+        F.col("city_id").alias("city"),
+        (F.col("started_at") - hours(PAUSE_HOURS)).alias("after"),
+        (F.col("ended_at") + hours(PAUSE_HOURS)).alias("before"),
+    )
+    spans = reach.select(*(F.unix_date(day_of(F.col(end))).alias(end) for end in ("after", "before"))).distinct()
+    near = spans.select(F.explode(F.sequence("after", F.col("before") + longest)).alias("day"))
+    if not (near_days := days_in(near, F.date_from_unix_date("day"))):
+        return
+
+    stored = table.read_days(near_days)
+    touches = F.expr("city_id = city AND ended_at > after AND started_at < before")
+    touched = materialized(stored.join(reach, touches, "left_semi"))
+    days = days_in(touched, F.col(OBS_DATE))
+    joined = materialized(join_pieces(touched.drop(OBS_DATE).unionByName(pieces)))
+    untouched = stored.where(on_days(F.col(OBS_DATE), days)).join(reach, touches, "left_anti").drop(OBS_DATE)
+    longest = max(longest, joined.select(F.max(F.datediff("ended_at", "started_at"))).first()[0])
+    table.amend(joined.unionByName(untouched), days, batch=number, longest_days=longest)

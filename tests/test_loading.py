@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
+from meteospark.operators.payloads import Corrections
 from meteospark.operators.star import to_facts, to_records
 from meteospark.plans import loading, maintenance
 from meteospark.schemas import CITIES, FACTS, LANDING
@@ -39,14 +41,47 @@ def test_a_new_city_brings_its_orphaned_facts_into_the_wide_table(warehouse):
     assert unordered(warehouse.wide.read(), "ingest_seq") == [0, 1, 2]
 
 
-def test_only_days_with_changed_labels_are_rewritten(warehouse):
-    loading.load_batch(warehouse, replies({}, {"body": body(id=8, dt=epoch(LATER))}), "a")
-    first_files = set(warehouse.wide.read().inputFiles())
-    loading.load_batch(warehouse, replies({"ingest_seq": 2}), "b")
-    assert first_files < set(warehouse.wide.read().inputFiles())
-    loading.load_batch(warehouse, replies({"ingest_seq": 3, "body": body(id=8, name="New", dt=epoch(LATER))}), "c")
-    assert [path.rpartition("=")[2] for path in warehouse.wide.superseded()] == [str(LATER.date())]
+def test_a_renamed_city_costs_only_the_rows_of_its_batch(spark, warehouse, monkeypatch):
+    month = (NOON - timedelta(days=day) for day in range(30))
+    loading.load_batch(warehouse, replies(*({"body": body(dt=epoch(time))} for time in month)), "month")
+    history = set(warehouse.wide.version().folders)
+    renaming = replies({"ingest_seq": 30, "body": body(name="New")})
+    stop_at(monkeypatch, warehouse.wide, "amend")
+    with pytest.raises(Stop):
+        loading.load_batch(warehouse, renaming, "renaming")
+    assert values(warehouse.wide.read(), "city_name") == ["A"] * 30
+
+    loading.load_batch(warehouse, renaming, "renaming")
+    (written,) = set(warehouse.wide.version().folders) ^ history
+    assert values(spark.read.parquet(warehouse.wide.folder / written), "ingest_seq") == [30]
+    assert values(warehouse.wide.read(), "city_name") == ["New"] * 31
+
+    loading.load_batch(warehouse, replies({"ingest_seq": 31}), "back")
     assert_same_rows(warehouse.wide.read(), warehouse.wide_view())
+    loading.rebuild_wide(warehouse)
+    assert not any("new_labels" in file for file in warehouse.wide.read().inputFiles())
+
+
+@pytest.mark.parametrize("step", ["landing.append", "wide.amend"])
+def test_rejects_are_recovered_once_without_undoing_newer_labels(warehouse, monkeypatch, step):
+    slips = [body(name="Old", rain=None), body(main={"temp": "2.8e2"}), body(dt=epoch(LATER) * 1000 + 999)]
+    beyond_help = [body(main={"temp": " 280"}), body(wind=None), body(dt=10**18)]
+    bodies = ({"body": text} for text in [*slips, *beyond_help, body(name="Newest")])
+    loading.load_batch(warehouse, replies(*bodies, {"ingest_seq": 0, "body": slips[0]}), "a")
+    corrections = Corrections(null_sections=True, quoted_temperatures=True, millisecond_times=True)
+    name, method = step.split(".")
+    stop_at(monkeypatch, getattr(warehouse, name), method, after=True)
+    with pytest.raises(Stop):
+        loading.reload_rejects(warehouse, corrections)
+
+    recovered = loading.reload_rejects(warehouse, corrections)
+    expected = [(0, 26.85, 0, NOON), (1, 6.85, 0, NOON), (2, 26.85, 0, LATER)]
+    assert unordered(recovered, "ingest_seq", "temperature", "rain", "observation_time") == expected
+    assert values(warehouse.wide.read(), "city_name") == ["Newest"] * 4
+    assert unordered(warehouse.rejects.read(), "ingest_seq", "body") == list(enumerate(beyond_help, start=3))
+    files = set(Path(warehouse.root).rglob("*"))
+    loading.reload_rejects(warehouse, corrections)
+    assert set(Path(warehouse.root).rglob("*")) == files
 
 
 def test_readers_see_every_batch_whether_or_not_the_wide_table_is_stored(warehouse):

@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 from meteospark.queries import live_sql
 from meteospark.schemas import FACTS, OBS_DATE
+from meteospark.session import shared_folder
 from meteospark.sources.extracts import read_extract
+from meteospark.sources.files import Folder
 from meteospark.sources.tables import AppendTable, VersionedTable
 from meteospark.streaming import per_city, per_day
 from meteospark.streaming.inbox import drain, read_inbox
 from meteospark.streaming.loading import load_stream
-from tests.builders import body, replies, stop_at, table, unordered, values, wide
+from tests.builders import NOON, body, replies, stop_at, table, unordered, values, wide
 from tests.comparison import assert_same_rows, run_sql
 
 # Per job: its input, how to start it, its table and the SQL of its final rows.
@@ -108,6 +110,37 @@ def test_a_late_reading_joins_two_episodes_across_midnight(spark, deliver, outpu
     assert episodes_after(2.5) == [1, 4]
 
 
+def test_a_month_old_rainy_reading_rewrites_only_the_episode_that_it_touches(spark, deliver, output):
+    def rain_at(*hours):
+        rows = table(FACTS, ({"observation_time": NOON + timedelta(hours=hour)} for hour in hours), city_id=1, rain=1.0)
+        deliver(per_day.keep_rain_episodes, output, FACTS, rows)
+
+    scratch, episodes = Folder(spark, shared_folder(spark)), per_day.episodes_table(spark, output)
+    scratch_tables = scratch.find("table-*")
+    rain_at(*range(0, 74, 2), *range(120, 30 * 24, 24))
+    rain_at(-2)
+    rain_at(-50 * 365 * 24)
+    assert [path.rpartition("=")[2] for path in episodes.superseded()] == ["2024-01-13"]
+    assert unordered(episodes.read(), "readings") == [1] * 26 + [38]
+    assert scratch.find("table-*") == scratch_tables
+
+
+def test_an_alert_batch_opens_only_its_own_days_also_after_compaction(spark, deliver, output, monkeypatch):
+    monkeypatch.setattr(per_day, "MAX_WAITING_BATCHES", 2)
+    read_days, opened = AppendTable.read_days, []
+
+    def watched(alerts, days):
+        opened.append(read_days(alerts, days))
+        return opened[-1]
+
+    monkeypatch.setattr(AppendTable, "read_days", watched)
+    for seconds in ([1, 86_401], [2], [3, 86_402], [1, 2, 3, 4]):
+        rows = replies(*({"body": body(main={"temp": 320}, dt=second)} for second in seconds))
+        deliver(per_day.raise_spike_alerts, output, rows.schema, rows)
+    assert ["obs_date=1970-01-01" in file for file in opened[-1].inputFiles()] == [True, True]
+    assert per_day.alerts_table(spark, output).read().count() == 6
+
+
 def test_an_alert_is_raised_by_the_first_batch_that_shows_it(spark, deliver, output):
     for kelvins in ([313.15, 313.16, 313.16], [313.16, 320]):
         rows = replies(*({"body": body(main={"temp": kelvin})} for kelvin in kelvins))

@@ -8,9 +8,10 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from meteospark.schemas import BIGINT, DATE, schema_of
+from meteospark.session import materialized, run_together, scratch_scope
 from meteospark.sources.files import Folder
 from meteospark.sources.tables import AppendTable, VersionedTable
-from tests.builders import table, unordered
+from tests.builders import Stop, stop_at, table, unordered
 
 SCHEMA = schema_of(x=BIGINT, day=DATE)
 
@@ -60,6 +61,54 @@ def test_a_batch_name_cannot_lead_outside_its_folder(appended, name):
         appended.append(rows(d1=1), name)
 
 
+def test_compaction_changes_no_row_and_keeps_retries_harmless(appended, monkeypatch):
+    for number in (2, 9, 10):
+        appended.append(rows(d1=number, d0=-number), f"hour-{number}")
+    everything = [-10, -9, -2, 2, 9, 10]
+    stop_at(monkeypatch, appended.compacted, "_publish")
+    with pytest.raises(Stop):
+        appended.compact(through="hour-9")
+    assert unordered(appended.read(), "x") == everything
+
+    assert appended.compact(through="hour-9") == ["hour-2", "hour-9"]
+    assert appended.compact(through="hour-9") == []
+    appended.append(rows(d1=2), "hour-2")
+    appended.append_batches(rows(d1=9, d2=10), F.concat(F.lit("hour-"), "x"))
+    assert unordered(appended.read(), "x") == everything
+    assert unordered(appended.read(["hour-9", "hour-10"]), "x") == [-10, -9, 9, 10]
+    assert len(appended.compacted.read().inputFiles()) == 2
+    assert [Path(path).name for path in appended.superseded()[:2]] == ["batch=hour-2", "batch=hour-9"]
+
+
+def test_a_later_compaction_rewrites_only_its_days_and_splits_large_ones(appended, monkeypatch, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
+    monkeypatch.setattr("meteospark.sources.tables.ROWS_PER_FILE", 100)
+    appended.append(rows(d1=1, d2=2), "a")
+    appended.compact()
+    first_day = appended.read_days(["2024-01-01"]).inputFiles()
+    appended.append(rows(d2=0).withColumn("x", F.explode(F.sequence(F.lit(1), F.lit(299)))), "b")
+    assert appended.read_days(["2024-01-02", "2024-01-03"]).count() == 300
+    appended.compact()
+    assert appended.read_days(["2024-01-01"]).inputFiles() == first_day
+    assert len(appended.read_days(["2024-01-02"]).inputFiles()) in (2, 3)
+
+
+def test_the_newest_version_is_found_among_any_number(versioned):
+    for number in range(1, 20):
+        versioned.folder.create_text(f"_versions/{number}.json", f'{{"number": {number}}}')
+        assert versioned.version().number == number
+
+
+def test_scratch_tables_end_with_their_scope_unless_kept(spark):
+    with scratch_scope() as kept:
+        (passing,) = run_together(spark, [lambda: materialized(rows(d1=1))])
+        folder = Path(passing.inputFiles()[0].removeprefix("file://")).parent
+        assert folder.exists()
+        lasting = kept(passing)
+    assert not folder.exists()
+    assert unordered(lasting, "x") == [1]
+
+
 def test_a_reader_keeps_its_version_while_the_table_is_replaced_from_itself(versioned):
     versioned.replace(rows(d1=1, d2=2))
     earlier = versioned.read()
