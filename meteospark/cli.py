@@ -5,17 +5,18 @@ from __future__ import annotations
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import fields
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from meteospark.operators import display
-from meteospark.operators.payloads import flatten_replies
-from meteospark.operators.selection import DateRange
-from meteospark.plans import archiving, exports, loading, polling, reports
+from meteospark.operators.payloads import Corrections, flatten_replies
+from meteospark.operators.selection import DateRange, in_range
+from meteospark.plans import archiving, exports, loading, maintenance, polling, reports
 from meteospark.queries.catalog import QUERIES
 from meteospark.schemas import REPLIES, REQUESTS
-from meteospark.session import build_session, materialized
+from meteospark.session import build_session, materialized, scratch_scope
 from meteospark.sources.service import LiveService
 from meteospark.sources.warehouse import Warehouse
 from meteospark.streaming.inbox import drain, read_inbox
@@ -35,11 +36,27 @@ _OPTIONS = {
     "--requests": {"help": "Parquet table of the places to ask for, instead of --cities"},
     "--cities": {"nargs": "+", "default": polling.DEFAULT_CITIES, "help": "names of the cities to ask for"},
     "--country": {"help": "country code of --cities"},
+    "--tasks": {"type": int, "default": 4, "help": "tasks that ask the service at once (default: %(default)s)"},
+    "--threads": {"type": int, "default": 8, "help": "requests that a task has under way (default: %(default)s)"},
     "--icons": {"default": display.ICON_BASE_URL, "help": "address under which the condition icons lie"},
     "--zone": {"default": "UTC", "help": "time zone of stored observation times"},
     "--no-wide": {"action": "store_true", "help": "do not store the wide table; reports then join the star schema"},
     "--follow": {"action": "store_true", "help": "keep running instead of stopping when the inbox is worked off"},
     "--catch-up": {"action": "store_true", "help": "archive every past day, not only yesterday"},
+    "--forgive": {
+        "required": True,
+        "nargs": "+",
+        "choices": [field.name for field in fields(Corrections)],
+        "help": "the slips of the service to correct",
+    },
+    "--through": {"help": "name of the last batch to merge (default: all)"},
+    "--wide": {"action": "store_true", "help": "also rebuild the wide table, which folds changed labels into it"},
+    "--columns": {
+        "nargs": "+",
+        "default": [],
+        "metavar": "TABLE=A,B",
+        "help": "the columns to keep of a table, such as cities=city_name,country (default: all)",
+    },
     "--start": {"type": date.fromisoformat, "help": "first date (default: 2024-01-01)"},
     "--end": {"type": date.fromisoformat, "help": "date whose midnight ends the range (default: tomorrow)"},
     "--now": {"type": datetime.fromisoformat, "help": "the UTC time to run for (default: the present)"},
@@ -55,7 +72,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options.now = getattr(options, "now", None) or datetime.now(UTC).replace(microsecond=0)
     if options.now.tzinfo:
         options.now = options.now.astimezone(UTC).replace(tzinfo=None)
-    options.run(SparkSession.getActiveSession() or build_session(), options)
+    with scratch_scope():
+        options.run(SparkSession.getActiveSession() or build_session(), options)
 
 
 def _parser() -> ArgumentParser:
@@ -68,22 +86,26 @@ def _parser() -> ArgumentParser:
         for option in options:
             command.add_argument(option, **_OPTIONS[option])
 
-    add("poll", _poll, "--url", "--inbox", "--requests", "--cities", "--country", "--now")
+    add("poll", _poll, "--url", "--inbox", "--requests", "--cities", "--country", "--tasks", "--threads", "--now")
     add("current", _current, "--url", "--requests", "--cities", "--country", "--icons", "--output")
     add("load", _load, "--warehouse", "--replies", "--batch", "--zone", "--no-wide")
     add("stream", _stream, "--warehouse", "--inbox", "--follow", "--zone", "--no-wide")
+    add("reload", _reload, "--warehouse", "--forgive", "--zone")
+    add("compact", _compact, "--warehouse", "--through", "--wide")
     add("archive", _archive, "--warehouse", "--archive", "--catch-up", "--now")
     add("restore", _restore, "--warehouse", "--archive", "--zone")
+    add("recover", _recover, "--warehouse", "--archive", "--replies", "--batch", "--zone", "--now")
     add("report", _report, "--warehouse", "--start", "--end", "--now", "--output")
     add("charts", _charts, "--warehouse", "--output")
-    add("export", _export, "--warehouse", "--downloads", "--now")
+    add("browse", _browse, "--warehouse", "--columns")
+    add("export", _export, "--warehouse", "--downloads", "--columns", "--start", "--end", "--now")
     add("query", _query, "name", "data_dir", "--output")
     return parser
 
 
 def _poll(spark: SparkSession, options: Namespace) -> None:
     """Ask the weather service for every place and land the replies."""
-    service = LiveService(options.url, options.now)
+    service = LiveService(options.url, options.now, options.tasks, options.threads)
     for name in polling.poll(_requests(spark, options), service, os.environ.get(ACCESS_KEY_VARIABLE), options.inbox):
         print(f"{options.inbox}/{name}")
 
@@ -111,6 +133,22 @@ def _stream(spark: SparkSession, options: Namespace) -> None:
         drain(job)
 
 
+def _reload(spark: SparkSession, options: Namespace) -> None:
+    """Load the stored rejects that the given corrections make acceptable."""
+    corrections = Corrections(**dict.fromkeys(options.forgive, True))
+    facts = loading.reload_rejects(Warehouse(spark, options.warehouse), corrections, options.zone)
+    print(f"{facts.count()} facts recovered so far")
+
+
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge small batches into a few files per day."""
+    warehouse = Warehouse(spark, options.warehouse)
+    for table, batches in maintenance.compact_warehouse(warehouse, options.through).items():
+        print(f"{table}: {len(batches)} batches merged")
+    if options.wide:
+        loading.rebuild_wide(warehouse)
+
+
 def _archive(spark: SparkSession, options: Namespace) -> None:
     """Archive yesterday's landing rows and wide rows."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -123,27 +161,47 @@ def _archive(spark: SparkSession, options: Namespace) -> None:
 
 
 def _restore(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild the star schema and the wide table from the archive."""
+    """Rebuild the landing table, the star schema and the wide table from the archive."""
     archiving.restore(Warehouse(spark, options.warehouse), options.archive, options.zone)
 
 
+def _recover(spark: SparkSession, options: Namespace) -> None:
+    """Restore the tables, load the replies that are waiting and catch up on the archive."""
+    warehouse, replies = Warehouse(spark, options.warehouse), polling.read_landed(spark, options.replies)
+    archiving.recover(warehouse, options.archive, replies, options.batch, options.now.date(), options.zone)
+
+
 def _report(spark: SparkSession, options: Namespace) -> None:
-    """Run the twelve analyses over a date range."""
-    dates = DateRange.with_defaults(options.start, options.end, options.now.date())
-    wide = Warehouse(spark, options.warehouse).read_wide(dates)
-    report = reports.analysis_report(wide, dates.start, dates.end)
-    _deliver({"headlines": display.headlines(*(report[name] for name in display.HEADLINES)), **report}, options)
+    """Run the twelve analyses over a date range, and say why if one is empty."""
+    wide = Warehouse(spark, options.warehouse).read_wide()
+    report = reports.analysis_report(wide, options.start, options.end, options.now.date())
+    notices = dict(report.notices().where("notice IS NOT NULL").select("analysis", "notice").collect())
+    headlines = display.headlines(*(report[name] for name in display.HEADLINES))
+    has_headlines = not notices.keys() >= display.HEADLINES.keys()
+    _deliver({"headlines": headlines, **report} if has_headlines else report, options, notices)
 
 
 def _charts(spark: SparkSession, options: Namespace) -> None:
-    """Compute the data of the six charts."""
-    _deliver(reports.chart_datasets(Warehouse(spark, options.warehouse).read_wide()), options)
+    """Compute the data of the six charts and the labels printed on them."""
+    wide = Warehouse(spark, options.warehouse).read_wide()
+    _deliver({**reports.chart_datasets(wide), "chart_labels": reports.chart_labels(wide)}, options)
+
+
+def _browse(spark: SparkSession, options: Namespace) -> None:
+    """Show the size and the first rows of the four stored tables."""
+    for view in exports.browse(Warehouse(spark, options.warehouse).browsable_tables(), _columns(options)).values():
+        print(view.caption)
+        if view.row_count:
+            view.rows.show(truncate=False)
 
 
 def _export(spark: SparkSession, options: Namespace) -> None:
-    """Export the four stored tables as CSV."""
+    """Export the four stored tables as CSV; of the wide table only a date range, if one is given."""
     tables = Warehouse(spark, options.warehouse).browsable_tables()
-    for table, name in exports.export_tables(tables, options.downloads, options.now).items():
+    if options.start or options.end:
+        dates = DateRange.with_defaults(options.start, options.end, options.now.date())
+        tables["wide_observations"] = in_range(tables["wide_observations"], dates)
+    for table, name in exports.export_tables(tables, options.downloads, options.now, _columns(options)).items():
         print(f"{table}: {name or 'empty, not exported'}")
 
 
@@ -158,10 +216,16 @@ def _requests(spark: SparkSession, options: Namespace) -> DataFrame:
     return polling.list_places(spark, options.cities, options.country)
 
 
-def _deliver(results: Mapping[str, DataFrame], options: Namespace) -> None:
+def _columns(options: Namespace) -> dict[str, list[str]]:
+    return {table: names.split(",") for table, _, names in (choice.partition("=") for choice in options.columns)}
+
+
+def _deliver(results: Mapping[str, DataFrame], options: Namespace, notices: Mapping[str, str] | None = None) -> None:
     for name, rows in results.items():
         if options.output:
             rows.write.parquet(f"{options.output}/{name}")
-        else:
+        if notices and name in notices:
+            print(f"{name}: {notices[name]}")
+        elif not options.output:
             print(name)
             rows.show(truncate=False)

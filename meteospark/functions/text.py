@@ -23,3 +23,23 @@ def capitalize(text: Column) -> Column:
 def decimal_text(value: Column) -> Column:
     """The shortest decimal that identifies the value, with a point and without an exponent: 41.0, 23.45."""
     return F.replace(F.call_function("format_number", value, F.lit(_PLAIN_DECIMAL)), F.lit("∞"), F.lit("inf"))
+
+
+def fixed_text(value: Column, decimals: int = 2) -> Column:
+    """A finite value with exactly so many decimals (from 1 to 4), rounded half-even from its exact binary value.
+
+    So 2.675, which is stored a little lower, gives 2.67. From 2**63 on, digits after the 17th are written as zeros.
+    """
+    scale, size = 10**decimals, F.abs(value)
+    fraction = size % 1
+    # Scaling the fraction could round it onto a half. Its upper and lower bits each scale without any rounding.
+    lower_bits, below = fraction % 2.0**-26, F.floor(fraction * scale)
+    over_half = ((fraction - lower_bits) * scale - (below + 0.5)) + lower_bits * scale
+    units = below + ((over_half > 0) | (over_half == 0) & (below % 2 == 1)).cast("long")
+    whole = F.when(size < 2.0**63, (size.cast("long") + (units == scale).cast("long")).cast("string"))
+    return F.concat(
+        F.when(value < 0, "-").otherwise(""),
+        whole.otherwise(F.call_function("format_number", size, F.lit("0"))),
+        F.lit("."),
+        F.lpad((units % scale).cast("string"), decimals, "0"),
+    )

@@ -10,8 +10,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from meteospark.functions.numbers import finite_above, round_half_even
-from meteospark.functions.times import day_of, hour_from_number, hour_number, hours, midnight_of, seconds_between
+from meteospark.functions.numbers import finite_above, is_finite, round_half_even
+from meteospark.functions.times import (
+    SECONDS_PER_HOUR,
+    day_of,
+    hour_from_number,
+    hour_number,
+    hours,
+    midnight_of,
+    next_midnight,
+    seconds_between,
+)
 from meteospark.operators.selection import real_readings, with_real_time
 
 
@@ -135,6 +144,27 @@ def rain_spells(wide: DataFrame) -> DataFrame:
     )
 
 
+def daily_rainfall(wide: DataFrame) -> DataFrame:
+    """The rain of each city and day in mm, and the hours that readings cover.
+
+    A reading states the rain of the hour before it. Readings overlap, so each counts only from the one before it on,
+    and of several at one time only the last to arrive does. One shortly after midnight is also lent to the day before.
+    """
+    time, day = F.col("observation_time"), F.col("day")
+    measured = with_real_time(wide).where(is_finite(F.col("rain")) & (F.col("rain") >= 0))
+    previous = F.lag(time).over(Window.partitionBy("city_id", day).orderBy(time))
+    cover = F.least(time, next_midnight(day)) - F.greatest(time - hours(1), previous, midnight_of(day))
+    return (
+        measured.groupBy("city_id", time)
+        .agg(F.max_by("rain", "ingest_seq").alias("rain"))
+        .withColumn("day", F.explode(F.array_distinct(F.array(day_of(time - hours(1)), day_of(time)))))
+        .withColumn("hours", cover.cast("decimal(18, 6)").cast("double") / SECONDS_PER_HOUR)
+        .where("hours > 0")
+        .groupBy("city_id", day)
+        .agg(F.sum("hours").alias("covered_hours"), F.expr("sum(rain * hours) AS rain_mm"))
+    )
+
+
 def _running_figures(name: str, condition: str, frame: WindowSpec) -> dict[str, Column]:
     value = F.expr(f"IF({condition}, temperature, NULL)")
     return {f"{name}_{figure.__name__}": figure(value).over(frame) for figure in (F.count, F.sum, F.min, F.max)}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 from functools import partial, reduce
 
@@ -23,6 +24,38 @@ EXPORT_PREFIXES = {
     "wide_observations": "weather_analysis",
 }
 
+# The title under which each table is shown.
+TITLES = {
+    "cities": "Cities",
+    "weather": "Weather",
+    "weather_observations": "Weather Observations",
+    "wide_observations": "Weather Analysis",
+}
+
+ColumnLists = Mapping[str, Sequence[str]]
+
+
+@dataclass(frozen=True)
+class TableView:
+    """A table as the browser shows it."""
+
+    title: str
+    row_count: int
+    rows: DataFrame
+
+    @property
+    def caption(self) -> str:
+        """The Markdown line above the rows, or in their place."""
+        if not self.row_count:
+            return f"No data available to display for {self.title}."
+        return f"**{self.title} table** ({self.row_count} rows)"
+
+
+def browse(tables: Mapping[str, DataFrame], columns: ColumnLists | None = None) -> dict[str, TableView]:
+    """Each table with its size, cut to the columns listed for it, if any. An unknown table or column is an error."""
+    shown, counts = _shown(tables, columns), dict(row_counts(tables).collect())
+    return {name: TableView(TITLES.get(name, name), counts[name], prepare(rows)) for name, rows in shown.items()}
+
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table with its ``row_count``."""
@@ -33,24 +66,26 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def export_tables(tables: Mapping[str, DataFrame], folder: str, at: datetime) -> dict[str, str | None]:
-    """Export each table whole under a time-stamped name, and return those names; None for an empty table."""
+def export_tables(
+    tables: Mapping[str, DataFrame], folder: str, at: datetime, columns: ColumnLists | None = None
+) -> dict[str, str | None]:
+    """Export each table as ``browse`` shows it under a time-stamped name, and return those names; None if empty."""
 
     def export(table: str, rows: DataFrame) -> str | None:
         if rows.isEmpty():
             return None
         name = f"{EXPORT_PREFIXES.get(table, table)}_{at:%Y%m%d_%H%M%S}"
-        write_csv(rows.drop(*BOOKKEEPING), f"{folder}/{name}")
+        write_csv(rows, f"{folder}/{name}")
         return name
 
     spark = next(iter(tables.values())).sparkSession
-    return dict(zip(tables, run_together(spark, (partial(export, *table) for table in tables.items()))))
+    exports = (partial(export, *table) for table in _shown(tables, columns).items())
+    return dict(zip(tables, run_together(spark, exports)))
 
 
 def export_date_range(wide: DataFrame, dates: DateRange, path: str, columns: Sequence[str] | None = None) -> StructType:
     """Export a date range of the wide table, cut to the listed columns if any, and return the schema written."""
-    rows = in_range(prepare(wide), dates)
-    rows = select_columns(rows, [name.lower() for name in columns]) if columns else rows.drop(*BOOKKEEPING)
+    rows = _cut(in_range(prepare(wide), dates), columns)
     write_csv(rows, path)
     return rows.schema
 
@@ -64,3 +99,14 @@ def import_exports(lines: DataFrame, folder: str, batch: str) -> tuple[AppendTab
         rejects.append(parsed.where("reject_reason IS NOT NULL"), batch)
         rows.append(parsed.where("reject_reason IS NULL"), batch)
     return rows, rejects
+
+
+def _shown(tables: Mapping[str, DataFrame], columns: ColumnLists | None) -> dict[str, DataFrame]:
+    columns = columns or {}
+    if unknown := sorted(set(columns) - set(tables)):
+        raise ValueError(f"unknown tables: {', '.join(unknown)}")
+    return {name: _cut(rows, columns.get(name)) for name, rows in tables.items()}
+
+
+def _cut(rows: DataFrame, columns: Sequence[str] | None) -> DataFrame:
+    return select_columns(rows, [name.lower() for name in columns]) if columns else rows.drop(*BOOKKEEPING)

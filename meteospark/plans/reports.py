@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteospark.functions.numbers import is_finite
+from meteospark.functions.text import fixed_text, sentence
 from meteospark.functions.times import precise_time_text, time_text
 from meteospark.operators import charts, extremes
 from meteospark.operators.display import in_reading_order
@@ -33,6 +35,21 @@ REPORT_COLUMNS = (
     "clouds",
 )
 
+# What the report says in place of an empty result: about the table, the date range, or one analysis.
+EMPTY_TABLE_NOTICE = "No data available to analyze."
+EMPTY_RANGE_NOTICE = "No data available for the selected date range"
+OTHER_NOTICE = "No valid data to display for this analysis."
+NOTICES = {
+    "distinct_conditions": "No distinct weather conditions found for the selected date range",
+    "most_common_condition": "No weather conditions found for the selected date range",
+    "highest_temp_variation": "No daily temperature variation found for the selected date range",
+    "windiest_observation": "No valid wind speed data available.",
+    "metrics_comparison": "No weather metrics available for the given period.",
+    "rainy_days": EMPTY_RANGE_NOTICE,
+    "temperature_spikes": "No temperature spikes found above 40 degrees.",
+    "avg_cloud_coverage": "No cloud coverage data found.",
+}
+
 
 class Results(Mapping[str, DataFrame]):
     """Several results of one run by name, each a typed table in its reading order."""
@@ -55,10 +72,35 @@ class Results(Mapping[str, DataFrame]):
         parts = (self._long_form(number, *result) for number, result in enumerate(self._tables.items(), start=1))
         return reduce(DataFrame.unionByName, parts)
 
+    def row_counts(self) -> DataFrame:
+        """Each result's ``section`` number from 1, its name as ``analysis`` and its number of ``result_rows``."""
+        counts = (
+            table.selectExpr(f"{number} AS section", f"'{name}' AS analysis", "count(*) AS result_rows")
+            for number, (name, table) in enumerate(self._tables.items(), start=1)
+        )
+        return reduce(DataFrame.unionByName, counts)
+
+
+class Report(Results):
+    """The analyses of a date range, which can also tell why one is empty."""
+
+    def __init__(self, wide: DataFrame, tallies: Tallies, **tables: DataFrame) -> None:
+        super().__init__(_report_section, **tables)
+        self._wide, self._tallies = wide, tallies
+
+    def notices(self) -> DataFrame:
+        """The row counts, with a ``notice`` for the reader where an analysis has no result."""
+        if self._tallies.rows.isEmpty():
+            wordings = [EMPTY_TABLE_NOTICE if self._wide.isEmpty() else EMPTY_RANGE_NOTICE] * len(self)
+        else:
+            wordings = [NOTICES.get(name, OTHER_NOTICE) for name in self]
+        notice = F.when(F.col("result_rows") == 0, F.element_at(F.lit(wordings), F.col("section")))
+        return self.row_counts().withColumn("notice", notice)
+
 
 def analysis_report(
     wide: DataFrame, start: date | None = None, end: date | None = None, today: date | None = None
-) -> Results:
+) -> Report:
     """The twelve analyses of a date range by name, in the report's order. The end defaults to the day after today.
 
     The range is scanned twice: once into tallies, and once for the few rows that are spikes or hold a record.
@@ -67,8 +109,9 @@ def analysis_report(
     rows = in_range(wide, DateRange.with_defaults(start, end, today))
     tallies = Tallies.of(rows).compacted()
     notable = extremes.notable_readings(rows, *tallies.peaks())
-    return Results(
-        _report_section,
+    return Report(
+        wide,
+        tallies,
         distinct_conditions=tallies.distinct_conditions(),
         most_common_condition=tallies.most_common_condition(),
         avg_temperature=tallies.avg_temperature(),
@@ -98,6 +141,21 @@ def chart_datasets(wide: DataFrame) -> Results:
     )
 
 
+def chart_labels(wide: DataFrame) -> DataFrame:
+    """The finite numbers on the dashboard's bars, pie slices and heat map cells, each with its printed text."""
+    tallies = Tallies.of(wide).compacted()
+    labelled = Results(
+        _chart_rows,
+        avg_temperature=tallies.avg_temperature(),
+        condition_distribution=tallies.condition_distribution().drop("count"),
+        max_wind_per_city=tallies.max_wind_per_city(),
+        metrics_matrix=charts.metrics_matrix(tallies.metrics_comparison()),
+    )
+    value = F.col("value")
+    text = F.when(F.col("measure") == "share_pct", sentence(fixed_text(value, 1), "%")).otherwise(fixed_text(value))
+    return labelled.as_one_table().where(is_finite(value)).withColumn("value_text", text)
+
+
 def metrics_from_replies(replies: DataFrame, dates: DateRange, zone: str = "UTC") -> DataFrame:
     """The comparison of cities that loading the replies into empty tables would give, without storing anything."""
     records = to_records(flatten_replies(replies), zone).where("city_id IS NOT NULL")

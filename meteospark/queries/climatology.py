@@ -78,6 +78,11 @@ def rolling_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.rolling_temperature(read_wide(spark, data_dir))
 
 
+def daily_rainfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much rain fell in each city each day, with no minute counted twice."""
+    return series.daily_rainfall(read_wide(spark, data_dir))
+
+
 def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's runs of consecutive rainy days."""
     return series.rain_spells(read_wide(spark, data_dir))

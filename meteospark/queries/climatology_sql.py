@@ -178,3 +178,16 @@ NEIGHBOUR_BIAS = f"""
     SELECT city_id, (SELECT count(*) FROM nearest WHERE nearest.city_id = city.city_id)::INTEGER AS neighbours,
         count(difference) AS hours, avg(difference) AS bias
     FROM {_PLACED} AS city LEFT JOIN differences USING (city_id) GROUP BY city.city_id"""
+
+DAILY_RAINFALL = f"""
+    WITH counted AS (
+        SELECT city_id, observation_time AS upto, arg_max(rain, ingest_seq) AS rain
+        FROM wide_observations WHERE {REAL_TIME} AND isfinite(rain) AND rain >= 0 GROUP BY ALL),
+    covers AS (
+        SELECT *, greatest(upto - INTERVAL 1 HOUR, lag(upto) OVER (PARTITION BY city_id ORDER BY upto)) AS since
+        FROM counted),
+    parts AS (
+        SELECT city_id, rain, greatest(since, upto::DATE::TIMESTAMP) AS since, upto FROM covers
+        UNION ALL SELECT city_id, rain, since, upto::DATE::TIMESTAMP FROM covers)
+    SELECT city_id, since::DATE AS day, sum(hours) AS covered_hours, sum(rain * hours) AS rain_mm
+    FROM (SELECT *, (epoch_us(upto) - epoch_us(since)) / 3.6e9 AS hours FROM parts WHERE since < upto) GROUP BY ALL"""

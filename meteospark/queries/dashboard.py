@@ -15,6 +15,11 @@ def chart_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.chart_datasets(read_wide(spark, data_dir)).as_one_table()
 
 
+def chart_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fixed-decimal texts that the dashboard prints on its bars, slices and cells."""
+    return reports.chart_labels(read_wide(spark, data_dir))
+
+
 def condition_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The count and share of each condition, for the pie chart."""
     return display.in_reading_order(Tallies.of(read_wide(spark, data_dir)).condition_distribution())

@@ -65,6 +65,11 @@ CHART_DATASETS = f"""
     UNION ALL {_numbers("temperature_trend", _PRECISE_TIME, TEMPERATURE_TREND, *_TREND_NUMBERS)}
     UNION ALL {_numbers("temperature_box_stats", "city_name", TEMPERATURE_BOX_STATS, *_BOX_NUMBERS)}"""
 
+CHART_LABELS = f"""
+    SELECT *, printf(if(measure = 'share_pct', '%.1f%%', '%.2f'), value + 0) AS value_text
+    FROM ({CHART_DATASETS})
+    WHERE chart NOT IN ('temperature_trend', 'temperature_box_stats') AND measure <> 'count' AND isfinite(value)"""
+
 CURRENT_CONDITIONS = f"""
     SELECT * EXCLUDE (doc) FROM (
         SELECT request_id, doc,

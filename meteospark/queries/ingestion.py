@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from meteospark.operators import payloads, star
 from meteospark.operators.selection import DateRange
 from meteospark.plans import loading, polling, reports
-from meteospark.schemas import OBS_DATE
+from meteospark.scaling.joins import lookup
+from meteospark.schemas import OBS_DATE, WIDE
 from meteospark.session import materialized, scratch_folder
 from meteospark.sources.extracts import extract_path, read_extract, read_star
 from meteospark.sources.service import RecordedService
@@ -92,6 +93,19 @@ def hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.wide.read().drop(OBS_DATE)
 
 
+def reload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the replies, then recover their rejects under all corrections, and return the recovered facts."""
+    warehouse = copied_warehouse(spark, data_dir)
+    loading.load_batch(warehouse, read_extract(spark, data_dir, "api_responses"), BATCH)
+    reasons = warehouse.rejects.read().selectExpr("ingest_seq", "reject_reason AS old_reason").distinct()
+    corrections = payloads.Corrections(null_sections=True, quoted_temperatures=True, millisecond_times=True)
+    facts = loading.reload_rejects(warehouse, corrections).join(reasons, "ingest_seq")
+    for table, key in ((warehouse.cities, "city_id"), (warehouse.conditions, "weather_id")):
+        facts = lookup(facts, table.read().drop("ingest_seq"), key, how="left")
+    hidden = ("country", "latitude", "longitude", "weather_description")
+    return facts.select("ingest_seq", "old_reason", *(name for name in WIDE.names[1:] if name not in hidden))
+
+
 def payloads_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's average temperature, humidity and wind speed straight from the replies, storing nothing."""
     return reports.metrics_from_replies(read_extract(spark, data_dir, "api_responses"), REPLY_RANGE)

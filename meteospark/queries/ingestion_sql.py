@@ -6,6 +6,8 @@ from meteospark.queries.shared_sql import (
     FACT_COLUMNS,
     FIRST_REPLIES,
     LANDED_REPLIES,
+    MEASURE_COLUMNS,
+    PARSED_REPLIES,
     SCREENED_REPLIES,
     WIDE_COLUMNS,
     latest,
@@ -55,6 +57,29 @@ HOURLY_LOAD = f"""
     JOIN ({_merged_cities("landed")}) USING (city_id)
     JOIN ({_merged_conditions("landed")}) USING (weather_id)"""
 
+# The three corrections as edits of a body's text. That is enough for bodies without such keys in unknown sections.
+_CORRECTED_REJECTS = r"""(
+    SELECT ingest_seq, polled_at, status,
+        regexp_replace(regexp_replace(
+            if(TRY_CAST(doc ->> 'dt' AS BIGINT) > epoch(TIMESTAMP '9999-12-31 23:59:59'),
+                regexp_replace(doc, '("dt"\s*:\s*\d+)\d{3}', '\1'), doc),
+            '("(?:coord|sys|rain|clouds)"\s*:\s*)null', '\1{}', 'g'),
+            '("(?:temp|feels_like|temp_min|temp_max)"\s*:\s*)"(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)"',
+            '\1\2', 'g') AS doc
+    FROM rejected)"""
+
+RELOAD_REJECTS = f"""
+    WITH rejected AS MATERIALIZED (
+        SELECT DISTINCT * FROM {SCREENED_REPLIES} WHERE outcome NOT IN ('accepted', 'not_fetched')),
+    recovered AS MATERIALIZED {LANDED_REPLIES.replace(PARSED_REPLIES, _CORRECTED_REJECTS)},
+    landed AS MATERIALIZED (SELECT * FROM {LANDED_REPLIES} UNION ALL SELECT * FROM recovered)
+    SELECT ingest_seq, outcome AS old_reason, observation_id, observation_time, city_id, city_name, weather_id,
+        weather_condition, {MEASURE_COLUMNS}
+    FROM (SELECT {FACT_COLUMNS} FROM {records("recovered")})
+    JOIN rejected USING (ingest_seq)
+    LEFT JOIN ({_merged_cities("landed")}) USING (city_id)
+    LEFT JOIN ({_merged_conditions("landed")}) USING (weather_id)"""
+
 PAYLOADS_TO_METRICS = f"""
     WITH landed AS MATERIALIZED {LANDED_REPLIES}
     SELECT city.city_name,

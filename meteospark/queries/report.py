@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meteospark.functions.times import date_literal
 from meteospark.operators import audits, display, extremes, summaries
 from meteospark.operators.selection import DateRange, in_range, prepare
 from meteospark.operators.tallies import Tallies
 from meteospark.plans import reports
+from meteospark.session import run_together
 from meteospark.sources.extracts import read_extract, read_wide
 
 REPORT_RANGE = DateRange(date(2024, 1, 1), date(2024, 1, 25))
@@ -32,6 +35,17 @@ def input_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.input_checks(wide, CHECKED_RANGES)
 
 
+def report_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For the report of each of three date ranges, the size of each analysis and why it is empty if it is."""
+    wide = read_wide(spark, data_dir)
+
+    def notices(dates: DateRange) -> DataFrame:
+        ends = date_literal(dates.start).alias("start_date"), date_literal(dates.end).alias("end_date")
+        return reports.analysis_report(wide, dates.start, dates.end).notices().select(*ends, "*")
+
+    return reduce(DataFrame.unionByName, run_together(spark, (partial(notices, dates) for dates in CHECKED_RANGES)))
+
+
 def report_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three single-value findings as the sentences that users read."""
     rows = _rows(spark, data_dir)

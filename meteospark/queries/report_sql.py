@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
-from meteospark.queries.shared_sql import REAL_TEMPERATURE, REPORT_ROWS, TEMPERATURES, number, rounded_mean
+from meteospark.queries.shared_sql import (
+    REAL_TEMPERATURE,
+    REPORT_ROWS,
+    TEMPERATURES,
+    number,
+    rounded_mean,
+    rows_between,
+)
 
 _NAMED_ROWS = f"(SELECT * FROM {REPORT_ROWS} WHERE city_name IS NOT NULL)"
 
@@ -113,6 +120,30 @@ INPUT_CHECKS = f"""
         WHEN condition_rows = 0 THEN 'no_conditions' WHEN wind_rows = 0 THEN 'no_wind' ELSE 'ok' END AS status
     FROM counts"""
 
+_RESULT_SIZES = " UNION ALL ".join(
+    f"""
+    SELECT DATE '{start}' AS start_date, DATE '{end}' AS end_date, {section} AS section, '{name}' AS analysis,
+        count(*) AS result_rows
+    FROM ({sql.replace(REPORT_ROWS, rows_between(start, end))})"""
+    for start, end in (("2024-01-01", "2024-01-25"), ("2024-01-25", "2024-01-25"), ("2023-01-01", "2023-06-30"))
+    for section, name, sql in dict.fromkeys(part[:3] for part in _SECTIONS)
+)
+
+REPORT_NOTICES = f"""
+    SELECT sizes.*, replace(CASE
+        WHEN result_rows > 0 THEN NULL
+        WHEN table_rows = 0 THEN 'No data available to analyze.'
+        WHEN range_rows = 0 OR section = 8 THEN 'No data available ~'
+        WHEN section = 1 THEN 'No distinct weather conditions found ~'
+        WHEN section = 2 THEN 'No weather conditions found ~'
+        WHEN section = 5 THEN 'No daily temperature variation found ~'
+        WHEN section = 6 THEN 'No valid wind speed data available.'
+        WHEN section = 7 THEN 'No weather metrics available for the given period.'
+        WHEN section = 11 THEN 'No temperature spikes found above 40 degrees.'
+        WHEN section = 12 THEN 'No cloud coverage data found.'
+        ELSE 'No valid data to display for this analysis.' END, '~', 'for the selected date range') AS notice
+    FROM ({_RESULT_SIZES}) AS sizes JOIN ({INPUT_CHECKS}) USING (start_date, end_date)"""
+
 REPORT_HEADLINES = f"""
     SELECT 'distinct_conditions' AS analysis,
         'The number of distinct weather conditions observed is **' || condition_count || '**' AS sentence

@@ -9,8 +9,6 @@ from __future__ import annotations
 REAL_TIME = "observation_time > TIMESTAMP '1970-01-01'"
 REAL_TEMPERATURE = "isfinite(temperature) AND temperature > -273.15"
 REAL_READINGS = f"(SELECT * FROM wide_observations WHERE {REAL_TIME} AND {REAL_TEMPERATURE})"
-REPORT_ROWS = """(
-    SELECT * FROM wide_observations WHERE observation_time BETWEEN TIMESTAMP '2024-01-01' AND TIMESTAMP '2024-01-25')"""
 
 YEARS_1_TO_9999 = "BETWEEN epoch(TIMESTAMP '0001-01-01') AND epoch(TIMESTAMP '9999-12-31 23:59:59')"
 REAL_EPOCH = "observation_time > 0 AND observation_time < epoch(TIMESTAMP '9999-01-01')"
@@ -61,6 +59,12 @@ LOADED_PATHS = tuple(path for _, path, _, _ in _FIELDS)
 _JSON_TYPES = {"VARCHAR": "'VARCHAR'", "DOUBLE": "'BIGINT', 'UBIGINT', 'DOUBLE'"}
 
 
+def rows_between(start: str, end: str) -> str:
+    """The wide rows from one date's midnight through another's."""
+    return f"""(
+        SELECT * FROM wide_observations WHERE observation_time BETWEEN TIMESTAMP '{start}' AND TIMESTAMP '{end}')"""
+
+
 def number(value: str) -> str:
     """The value with NaN as null."""
     return f"CASE WHEN NOT isnan({value}) THEN {value} END"
@@ -118,6 +122,8 @@ def distance_km(a: str, b: str) -> str:
             * pow(sin(radians({a}.longitude - {b}.longitude) / 2), 2))))"""
 
 
+REPORT_ROWS = rows_between("2024-01-01", "2024-01-25")
+
 PARSED_REPLIES = "(SELECT *, CASE WHEN status = 200 AND json_valid(body) THEN body END AS doc FROM api_responses)"
 
 _NOT_AN_OBJECT = " OR ".join(

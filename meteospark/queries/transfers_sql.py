@@ -48,6 +48,45 @@ RESTORE_FROM_ARCHIVE = f"""
     JOIN (SELECT weather_id, weather_condition, weather_description FROM {latest("usable", "weather_id")})
         USING (weather_id)"""
 
+_RECOVERED_DATES = "BETWEEN DATE '1970-01-01' AND DATE '2024-01-31'"
+
+RECOVER_AND_RESUME = f"""
+    WITH landed AS MATERIALIZED (
+        SELECT * FROM raw_data WHERE {OBSERVED_AT}::DATE {_RECOVERED_DATES}
+        UNION ALL BY NAME SELECT * FROM {LANDED_REPLIES}),
+    usable AS {records("landed")},
+    archived AS (
+        SELECT 'raw_data/rd_' AS folder, ingest_seq, city_id, city_name, {OBSERVED_AT} AS observed_at, temperature
+        FROM landed
+        UNION ALL
+        SELECT 'analysis_data/ad_', fact.ingest_seq, city_id, city.city_name, fact.observation_time, fact.temperature
+        FROM usable AS fact JOIN {latest("usable", "city_id")} AS city USING (city_id)
+        WHERE fact.weather_id IS NOT NULL)
+    SELECT * REPLACE (folder || observed_at::DATE AS folder) FROM archived WHERE observed_at::DATE {_RECOVERED_DATES}"""
+
+
+def _browsed(title: str, table: str, columns: str) -> str:
+    return f"""
+        SELECT '{title}' AS title,
+            if(size = 0, 'No data available to display for {title}.', '**{title} table** (' || size || ' rows)')
+                AS caption,
+            {columns}
+        FROM (SELECT count(*) AS size FROM {table}) LEFT JOIN {table} ON true"""
+
+
+_POSITION = f"{number('latitude')} AS latitude, {number('longitude')} AS longitude"
+_TEMPERATURE = f"{number('temperature')} AS temperature"
+
+BROWSE_TABLES = " UNION ALL BY NAME ".join(
+    _browsed(*view)
+    for view in (
+        ("Cities", "cities", f"city_id, city_name, country, {_POSITION}"),
+        ("Weather", "weather", "weather_id, weather_condition"),
+        ("Weather Observations", "weather_observations", f"observation_time, city_id, weather_id, {_TEMPERATURE}"),
+        ("Weather Analysis", "wide_observations", f"observation_time, city_name, weather_condition, {_TEMPERATURE}"),
+    )
+)
+
 
 def _export_summary(table: str, prefix: str, columns: str) -> str:
     header = "".join(columns.split()).removeprefix("ingest_seq,").upper()

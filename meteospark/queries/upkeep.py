@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from meteospark.operators import audits, history, polls, star
@@ -13,6 +14,8 @@ from meteospark.sources.extracts import read_extract, read_star, read_wide
 from meteospark.sources.tables import VersionedTable
 from meteospark.sources.warehouse import Warehouse
 
+LAST_COMPACTED_BATCH = "poll-2024-01-28-23"
+
 
 def late_readings_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the readings that came after that day had been archived."""
@@ -63,6 +66,18 @@ def backfill_missing_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.backfill_facts(warehouse, read_extract(spark, data_dir, "raw_data")).drop(OBS_DATE)
 
 
+def compact_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the landing rows as hourly batches, compact the older ones, retry two, and return each day's storage."""
+    rows, table = read_extract(spark, data_dir, "raw_data"), Warehouse.scratch(spark).landing
+    batch = F.expr("'poll-' || replace(substring_index(string(polled_at), ':', 1), ' ', '-')")
+    table.append_batches(rows, batch)
+    table.compact(through=LAST_COMPACTED_BATCH)
+    names = table.batches()
+    for retried in names[:1] + names[-1:]:
+        table.append(rows.where(batch == retried), retried)
+    return maintenance.storage_by_day(table)
+
+
 def relabel_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the wide table under the landing rows' newest labels, and return the labels that changed."""
     wide, landing = read_wide(spark, data_dir), read_extract(spark, data_dir, "raw_data")

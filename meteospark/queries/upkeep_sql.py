@@ -184,3 +184,12 @@ REPAIR_SWAPPED_COORDINATES = """
     FROM raw_data AS landed JOIN cities AS city USING (city_id)
     WHERE landed.latitude = city.longitude AND landed.longitude = city.latitude AND city.latitude <> city.longitude
         AND isfinite(city.latitude) AND isfinite(city.longitude)"""
+
+COMPACT_BATCHES = f"""
+    SELECT coalesce({OBSERVED_AT}::DATE::VARCHAR, 'undated') AS day,
+        count(*) FILTER (is_old) AS compacted_rows,
+        count(*) FILTER (NOT is_old) AS waiting_rows,
+        count(DISTINCT ingest_seq) AS records,
+        count(DISTINCT date_trunc('hour', polled_at)) FILTER (is_old) AS merged_batches,
+        ceil(compacted_rows / 2e6)::BIGINT AS files
+    FROM (SELECT *, polled_at < TIMESTAMP '2024-01-29' AS is_old FROM raw_data) GROUP BY day"""

@@ -5,8 +5,9 @@ from functools import partial
 import pytest
 
 from meteospark import cli
+from meteospark.schemas import MissingColumnsError
 from meteospark.sources.service import LiveService
-from tests.builders import body, values
+from tests.builders import body, replies, values
 
 
 @pytest.fixture
@@ -39,6 +40,27 @@ def test_a_day_from_the_poll_to_the_restored_report(spark, run, tmp_path):
     )
 
 
+def test_upkeep_and_browsing(run, tmp_path):
+    replies({}, {"body": body(rain=None)}).write.parquet(str(tmp_path / "waiting"))
+    run("recover --warehouse ~/tables --archive ~/archive --replies ~/waiting --batch waiting")
+    assert "1 facts recovered" in run("reload --warehouse ~/tables --forgive null_sections")
+    assert "raw_data: 3 batches merged" in run("compact --warehouse ~/tables --wide")
+    shown = run("browse --warehouse ~/tables --columns cities=country,city_name")
+    assert "**Cities table** (1 rows)\n+-------+---------+\n|country|city_name|" in shown
+    assert "**Weather Analysis table** (2 rows)" in shown
+    with pytest.raises(MissingColumnsError, match="mayor"):
+        run("browse --warehouse ~/tables --columns cities=mayor")
+    said = run("export --warehouse ~/tables --downloads ~/csv --columns cities=country,city_name --end 2024-01-02")
+    assert "wide_observations: empty" in said
+    assert [path.read_text() for path in tmp_path.glob("csv/cities_*/*.csv")] == ["COUNTRY,CITY_NAME\nXA,A\n"]
+
+
+def test_an_empty_report_says_why(run):
+    said = run("report --warehouse ~/nothing")
+    assert said.count("No data available to analyze.") == 12
+    assert "|" not in said
+
+
 def test_current_conditions_of_the_default_cities(run):
     shown = run("current --url https://weather.example --country XA")
     assert shown.count("open blue") == 7

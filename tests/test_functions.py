@@ -46,3 +46,10 @@ def test_times_ignore_the_session_zone():
 def test_text_ignores_the_locale():
     assert apply(text.capitalize, STRING, ["icy ÉPAIS Mist", " x", "", None]) == ["Icy épais mist", " x", "", None]
     assert apply(text.decimal_text, DOUBLE, [41, -23.45, 2.5e9, 1e-5]) == ["41.0", "-23.45", "2500000000.0", "0.00001"]
+
+
+def test_fixed_decimals_round_from_the_exact_binary_value():
+    given = [step / 1000 for step in range(-3000, 12_000, 5)] + [0.999, 1e-300, 1e15 + 0.125, 2.0**62 + 1024, 1e22]
+    rows = table(schema_of(x=DOUBLE), ({"x": number} for number in given))
+    texts = rows.select(text.fixed_text(F.col("x")).alias("two"), text.fixed_text(F.col("x"), 1).alias("one"))
+    assert values(texts) == [(f"{number:.2f}", f"{number:.1f}") for number in given]
