@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import groupby
 from typing import NamedTuple
@@ -53,13 +53,12 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False, slots=True)
 class TagPath:
-    """The block-level tags, with their class words, from the root to some elements of one page."""
+    """The block-level tags, with their classes, from the root to some elements of one page."""
 
     tag: str = ""
     parent: TagPath | None = None
     is_article: bool = False
     is_main: bool = False
-    children: dict[tuple[str, ...], TagPath] = field(default_factory=dict)
 
     @property
     def is_box(self) -> bool:
@@ -78,15 +77,18 @@ class Block(NamedTuple):
 @dataclass(eq=False, slots=True)
 class _Element:
     tag: str
-    path: TagPath
     parent: _Element | None = None
     block: _Element | None = None
-    in_link: bool = False
-    in_article: bool = False
+    classes: str = ""
+    inner_blocks: int = 0
+    chars: int = 0
+    is_article: bool = False
+    is_main: bool = False
     is_unseen: bool = False
     is_furniture: bool = False
+    in_link: bool = False
+    in_article: bool = False
     holds_article: bool = False
-    chars: int = 0
 
 
 def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
@@ -95,15 +97,25 @@ def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     _settle_furniture(reader.elements)
-    blocks = []
+    path_of, blocks = _paths(reader.elements), []
     for _, group in groupby((run for run in reader.runs if not run[1].is_furniture), key=lambda run: run[0]):
         _, elements, texts = zip(*group)
-        joined = "".join(texts)
-        if words := joined.split():
-            linked = sum(len(text.strip()) for element, text in zip(elements, texts) if element.in_link)
-            text = " ".join(words)
-            blocks.append(Block(elements[0].path, text, min(linked / len(text), 1)))
-    return blocks, reader.paths
+        if text := " ".join("".join(texts).split()):
+            linked = sum(len(part.strip()) for element, part in zip(elements, texts) if element.in_link)
+            blocks.append(Block(path_of[elements[0].block], text, min(linked / len(text), 1)))
+    return blocks, list(dict.fromkeys(path_of.values()))
+
+
+def _paths(elements: list[_Element]) -> dict[_Element, TagPath]:
+    """The path of each block. A nameless box that holds several blocks is told from its siblings by its place."""
+    path_of, known = {elements[0]: TagPath()}, {}
+    for place, element in enumerate(elements):
+        if element.tag in _BLOCKS:
+            is_column = element.tag in ("div", "td") and not element.classes and element.inner_blocks > 1
+            parent = path_of[element.parent.block]
+            step = (element.tag, parent, element.is_article, element.is_main)
+            path_of[element] = known.setdefault((*step, place if is_column else element.classes), TagPath(*step))
+    return path_of
 
 
 def _settle_furniture(elements: list[_Element]) -> None:
@@ -121,8 +133,7 @@ class _Reader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.paths = [TagPath()]
-        self._current = _Element("", self.paths[0])
+        self._current = _Element("")
         self._current.block = self._current
         self.elements = [self._current]
         self.runs: list[tuple[int, _Element, str]] = []
@@ -169,24 +180,24 @@ class _Reader(HTMLParser):
 
     def _element(self, tag: str, attrs: dict[str, str]) -> _Element:
         parent, role, words = self._current, attrs.get("role", "").lower(), _name_words(tag, attrs)
-        is_article = tag == "article" or role == "article" or attrs.get("itemprop") == "articleBody"
-        is_main = "main" in (tag, role)
         is_header = tag == "header" or role == "banner" or (tag in _BOXES and not _HEADER_WORDS.isdisjoint(words))
         is_page_header = is_header and not parent.in_article and _ARTICLE_WORDS.isdisjoint(words)
         is_hidden = "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style", "")) is not None
 
-        element = _Element(tag, parent.path, parent, parent.block)
+        is_article = "article" in (tag, role) or attrs.get("itemprop") == "articleBody"
+
+        element = _Element(tag, parent, parent.block, attrs.get("class", ""))
+        # An article within another is a comment on it.
+        element.is_article, element.is_main = is_article and not self._open["article"], "main" in (tag, role)
         element.in_link = parent.in_link or (tag == "a" and "href" in attrs)
-        element.in_article = parent.in_article or is_article or is_main
+        element.in_article = parent.in_article or is_article or element.is_main
         element.is_unseen = parent.is_unseen or is_hidden or is_page_header or tag in _NOT_TEXT
         element.is_furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or bool(_FURNITURE_WORDS & words)
-        element.holds_article = (is_main or tag == "h1") and not element.is_unseen
+        element.is_furniture |= tag == "article" and not element.is_article
+        element.holds_article = (element.is_main or tag == "h1") and not element.is_unseen
         if tag in _BLOCKS:
-            step = (tag, role, *sorted(words))
-            if step not in parent.path.children:
-                parent.path.children[step] = TagPath(tag, parent.path, is_article and not self._open["article"], is_main)
-                self.paths.append(parent.path.children[step])
-            element.block, element.path = element, parent.path.children[step]
+            parent.block.inner_blocks += 1
+            element.block = element
         return element
 
 

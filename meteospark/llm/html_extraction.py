@@ -16,6 +16,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from functools import partial
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -97,7 +98,9 @@ def _regions(paths: list[TagPath]) -> dict[TagPath, TagPath]:
 def _below(paths: list[TagPath], tops: set[TagPath]) -> set[TagPath]:
     """The paths that start with one of the given ones."""
     found = set(tops)
-    found.update(path for path in paths if path.parent in found)
+    for path in paths:
+        if path.parent in found:
+            found.add(path)
     return found
 
 
@@ -132,6 +135,9 @@ def _with_enclosed(
             first = above[-1]
             tops.add(outer if outer.parent else blocks[first].path)
     inside = _below(paths, tops)
-    while last + 1 < len(blocks) and blocks[last + 1].path.tag in ("td", "pre") and blocks[last + 1].path in inside:
-        last += 1
-    return [block for block in blocks[first : last + 1] if block.path in inside]
+
+    def trails(block: Block) -> bool:
+        return block.path in inside and (block.path.tag in ("td", "pre") or regions[block.path] in tops)
+
+    enclosed = (block for block in blocks[first : last + 1] if block.path in inside)
+    return [*enclosed, *takewhile(trails, blocks[last + 1 :])]

@@ -37,6 +37,13 @@ LAYOUTS = {
         "<ul><li>one<li>two</ul></div><div class=d><div class=e><p>Nice, thanks.</p></div></div><div>Imprint.</div>",
         f"Flood {TEXT} one two",
     ),
+    "no names at all": (
+        f"<div><div>We use cookies.</div><div><h1>Flood</h1><div>{ONE}</div><div>{TWO}</div><ul><li>end</ul></div>"
+        f"<div>{RANT}</div><div>Imprint.</div></div>",
+        f"Flood {TEXT} end",
+    ),
+    "numbered boxes": (f"<div class=c1><p>We use cookies.</div><div class=c2>{BODY}</div><div class=c3>Bye.</div>", TEXT),
+    "nested comments": (f"<article>{BODY}<article>{RANT}</article></article>", TEXT),
     "layout table": (
         f"<table><tr><td class=l>{MENU}<td class=m>{ONE}<br><br>{TWO}<tr><td class=f>Since 1999</table>",
         TEXT,
