@@ -31,7 +31,9 @@ TAIL = 0.025
 _DRAWS_AT_ONCE = 1 << 21
 
 
-def bootstrap_trend(wide: DataFrame, resamples: int = RESAMPLES, seed: int = 0, chunk_values: int = 32_768) -> DataFrame:
+def bootstrap_trend(
+    wide: DataFrame, resamples: int = RESAMPLES, seed: int = 0, chunk_values: int = 32_768
+) -> DataFrame:
     """The mean temperature at each exact time with its 95% percentile bootstrap band; none for one reading.
 
     A resample that holds both infinities has no mean, and counts as beyond both ends of the band.
@@ -54,7 +56,8 @@ def bootstrap_trend(wide: DataFrame, resamples: int = RESAMPLES, seed: int = 0,
     finished = whole.withColumn("band", band_of(F.when(F.col("lowest") < F.col("highest"), chunk)))
 
     figures = ["observation_time", "readings", "total", "lowest", "highest"]
-    means = split.select(*figures, F.posexplode(shares_of(chunk))).groupBy(*figures, "pos").agg(F.sum("col").alias("mean"))
+    shares = split.select(*figures, F.posexplode(shares_of(chunk)).alias("resample", "share"))
+    means = shares.groupBy(*figures, "resample").agg(F.sum("share").alias("mean"))
     band = (
         f"sort_array(collect_list(nanvl(mean, double('-inf'))))[{outside}]",
         f"sort_array(collect_list(nanvl(mean, double('inf'))), false)[{outside}]",
@@ -72,7 +75,7 @@ def bootstrap_trend(wide: DataFrame, resamples: int = RESAMPLES, seed: int = 0,
 def _chunks(readings: DataFrame, chunk_values: int) -> tuple[DataFrame, DataFrame]:
     """The chunks that are a whole time, and those that are part of one.
 
-    A chunk has the ``tally`` of its values, its ``place`` among the ``sizes`` of its time's chunks, and the time's figures.
+    Each has its time's figures, the ``tally`` of its values and its ``place`` among the ``sizes`` of all chunks.
     """
     counts = materialized(readings.groupBy("observation_time", "temperature").count())
     needed = counts.groupBy("observation_time").agg(F.ceil(F.count("*") / chunk_values).alias("chunks"))

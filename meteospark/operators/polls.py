@@ -115,5 +115,7 @@ def _opened(values: DataFrame, levels: int) -> DataFrame:
 
 def _sightings(fields: DataFrame, *keys: str) -> DataFrame:
     return fields.groupBy(*keys).agg(
-        F.sum("replies").alias("replies"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
+        F.sum("replies").alias("replies"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )

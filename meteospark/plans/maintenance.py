@@ -30,11 +30,12 @@ def backfill_facts(warehouse: Warehouse, landing: DataFrame, zone: str = "UTC")
 def compact_warehouse(warehouse: Warehouse, through: str | None = None) -> dict[str, list[str]]:
     """Merge the small batches of the appended tables, up to a given one or all, and return their names by table."""
     tables = {"rejects": warehouse.rejects, "raw_data": warehouse.landing, "weather_observations": warehouse.facts}
-    return dict(zip(tables, run_together(warehouse.spark, (partial(table.compact, through) for table in tables.values()))))
+    merges = (partial(table.compact, through) for table in tables.values())
+    return dict(zip(tables, run_together(warehouse.spark, merges)))
 
 
 def storage_by_day(table: AppendTable) -> DataFrame:
-    """Per day of an appended table: its compacted and waiting rows, distinct records, merged batches and their files."""
+    """Per day: the compacted and the waiting rows, distinct records, merged batches and the files that hold those."""
     compacted = table.compacted.read().withColumn("file", F.input_file_name())
     rows = compacted.unionByName(table.read(table.waiting_batches()), allowMissingColumns=True)
     return rows.groupBy(F.coalesce(F.col(OBS_DATE).cast("string"), F.lit("undated")).alias("day")).agg(

@@ -87,7 +87,8 @@ class AppendTable(_ParquetTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, day: Column | None = None) -> None:
         super().__init__(spark, path, schema, day)
-        self.compacted = _CompactTable(spark, f"{path}/compacted", StructType([*schema, StructField(BATCH, STRING)]), day)
+        with_batch = StructType([*schema, StructField(BATCH, STRING)])
+        self.compacted = _CompactTable(spark, f"{path}/compacted", with_batch, day)
 
     def batches(self) -> list[str]:
         """The names of the finished batches, compacted or not."""
@@ -140,7 +141,9 @@ class AppendTable(_ParquetTable):
         Only the days that they have rows on are rewritten. The merge takes effect in one step, so a stopped one
         changes nothing, and the batches' names are remembered, so a retried one is still skipped.
         """
-        due = [name for name in self.waiting_batches() if through is None or _batch_order(name) <= _batch_order(through)]
+        due = self.waiting_batches()
+        if through is not None:
+            due = [name for name in due if _batch_order(name) <= _batch_order(through)]
         if due:
             rows, batches = self.read_with_batch(due), [*_batches_of(self.compacted.version()), *due]
             if self.day is None:

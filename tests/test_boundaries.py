@@ -230,7 +230,8 @@ def test_tied_conditions_share_a_rank_and_leave_no_gap(run):
 
 
 def test_the_daily_range_differs_from_the_spread_of_single_readings(run):
-    rows = at(0, 10.0, temp_min=9.0, temp_max=12.0), at(1, 18.0), at(2, -273.15), at(24, 5.0, temp_min=5.0, temp_max=6.0)
+    rows = [at(0, 10.0, temp_min=9.0, temp_max=12.0), at(1, 18.0), at(2, -273.15)]
+    rows.append(at(24, 5.0, temp_min=5.0, temp_max=6.0))
     assert run("temp_variation_by_city", "temp_variation days avg_daily_range", *rows) == [(2, 2, 4)]
 
 

@@ -105,7 +105,8 @@ def as_readings(groups):
 def test_bands_agree_with_many_plain_resamples(chunk_values):
     groups = [group for group in bootstrap_groups() if len(set(group)) <= 50 * chunk_values]
     trend, rng = bootstrap_trend(as_readings(groups), chunk_values=chunk_values), np.random.default_rng(1)
-    for group, (_, low, high) in zip(groups, unordered(trend, "observation_time", "band_low", "band_high"), strict=True):
+    bands = unordered(trend, "observation_time", "band_low", "band_high")
+    for group, (_, low, high) in zip(groups, bands, strict=True):
         means = rng.choice(group, (20_000, len(group))).mean(axis=1)
         limits = np.quantile(means, [0.005, 0.05, 0.95, 0.995], method="nearest")
         assert limits[0] - 1e-9 <= low <= limits[1] + 1e-9

@@ -125,7 +125,8 @@ def test_the_box_plot_scans_once_and_the_dashboard_three_times(spark, small_dir,
 def test_a_large_lookup_reads_its_rows_once_and_splits_a_hot_key(spark, configure):
     tiny = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
     configure({**NO_BROADCAST, **{f"spark.sql.adaptive.{name}": "10k" for name in tiny}})
-    rows, reads = counting_reads(spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, id, 7) AS key", "id"))
+    skewed = spark.range(0, 60_000, numPartitions=8).selectExpr("IF(id % 3 = 0, id, 7) AS key", "id")
+    rows, reads = counting_reads(skewed)
     table = spark.range(60_000).groupBy(F.col("id").alias("key")).count()
     totals = lookup(rows, table, "key").groupBy("key").agg(F.sum("id"))
     assert len(totals.collect()) == 20_001
