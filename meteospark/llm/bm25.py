@@ -85,7 +85,8 @@ def count_terms(texts: pa.Array, term_bits: int) -> TermCounts:
     words = find_words(data, offsets)
     terms = (words.hashes >> np.uint64(64 - term_bits)).view(np.int64)
     entries, counts = np.unique(words.owners(offsets) << 32 | terms, return_counts=True)
-    return TermCounts(np.searchsorted(entries, np.arange(len(offsets)) << 32), entries.astype("<u4"), counts.astype("<u4"))
+    starts = np.searchsorted(entries, np.arange(len(offsets)) << 32)
+    return TermCounts(starts, entries.astype("<u4"), counts.astype("<u4"))
 
 
 def measure_corpus(texts: DataFrame, term_bits: int) -> Corpus:

@@ -82,8 +82,8 @@ def _intervals(gated: DataFrame, pattern: Column) -> DataFrame:
 
     steps = F.zip_with(F.split("line", pattern), F.regexp_extract_all("line", pattern, 0), step)
     found = gated.select(*_DOCUMENT, "rule", F.posexplode_outer(F.filter(steps, lambda it: it["length"].isNotNull())))
-    so_far = Window.partitionBy(*_DOCUMENT, "rule").orderBy("pos")
-    ends = found.repartition("doc_id", "n_words").withColumn("end", F.expr("sum(col.skipped + col.length)").over(so_far))
+    end = F.expr("sum(col.skipped + col.length)").over(Window.partitionBy(*_DOCUMENT, "rule").orderBy("pos"))
+    ends = found.repartition("doc_id", "n_words").withColumn("end", end)
     return ends.select(*_DOCUMENT, "rule", (F.col("end") - F.col("col.length")).alias("start"), "end")
 
 

@@ -83,7 +83,8 @@ def neighbour_graph(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, floa
         is_settled = False
         while not is_settled:
             graph = _merged(graph, _introduced(nodes, graph, descent), descent)
-            new, links = graph.where(descent.is_link & ~F.col("is_crowded")).agg(F.count_if("is_new"), F.count("*")).first()
+            open_links = graph.where(descent.is_link & ~F.col("is_crowded"))
+            new, links = open_links.agg(F.count_if("is_new"), F.count("*")).first()
             is_settled = new <= _SETTLED_SHARE * links
         if (recall := _recall(graph.where(descent.is_link), truth)) >= descent.min_recall:
             return graph, recall
@@ -117,8 +118,8 @@ def _introduced(nodes: DataFrame, graph: DataFrame, descent: Descent) -> DataFra
     """Proposals from comparing those whom a vector lists, and the closest of those who list it, with each other."""
     listed = graph.selectExpr("vec_id AS host", "other AS vec_id", "is_new")
     closeness = F.row_number().over(Window.partitionBy("other").orderBy(F.desc("cosine"), "vec_id"))
-    listing = graph.where("NOT is_crowded").withColumn("place", closeness).where(F.col("place") <= descent.max_neighbours)
-    guests = listed.union(listing.select("other", "vec_id", "is_new"))
+    listing = graph.where("NOT is_crowded").withColumn("place", closeness)
+    guests = listed.union(listing.where(F.col("place") <= descent.max_neighbours).select("other", "vec_id", "is_new"))
     guests = guests.groupBy("host", "vec_id").agg(F.some("is_new").alias("is_new"))
     states = lookup(nodes.select("vec_id", "vector"), graph.select("vec_id", "bar").distinct(), "vec_id", how="left")
     return map_groups(lookup(guests, states, "vec_id"), ["host"], partial(_among_guests, descent), _PROPOSALS)

@@ -52,13 +52,15 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     urls = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
     expanded = urls.select("*", F.posexplode(_expressions(sorted(shapes) or [(1, 0)])).alias("number", "expression"))
     hashed = expanded.withColumn("digest", F.sha2("expression", 256))
-    hits = lookup(hashed.select("*", _prefix(F.col("digest"), prefix_digits)), materialized(buckets), "prefix", how="left")
+    keyed = hashed.select("*", _prefix(F.col("digest"), prefix_digits))
+    hits = lookup(keyed, materialized(buckets), "prefix", how="left")
 
     confirmed = F.array_max(F.filter("rules", lambda candidate: candidate["digest"] == F.col("digest")))
     copies = F.count_if(F.col("number") == 0).alias("copies")
     judged = hits.groupBy(*urls.columns).agg(F.max(confirmed).alias("winner"), copies)
     verdict = F.coalesce("winner.action", F.lit(default)).alias("verdict")
-    return judged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*urls.columns, "winner.rule", verdict)
+    repeated = judged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return repeated.select(*urls.columns, "winner.rule", verdict)
 
 
 def _usable(rules: DataFrame) -> DataFrame:

@@ -65,7 +65,8 @@ def test_byte_level_texts_survive_the_round_trip(spark):
 
 def test_decoding_skips_null_and_unknown_ids(spark):
     rows = table(spark, [([512, None, -3, 10**6, 513],), (None,), ([],)], ids=pa.list_(pa.int32()))
-    assert [row.text for row in bpe.decode(rows, vocabulary_path(queries.WORD_TOKENIZER)).collect()] == ["in th", "", ""]
+    decoded = bpe.decode(rows, vocabulary_path(queries.WORD_TOKENIZER))
+    assert [row.text for row in decoded.collect()] == ["in th", "", ""]
 
 
 @pytest.mark.parametrize("memo_of", [bpe._encoder, packing._tokenizer])

@@ -42,7 +42,7 @@ LAYOUTS = {
         f"<div>{RANT}</div><div>Imprint.</div></div>",
         f"Flood {TEXT} end",
     ),
-    "numbered boxes": (f"<div class=c1><p>We use cookies.</div><div class=c2>{BODY}</div><div class=c3>Bye.</div>", TEXT),
+    "numbered boxes": (f"<div class=c1><p>Cookies?</div><div class=c2>{BODY}</div><div class=c3>Bye.</div>", TEXT),
     "nested comments": (f"<article>{BODY}<article>{RANT}</article></article>", TEXT),
     "layout table": (
         f"<table><tr><td class=l>{MENU}<td class=m>{ONE}<br><br>{TWO}<tr><td class=f>Since 1999</table>",
@@ -71,6 +71,7 @@ LAYOUTS = {
     "very deep": ("<div>" * 20_000 + BODY, TEXT),
     "very long": (f"<article>{BODY * 5000}</article>", " ".join([TEXT] * 5000)),
 }
+TAGS = sorted({tag for page, _ in LAYOUTS.values() for tag in re.findall("<[^>]*>", page)})
 
 
 @pytest.mark.parametrize("name", LAYOUTS)
@@ -80,7 +81,7 @@ def test_layout(name):
 
 
 @settings(deadline=None, database=None, max_examples=500)
-@given(st.lists(st.sampled_from(re.findall("<[^>]*>", "".join(page[:900] for page, _ in LAYOUTS.values())) + [*"<&x. "])))
+@given(st.lists(st.sampled_from([*TAGS, *"<&x. "])))
 def test_no_tag_soup_fails(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())

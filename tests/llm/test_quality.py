@@ -55,7 +55,8 @@ def test_held_out_accuracy_and_that_held_out_labels_are_never_read(spark, medium
 
     flipped = [(doc_id, 1 - label if doc_id in held_out else label) for doc_id, label in labels.items()]
     texts_only = documents(spark, reversed(sample_rows(medium_dir, "documents", "doc_id", "text")))
-    other = folder_with(tmp_path, documents=texts_only, labels=table(spark, flipped, doc_id=pa.int64(), quality=pa.int32()))
+    misleading = table(spark, flipped, doc_id=pa.int64(), quality=pa.int32())
+    other = folder_with(tmp_path, documents=texts_only, labels=misleading)
     for row in queries.quality_scores(spark, other).collect():
         assert row.score == pytest.approx(scored[row.doc_id].score, abs=1e-9)
 

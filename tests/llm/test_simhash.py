@@ -48,7 +48,7 @@ def test_the_trie_join_misses_no_link_however_the_work_is_split(spark, max_dista
         values |= {first, first ^ sum(1 << bit for bit in flips)}
     prints = np.array(sorted(values), np.uint64)
     leaves = table(spark, zip(prints.view(np.int64)), fingerprint=pa.int64())
-    expected = [pair for pair in prints.view(np.int64)[close_pairs(prints, max_distance)].tolist() if pair[0] != pair[1]]
+    expected = [(a, b) for a, b in prints.view(np.int64)[close_pairs(prints, max_distance)].tolist() if a != b]
     assert lowest_reachable(spanning_links(leaves, max_distance, task_leaves).collect()) == lowest_reachable(expected)
 
 
