@@ -70,22 +70,23 @@ _PIECE_CHARS = 512
 # The splitting rule that belongs to the public 50k vocabularies.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value_start": pa.int64()}))
 
 
 class Span(NamedTuple):
-    """A secret's place in a text, in code points and without its end."""
+    """A finding's place in a text, in code points and without its end, and where the secret itself starts in it."""
 
     kind: str
     start: int
     end: int
+    value_start: int
 
 
 def find_secrets(docs: DataFrame, ranks_path: str, max_ratio: float = 1.9) -> DataFrame:
-    """``doc_id`` and ``spans`` of ``(kind, start, end)`` for each row of ``(doc_id, text)``.
+    """``doc_id`` and ``spans`` of ``(kind, start, end, value_start)`` for each row of ``(doc_id, text)``.
 
-    ``ranks_path`` is a tiktoken rank file. The kinds are ``assign`` (the value given to a password, secret, token or
-    API key), ``access`` (an access key id), ``hex`` (24 or more lower-case digits) and ``random`` (at most
+    ``ranks_path`` is a tiktoken rank file. The kinds are ``assign`` (a password, secret, token or API key with the
+    value given to it), ``access`` (an access key id), ``hex`` (24 or more lower-case digits) and ``random`` (at most
     ``max_ratio`` characters per token, and not inside another span). Spans are sorted by start, then by kind.
 
     The whole of each text is scanned; a null or empty one has no spans. Repeated rows and null ids pass through,
@@ -98,13 +99,14 @@ def find_secrets(docs: DataFrame, ranks_path: str, max_ratio: float = 1.9) -> Da
         spans = pa.array([found.get(at, []) for at in range(len(rows))], _SPANS)
         return pa.record_batch({"doc_id": rows["doc_id"], "spans": spans})
 
-    return map_slices(texts_of(docs), scan, "doc_id long, spans array<struct<kind string, start long, end long>>")
+    schema = "doc_id long, spans array<struct<kind string, start long, end long, value_start long>>"
+    return map_slices(texts_of(docs), scan, schema)
 
 
 def redact_secrets(docs: DataFrame, ranks_path: str, max_ratio: float = 1.9, mask: str = "<SECRET>") -> DataFrame:
-    """The rows with all their columns, and ``mask`` in ``text`` for each stretch that ``find_secrets`` reports.
+    """The rows with all their columns, and ``mask`` in ``text`` for each value that ``find_secrets`` reports.
 
-    Overlapping spans take one mask. Texts without secrets, null ones included, stay as they are.
+    Overlapping values take one mask. Texts without secrets, null ones included, stay as they are.
     """
     ranks = read_vocabulary(ranks_path)
 
@@ -129,7 +131,7 @@ def _scan(texts: pa.Array, ranks: str, max_ratio: float) -> Iterator[tuple[int,
 
 def _spans(text: str, encoding: tiktoken.Encoding, max_ratio: float) -> list[Span]:
     spans = [
-        Span(kind, *match.span(1))
+        Span(kind, *match.span(), match.start(1))
         for kind, (pattern, least) in _PATTERNS.items()
         for match in pattern.finditer(text)
         if len(match[1]) >= least
@@ -141,7 +143,7 @@ def _spans(text: str, encoding: tiktoken.Encoding, max_ratio: float) -> list[Spa
         start, end = match.span()
         is_known = covered[start:end].all() or _HARMLESS_LEAD.search(text, max(start - _LEAD_CHARS, 0), start)
         if not is_known and _is_random(match[0], encoding, max_ratio):
-            spans.append(Span("random", start, end))
+            spans.append(Span("random", start, end, start))
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 
@@ -163,10 +165,10 @@ def _is_random(candidate: str, encoding: tiktoken.Encoding, max_ratio: float) ->
 
 def _masked(text: str, spans: list[Span], mask: str) -> str:
     kept, done = [], 0
-    for span in spans:
-        if span.start >= done:
-            kept.append(text[done : span.start])
-        done = max(done, span.end)
+    for start, end in sorted((span.value_start, span.end) for span in spans):
+        if start >= done:
+            kept.append(text[done:start])
+        done = max(done, end)
     return mask.join([*kept, text[done:]])
 
 

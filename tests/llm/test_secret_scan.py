@@ -42,7 +42,7 @@ def ranks() -> str:
 def pattern_spans(text: str) -> list[str]:
     rules = (("assign", ASSIGNMENT, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24))
     found = [
-        (match.start(group), order, f"{kind}:{match.start(group)}:{match.end(group)}")
+        (match.start(), order, f"{kind}:{match.start()}:{match.end()}")
         for order, (kind, pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least
@@ -72,7 +72,7 @@ def test_random_strings_are_found_and_harmless_ones_are_not(spark, ranks):
     docs = documents(spark, [(at, f"ü {word} end") for at, word in enumerate(HARMLESS + keys)])
     found = [row.spans for row in find_secrets(docs, ranks).collect()]
     assert [word for word, spans in zip(HARMLESS, found) if spans] == []
-    hits = [spans == [("random", 2, 2 + len(key))] for key, spans in zip(keys, found[len(HARMLESS) :])]
+    hits = [spans == [("random", 2, 2 + len(key), 2)] for key, spans in zip(keys, found[len(HARMLESS) :])]
     assert sum(hits) >= 0.95 * len(keys)
 
 
