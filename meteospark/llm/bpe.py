@@ -39,6 +39,9 @@ _UNSUPPORTED_OPTIONS = ("dropout", "unk_token", "continuing_subword_prefix", "by
 _UNSUPPORTED_FLAGS = ("single_word", "lstrip", "rstrip", "normalized")
 _REMEMBERED_PAIRS = 1 << 17
 
+# The rows of one word's table that the next may take over; looking for a longer common start would not pay.
+_SHARED_ROWS = 32
+
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id`` and ``ids`` for each row of ``(doc_id, text)``, under a byte-level BPE file of ``tokenizers``.
@@ -112,7 +115,7 @@ class PrefixEncoder:
                         table.append((state, token, end - length))
                         break
 
-            ids, end, previous = [], len(word), word
+            ids, end, previous = [], len(word), word[:_SHARED_ROWS]
             while end:
                 _, token, end = table[end]
                 ids.append(token)

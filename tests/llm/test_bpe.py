@@ -43,6 +43,12 @@ def test_prefix_table_equals_merging_under_random_merge_lists(seed):
         assert [tokens[token] for token in ids] == merged_step_by_step(word, merges)
 
 
+def test_one_enormous_word_takes_linear_time():
+    definition, text = read_vocabulary(vocabulary_path(queries.WORD_TOKENIZER)), "thequick" * 50_000 + "1"
+    ids, _ = bpe._encoder(definition).encode(pa.array([text]))
+    assert ids.tolist() == Tokenizer.from_str(definition).encode(text).ids
+
+
 def test_digests_equal_those_of_the_library(spark, small_dir, tmp_path):
     rows = sample_texts(small_dir) + [(-1, "long, long text. " * 150_000)]
     tokenizer, expected = Tokenizer.from_file(vocabulary_path(queries.WORD_TOKENIZER)), []
