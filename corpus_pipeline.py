@@ -18,11 +18,11 @@ from meteospark.session import materialized
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted on the folder's labels, scores below 0.5.
+    """Drop the documents that a classifier, fitted on the folder's labelled documents, scores below 0.5.
 
     A null text is judged as an empty one, and repeated rows are judged alike. Without usable labels, all stay.
     """
-    return keep_good(docs, quality_model(spark, docs, sf_dir))
+    return keep_good(docs, quality_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -108,16 +108,15 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> GatedAttention:
-    """The classifier, fitted on the quality labels of those documents that are not held out."""
-    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
-    return fit_quality(docs, labels.select("doc_id", F.col("quality").alias("label")))
+def quality_model(spark: SparkSession, data_dir: str) -> GatedAttention:
+    """The classifier, fitted on the quality labels of the folder's documents that are not held out."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    return fit_quality(docs, labels.where(~_is_held_out()).select("doc_id", F.col("quality").alias("label")))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was kept from the classifier."""
-    docs = read_table(spark, data_dir, "documents")
-    scored = score_quality(docs, quality_model(spark, docs, data_dir))
+    scored = score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
     predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
 

@@ -86,7 +86,9 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for name, source in _sources(resources.files(_PACKAGE), _PACKAGE):
                 archive.writestr(name, source)
-        folder, name = Folder(spark, shared_folder(spark)), f"{_PACKAGE}-sources.zip"
+        folder = Folder(spark, shared_folder(spark))
+        own = folder.temporary(_PACKAGE, lifetime=None)
+        name = f"{own}/{own}.zip"
         folder.create_file(name, content.getvalue())
         spark.sparkContext.addPyFile(folder / name)
         _shipped.add(spark.sparkContext)
