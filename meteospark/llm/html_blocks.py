@@ -47,6 +47,7 @@ _DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP_START = re.compile("<[!/?A-Za-z]")
 # Python refuses to convert thousands of digits, and eight are already beyond Unicode.
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -95,7 +96,9 @@ def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
     """A page's blocks in order, without unseen text and marked furniture, and all its paths, parents first."""
     reader = _Reader()
     reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
-    reader.close()
+    # Markup that the end of the page cuts off is dropped. Closing would pass it off as text, in quadratic time.
+    if not _MARKUP_START.match(reader.rawdata):
+        reader.close()
     _settle_furniture(reader.elements)
     path_of, blocks = _paths(reader.elements), []
     for _, group in groupby((run for run in reader.runs if not run[1].is_furniture), key=lambda run: run[0]):
@@ -164,6 +167,8 @@ class _Reader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in ("br", "hr") or (tag == "p" and not self._open[tag]):
             self.handle_data(" ")
+        elif tag in _FRAME and self._open["title"]:
+            self._close("title")
         elif self._open[tag]:
             self._close(tag)
 

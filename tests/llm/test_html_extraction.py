@@ -66,6 +66,7 @@ LAYOUTS = {
         "<p>un<b>bro</b>ken &amp;lt; &#x1F600;&eacute; 1 < 2<![odd]>\n\t end",
         "unbroken &lt; 😀é 1 < 2 end",
     ),
+    "cut off": (f"<title>Open<body>{BODY}" + "<a " * 20_000, TEXT),
     "plain text": ("  just\nwords ", "just words"),
     "absurd reference": (f"<p>&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA"),
     "very deep": ("<div>" * 20_000 + BODY, TEXT),
