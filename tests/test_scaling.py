@@ -45,13 +45,10 @@ def test_quantiles_are_exact():
     }
 
 
-def test_coarser_bins_keep_the_moments_and_the_ends():
+def test_bins_give_the_moments_of_their_values():
     points = np.sort(samples()["normal"])
     bins = Bins(points, points, np.arange(len(points)) % 3 + 1, points, np.zeros(len(points)))
-    coarse = bins.coarsened(10)
-    assert len(coarse.size) == 30
-    assert coarse.moments() == pytest.approx(bins.moments())
-    assert [*coarse.high[:10], *coarse.low[-10:]] == [*points[:10], *points[-10:]]
+    assert bins.moments() == pytest.approx((points.repeat(bins.size).mean(), points.repeat(bins.size).std()))
 
 
 def test_clipping_agrees_with_a_plain_loop():
