@@ -197,8 +197,8 @@ class _Reader(HTMLParser):
         element.in_link = parent.in_link or (tag == "a" and "href" in attrs)
         element.in_article = parent.in_article or is_article or element.is_main
         element.is_unseen = parent.is_unseen or is_hidden or is_page_header or tag in _NOT_TEXT
-        element.is_furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or bool(_FURNITURE_WORDS & words)
-        element.is_furniture |= tag == "article" and not element.is_article
+        is_marked = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or bool(_FURNITURE_WORDS & words)
+        element.is_furniture = (is_marked and not element.is_main) or (tag == "article" and not element.is_article)
         element.holds_article = (element.is_main or tag == "h1") and not element.is_unseen
         if tag in _BLOCKS:
             parent.block.inner_blocks += 1
