@@ -70,6 +70,17 @@ def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     return encoded.withColumn("text", decoded("ids"))
 
 
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """The result of ``decode`` after ``encode``, from one Python worker per task instead of two."""
+    definition = _read_checked(tokenizer_path)
+
+    def both_ways(rows: pa.RecordBatch) -> pa.RecordBatch:
+        encoded = _encode_slice(definition, rows)
+        return encoded.append_column("text", _decoder(definition).decode(encoded["ids"]))
+
+    return map_slices(texts_of(docs), both_ways, "doc_id long, ids array<int>, text string")
+
+
 class PrefixEncoder:
     """Encodes single words, given a vocabulary and its merges in order of rank."""
 

@@ -128,8 +128,7 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they decode to."""
-    path = vocabulary_path(WORD_TOKENIZER)
-    decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), path), path)
+    decoded = bpe.round_trip(read_table(spark, data_dir, "documents"), vocabulary_path(WORD_TOKENIZER))
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
