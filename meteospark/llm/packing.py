@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from meteospark.llm.arrays import offsets_of, pack, unpack
 from meteospark.llm.bm25 import Corpus, InvertedIndex, TermCounts, count_terms, measure_corpus
 from meteospark.llm.tasks import map_slices, texts_of
-from meteospark.llm.vocabularies import TOKEN_ID, WordMemo, id_lists, read_vocabulary, works_wordwise
+from meteospark.llm.vocabularies import TOKEN_ID, WordMemo, read_vocabulary, works_wordwise
 from meteospark.llm.words import scrambled
 
 # The documents that one term draws to a shard fill at most about one part in so many of it.
@@ -99,7 +99,8 @@ def _tokenizer(definition: str) -> WordMemo:
     encode = partial(tokenizer.encode, add_special_tokens=False)
 
     def encode_plain(words: list[str]) -> pa.ListArray:
-        return id_lists(encode(word).ids for word in words)
+        joined = encode("".join(words))
+        return pa.ListArray.from_arrays(np.searchsorted(joined.word_ids, np.arange(len(words) + 1)), joined.ids)
 
     return WordMemo(lambda text: encode(text).ids, encode_plain if works_wordwise(json.loads(definition)) else None)
 
