@@ -46,8 +46,9 @@ _SHARED_ROWS = 32
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """``doc_id`` and ``ids`` for each row of ``(doc_id, text)``, under a byte-level BPE file of ``tokenizers``.
 
-    No special token is added, but one that is spelled out in a text gets its id. Texts are never truncated or
-    padded. A null or empty text has no ids. Repeated rows and null ids pass through; other columns are ignored.
+    No special token is added, but one that is spelled out in a text gets its id. Texts of any length are encoded
+    whole and never padded; a null or empty one has no ids. Of two equal merges the left one comes first. Repeated rows
+    and null ids pass through, other columns are ignored, and an empty table gives no rows.
     """
     definition = _read_checked(tokenizer_path)
     return map_slices(texts_of(docs), partial(_encode_slice, definition), "doc_id long, ids array<int>")
