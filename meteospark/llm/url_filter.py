@@ -4,6 +4,9 @@ Each URL expands into the expressions (a host suffix followed by a path prefix)
 rules in an equi-join on a short prefix of their SHA-256. The full digest then confirms a hit, and the longest
 confirmed rule wins. The rule table may be of any size: it is broadcast only if it is small enough, and otherwise a
 hot expression such as ``com/`` is split over many tasks. All of it runs in built-in functions.
+
+URLs that agree as far as the longest rules reach have the same expressions, so they are merged on the map side and
+looked up once. A busy site or a flood of repeated rows thus costs one lookup, and its rows are never gathered.
 """
 
 from __future__ import annotations
@@ -50,17 +53,17 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path = _lower_ascii(F.regexp_extract(url, _HOST_AND_PATH, 1)), F.regexp_extract(url, _HOST_AND_PATH, 2)
     urls = pages.select("page_id", "url", host.alias("host"), path.alias("path"))
-    expanded = urls.select("*", F.posexplode(_expressions(sorted(shapes) or [(1, 0)])).alias("number", "expression"))
+    labels, lengths = map(list, zip(*sorted(shapes) or [(1, 0)]))
+    stem = {"site": _suffix(F.col("host"), F.lit(max(labels))), "section": F.left("path", F.lit(max(lengths)))}
+    stemmed = urls.withColumns(stem)
+    expanded = stemmed.select(*stem).distinct().withColumn("expression", F.explode(_expressions(labels, lengths)))
     hashed = expanded.withColumn("digest", F.sha2("expression", 256))
-    keyed = hashed.select("*", _prefix(F.col("digest"), prefix_digits))
-    hits = lookup(keyed, materialized(buckets), "prefix", how="left")
+    hits = lookup(hashed.select("*", _prefix(F.col("digest"), prefix_digits)), materialized(buckets), "prefix")
 
     confirmed = F.array_max(F.filter("rules", lambda candidate: candidate["digest"] == F.col("digest")))
-    copies = F.count_if(F.col("number") == 0).alias("copies")
-    judged = hits.groupBy(*urls.columns).agg(F.max(confirmed).alias("winner"), copies)
-    verdict = F.coalesce("winner.action", F.lit(default)).alias("verdict")
-    repeated = judged.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-    return repeated.select(*urls.columns, "winner.rule", verdict)
+    winners = hits.groupBy(*stem).agg(F.max(confirmed).alias("winner")).where("winner IS NOT NULL")
+    judged = lookup(stemmed, materialized(winners.select(*stem, "winner.rule", "winner.action")), *stem, how="left")
+    return judged.select(*urls.columns, "rule", F.coalesce("action", F.lit(default)).alias("verdict"))
 
 
 def _usable(rules: DataFrame) -> DataFrame:
@@ -69,11 +72,15 @@ def _usable(rules: DataFrame) -> DataFrame:
     return rules.where(has_host & F.substring("path", 1, 1).isin("", "/") & F.col("action").isin(ALLOW, BLOCK))
 
 
-def _expressions(shapes: list[tuple[int, int]]) -> Column:
-    def expression(labels: Column, length: Column) -> Column:
-        return F.concat(F.call_function("substring_index", F.col("host"), F.lit("."), -labels), F.left("path", length))
+def _expressions(labels: list[int], lengths: list[int]) -> Column:
+    def expression(count: Column, length: Column) -> Column:
+        return F.concat(_suffix(F.col("site"), count), F.left("section", length))
+
+    return F.array_distinct(F.zip_with(F.lit(labels), F.lit(lengths), expression))
+
 
-    return F.array_distinct(F.zip_with(*(F.lit(list(sizes)) for sizes in zip(*shapes)), expression))
+def _suffix(host: Column, labels: Column) -> Column:
+    return F.call_function("substring_index", host, F.lit("."), -labels)
 
 
 def _prefix(digest: Column, digits: int) -> Column:
