@@ -8,7 +8,6 @@ part are compared vector by vector, in tiles that return one count per vector.
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
 import numpy as np
@@ -16,17 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteospark.llm.arrays import width_of
 from meteospark.llm.tasks import map_slices
-from meteospark.llm.vectors import cosines, map_all_tiles, map_tiles, unit_rows
+from meteospark.llm.vectors import ANGLE_MARGIN, angles, cosines, map_all_tiles, map_tiles, paired_cosines
 from meteospark.scaling.joins import lookup
 from meteospark.session import materialized
 
 _TILE_ROWS = 2048
 
-# An angle from an arc cosine can be off by about 1e-8, so bounds within this many radians decide nothing.
-_MARGIN = 1e-6
-
 
 def crowd_links(members: DataFrame, threshold: float) -> DataFrame:
     """For stored rows of ``(vec_id, vector, copies, component)``, how many copies each one reaches in a component.
@@ -34,11 +29,11 @@ def crowd_links(members: DataFrame, threshold: float) -> DataFrame:
     The result has ``vec_id``, ``component``, ``other_component`` and ``reached``, possibly in several parts that add
     up. A vector reaches its own copies too.
     """
-    angle = math.acos(max(-1.0, min(threshold, 1.0)))
+    angle = float(angles(threshold))
     centres = members.groupBy("component").agg(F.min_by("vector", "vec_id").alias("centre"))
     centred = lookup(members, centres, "component")
     measured = map_slices(centred, _with_radius, f"{centred.schema.toDDL()}, radius double", "vector")
-    placed = materialized(measured.withColumn("is_core", F.col("radius") < angle / 2 - _MARGIN))
+    placed = materialized(measured.withColumn("is_core", F.col("radius") < angle / 2 - ANGLE_MARGIN))
 
     ball = ("component", "is_core")
     balls = materialized(
@@ -66,19 +61,13 @@ def crowd_links(members: DataFrame, threshold: float) -> DataFrame:
     return counted.where("reached > 0").union(complete.select(*counted.columns))
 
 
-def _angles(cosine: np.ndarray) -> np.ndarray:
-    return np.arccos(cosine.clip(-1, 1))
-
-
 def _with_radius(rows: pa.RecordBatch) -> pa.RecordBatch:
-    width = width_of(rows["vector"], rows["centre"])
-    cosine = np.vecdot(unit_rows(rows["vector"], width), unit_rows(rows["centre"], width))
-    return rows.append_column("radius", pa.array(_angles(cosine)))
+    return rows.append_column("radius", pa.array(angles(paired_cosines(rows["vector"], rows["centre"]))))
 
 
 def _touching_balls(angle: float, left: pa.Table, right: pa.Table) -> pa.Table:
-    apart = _angles(cosines(left, right))
-    slack = left["radius"].to_numpy()[:, None] + right["radius"].to_numpy() + _MARGIN
+    apart = angles(cosines(left, right))
+    slack = left["radius"].to_numpy()[:, None] + right["radius"].to_numpy() + ANGLE_MARGIN
     own, other = touching = np.nonzero(apart - slack <= angle)
     columns = [
         *left.select(["component", "is_core", "size"]).take(own).columns,

@@ -31,9 +31,9 @@ def duplicate_groups(embeddings: DataFrame, descent: Descent = Descent()) -> Dat
     rows = materialized(vectors_of(embeddings).withColumn("vector", F.when(is_nonzero, F.col("vector"))))
     usable = rows.where("vector IS NOT NULL")
     nodes = materialized(usable.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
-    graph, recall = neighbour_graph(nodes, descent)
+    links, recall = neighbour_graph(nodes, descent)
 
-    nodes = materialized(_linked(nodes, graph.where(descent.is_link), descent.threshold))
+    nodes = materialized(_linked(nodes, links, descent.threshold))
     names = nodes.groupBy("component").agg(F.min("vec_id").alias("component_id"))
     grouped = lookup(usable, lookup(nodes, names, "component").select("vector", "n_links", "component_id"), "vector")
     alone = rows.where("vector IS NULL").selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")

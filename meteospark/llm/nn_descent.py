@@ -5,12 +5,15 @@ In each iteration the neighbours of a vector, in both directions, are compared w
 what beats their worst entry. A list that holds nothing but links (cosines at the threshold or above) may be hiding
 more, so it doubles. Once hardly any new links turn up, a sample is audited by brute force, and if too many of its links
 are missing, new trees are planted and the descent resumes.
+
+The descent moves only sketches of the vectors and treats every pair that may reach the threshold as a link. Full
+vectors decide the doubtful pairs before each audit.
 """
 
 from __future__ import annotations
 
 import warnings
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -18,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from meteospark.llm.sketches import Sketches
 from meteospark.llm.tasks import map_batches, map_groups, map_slices
 from meteospark.llm.vectors import cosines, map_all_tiles, unit_rows
 from meteospark.scaling.joins import lookup
@@ -29,7 +33,7 @@ _AUDIT_TILE_ROWS = 2048
 # The descent has converged when an iteration adds no more than this share to the links.
 _SETTLED_SHARE = 0.002
 
-_PROPOSALS = "vec_id long, other long, cosine double"
+_PROPOSALS = "vec_id long, other long, cosine float"
 
 
 @dataclass(frozen=True)
@@ -67,29 +71,25 @@ class Descent:
 
 
 def neighbour_graph(nodes: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
-    """The lists of stored ``(vec_id, vector)`` rows with unique ids and non-zero vectors, and their audited recall.
+    """The links of stored ``(vec_id, vector)`` rows with unique ids and non-zero vectors, and their audited recall.
 
-    An entry has ``vec_id``, ``other`` and ``cosine``. ``is_crowded`` marks the lists that are all links even at their
-    greatest length. A warning is raised if the recall stays below the aim.
+    A link has the ``vec_id`` that lists it and the ``other`` end. ``is_crowded`` marks the lists that have no room for
+    more links even at their greatest length. A warning is raised if the recall stays below the aim.
     """
     sample = materialized(nodes.orderBy(F.xxhash64("vec_id")).limit(descent.audit_rows))
     counted = map_all_tiles(sample, nodes, _AUDIT_TILE_ROWS, partial(_true_links, descent), "vec_id long, links long")
     due = F.least(F.sum("links"), F.lit(descent.max_neighbours)).alias("due")
     truth = dict(counted.groupBy("vec_id").agg(due).where("due > 0").collect())
 
-    graph = None
+    sketches, graph = Sketches.of(nodes), None
+    lenient = replace(descent, threshold=sketches.band(descent.threshold)[0])
     for attempt in range(descent.max_passes):
-        graph = _merged(graph, _planted(nodes, descent, attempt), descent)
-        is_settled = False
-        while not is_settled:
-            graph = _merged(graph, _introduced(nodes, graph, descent), descent)
-            open_links = graph.where(descent.is_link & ~F.col("is_crowded"))
-            new, links = open_links.agg(F.count_if("is_new"), F.count("*")).first()
-            is_settled = new <= _SETTLED_SHARE * links
-        if (recall := _recall(graph.where(descent.is_link), truth)) >= descent.min_recall:
-            return graph, recall
+        graph = _descended(sketches.rows, _merged(graph, _planted(sketches.rows, lenient, attempt), lenient), lenient)
+        links = sketches.confirmed(graph.select("vec_id", "other", "cosine", "is_crowded"), descent.threshold)
+        if (recall := _recall(links, truth)) >= descent.min_recall:
+            return links, recall
     warnings.warn(f"the neighbour graph holds only {recall:.1%} of the audited links", stacklevel=2)
-    return graph, recall
+    return links, recall
 
 
 def both_ways(entries: DataFrame) -> DataFrame:
@@ -104,6 +104,16 @@ def _recall(links: DataFrame, truth: dict[int, int]) -> float:
     return sum(min(count, truth[vec_id]) for vec_id, count in found) / sum(truth.values())
 
 
+def _descended(nodes: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
+    """The graph once neighbours of neighbours add hardly any links."""
+    while True:
+        graph = _merged(graph, _introduced(nodes, graph, descent), descent)
+        open_links = graph.where(descent.is_link & ~F.col("is_crowded"))
+        new, links = open_links.agg(F.count_if("is_new"), F.count("*")).first()
+        if new <= _SETTLED_SHARE * links:
+            return graph
+
+
 def _planted(nodes: DataFrame, descent: Descent, attempt: int) -> DataFrame:
     """Proposals from the leaves of new trees. Sorting by their codes spreads even one dense cluster over many tasks."""
     code_of = partial(_tree_codes, descent.trees << attempt, attempt)
@@ -115,12 +125,19 @@ def _planted(nodes: DataFrame, descent: Descent, attempt: int) -> DataFrame:
 
 
 def _introduced(nodes: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
-    """Proposals from comparing those whom a vector lists, and the closest of those who list it, with each other."""
-    listed = graph.selectExpr("vec_id AS host", "other AS vec_id", "is_new")
+    """Proposals from comparing those whom a vector lists, and the closest of those who list it, with each other.
+
+    No vectors are sent to a host whose guests have all met, nor to one so deep in a crowd that no open list names it.
+    """
+    listed = graph.selectExpr("vec_id AS host", "other AS vec_id", "is_new", "NOT is_crowded AS is_open")
     closeness = F.row_number().over(Window.partitionBy("other").orderBy(F.desc("cosine"), "vec_id"))
     listing = graph.where("NOT is_crowded").withColumn("place", closeness)
-    guests = listed.union(listing.where(F.col("place") <= descent.max_neighbours).select("other", "vec_id", "is_new"))
-    guests = guests.groupBy("host", "vec_id").agg(F.some("is_new").alias("is_new"))
+    listing = listing.where(F.col("place") <= descent.max_neighbours).select("other", "vec_id", "is_new", F.lit(True))
+    flags = (F.some(name).alias(name) for name in ("is_new", "is_open"))
+    guests = listed.union(listing).repartition("host").groupBy("host", "vec_id").agg(*flags)
+    party = Window.partitionBy("host")
+    guests = guests.withColumn("is_due", F.some("is_new").over(party) & F.some("is_open").over(party))
+    guests = guests.where("is_due").select("host", "vec_id", "is_new")
     states = lookup(nodes.select("vec_id", "vector"), graph.select("vec_id", "bar").distinct(), "vec_id", how="left")
     return map_groups(lookup(guests, states, "vec_id"), ["host"], partial(_among_guests, descent), _PROPOSALS)
 
@@ -178,10 +195,10 @@ def _proposals(
 ) -> pa.RecordBatch:
     """For each row, at most a list's worth of the others in its group that beat its bar and that it has not met yet."""
     ids, units, sizes = rows["vec_id"].to_numpy(), unit_rows(rows["vector"]), np.diff(offsets)
-    found = [(ids[:0], ids[:0], np.empty(0))]
+    found = [(ids[:0], ids[:0], np.empty(0, np.float32))]
     for size in np.unique(sizes):
         members = offsets[:-1][sizes == size, None] + np.arange(size)
-        cosine = units[members] @ units[members].mT
+        cosine = (units[members] @ units[members].mT).astype(np.float32)
         cosine[np.eye(size, dtype=bool) | ~(is_new[members][:, :, None] | is_new[members][:, None, :])] = -np.inf
         order = np.argsort(-cosine)[:, :, : descent.max_neighbours]
         best = np.take_along_axis(cosine, order, axis=2)

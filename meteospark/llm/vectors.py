@@ -17,6 +17,9 @@ TileWork = Callable[[pa.Table, pa.Table], pa.Table]
 # Ids that differ only in so many low bits share a tile, so neighbouring documents stay neighbours.
 _RANGE_BITS = 6
 
+# An angle from an arc cosine can be off by about 1e-8, so bounds within this many radians decide nothing.
+ANGLE_MARGIN = 1e-6
+
 
 def vectors_of(embeddings: DataFrame) -> DataFrame:
     """One row of ``vec_id`` and ``vector`` per non-null id; a vector with a null or non-finite component becomes null.
@@ -41,6 +44,17 @@ def cosines(left: pa.Table, right: pa.Table) -> np.ndarray:
     return unit_rows(left["vector"], width) @ unit_rows(right["vector"], width).T
 
 
+def paired_cosines(left: pa.Array, right: pa.Array) -> np.ndarray:
+    """The cosine of each vector on the left with the one beside it on the right."""
+    width = width_of(left, right)
+    return np.vecdot(unit_rows(left, width), unit_rows(right, width))
+
+
+def angles(cosine: np.ndarray | float) -> np.ndarray:
+    """The angles in radians, also of cosines that lie beyond -1 or 1."""
+    return np.arccos(np.clip(cosine, -1, 1))
+
+
 def map_all_tiles(left: DataFrame, right: DataFrame, tile_rows: int, work: TileWork, schema: str) -> DataFrame:
     """Let every left row meet every right row in exactly one tile. Both are counted first, so should be stored."""
     sizes = {"left_rows": F.lit(left.count()), "right_rows": F.lit(right.count())}

@@ -24,12 +24,12 @@ def brute_force(vectors: np.ndarray) -> list[tuple]:
     return [(at, count - 1, lowest[at], lowest[at] == at) for at, count in enumerate(linked.sum(axis=1).tolist())]
 
 
-def barely_linked_pairs(count: int) -> np.ndarray:
-    """Random vectors, each with one partner at a cosine from 0.89 to 0.92."""
+def barely_linked_pairs(count: int, low: float = 0.89, high: float = 0.92) -> np.ndarray:
+    """Random vectors, each with one partner at a cosine from low to high."""
     chance = np.random.default_rng(2)
     first, aside = unit(chance.normal(size=(2, count, 64)))
     aside = unit(aside - first * np.vecdot(first, aside)[:, None])
-    cosine = chance.uniform(0.89, 0.92, (count, 1))
+    cosine = chance.uniform(low, high, (count, 1))
     return np.vstack([first, cosine * first + np.sqrt(1 - cosine**2) * aside])
 
 
@@ -43,6 +43,14 @@ def test_recall_of_pairs_just_above_the_threshold(spark):
     assert found[0].audited_recall == pytest.approx(recall, abs=0.02)
 
 
+def test_full_vectors_decide_the_pairs_that_sketches_cannot(spark):
+    vectors = barely_linked_pairs(100, 0.9 - 1e-10, 0.9 + 1e-10)
+    found = duplicate_groups(embeddings(spark, enumerate(vectors.tolist()))).drop("audited_recall")
+    expected = brute_force(vectors)
+    assert {row[1] for row in expected} == {0, 1}
+    assert sorted(found.collect()) == expected
+
+
 def test_clusters_larger_than_any_list_are_counted_exactly(spark):
     chance = np.random.default_rng(3)
     centres = unit(chance.normal(size=(5, 32)))
