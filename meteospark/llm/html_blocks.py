@@ -60,6 +60,7 @@ class TagPath:
     parent: TagPath | None = None
     is_article: bool = False
     is_main: bool = False
+    elements: int = 0
 
     @property
     def is_box(self) -> bool:
@@ -118,6 +119,7 @@ def _paths(elements: list[_Element]) -> dict[_Element, TagPath]:
             parent = path_of[element.parent.block]
             step = (element.tag, parent, element.is_article, element.is_main)
             path_of[element] = known.setdefault((*step, place if is_column else element.classes), TagPath(*step))
+            path_of[element].elements += 1
     return path_of
 
 

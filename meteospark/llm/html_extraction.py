@@ -2,7 +2,8 @@
 
 An article's paragraphs share a few root-to-leaf tag paths, which carry long and well-punctuated text. Per page:
 
-1. Text length and punctuation are added up per path, and set against the path's number of blocks.
+1. Text length and punctuation are added up per path, and set against the path's number of blocks. A thread of signed
+   posts counts as less than one of them, so that reader comments cannot outweigh the article by their number.
 2. Both ratios are smoothed over the tree of paths, so that headings and lists profit from the paragraphs beside them.
 3. The smoothed ratios are fused into one score by multiplication.
 4. Paths above a share of the best score are content, and so are the blocks that they enclose.
@@ -32,6 +33,12 @@ _NEIGHBOUR_WEIGHT = 0.25
 # Text counts this many times inside a declared article or main element, and as much again beside the headline.
 _ARTICLE_WEIGHT = 4
 
+# The posts of a thread repeat one of these tags, and each has a byline: a short line that is no sentence or title.
+_POST_TAGS = frozenset({"div", "li", "section"})
+_TITLES = frozenset({"h1", "h2", "h3"})
+_BYLINE = re.compile(r".{0,59}[^.!?…。！？]")
+_POST_WEIGHT = 0.5
+
 # A path with more link text than this is a menu.
 _MENU_LINK_SHARE = 0.7
 
@@ -61,7 +68,7 @@ def main_text(html: str, threshold: float = 0.5) -> str:
         return ""
 
     regions = _regions(paths)
-    weights = _weights(paths, {regions[path] for path in by_path if path.tag == "h1"})
+    weights = _weights(paths, {regions[path] for path in by_path if path.tag == "h1"}, _posts(paths, by_path))
     text_ratio, mark_ratio = {}, {}
     for path, own in by_path.items():
         # Dividing by the root of the count is the geometric mean of a path's total and its mean per block.
@@ -104,10 +111,25 @@ def _below(paths: list[TagPath], tops: set[TagPath]) -> set[TagPath]:
     return found
 
 
-def _weights(paths: list[TagPath], headline_regions: set[TagPath]) -> dict[TagPath, int]:
-    signs = [{path for path in paths if path.is_article}, {path for path in paths if path.is_main}, headline_regions]
+def _posts(paths: list[TagPath], by_path: dict[TagPath, list[Block]]) -> set[TagPath]:
+    """The paths of elements that repeat side by side with one byline each."""
+    repeated = {}
+    for path in paths:
+        repeated[path] = repeated[path.parent] if path.parent and path.parent.elements == path.elements else path
+    lines = (path for path, own in by_path.items() if len(own) == path.elements > 1 and path.tag not in _TITLES)
+    signed = (repeated[path] for path in lines if all(_BYLINE.fullmatch(block.text) for block in by_path[path]))
+    return {path for path in signed if path.tag in _POST_TAGS}
+
+
+def _weights(paths: list[TagPath], headline_regions: set[TagPath], posts: set[TagPath]) -> dict[TagPath, float]:
+    articles = {path for path in paths if path.is_article}
+    signs = [articles, {path for path in paths if path.is_main}, headline_regions]
     counts = Counter(path for tops in signs for path in _below(paths, tops))
-    return {path: _ARTICLE_WEIGHT ** counts[path] for path in paths}
+    weights = {path: _ARTICLE_WEIGHT ** counts[path] for path in paths}
+    # Within an article, what looks like a thread may as well be its steps or captioned pictures.
+    for path in _below(paths, posts) - _below(paths, articles | headline_regions):
+        weights[path] *= _POST_WEIGHT / math.sqrt(path.elements)
+    return weights
 
 
 def _smoothed(ratios: dict[TagPath, float], regions: dict[TagPath, TagPath]) -> dict[TagPath, float]:
@@ -131,13 +153,19 @@ def _with_enclosed(
     if outer and not any(path.tag == "h1" for path in content):
         titles = {"h1"} if outer.parent is None or region.is_article else HEADINGS
         above = [at for at in range(first) if blocks[at].path.tag in titles and regions[blocks[at].path] is outer]
+        if not above and outer.parent and blocks[first].path.tag not in HEADINGS:
+            # A headline may have a box of its own. One that is a link names the site.
+            plain = (at for at in range(first) if blocks[at].path.tag == "h1" and not blocks[at].link_share)
+            above = [at for at in plain if regions.get(regions[blocks[at].path].parent) is outer]
         if above:
             first = above[-1]
             tops.add(outer if outer.parent else blocks[first].path)
     inside = _below(paths, tops)
 
     def trails(block: Block) -> bool:
-        return block.path in inside and (block.path.tag in ("td", "pre") or regions[block.path] in tops)
+        own = regions[block.path]
+        is_next_section = own.tag == region.tag == "section" and own.parent is region.parent
+        return block.path in inside and (block.path.tag in ("td", "pre") or own in tops or is_next_section)
 
     enclosed = (block for block in blocks[first : last + 1] if block.path in inside)
     return [*enclosed, *takewhile(trails, blocks[last + 1 :])]

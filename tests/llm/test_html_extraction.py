@@ -20,6 +20,8 @@ BODY = f"<p>{ONE}</p><p>{TWO}</p>"
 TEXT = f"{ONE} {TWO}"
 MENU = "<ul><li><a href=/>Home</a><li><a href=/news>All of the latest news, sorted by day.</a></ul>"
 RANT = "<p>First! Well, I must say, this is, frankly, not news. It rains, it floods, so what? Yawn, yawn.</p>" * 5
+POSTS = "".join(f"<div class=k><b>reader{at}</b><p>{TWO}</p></div>" for at in range(30))
+LISTED_POSTS = "".join(f"<li><p>{TWO}</p><div class=m>reader{at}, 3 May</div>" for at in range(8))
 
 LAYOUTS = {
     "semantic": (
@@ -44,6 +46,22 @@ LAYOUTS = {
     ),
     "numbered boxes": (f"<div class=c1><p>Cookies?</div><div class=c2>{BODY}</div><div class=c3>Bye.</div>", TEXT),
     "nested comments": (f"<article>{BODY}<article>{RANT}</article></article>", TEXT),
+    "unnamed thread": (
+        f"<div class=a><h2>Flood</h2>{BODY}</div><div class=b><h3>Said</h3>{POSTS}</div>",
+        f"Flood {TEXT}",
+    ),
+    "unnamed listed thread": (f"<div class=a>{BODY}</div><div class=b><ol>{LISTED_POSTS}</ol></div>", TEXT),
+    "labelled steps": (
+        f"<div class=a><h1>Flood</h1>{f'<div class=k><b>Step</b>{BODY}</div>' * 3}</div><div class=b>{ONE}</div>",
+        "Flood" + f" Step {TEXT}" * 3,
+    ),
+    "short last section": (
+        f"<main><h1>Flood</h1><section class=a>{BODY * 4}</section><section class=b><h2>End</h2><p>Dry.</section>"
+        "<div class=c>Buy boots!</div></main>",
+        f"Flood {' '.join([TEXT] * 4)} End Dry.",
+    ),
+    "boxed headline": (f"<div class=a><div class=b><h1>Flood</h1></div><div class=c>{BODY}", f"Flood {TEXT}"),
+    "boxed site name": (f"<div class=a><div class=b><h1><a href=/>Site</a></h1></div><div class=c>{BODY}", TEXT),
     "layout table": (
         f"<table><tr><td class=l>{MENU}<td class=m>{ONE}<br><br>{TWO}<tr><td class=f>Since 1999</table>",
         TEXT,
