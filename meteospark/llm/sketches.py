@@ -26,7 +26,7 @@ _ROUNDING = 1e-6
 
 @dataclass(frozen=True)
 class Sketches:
-    """Stored ``(vec_id, vector)`` rows in full and as sketches, and how far an angle between two sketches can be off."""
+    """Stored ``(vec_id, vector)`` rows in full and as sketches, and how far the angle of two sketches can be off."""
 
     full: DataFrame
     rows: DataFrame

@@ -10,6 +10,7 @@ import pytest
 
 from meteospark.llm import queries, queries_sql
 from meteospark.llm.url_filter import judge_urls
+from meteospark.scaling.partitions import is_shuffled
 from tests.comparison import assert_same_rows
 from tests.llm.helpers import folder_with, run_sql, sample_rows, table
 
@@ -62,6 +63,13 @@ def test_colliding_hash_prefixes_never_change_a_verdict(spark, configure, broadc
     assert judged.orderBy("page_id").select("rule", "verdict").collect() == expected
 
 
+def test_a_flood_of_one_row_is_judged_where_it_lies(spark):
+    pages = spark.range(0, 30_000, numPartitions=6).selectExpr("1L AS page_id", "'http://a.org/x' AS url")
+    judged = judge_urls(pages, table(spark, [("org", "/", "block")], **RULES))
+    assert not is_shuffled(judged)
+    assert judged.groupBy("rule", "verdict").count().collect() == [("org/", "block", 30_000)]
+
+
 def test_nulls_repeats_and_empty_tables(spark):
     pages = table(spark, [(1, "http://a.org/x"), (1, "http://a.org/x"), (None, "http://b.org"), (None, None)], **PAGES)
     broken = [(None, "/", "block"), ("org", None, "block"), ("", "", "block"), ("or", "g/", "block"), ("org", "/", "?")]
