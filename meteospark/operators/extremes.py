@@ -33,6 +33,14 @@ def windiest_observation(wide: DataFrame) -> DataFrame:
     return _highest(wide, "wind_speed")
 
 
+def record_readings(wide: DataFrame) -> DataFrame:
+    """Store the hottest and the windiest reading, so that their two analyses share one scan."""
+    reading = F.struct("ingest_seq", "city_name", "temperature", "wind_speed")
+    measures = F.col("temperature"), F.col("wind_speed")
+    records = (F.min_by(reading, F.when(is_number(measure), F.struct(-measure, "ingest_seq"))) for measure in measures)
+    return materialized(wide.agg(F.array(*records).alias("records")).select(F.inline("records")))
+
+
 def notable_readings(wide: DataFrame, max_temperature: float | None, max_wind_speed: float | None) -> DataFrame:
     """Store the spikes and the rows that hold either record, so that their three analyses share one scan."""
     at_record = (F.col("temperature") == F.lit(max_temperature)) | (F.col("wind_speed") == F.lit(max_wind_speed))

@@ -49,8 +49,8 @@ def report_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three single-value findings as the sentences that users read."""
     rows = _rows(spark, data_dir)
-    conditions = Tallies.of(rows).distinct_conditions()
-    return display.headlines(conditions, extremes.hottest_observation(rows), extremes.windiest_observation(rows))
+    conditions, records = Tallies.of(rows).distinct_conditions(), extremes.record_readings(rows)
+    return display.headlines(conditions, extremes.hottest_observation(records), extremes.windiest_observation(records))
 
 
 def filter_date_range(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meteospark import session
 from meteospark.operators.distributions import box_stats
+from meteospark.operators.extremes import hottest_observation, record_readings, windiest_observation
 from meteospark.operators.selection import DateRange, in_range, observation_day
 from meteospark.plans.loading import load_batch
 from meteospark.plans.reports import chart_datasets
@@ -122,6 +123,15 @@ def test_the_box_plot_scans_once_and_the_dashboard_three_times(spark, small_dir,
     assert reads.value == 3 * size
 
 
+def test_both_records_come_from_one_scan(spark, small_dir):
+    plain = read_wide(spark, small_dir)
+    wide, reads = counting_reads(plain)
+    records = record_readings(wide)
+    for analysis in (hottest_observation, windiest_observation):
+        assert analysis(records).collect() == analysis(plain).collect()
+    assert reads.value == plain.count()
+
+
 def test_a_large_lookup_reads_its_rows_once_and_splits_a_hot_key(spark, configure):
     tiny = ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes")
     configure({**NO_BROADCAST, **{f"spark.sql.adaptive.{name}": "10k" for name in tiny}})
