@@ -5,7 +5,8 @@ block stores every term's maximum. A query sums those maxima under its own weigh
 the blocks from the highest bound down, scores them through their forward index, and stops at the first bound below its
 k-th score. How much that saves depends on the data: much for sparse or well-ordered vectors, little for random ones.
 
-Each shard of documents meets each batch of queries in one task, which passes on only k rows per query.
+Each shard of documents meets each batch of queries in one task, which passes on only k rows per query. The queries
+of a task advance in step, each in its own order, so all that are due at a block score it in one matrix product.
 """
 
 from __future__ import annotations
@@ -23,9 +24,12 @@ from meteospark.llm.vectors import map_all_tiles, vectors_of
 from meteospark.session import materialized
 
 _LONG = np.iinfo(np.int64)
+_NO_MATCHES = np.empty((3, 0), np.int64)
 
 # Blocks are scored a few at first, and then in ever larger runs up to this many, to spread NumPy's cost per call.
 _LONGEST_RUN = 256
+_RUN_GROWTH = 16
+_QUERIES_AT_ONCE = 2048
 
 
 def top_k(
@@ -58,40 +62,55 @@ class BlockIndex:
     """Whole-numbered vectors in blocks, each with its forward index and term maxima."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, block_rows: int) -> None:
-        places = np.arange(-(-len(ids) // block_rows) * block_rows).reshape(-1, block_rows)
-        rows = np.argsort(ids)[np.minimum(places, len(ids) - 1)]
-        self._is_real, self._ids, self._forward = places < len(ids), ids[rows], vectors[rows]
-        self._maxima = np.hstack([self._forward.max(axis=1), -self._forward.min(axis=1)])
+        by_id, starts = np.argsort(ids), np.arange(0, len(ids), block_rows)
+        ids, vectors = ids[by_id], vectors[by_id]
+        self._ids, self._forward = np.split(ids, starts[1:]), np.split(vectors, starts[1:])
+        self._maxima = np.maximum.reduceat(np.hstack([vectors, -vectors]), starts)
         self.blocks_scored = 0
 
-    def search(self, query: np.ndarray, own_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of the k best vectors, best first."""
-        bounds = _as_longs(self._maxima @ np.maximum(np.concatenate([query, -query]), 0))
-        waiting = np.argsort(bounds)[::-1]
-        best_ids = best_scores = np.empty(0, np.int64)
-        bar, run = _LONG.min, 1
-        # A bound that only equals the k-th score may still hide a tie with a lower id.
-        while len(blocks := waiting[:run][bounds[waiting[:run]] >= bar]):
-            ids, scores = self._ids[blocks].ravel(), _as_longs(self._forward[blocks].reshape(-1, len(query)) @ query)
-            enters = (scores >= bar) & (ids != own_id) & self._is_real[blocks].ravel()
-            ids, scores = np.concatenate([best_ids, ids[enters]]), np.concatenate([best_scores, scores[enters]])
-            best = np.lexsort((ids, ~scores))[:k]
-            best_ids, best_scores = ids[best], scores[best]
-            bar = best_scores[-1] if len(best) == k else bar
-            waiting, run = waiting[run:], min(4 * run, _LONGEST_RUN)
-            self.blocks_scored += len(blocks)
-        return best_ids, best_scores
+    def search(self, queries: np.ndarray, own_ids: np.ndarray, k: int) -> np.ndarray:
+        """The k best matches of each query, best first, as three rows: its own id, the id found and the score."""
+        bounds = _as_longs(np.maximum(np.hstack([queries, -queries]), 0) @ self._maxima.T)
+        waiting, run, best = np.argsort(bounds)[:, ::-1], 1, _NO_MATCHES
+        kth_ids, kth_scores = np.full(len(queries), _LONG.max), np.full(len(queries), _LONG.min)
+        while (is_due := _due(bounds, waiting[:, :run], kth_scores)).any():
+            found = [best]
+            for block in np.flatnonzero(is_due.any(axis=1)):
+                asking = np.flatnonzero(is_due[block])
+                scores = _as_longs(queries[asking] @ self._forward[block].T)
+                row, place = divmod(np.flatnonzero(scores >= kth_scores[asking, None]), scores.shape[1])
+                query, ids, scores = matches = np.array([asking[row], self._ids[block][place], scores[row, place]])
+                found.append(matches[:, (scores > kth_scores[query]) | (ids <= kth_ids[query])])
+            best, ranks = _ranked(np.hstack(found), own_ids, k)
+            query, ids, scores = best[:, ranks == k]
+            kth_ids[query], kth_scores[query] = ids, scores
+            waiting, run = waiting[:, run:], min(_RUN_GROWTH * run, _LONGEST_RUN)
+            self.blocks_scored += np.count_nonzero(is_due)
+        return np.array([own_ids[best[0]], *best[1:]])
+
+
+def _due(bounds: np.ndarray, blocks: np.ndarray, kth_scores: np.ndarray) -> np.ndarray:
+    """Per block, which queries visit it next. A bound equal to the k-th score may hide a tie with a lower id."""
+    is_due = np.zeros(bounds.shape[::-1], bool)
+    np.put_along_axis(is_due.T, blocks, np.take_along_axis(bounds, blocks, axis=1) >= kth_scores[:, None], axis=1)
+    return is_due
+
+
+def _ranked(matches: np.ndarray, own_ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of rows of query numbers, ids and scores, each query's best k other than itself, and their ranks."""
+    query, ids, scores = matches = matches[:, matches[1] != own_ids[matches[0]]]
+    matches = matches[:, np.lexsort((ids, ~scores, query))]
+    ranks = np.arange(1, len(query) + 1) - np.searchsorted(matches[0], matches[0])
+    return matches[:, ranks <= k], ranks[ranks <= k]
 
 
 def _search_tile(k: int, scale: float, block_rows: int, queries: pa.Table, documents: pa.Table) -> pa.Table:
     width = width_of(queries["vector"], documents["vector"])
     asked, indexed = _whole_numbers(matrix(queries["vector"], width), matrix(documents["vector"], width), scale)
-    index = BlockIndex(documents["vec_id"].to_numpy(), indexed, block_rows)
-    found = [np.empty((3, 0), np.int64)]
-    for query_id, query in zip(queries["vec_id"].to_numpy(), asked):
-        ids, scores = index.search(query, query_id, k)
-        found.append([np.full_like(ids, query_id), ids, scores])
-    return pa.table(list(np.hstack(found)), names=["query_id", "vec_id", "score"])
+    index, own_ids = BlockIndex(documents["vec_id"].to_numpy(), indexed, block_rows), queries["vec_id"].to_numpy()
+    batches = (slice(start, start + _QUERIES_AT_ONCE) for start in range(0, len(asked), _QUERIES_AT_ONCE))
+    found = (index.search(asked[batch], own_ids[batch], k) for batch in batches)
+    return pa.table(list(np.hstack([_NO_MATCHES, *found])), names=["query_id", "vec_id", "score"])
 
 
 def _whole_numbers(asked: np.ndarray, indexed: np.ndarray, scale: float) -> list[np.ndarray]:

@@ -40,13 +40,23 @@ def test_most_blocks_are_skipped_when_neighbouring_documents_share_terms():
     chance, vectors = np.random.default_rng(1), np.zeros((4000, 200))
     for row, vector in enumerate(vectors):
         vector[row // 100 * 5 + np.arange(5)] = chance.integers(-20, 100, 5)
-    index = BlockIndex(np.arange(4000), vectors, 16)
-    for row in range(0, 4000, 100):
+    index, rows = BlockIndex(np.arange(4000), vectors, 16), np.arange(0, 4000, 100)
+    query_ids, ids, _ = index.search(vectors[rows], rows, 5)
+    for row in rows:
         expected = sorted((-score, other) for other, score in enumerate(vectors @ vectors[row]) if other != row)
-        assert index.search(vectors[row], row, 5)[0].tolist() == [other for _, other in expected[:5]]
+        assert ids[query_ids == row].tolist() == [other for _, other in expected[:5]]
     assert index.blocks_scored < 0.05 * 40 * 250
 
 
+def test_more_queries_than_a_task_takes_at_once(spark):
+    whole = np.random.default_rng(2).integers(-3, 4, (2500, 6))
+    scores = (whole @ whole.T).astype(float)
+    np.fill_diagonal(scores, -np.inf)
+    rows = embeddings(spark, enumerate((whole / 256).tolist()))
+    found = top_k(rows, rows).toArrow().sort_by([("query_id", "ascending"), ("rank", "ascending")])
+    assert found["vec_id"].to_pylist() == np.argsort(-scores, kind="stable")[:, :5].ravel().tolist()
+
+
 def test_unusable_vectors_repeats_and_empty_tables(spark):
     usable = {0: [1.0, -0.001], 1: [0.5], 2: [], 3: [0.0, 0.25, 9.0]}
     unusable = [(4, None), (5, [1.0, None]), (6, [math.nan, 1.0]), (7, [-math.inf, 1.0]), (None, [1.0, 1.0])]
