@@ -28,7 +28,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group whose SimHash fingerprints (of 4-word shingles) are linked within 4 bits.
 
-    Null and blank texts form one group. A repeated row stays once, and rows without an id go.
+    Null and blank texts form one group. A repeated row stays once, and a null id counts as the highest.
     """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 

@@ -20,6 +20,7 @@ from meteospark.session import materialized
 HASH_SEED = 42
 
 _SHINGLES_AT_ONCE = 1 << 15
+_LAST_ID = 2**63 - 1
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
@@ -28,9 +29,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
     A-Z are lower-cased and words end at ASCII white space. A bit is set if it is set in the XXH64 of over half of
     the shingles, repeats included. A text with too few words is one shingle; a null or blank one has fingerprint 0.
     """
-    if shingle_words < 1:
-        raise ValueError("a shingle needs at least one word")
-    return map_slices(texts_of(docs), partial(_fingerprint_slice, shingle_words), "doc_id long, fingerprint long")
+    return _fingerprinted(texts_of(docs), shingle_words)
 
 
 def duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -43,9 +42,8 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int
     but names no group, other columns are ignored, and an empty table gives no rows.
     """
     prints = materialized(fingerprints(docs, shingle_words))
-    leaves = materialized(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    leaves = materialized(with_component(leaves, "fingerprint", spanning_links(leaves, max_distance)))
-    names = leaves.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    leaves = materialized(_linked_leaves(prints, F.col("doc_id"), max_distance))
+    names = leaves.groupBy("component").agg(F.min("first").alias("component_id"))
     named = lookup(leaves, names, "component").select("fingerprint", "component_id")
     return lookup(prints, named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
@@ -53,18 +51,37 @@ def duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance: int
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """The document with the lowest id of each group, with all its columns.
 
-    Of rows that share an id, the one whose text sorts first stands for them. Rows without an id are dropped.
+    Exactly one row of every group stays. Rows are told apart by id and text together, so unrelated texts under one id
+    all stay, and a repeated row stays once. A null id counts as the highest, and a hash of the text settles a tie
+    between equal ids. Null and blank texts form one group, and an empty table gives no rows.
     """
-    groups = duplicate_groups(docs, shingle_words, max_distance)
-    keepers = materialized(groups.where("doc_id = component_id").select("doc_id"))
-    rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row")).join(keepers, "doc_id", "left_semi")
-    turn = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("doc_id")
+    digest, text = F.xxhash64("text").alias("digest"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    prints = materialized(_fingerprinted(docs.select(doc_id, digest, text), shingle_words))
+    leaves = _linked_leaves(prints, F.struct("doc_id", "digest"), max_distance)
+    keepers = materialized(leaves.groupBy("component").agg(F.min("first").alias("first")).select("first.*"))
+    rows = docs.select(doc_id, digest, F.struct("*").alias("row")).join(keepers, keepers.columns, "left_semi")
+    turn = F.row_number().over(Window.partitionBy(*keepers.columns).orderBy("row.text"))
     return rows.withColumn("turn", turn).where("turn = 1").select("row.*")
 
 
+def _linked_leaves(prints: DataFrame, identity: Column, max_distance: int) -> DataFrame:
+    """Each distinct ``fingerprint`` with its ``component`` and, as ``first``, the lowest identity that has it."""
+    leaves = materialized(prints.groupBy("fingerprint").agg(F.min(identity).alias("first")))
+    return with_component(leaves, "fingerprint", spanning_links(leaves, max_distance))
+
+
+def _fingerprinted(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """The rows with a ``fingerprint`` in place of their ``text``."""
+    if shingle_words < 1:
+        raise ValueError("a shingle needs at least one word")
+    schema = f"{texts.drop('text').schema.toDDL()}, fingerprint long"
+    return map_slices(texts, partial(_fingerprint_slice, shingle_words), schema)
+
+
 def _fingerprint_slice(shingle_words: int, docs: pa.RecordBatch) -> pa.RecordBatch:
     prints = b"".join(_fingerprint(text, shingle_words) for text in docs["text"].cast(pa.large_binary()).to_pylist())
-    return pa.record_batch({"doc_id": docs["doc_id"], "fingerprint": np.frombuffer(prints, np.int64)})
+    return docs.drop_columns("text").append_column("fingerprint", pa.array(np.frombuffer(prints, np.int64)))
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:

@@ -43,7 +43,7 @@ def test_odd_and_empty_tables_run_through(spark, tmp_path_factory):
     # The password is made up for the test.
     rows = [*enumerate(ODD_TEXTS), (4, "x"), (None, "no id"), (50, "word " * 50_000 + "password: letmein")]
     odd = folder_with(tmp_path_factory.mktemp("odd"), documents=documents(spark, rows), labels=labels)
-    expected = {0: "", **dict(rows[4 : len(ODD_TEXTS)]), 50: "word " * 50_000 + "password: <SECRET>"}
+    expected = {0: "", **dict(rows[4 : len(ODD_TEXTS)]), None: "no id", 50: "word " * 50_000 + "password: <SECRET>"}
     # The long runs of a and b in this text are hexadecimal digits.
     expected[10] = "<SECRET> <SECRET>" + "!" * 257
     assert packed_texts(corpus_pipeline.run(spark, odd)) == expected

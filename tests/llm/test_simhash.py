@@ -65,6 +65,12 @@ def test_a_dense_cluster_yields_a_forest_and_not_all_pairs(spark):
     assert lowest_reachable(links) == dict.fromkeys(range(2048), 0)
 
 
+def test_every_group_keeps_one_row_when_different_texts_share_an_id(spark):
+    docs = documents(spark, [(1, "Fog"), (2, "fog"), (2, "hail"), (3, "Hail"), (4, "rain"), (4, "RAIN"), (4, "snow")])
+    kept = simhash.drop_near_duplicates(docs).collect()
+    assert sorted((row.doc_id, row.text.lower()) for row in kept) == [(1, "fog"), (2, "hail"), (4, "rain"), (4, "snow")]
+
+
 def test_nulls_repeats_and_empty_tables(spark):
     docs = documents(spark, [(3, None), (4, " "), (2, "A b"), (2, "A b"), (5, "a  B"), (None, "a b"), (None, "alone")])
     groups = defaultdict(list)
@@ -73,5 +79,6 @@ def test_nulls_repeats_and_empty_tables(spark):
     assert groups == {3: [3, 4], 2: [None, 2, 2, 5], None: [None]}
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(kept.select("doc_id", "text", "row").collect()) == [(2, "A b", "extra"), (3, None, "extra")]
+    expected = [(None, "alone", "extra"), (2, "A b", "extra"), (3, None, "extra")]
+    assert kept.orderBy("doc_id").select("doc_id", "text", "row").collect() == expected
     assert simhash.drop_near_duplicates(documents(spark, [])).collect() == []
