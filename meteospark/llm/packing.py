@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import json
 import math
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
@@ -30,6 +32,15 @@ from meteospark.llm.words import scrambled
 # The documents that one term draws to a shard fill at most about one part in so many of it.
 _PARTS_PER_SHARD = 8
 
+_WORDS_PER_TEXT = 8
+
+# How byte-level vocabularies spell bytes: the invisible ones move, in order, to the code points from 256 on.
+_INVISIBLE = [*range(33), *range(127, 161), 173]
+_SPELLING = [256 + _INVISIBLE.index(code) if code in _INVISIBLE else code for code in range(256)]
+
+# In that spelling, a space after what may be the end of an ASCII or Latin-1 letter.
+_ACROSS_WORDS = re.compile("(?:[A-Za-z]|Ã.|^[^Ġ])Ġ")
+
 _ROUTED = "shard long, doc_id long, ids binary, terms binary, counts binary"
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -98,11 +109,39 @@ def _tokenizer(definition: str) -> WordMemo:
     tokenizer.no_padding()
     encode = partial(tokenizer.encode, add_special_tokens=False)
 
-    def encode_plain(words: list[str]) -> pa.ListArray:
+    def encode_split(words: list[str]) -> pa.ListArray:
         joined = encode("".join(words))
         return pa.ListArray.from_arrays(np.searchsorted(joined.word_ids, np.arange(len(words) + 1)), joined.ids)
 
-    return WordMemo(lambda text: encode(text).ids, encode_plain if works_wordwise(json.loads(definition)) else None)
+    parsed = json.loads(definition)
+    encode_plain = _unsplit_encoder(tokenizer) if _stops_at_spaces(parsed["model"]) else encode_split
+    return WordMemo(lambda text: encode(text).ids, encode_plain if works_wordwise(parsed) else None)
+
+
+def _stops_at_spaces(model: dict) -> bool:
+    """Whether a model is plain byte-level BPE with no token that reaches from a Latin letter into a space."""
+    options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    return (
+        "merges" in model
+        and not any(map(model.get, options))
+        and all(chr(code).translate(_SPELLING) in model["vocab"] for code in range(256))
+        and not any(map(_ACROSS_WORDS.search, model["vocab"]))
+    )
+
+
+def _unsplit_encoder(tokenizer: Tokenizer) -> Callable[[list[str]], pa.ListArray]:
+    """Encode plain words with the bare model, which spares the library's splitting and tracking of offsets."""
+    tokenize, vocabulary, space = tokenizer.model.tokenize, tokenizer.get_vocab(), " ".translate(_SPELLING)
+    opens_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    opens_word[[number for token, number in vocabulary.items() if token.startswith(space)]] = True
+
+    def encode(words: list[str]) -> pa.ListArray:
+        texts = ("".join(words[at : at + _WORDS_PER_TEXT]) for at in range(0, len(words), _WORDS_PER_TEXT))
+        spelled = (text.encode().decode("latin-1").translate(_SPELLING) for text in texts)
+        ids = np.array([token.id for text in spelled for token in tokenize(text)], TOKEN_ID)
+        return pa.ListArray.from_arrays(np.append(np.flatnonzero(opens_word[ids]), len(ids)), ids)
+
+    return encode
 
 
 def _route(job: _Job, definition: str, docs: pa.RecordBatch) -> pa.RecordBatch:
