@@ -12,16 +12,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from meteospark.llm.arrays import pack, unpack
+from meteospark.llm.words import hash_rows
 
 TOKEN_ID = np.dtype("<u4")
 
 # A vocabulary travels to every executor, so its size is checked.
 MAX_VOCABULARY_BYTES = 64 << 20
 
-# What a Python worker may spend on remembered words, and what one costs besides its bytes and ids.
-_MEMO_BYTES = 96 << 20
-_ENTRY_BYTES = 110
-
 # A space and letters of ASCII or Latin-1, as a pattern over UTF-8 bytes.
 _PLAIN_WORD = r"^ (?:[A-Za-z]|\xC3[^\x97\xB7])+$"
 _WORDS_AT_ONCE = 512
@@ -86,14 +83,22 @@ class WordMemo:
 
     ``encode_text`` takes any stretch of text. ``encode_plain`` takes many plain words at once, sorted: each is a space
     and Latin letters, which no splitting rule cuts further. Without it, texts are not cut into words at all.
+
+    Known words and their ids are two columns of at most about ``max_bytes``. A word's hash picks one of
+    ``2 ** slot_bits`` slots, which names the row of the last word that went there. The bytes are always compared,
+    so a collision costs time and never changes an id.
     """
 
     def __init__(
-        self, encode_text: Callable[[str], list[int]], encode_plain: Callable[[list[str]], pa.ListArray] | None
+        self,
+        encode_text: Callable[[str], list[int]],
+        encode_plain: Callable[[list[str]], pa.ListArray] | None,
+        max_bytes: int = 40 << 20,
+        slot_bits: int = 22,
     ) -> None:
         self._encode_text, self._encode_plain = encode_text, encode_plain
-        self._known: dict[bytes, bytes] = {}
-        self._spent = 0
+        self._max_bytes, self._slot_bits = max_bytes, slot_bits
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's offset in it."""
@@ -105,24 +110,38 @@ class WordMemo:
         ids, word_offsets = unpack(self._ids_of(words.dictionary).take(words.indices), TOKEN_ID)
         return ids, word_offsets[np.searchsorted(cuts, offsets)]
 
+    def _forget(self) -> None:
+        self._slots = np.zeros(2**self._slot_bits, np.int32)
+        self._words = self._ids = pa.array([b""], pa.binary())
+
     def _ids_of(self, words: pa.Array) -> pa.Array:
-        if self._spent > _MEMO_BYTES:
-            self._known, self._spent = {}, 0
-        found = pa.array(list(map(self._known.get, _listed(words))), pa.binary())
-        new = words.filter(found.is_null())
-        is_plain = pc.and_(pc.match_substring_regex(new, _PLAIN_WORD), self._encode_plain is not None)
-        plain, others = new.filter(is_plain).sort(), new.filter(pc.invert(is_plain))
-        for start in range(0, len(plain), _WORDS_AT_ONCE):
-            some = plain.slice(start, _WORDS_AT_ONCE)
-            self._remember(some, self._encode_plain(_listed(some.cast(pa.string()))))
-        self._remember(others, id_lists(self._encode_text(word.decode(errors="replace")) for word in _listed(others)))
-        learned = pa.array(list(map(self._known.get, _listed(new))), pa.binary())
-        return pc.replace_with_mask(found, found.is_null(), learned)
-
-    def _remember(self, words: pa.Array, ids: pa.ListArray) -> None:
-        packed = pack(ids.values.to_numpy().astype(TOKEN_ID), ids.offsets.to_numpy())
-        self._known.update(zip(_listed(words), _listed(packed), strict=True))
-        self._spent += _ENTRY_BYTES * len(words) + words.nbytes + packed.nbytes
+        """The packed ids of distinct words."""
+        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
+            self._forget()
+        slots = (hash_rows(*unpack(words)) >> np.uint64(64 - self._slot_bits)).view(np.int64)
+        rows = self._slots[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(rows), words))
+        if len(new):
+            self._slots[slots[new]] = rows[new] = self._learn(words.take(new))
+        return self._ids.take(rows)
+
+    def _learn(self, words: pa.Array) -> np.ndarray:
+        """Encode and append words, and return the row of each."""
+        is_plain = np.asarray(pc.match_substring_regex(words, _PLAIN_WORD)) & (self._encode_plain is not None)
+        in_order = pc.sort_indices(words).to_numpy()
+        plain, others = in_order[is_plain[in_order]], in_order[~is_plain[in_order]]
+        spelled = _listed(words.take(plain).cast(pa.string()))
+        ids = [self._encode_plain(spelled[at : at + _WORDS_AT_ONCE]) for at in range(0, len(plain), _WORDS_AT_ONCE)]
+        ids.append(id_lists(self._encode_text(word.decode(errors="replace")) for word in _listed(words.take(others))))
+
+        order, rows = np.concatenate([plain, others]), np.empty(len(words), np.int32)
+        rows[order] = len(self._words) + np.arange(len(words))
+        packed = (pack(some.values.to_numpy().astype(TOKEN_ID), some.offsets.to_numpy()) for some in ids)
+        self._words, self._ids = (
+            pa.concat_arrays([self._words, words.take(order)]),
+            pa.concat_arrays([self._ids, *packed]),
+        )
+        return rows
 
 
 def id_lists(ids: Iterable[list[int]]) -> pa.ListArray:

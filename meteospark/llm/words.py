@@ -38,16 +38,24 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     opens[offsets], closes[offsets] = inside[offsets], follows[offsets]
     starts = np.flatnonzero(opens)
     lengths = np.flatnonzero(closes) - starts
+    return Words(starts, lengths, _hash_spans(folded, starts, lengths))
 
-    # Words are read eight bytes at a time, and most are done after the first eight.
-    eights = np.ndarray(len(data) + 1, "<u8", folded, strides=(1,))
+
+def hash_rows(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A hash of the bytes between each two offsets."""
+    return _hash_spans(data.tobytes() + bytes(8), offsets[:-1], np.diff(offsets))
+
+
+def _hash_spans(padded: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Spans are read eight bytes at a time, and most are done after the first eight. Eight spare bytes must follow."""
+    eights = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
     hashes = scrambled(eights[starts] & _LOW_BYTES[np.minimum(lengths, 8)])
     longer = np.flatnonzero(lengths > 8)
     counts = (lengths[longer] - 1) // 8
     word, skip = np.repeat(longer, counts), 8 * ranges(1, counts)
     further = eights[starts[word] + skip] & _LOW_BYTES[np.minimum(lengths[word] - skip, 8)]
     hashes[longer] += np.add.reduceat(scrambled(further + skip.astype(np.uint64) * _GOLDEN), offsets_of(counts)[:-1])
-    return Words(starts, lengths, hashes)
+    return hashes
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
