@@ -35,15 +35,19 @@ _FURNITURE_ROLES = frozenset(
     "alert alertdialog complementary contentinfo dialog form menu menubar navigation search status toolbar".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
-    "comments consent cookie cookies copyright crumbs disclaimer discussion disqus foot footer gdpr login menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply respond "
-    "share sharing sidebar signup social sponsor sponsored subscribe teaser toolbar trending widget".split()
+    "ad ads adsbygoogle adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
+    "comment commentlist comments consent cookie cookies copyright crumbs disclaimer discussion disqus foot footer "
+    "gdpr login menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related "
+    "replies reply respond share sharing sidebar signup social sponsor sponsored subscribe teaser toolbar trending "
+    "widget".split()
 )
+# Together, these also name boxes around the article, such as "content-sidebar-wrap".
+_LAYOUT_WORDS = frozenset("ads aside footer menu nav navbar navigation sidebar".split())
+_WRAPPER_WORDS = frozenset("content layout page template".split())
 _HEADER_WORDS = frozenset("header masthead topbar".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 # A name such as "has-sidebar" or "tag-cookies" tells about its element without saying what it is.
-_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+_DESCRIBING_WORDS = frozenset("category closed disabled enabled has no open tag with without".split())
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -84,13 +88,17 @@ class _Element:
     classes: str = ""
     inner_blocks: int = 0
     chars: int = 0
+    unmarked_chars: int = 0
     is_article: bool = False
     is_main: bool = False
     is_unseen: bool = False
     is_furniture: bool = False
+    is_doubtful: bool = False
     in_link: bool = False
     in_article: bool = False
+    holds_headline: bool = False
     holds_article: bool = False
+    holds_unmarked_article: bool = False
 
 
 def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
@@ -124,13 +132,29 @@ def _paths(elements: list[_Element]) -> dict[_Element, TagPath]:
 
 
 def _settle_furniture(elements: list[_Element]) -> None:
-    """Pass the furniture mark down. It is void on a wrapper, which holds the headline and most of the page."""
+    """Pass the furniture mark down. It is void on a wrapper, which holds the headline and most of the page.
+
+    A doubtful mark is also void if the page's only articles and headlines lie under marks, and this one covers some
+    of them and more text than is left unmarked.
+    """
     for element in reversed(elements[1:]):
-        element.parent.chars += element.chars
-        element.parent.holds_article |= element.holds_article
+        parent = element.parent
+        parent.chars += element.chars
+        parent.holds_headline |= element.holds_headline
+        parent.holds_article |= element.holds_article
+        if not element.is_furniture:
+            parent.unmarked_chars += element.unmarked_chars
+            parent.holds_unmarked_article |= element.holds_unmarked_article
+    page = elements[0]
+    lacks_article = not page.holds_unmarked_article
     for element in elements[1:]:
-        is_wrapper = element.holds_article and 2 * element.chars > elements[0].chars
-        element.is_furniture = element.parent.is_furniture or (element.is_furniture and not is_wrapper)
+        if element.parent.is_furniture:
+            element.is_furniture = True
+        elif element.is_furniture:
+            hides_article = lacks_article and element.holds_article and element.chars > page.unmarked_chars
+            if (element.holds_headline and 2 * element.chars > page.chars) or (element.is_doubtful and hides_article):
+                element.is_furniture = False
+                lacks_article &= not element.holds_unmarked_article
 
 
 class _Reader(HTMLParser):
@@ -148,6 +172,7 @@ class _Reader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._current.is_unseen:
             self._current.chars += len(data.strip())
+            self._current.unmarked_chars = self._current.chars
             self.runs.append((self._block_number, self._current, data))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -197,11 +222,18 @@ class _Reader(HTMLParser):
         # An article within another is a comment on it.
         element.is_article, element.is_main = is_article and not self._open["article"], "main" in (tag, role)
         element.in_link = parent.in_link or (tag == "a" and "href" in attrs)
-        element.in_article = parent.in_article or is_article or element.is_main
+        is_named_article = tag in _BOXES and not _ARTICLE_WORDS.isdisjoint(words)
+        element.in_article = parent.in_article or is_article or is_named_article or element.is_main
         element.is_unseen = parent.is_unseen or is_hidden or is_page_header or tag in _NOT_TEXT
-        is_marked = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or bool(_FURNITURE_WORDS & words)
-        element.is_furniture = (is_marked and not element.is_main) or (tag == "article" and not element.is_article)
-        element.holds_article = (element.is_main or tag == "h1") and not element.is_unseen
+        is_declared, marks = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES, _FURNITURE_WORDS & words
+        is_comment = tag == "article" and not element.is_article
+        element.is_furniture = ((is_declared or bool(marks)) and not element.is_main) or is_comment
+        names_layout = marks <= _LAYOUT_WORDS and not _WRAPPER_WORDS.isdisjoint(words)
+        element.is_doubtful = not marks if tag == "form" else names_layout and not (is_declared or is_comment)
+        if not element.is_unseen:
+            element.holds_headline = element.is_main or tag == "h1"
+            element.holds_article = element.holds_headline or element.is_article
+            element.holds_unmarked_article = element.holds_article or tag == "h2"
         if tag in _BLOCKS:
             parent.block.inner_blocks += 1
             element.block = element
@@ -209,8 +241,13 @@ class _Reader(HTMLParser):
 
 
 def _name_words(tag: str, attrs: dict[str, str]) -> set[str]:
-    """The words in an element's classes and id. A heading's id only repeats its text, and code is coloured by class."""
+    """The words in an element's classes and id, and in a box's item property or one-word label.
+
+    A heading's id only repeats its text, and code is coloured by class.
+    """
     names = attrs.get("class", "").split() + ([] if tag in HEADINGS else attrs.get("id", "").split())
+    if tag in _BOXES:
+        names += filter(str.isalpha, (attrs.get("itemprop", ""), attrs.get("aria-label", "")))
     named = [{word.lower() for word in _NAME_WORDS.findall(name)} for name in names]
     words = set().union(*(words for words in named if _DESCRIBING_WORDS.isdisjoint(words)))
     return set() if words & {"hljs", "token"} else words

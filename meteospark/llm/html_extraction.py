@@ -17,7 +17,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from functools import partial
-from itertools import takewhile
+from itertools import pairwise, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,6 +39,12 @@ _TITLES = frozenset({"h1", "h2", "h3"})
 _BYLINE = re.compile(r".{0,59}[^.!?…。！？]")
 _POST_WEIGHT = 0.5
 
+# Headings that announce a thread in English, German, French or Spanish, with or without a count.
+_THREAD_TITLE = re.compile(
+    r"(?i)(\d+ )?(reader'?s?'? |user |leser)?(comments|replies|kommentare|commentaires|comentarios)( ?\(\d+\))?:?"
+    r"|\d+ (responses|thoughts|comments|replies)( (to|on) [\"“].*)?"
+)
+
 # A path with more link text than this is a menu.
 _MENU_LINK_SHARE = 0.7
 
@@ -60,6 +66,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The main text of one page."""
     blocks, paths = read_blocks(html)
+    blocks = _without_titled_threads(blocks, paths)
     by_path = defaultdict(list)
     for block in blocks:
         by_path[block.path].append(block)
@@ -89,6 +96,42 @@ def _extract_slice(threshold: float, pages: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch({"page_id": pages["page_id"], "url": pages["url"], "text": texts})
 
 
+def _without_titled_threads(blocks: list[Block], paths: list[TagPath]) -> list[Block]:
+    """Leave out each heading that announces comments, with the repeated boxes that follow it.
+
+    Such a heading stays if plain paragraphs follow, or paths that the page has used before: it is then a subject.
+    """
+    subheadings = (at for at, block in enumerate(blocks) if block.path.tag in HEADINGS and block.path.tag != "h1")
+    titles = [at for at in subheadings if _THREAD_TITLE.fullmatch(blocks[at].text)]
+    if not titles:
+        return blocks
+    post_of, first_use, dropped = _repeated_boxes(paths), {}, set()
+    for at, block in enumerate(blocks):
+        first_use.setdefault(block.path, at)
+
+    def is_in_thread(title: int, at: int) -> bool:
+        heading, path = blocks[title].path, blocks[at].path
+        ends_section = path.tag in HEADINGS and path.tag <= heading.tag
+        return post_of[path] not in (None, post_of[heading]) and first_use[path] > title and not ends_section
+
+    for title, next_title in pairwise([*titles, len(blocks)]):
+        if thread := list(takewhile(partial(is_in_thread, title), range(title + 1, next_title))):
+            dropped.update([title, *thread])
+    return [block for at, block in enumerate(blocks) if at not in dropped]
+
+
+def _repeated_boxes(paths: list[TagPath]) -> dict[TagPath, TagPath | None]:
+    """For each path, the innermost possible post around it that has siblings with its tag."""
+    siblings, found = Counter(), {}
+    for path in paths:
+        if path.tag in _POST_TAGS or path.is_article:
+            siblings[path.parent, path.tag] += path.elements
+    for path in paths:
+        repeats = path.parent and siblings[path.parent, path.tag] > max(path.parent.elements, 1)
+        found[path] = path if repeats else found.get(path.parent)
+    return found
+
+
 def _is_menu(blocks: list[Block]) -> bool:
     return sum(len(block.text) * (block.link_share - _MENU_LINK_SHARE) for block in blocks) > 0
 
@@ -157,7 +200,10 @@ def _with_enclosed(
             # A headline may have a box of its own. One that is a link names the site.
             plain = (at for at in range(first) if blocks[at].path.tag == "h1" and not blocks[at].link_share)
             above = [at for at in plain if regions.get(regions[blocks[at].path].parent) is outer]
-        if above:
+        headlines = (at for at in range(first) if blocks[at].path.tag == "h1")
+        if within := [at for at in headlines if regions.get(regions[blocks[at].path].parent) is region]:
+            first = within[-1]
+        elif above:
             first = above[-1]
             tops.add(outer if outer.parent else blocks[first].path)
     inside = _below(paths, tops)

@@ -51,6 +51,56 @@ LAYOUTS = {
         f"Flood {TEXT}",
     ),
     "unnamed listed thread": (f"<div class=a>{BODY}</div><div class=b><ol>{LISTED_POSTS}</ol></div>", TEXT),
+    "titled thread in the article": (
+        f"<article><h1>Flood</h1>{BODY}<div class=b><h3>30 Comments</h3>{POSTS}</div></article>",
+        f"Flood {TEXT}",
+    ),
+    "titled list in the article": (f"<article>{BODY}<h2>Kommentare (8)</h2><ol>{LISTED_POSTS}</ol></article>", TEXT),
+    "titled thread in a last section": (
+        f"<article><section>{BODY}</section><section><h2>Reader comments</h2>{POSTS}</section></article>",
+        TEXT,
+    ),
+    "titled nameless posts": (
+        f"<article>{BODY}<div><h3>Comments</h3>{f'<div><p>reader</p>{RANT}</div>' * 3}</div></article>",
+        TEXT,
+    ),
+    "titled thread of articles": (
+        f"<div class=a><h1>Flood</h1>{BODY}</div><section><h2>Comments</h2>{f'<article>{RANT}</article>' * 9}",
+        f"Flood {TEXT}",
+    ),
+    "labels and item properties": (
+        f"<article>{BODY}<div aria-label=Advertisement>Buy.</div><div itemprop=comment>{RANT}</div>"
+        f"<section aria-label='Social costs'>{BODY}</section></article>",
+        f"{TEXT} {TEXT}",
+    ),
+    "state in a class": (f"<article class='post comments-open'>{BODY}</article><footer>Bye.</footer>", TEXT),
+    "wrapper named for its sidebar": (
+        f"<div class=content-sidebar-wrap><article>{BODY}</article><div class=sidebar>{RANT}</div></div><p>Imprint",
+        TEXT,
+    ),
+    "wrapper outweighed by comments": (
+        f"<div class=layout-sidebar><h1>Flood</h1>{BODY}</div><div class=comments><article>{RANT}</article></div>",
+        f"Flood {TEXT}",
+    ),
+    "teaser in a sidebar": (f"<div class=sidebar><article>{RANT}</article></div><article><p>Of</article>", "Of"),
+    "teaser in a wrapped sidebar": (
+        f"<div class=page-sidebar><div class=sidebar-content><article>{RANT}</article></div><article>{BODY}",
+        TEXT,
+    ),
+    "teaser beside a plain box": (f"<div class=sidebar><article>{RANT}</article></div><div class=c>{BODY}", TEXT),
+    "teaser beside a titled box": (
+        f"<div class=sidebar-content><article>{RANT}</article></div><div class=c><h2>Flood</h2>{BODY}",
+        f"Flood {TEXT}",
+    ),
+    "article in a form": (f"<form><div>{MENU}</div><article>{BODY}</article></form>", TEXT),
+    "comments as a subject": (
+        f"<article><section><h2>Comments</h2>{BODY}</section><section><h2>Loops</h2>{BODY}</section></article>",
+        f"Comments {TEXT} Loops {TEXT}",
+    ),
+    "header of a named article": (
+        f"<header><h1>Site</h1></header><div class=post><header><h1>Flood</h1></header>{BODY}</div><div>Imprint</div>",
+        f"Flood {TEXT}",
+    ),
     "labelled steps": (
         f"<div class=a><h1>Flood</h1>{f'<div class=k><b>Step</b>{BODY}</div>' * 3}</div><div class=b>{ONE}</div>",
         "Flood" + f" Step {TEXT}" * 3,
