@@ -12,6 +12,7 @@ vectors decide the doubtful pairs before each audit.
 
 from __future__ import annotations
 
+import math
 import warnings
 from dataclasses import dataclass, replace
 from functools import partial
@@ -64,6 +65,12 @@ class Descent:
         sizes = (self.neighbours << (links // self.neighbours).bit_length() for links in range(self.max_neighbours + 1))
         return [min(size, self.max_neighbours) for size in sizes]
 
+    @property
+    def seed_sizes(self) -> list[int]:
+        """What one tree adds to a list, by its number of links: those, and its share of twice the first length."""
+        share = math.ceil(2 * self.neighbours / self.trees)
+        return [min(links + share, size) for links, size in enumerate(self.list_sizes)]
+
     @property
     def is_link(self) -> Column:
         """Whether an entry's cosine reaches the threshold."""
@@ -115,13 +122,17 @@ def _descended(nodes: DataFrame, graph: DataFrame, descent: Descent) -> DataFram
 
 
 def _planted(nodes: DataFrame, descent: Descent, attempt: int) -> DataFrame:
-    """Proposals from the leaves of new trees. Sorting by their codes spreads even one dense cluster over many tasks."""
+    """Proposals from the leaves of new trees. Sorting by their codes spreads even one dense cluster over many tasks.
+
+    A vector is in one leaf per tree, so its proposals are few and can go straight to the task that merges its list.
+    """
     code_of = partial(_tree_codes, descent.trees << attempt, attempt)
     schema = f"vec_id long, vector {dict(nodes.dtypes)['vector']}, codes array<long>"
     coded = map_slices(nodes.select("vec_id", "vector"), code_of, schema, "vector")
     order = ("code", F.xxhash64("code", "vec_id"))
     ordered = coded.select("vec_id", "vector", F.explode("codes").alias("code")).repartitionByRange(*order)
-    return map_batches(ordered.sortWithinPartitions(*order), partial(map, partial(_in_leaves, descent)), _PROPOSALS)
+    found = map_batches(ordered.sortWithinPartitions(*order), partial(map, partial(_in_leaves, descent)), _PROPOSALS)
+    return found.repartition("vec_id")
 
 
 def _introduced(nodes: DataFrame, graph: DataFrame, descent: Descent) -> DataFrame:
@@ -182,18 +193,22 @@ def _in_leaves(descent: Descent, rows: pa.RecordBatch) -> pa.RecordBatch:
         else:
             middle = np.searchsorted(codes, codes[end - 1] >> bit << bit) if bit >= 0 else (start + end) // 2
             waiting += [(middle, end), (start, middle)]
-    return _proposals(descent, rows, np.array(cuts), np.full(len(rows), -np.inf), np.ones(len(rows), bool))
+    bars, is_new = np.full(len(rows), -np.inf), np.ones(len(rows), bool)
+    return _proposals(descent, descent.seed_sizes, rows, np.array(cuts), bars, is_new)
 
 
 def _among_guests(descent: Descent, rows: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:
     bars, is_new = rows["bar"].fill_null(-np.inf).to_numpy(), rows["is_new"].to_numpy(zero_copy_only=False)
-    return _proposals(descent, rows, offsets, bars, is_new)
+    return _proposals(descent, descent.list_sizes, rows, offsets, bars, is_new)
 
 
 def _proposals(
-    descent: Descent, rows: pa.RecordBatch, offsets: np.ndarray, bars: np.ndarray, is_new: np.ndarray
+    descent: Descent, rooms: list[int], rows: pa.RecordBatch, offsets: np.ndarray, bars: np.ndarray, is_new: np.ndarray
 ) -> pa.RecordBatch:
-    """For each row, at most a list's worth of the others in its group that beat its bar and that it has not met yet."""
+    """For each row, the closest others in its group that beat its bar and that it has not met yet.
+
+    ``rooms`` says how many at most, by the number of links among them.
+    """
     ids, units, sizes = rows["vec_id"].to_numpy(), unit_rows(rows["vector"]), np.diff(offsets)
     found = [(ids[:0], ids[:0], np.empty(0, np.float32))]
     for size in np.unique(sizes):
@@ -202,7 +217,7 @@ def _proposals(
         cosine[np.eye(size, dtype=bool) | ~(is_new[members][:, :, None] | is_new[members][:, None, :])] = -np.inf
         order = np.argsort(-cosine)[:, :, : descent.max_neighbours]
         best = np.take_along_axis(cosine, order, axis=2)
-        room = np.array(descent.list_sizes)[(best >= descent.threshold).sum(axis=2, keepdims=True)]
+        room = np.array(rooms)[(best >= descent.threshold).sum(axis=2, keepdims=True)]
         group, member, _ = chosen = np.nonzero((np.arange(best.shape[2]) < room) & (best > bars[members][:, :, None]))
         found.append((ids[members[group, member]], ids[members[group, order[chosen]]], best[chosen]))
     return pa.record_batch([np.concatenate(column) for column in zip(*found)], names=["vec_id", "other", "cosine"])
