@@ -17,6 +17,9 @@ WIDE_RECORD = StructType([field for field in WIDE if field.name not in BOOKKEEPI
 IMPORTED_ROWS = StructType([EXPORT_LINES["line_id"], *WIDE_RECORD])
 REJECTED_LINES = StructType([*EXPORT_LINES, *schema_of(reject_reason=STRING)])
 
+# Text may hold line breaks, so Spark cannot split a file and one task reads it whole. This is about 15 MB of wide rows.
+RECORDS_PER_FILE = 100_000
+
 _FORMAT = {
     "header": True,
     "encoding": "UTF-8",
@@ -31,10 +34,13 @@ _FORMAT = {
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files in parallel, each with the header. An existing folder is an error.
 
+    A new file is begun after ``RECORDS_PER_FILE`` records, or ``spark.sql.files.maxRecordsPerFile`` if that is set.
     In a single column, a missing value is quoted; it would otherwise be a blank line, and the record would be lost.
     """
     missing = '""' if len(rows.columns) == 1 else ""
-    prepare(rows).toDF(*map(str.upper, rows.columns)).write.options(**_FORMAT).csv(path, nullValue=missing)
+    configured = int(rows.sparkSession.conf.get("spark.sql.files.maxRecordsPerFile"))
+    writer = prepare(rows).toDF(*map(str.upper, rows.columns)).write.options(**_FORMAT)
+    writer.option("maxRecordsPerFile", configured if configured > 0 else RECORDS_PER_FILE).csv(path, nullValue=missing)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

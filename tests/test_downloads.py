@@ -72,6 +72,25 @@ def test_an_empty_table_gets_no_download(tmp_path):
     assert records_in(folder)[0] == ",".join(WIDE_RECORD.names).upper()
 
 
+def test_one_large_partition_is_read_back_whole_by_several_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "1m"})
+    size, name = 250_001, ' a,\n"é" '
+    cities = spark.range(size, numPartitions=1).select(F.col("id").alias("city_id"), F.lit(name).alias("city_name"))
+    folder = tmp_path / exports.export_tables({"cities": cities}, str(tmp_path), NOON)["cities"]
+    read_back = read_csv(spark, str(folder), cities.schema)
+    assert max(values(read_back.groupBy(F.spark_partition_id()).count(), "count")) <= 100_000
+    assert unordered(read_back) == [(city_id, name) for city_id in range(size)]
+    assert records_in(folder) == ("CITY_ID,CITY_NAME", [[str(city_id), name] for city_id in range(size)])
+
+
+def test_the_session_may_set_the_records_per_file(tmp_path, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "2"})
+    folder = tmp_path / "out"
+    exports.export_date_range(wide(*[{}] * 5).coalesce(1), JANUARY, str(folder), ["city_name"])
+    assert len(list(folder.glob("*.csv"))) == 3
+    assert records_in(folder) == ("CITY_NAME", [["A"]] * 5)
+
+
 def line(**fields):
     return ",".join(fields.get(name, "") for name in WIDE_RECORD.names)
 
