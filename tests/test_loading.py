@@ -41,6 +41,25 @@ def test_a_new_city_brings_its_orphaned_facts_into_the_wide_table(warehouse):
     assert unordered(warehouse.wide.read(), "ingest_seq") == [0, 1, 2]
 
 
+def test_facts_wait_for_their_labels_through_stops_whenever_they_were_added(warehouse, monkeypatch):
+    odd = [{"ingest_seq": 0}, {"ingest_seq": 0}, {"city_id": None}, {"weather_id": None}, {"weather_id": 2}]
+    orphans = table(FACTS, odd, city_id=8, weather_id=1)
+    warehouse.import_tables(facts=orphans)
+    loading.load_batch(warehouse, replies({"ingest_seq": 10}), "a")
+    for name in ("backfill", "c"):
+        warehouse.facts.append(orphans, name)
+    without_ids = replies({"ingest_seq": 11, "body": body(id=None)}, {"ingest_seq": 12, "body": body(weather=[])})
+    stop_at(monkeypatch, warehouse.wide.unlabelled, "replace", after=True)
+    with pytest.raises(Stop):
+        loading.load_batch(warehouse, without_ids, "b")
+
+    loading.load_batch(warehouse, replies({"ingest_seq": 13}), "c")
+    assert unordered(warehouse.wide.unlabelled.read(), "ingest_seq") == [0] * 6 + [4] * 3
+    loading.load_batch(warehouse, replies({"ingest_seq": 14, "body": body(id=8)}), "d")
+    assert unordered(warehouse.wide.read(), "ingest_seq") == [0] * 6 + [10, 14]
+    assert_same_rows(warehouse.wide.read(), warehouse.wide_view())
+
+
 def test_a_renamed_city_costs_only_the_rows_of_its_batch(spark, warehouse, monkeypatch):
     month = (NOON - timedelta(days=day) for day in range(30))
     loading.load_batch(warehouse, replies(*({"body": body(dt=epoch(time))} for time in month)), "month")

@@ -123,6 +123,22 @@ def test_the_box_plot_scans_once_and_the_dashboard_three_times(spark, small_dir,
     assert reads.value == 3 * size
 
 
+def test_a_load_reads_its_facts_once_and_the_history_once_after_a_full_build(warehouse, monkeypatch):
+    load_batch(warehouse, replies(*[{}] * 10), "history")
+    read, counters = warehouse.facts.read, []
+
+    def counted_read(batches=None):
+        rows, reads = counting_reads(read(batches))
+        counters.append(reads)
+        return rows
+
+    monkeypatch.setattr(warehouse.facts, "read", counted_read)
+    for batch, expected in (("second", 10 + 1), ("third", 1)):
+        counters.clear()
+        load_batch(warehouse, replies({"ingest_seq": 10}), batch)
+        assert sum(reads.value for reads in counters) == expected
+
+
 def test_both_records_come_from_one_scan(spark, small_dir):
     plain = read_wide(spark, small_dir)
     wide, reads = counting_reads(plain)
