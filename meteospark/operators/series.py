Shuffle rolling temperatures in two-day blocks

Symptom: rolling_temperature shuffled 204 MB for 59 MB of input.
Evidence: 156 MB of that fed the windows, because every reading was doubled and given three helper columns first: 4,663,132 rows for 2,331,566 readings.
Fix: shuffle bare readings by city and two-day block, double them only afterwards, and drop the copies before the second sort; repeats are still removed map-side first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 393 -> 417 s, shuffle 2.16 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 470 -> 201 MB; at 6 GB of input CPU 1438 -> 1338 s, shuffle 12.67 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 366 -> 362 s, shuffle 1.91 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 503 -> 201 MB.

@@ -22,6 +22,10 @@ from meteospark.functions.times import (
     seconds_between,
 )
 from meteospark.operators.selection import real_readings, with_real_time
+from meteospark.scaling.partitions import dealt_by
+
+# The days of a city that are shuffled together. More would send fewer readings twice, but load one task with more.
+_DAYS_PER_BLOCK = 2
 
 
 def last_per_time(wide: DataFrame) -> DataFrame:
@@ -79,20 +83,24 @@ def rolling_temperature(wide: DataFrame) -> DataFrame:
 
     Spark would recompute a sliding frame for every row, which is quadratic for a city that reports often. The span
     is instead split at midnight into today up to this time of day, and yesterday after it. Both are running totals.
+    A reading thus serves two days, but is shuffled twice only if those lie in different blocks of days.
     """
     time = F.col("observation_time")
-    twice = last_per_time(wide).select("*", F.explode(F.lit([True, False])).alias("today"))
+    blocks = F.sequence(_block_of(day_of(time)), _block_of(F.date_add(day_of(time), 1)))
+    readings = dealt_by(last_per_time(wide).withColumn("block", F.explode(blocks)), "city_id", "block")
+    twice = readings.select("*", F.explode(F.lit([True, False])).alias("today"))
     twice = twice.withColumns(
         {"day": F.expr("date_add(date(observation_time), IF(today, 0, 1))"), "clock": time - midnight_of(time)}
     )
-    running = Window.partitionBy("city_id", "day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spans = twice.withColumns(
-        {
-            **_running_figures("today", "today", running.orderBy("clock", "today")),
-            **_running_figures("yesterday", "NOT today", running.orderBy(F.desc("clock"), F.desc("today"))),
-        }
+    running = Window.partitionBy("city_id", "day", "block").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    backwards = running.orderBy(F.desc("clock"), F.desc("today"))
+    spans = (
+        twice.where(F.col("block") == _block_of(F.col("day")))
+        .withColumns(_running_figures("yesterday", "IF(today, NULL, temperature)", backwards))
+        .where("today")
+        .withColumns(_running_figures("today", "temperature", running.orderBy(time)))
     )
-    return spans.where("today").selectExpr(
+    return spans.selectExpr(
         "city_id",
         "observation_time",
         "temperature",
@@ -165,6 +173,10 @@ def daily_rainfall(wide: DataFrame) -> DataFrame:
     )
 
 
-def _running_figures(name: str, condition: str, frame: WindowSpec) -> dict[str, Column]:
-    value = F.expr(f"IF({condition}, temperature, NULL)")
+def _block_of(day: Column) -> Column:
+    return F.floor(F.unix_date(day) / _DAYS_PER_BLOCK)
+
+
+def _running_figures(name: str, expression: str, frame: WindowSpec) -> dict[str, Column]:
+    value = F.expr(expression)
     return {f"{name}_{figure.__name__}": figure(value).over(frame) for figure in (F.count, F.sum, F.min, F.max)}

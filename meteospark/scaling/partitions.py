@@ -34,6 +34,15 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * _SMALL_BYTES_PER_CORE else rows
 
 
+def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that multiply afterwards over all of the session's shuffle partitions, or fewer for a small input.
+
+    Adaptive execution would merge the partitions by their size in the shuffle, and so overfill the tasks.
+    """
+    tasks = min(rows.sparkSession._jconf.numShufflePartitions(), estimated_bytes(rows) // _MIN_BYTES_PER_TASK)
+    return rows.repartition(max(tasks, 1), *keys)
+
+
 def is_shuffled(rows: DataFrame) -> bool:
     """Whether computing the rows takes a shuffle, which loses their stored grouping. A broadcast join takes none."""
     return re.search(r"\bExchange\b", rows._jdf.queryExecution().executedPlan().toString()) is not None

@@ -63,6 +63,14 @@ def test_a_reading_exactly_24_hours_old_is_out_of_the_span(run):
     ]
 
 
+def test_a_span_crosses_every_midnight_and_skips_repeats_and_odd_rows(run):
+    week = [at(12 * step, float(step), city_id=city) for city in (None, 1) for step in range(15)]
+    odd = at(1), at(2, math.nan), at(3, -273.15), {"observation_time": None, "temperature": 1.0}
+    spans = [(0, 1, 0, 0, 0), *((step, 2, step - 0.5, step - 1, step) for step in range(1, 15))]
+    found = run("rolling_temperature", "city_id temperature readings_24h avg_24h min_24h max_24h", *week, *week, *odd)
+    assert found == [(city, *span) for city in (None, 1) for span in spans]
+
+
 def test_a_jump_needs_over_ten_degrees_within_two_hours(run):
     rows = at(10, 10.1), at(11, 20.1), at(13, 10.09), at(15 + SECOND, 40.0)
     assert run("temperature_jumps", "observation_time previous_time change", *rows) == [(time(13), time(11), -10.01)]

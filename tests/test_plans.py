@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import re
 from contextlib import redirect_stdout
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,16 +14,18 @@ from meteospark import session
 from meteospark.operators.distributions import box_stats
 from meteospark.operators.extremes import hottest_observation, record_readings, windiest_observation
 from meteospark.operators.selection import DateRange, in_range, observation_day
+from meteospark.operators.series import rolling_temperature
 from meteospark.plans.loading import load_batch
 from meteospark.plans.reports import chart_datasets
 from meteospark.queries.catalog import QUERIES
 from meteospark.scaling.joins import lookup
-from meteospark.scaling.partitions import is_shuffled
+from meteospark.scaling.partitions import dealt_by, is_shuffled
 from meteospark.schemas import WIDE
 from meteospark.sources.archive import RAW, DailyArchive
 from meteospark.sources.extracts import read_extract, read_wide
 from meteospark.sources.tables import grouped_by_day
-from tests.builders import replies, values
+from tests import builders
+from tests.builders import NOON, replies, values
 from tests.comparison import assert_same_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -65,6 +67,23 @@ def test_rankings_are_cut_before_they_are_shuffled(spark, small_dir):
     assert "row_number(), 3, Partial" in plan_of(QUERIES["daily_hottest_cities"](spark, small_dir))
 
 
+def rows_in_last_shuffle(rows):
+    """Compute rows whose plan has no branches, and tell how many its last shuffle wrote."""
+    rows.collect()
+    stage = rows._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves().head()
+    return stage.plan().metrics().apply("shuffleRecordsWritten").value()
+
+
+def test_rolling_spans_shuffle_no_repeat_and_only_every_other_day_twice():
+    readings = [{"observation_time": NOON + timedelta(days=day), "temperature": 5.0} for day in range(30)]
+    assert rows_in_last_shuffle(rolling_temperature(builders.wide(*readings * 5))) == 30 + 15
+
+
+def test_dealt_rows_fill_all_shuffle_partitions_unless_they_are_few(spark, configure):
+    configure({"spark.sql.shuffle.partitions": 40})
+    assert [dealt_by(spark.range(size), "id").rdd.getNumPartitions() for size in (10, 10**6)] == [1, 40]
+
+
 def test_only_a_small_table_is_broadcast_whole(spark, configure):
     rows, table = spark.range(10**6).selectExpr("id % 5000 AS key"), spark.range(5000).toDF("key")
     assert not is_shuffled(lookup(rows, table, "key"))
